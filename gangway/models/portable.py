@@ -1,0 +1,115 @@
+"""Models that are kept as three plain tables, which any training tool can write.
+
+``saved_scaler``
+    One row per ``feature``, with its ``feature_no``, ``center`` and ``spread``.
+``saved_models``
+    One row per ``model_name``: the ``intercept`` in log-odds, the ``learning_rate`` that weighs each boosted tree,
+    and the ``coefficients`` of a logistic model in ``feature_no`` order.
+``saved_tree_nodes``
+    One row per ``model_name``, ``tree_no`` and ``node_no``. The root is node 1. From node k, a scaled ``feature`` at
+    or below the ``threshold`` leads to node 2k and any other to 2k + 1. A leaf has no feature and gives its
+    ``node_value``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gangway.models.model import BOOSTING, FOREST, LOGISTIC, MODEL_NAMES, Classifier, Model
+from gangway.models.trees import Trees
+from gangway.operators.scaling import Scaler
+from gangway.runtime import concurrently
+from gangway.sources.tables import read_table
+
+# A model is sent to every executor, so its size is checked when it is loaded.
+MAX_MODEL_ROWS = 2_000_000
+
+
+@dataclass(frozen=True)
+class LinearClassifier:
+    """A logistic model, applied as a plain column expression."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+    def with_probability(self, rows: DataFrame, inputs: Mapping[str, Column], output: str) -> DataFrame:
+        weighted = sum(inputs[feature] * weight for feature, weight in self.weights.items())
+        return rows.withColumn(output, _sigmoid(self.intercept + weighted))
+
+
+@dataclass(frozen=True)
+class ForestClassifier:
+    """Trees whose leaves hold shares of survivors, which are averaged."""
+
+    trees: Trees
+
+    def with_probability(self, rows: DataFrame, inputs: Mapping[str, Column], output: str) -> DataFrame:
+        return rows.withColumn(output, self.trees.leaf_sum(inputs) / len(self.trees))
+
+
+@dataclass(frozen=True)
+class BoostedClassifier:
+    """Trees whose leaves hold steps in log-odds, which are added up."""
+
+    trees: Trees
+    intercept: float
+    learning_rate: float
+
+    def with_probability(self, rows: DataFrame, inputs: Mapping[str, Column], output: str) -> DataFrame:
+        return rows.withColumn(output, _sigmoid(self.intercept + self.learning_rate * self.trees.leaf_sum(inputs)))
+
+
+def load_saved_models(spark: SparkSession, data_dir: str, names: Sequence[str] = MODEL_NAMES) -> list[Model]:
+    """Load the named models and their common scaler from the tables of a data folder."""
+    scaler = scaler_from_table(read_table(spark, data_dir, "saved_scaler"))
+    loads = [partial(_load_classifier, spark, data_dir, name, scaler.features) for name in names]
+    return [Model(name, classifier, scaler) for name, classifier in zip(names, concurrently(spark, loads))]
+
+
+def load_saved_model(spark: SparkSession, data_dir: str, name: str) -> Model:
+    """Load one model and its scaler from the tables of a data folder."""
+    return load_saved_models(spark, data_dir, [name])[0]
+
+
+def scaler_from_table(table: DataFrame) -> Scaler:
+    """The scaler that a table with one row per feature describes."""
+    columns = _fetch(table, "the scaler").sort_by("feature_no").to_pydict()
+    row_count = columns["row_count"][0] if "row_count" in columns else None
+    return Scaler(tuple(columns["feature"]), tuple(columns["center"]), tuple(columns["spread"]), row_count)
+
+
+def _load_classifier(spark: SparkSession, data_dir: str, name: str, features: Sequence[str]) -> Classifier:
+    def rows_of(table: str, *columns: str) -> pa.Table:
+        rows = read_table(spark, data_dir, table).where(F.col("model_name") == name)
+        return _fetch(rows.select(*columns), f"{name} in {table}")
+
+    def trees() -> Trees:
+        nodes = rows_of("saved_tree_nodes", "tree_no", "node_no", "feature", "threshold", "node_value")
+        return Trees.from_nodes(nodes, features)
+
+    if name == FOREST:
+        return ForestClassifier(trees())
+    if name == BOOSTING:
+        (settings,) = rows_of("saved_models", "intercept", "learning_rate").to_pylist()
+        return BoostedClassifier(trees(), **settings)
+    if name == LOGISTIC:
+        (settings,) = rows_of("saved_models", "intercept", "coefficients").to_pylist()
+        return LinearClassifier(settings["intercept"], dict(zip(features, settings["coefficients"], strict=True)))
+    raise ValueError(f"unknown kind of model {name!r}; expected one of {MODEL_NAMES}")
+
+
+def _fetch(rows: DataFrame, what: str) -> pa.Table:
+    fetched = rows.limit(MAX_MODEL_ROWS + 1).toArrow()
+    if not 0 < fetched.num_rows <= MAX_MODEL_ROWS:
+        raise ValueError(f"{what} must have between 1 and {MAX_MODEL_ROWS:,} rows")
+    return fetched
+
+
+def _sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

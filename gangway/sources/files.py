@@ -1,0 +1,91 @@
+"""File access through Hadoop's file system layer, so that a path may lie in any storage that Spark can reach.
+
+Outputs made of several folders, such as a pair of splits or a model, are closed with a receipt: a small JSON file,
+written last, that records the number and size of their files. An output counts as complete only while it matches
+its receipt, which exposes interrupted writes, lost files and parts left over from different runs.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+from gangway.runtime import new_folder
+
+RECEIPT = "_receipt.json"
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, uniquely named folder in shared storage, and remove it again when the block ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+@contextmanager
+def receipted(spark: SparkSession, folder: str, parts: Iterable[str], **details: object) -> Iterator[None]:
+    """Void the folder's receipt while the block rewrites the sub-folders ``parts``, then issue a new one."""
+    void_receipt(spark, folder)
+    yield
+    _write_json(spark, f"{folder}/{RECEIPT}", {"parts": _measure(spark, folder, parts), **details})
+
+
+def void_receipt(spark: SparkSession, folder: str) -> None:
+    """Mark the content of a folder as not to be used."""
+    _write_json(spark, f"{folder}/{RECEIPT}", {})
+
+
+def read_receipt(spark: SparkSession, folder: str) -> dict | None:
+    """The receipt of a complete output, with the details it was issued with; otherwise None."""
+    file_system, location = locate(spark, f"{folder}/{RECEIPT}")
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        receipt = json.loads(bytes(stream.readAllBytes()))
+    except ValueError:
+        return None
+    finally:
+        stream.close()
+    parts = receipt.get("parts")
+    return receipt if parts and parts == _measure(spark, folder, parts) else None
+
+
+def _measure(spark: SparkSession, folder: str, parts: Iterable[str]) -> dict[str, dict[str, int]]:
+    sizes = {}
+    for part in parts:
+        file_system, location = locate(spark, f"{folder}/{part}")
+        if file_system.exists(location):
+            summary = file_system.getContentSummary(location)
+            sizes[part] = {"files": summary.getFileCount(), "bytes": summary.getLength()}
+    return sizes
+
+
+def _write_json(spark: SparkSession, path: str, content: dict) -> None:
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(json.dumps(content, indent=2).encode())
+    finally:
+        stream.close()

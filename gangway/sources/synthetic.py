@@ -1,0 +1,68 @@
+"""Invented passengers: the source of last resort, for trying out the jobs where no real list is at hand.
+
+Every value comes from a hash of the seed and the row number, so the table is the same under any partitioning and
+after any task is retried.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gangway.functions.categories import lookup
+from gangway.functions.names import placeholder_name
+from gangway.functions.numbers import round_double
+from gangway.passengers import LABEL, SEED
+
+# The population that is imitated: shares of each category, ages, and mean fares and survival rates by class.
+DEFAULT_ROWS = 891
+SHARES = {
+    "pclass": {1: 0.24, 2: 0.21, 3: 0.55},
+    "sex": {"male": 0.65, "female": 0.35},
+    "sibsp": {0: 0.68, 1: 0.23, 2: 0.05, 3: 0.02, 4: 0.01, 5: 0.005, 8: 0.005},
+    "parch": {0: 0.76, 1: 0.13, 2: 0.08, 3: 0.01, 4: 0.01, 5: 0.005, 6: 0.005},
+    "embarked": {"S": 0.72, "C": 0.19, "Q": 0.09},
+}
+AGE_MEAN, AGE_STD, YOUNGEST, OLDEST = 29.7, 14.5, 0.5, 80.0
+MEAN_FARES = {1: 84.0, 2: 20.0, 3: 13.0}
+FEMALE_SURVIVAL = {1: 0.97, 2: 0.92, 3: 0.50}
+MALE_SURVIVAL = {1: 0.37, 2: 0.16, 3: 0.14}
+
+
+def synthetic_passengers(spark: SparkSession, rows: int = DEFAULT_ROWS, seed: int = SEED) -> DataFrame:
+    """A labelled passenger list of the given length, without a key. Its tickets all read ``SYNTH``."""
+
+    def uniform(purpose: str) -> Column:
+        return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), "id"), 12) + 0.5) / 2**52
+
+    pclass, sex = F.col("pclass"), F.col("sex")
+    normal = F.sqrt(-2 * F.log(uniform("age radius"))) * F.cos(2 * math.pi * uniform("age angle"))
+    age = round_double(F.least(F.greatest(AGE_MEAN + AGE_STD * normal, F.lit(YOUNGEST)), F.lit(OLDEST)), 1)
+    chance = F.when(sex == "female", lookup(pclass, FEMALE_SURVIVAL)).otherwise(lookup(pclass, MALE_SURVIVAL))
+    drawn = {column: _choose(uniform(column), shares) for column, shares in SHARES.items()}
+    return (
+        spark.range(rows)
+        .withColumns(drawn | {"age": age})
+        .select(
+            (uniform(LABEL) < chance).cast("int").alias(LABEL),
+            pclass,
+            placeholder_name(sex, F.col("age")).alias("full_name"),
+            sex,
+            "age",
+            "sibsp",
+            "parch",
+            F.lit("SYNTH").alias("ticket"),
+            round_double(-lookup(pclass, MEAN_FARES) * F.log(uniform("fare")), 4).alias("fare"),
+            F.lit(None).cast("string").alias("cabin"),
+            "embarked",
+        )
+    )
+
+
+def _choose(uniform: Column, shares: Mapping) -> Column:
+    *values, last = shares
+    return F.coalesce(*map(F.when, (uniform < limit for limit in accumulate(shares.values())), values), F.lit(last))
