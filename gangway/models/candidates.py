@@ -43,7 +43,7 @@ class Forest:
     uses_cells: ClassVar[bool] = True
 
     # Each pass works on all trees at once, so few rows make a full task.
-    ROWS_PER_TASK: ClassVar[int] = 2_500
+    ROWS_PER_TASK: ClassVar[int] = 5_000
 
     def fit(self, examples: Examples) -> Transformer:
         cells = examples.merged()
@@ -57,6 +57,7 @@ class Forest:
             featureSubsetStrategy=str(math.isqrt(len(examples.inputs))),
             impurity="gini",
             bootstrap=True,
+            cacheNodeIds=True,
             maxBins=TREE_BINS,
             seed=self.seed,
             **ESTIMATOR_COLUMNS,
@@ -76,7 +77,7 @@ class Boosting:
     uses_cells: ClassVar[bool] = True
 
     # There is one light pass per level of each tree, so tasks must be large to be worth scheduling.
-    ROWS_PER_TASK: ClassVar[int] = 25_000
+    ROWS_PER_TASK: ClassVar[int] = 30_000
 
     def fit(self, examples: Examples) -> Transformer:
         estimator = GBTClassifier(
