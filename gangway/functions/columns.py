@@ -1,4 +1,8 @@
-"""Helpers for naming columns."""
+"""Helpers for referring to columns."""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,3 +11,8 @@ from pyspark.sql import functions as F
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or back quotes."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this test can be simplified and pushed into a scan."""
+    return reduce(and_, (named(name).isNotNull() for name in names), F.lit(True))

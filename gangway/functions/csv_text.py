@@ -3,6 +3,8 @@
 Spark's CSV reader repairs stray and unclosed quotes without saying so. These expressions notice them instead.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ _SHORT_INTEGER = r"\A-?[0-9]{1,18}\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
 
+# Fields that are sure to be sound: any text, and numbers that are empty or too short to overflow.
+_PLAIN_FIELDS = {
+    "string": _FIELD,
+    "int": "[0-9]{0,9}",
+    "bigint": "[0-9]{0,18}",
+    "double": r"(?:[0-9]++(?:\.[0-9]++)?)?",
+}
+
+
+def is_plain_record(line: Column, types: Iterable[str]) -> Column:
+    """A quick test that most sound lines with fields of these types pass, and that no malformed line does."""
+    return line.rlike(r"\A" + ",".join(f"(?:{_PLAIN_FIELDS[data_type]})" for data_type in types) + r"\z")
+
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, still quoted, up to the first one whose quoting is broken."""

@@ -62,7 +62,9 @@ class Forest:
             seed=self.seed,
             **ESTIMATOR_COLUMNS,
         )
-        return estimator.fit(blocks.laid_out(self.ROWS_PER_TASK).vectors())
+        # Declaring the classes keeps both probabilities even if the rows happen to hold only one.
+        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        return estimator.fit(blocks.laid_out(self.ROWS_PER_TASK).vectors().withMetadata("label", two_classes))
 
 
 @dataclass(frozen=True)

@@ -21,16 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.models.mllib import VECTOR, scaled_column
-from gangway.operators.running import running_totals
+from gangway.operators.quantiles import sorted_value_counts
 from gangway.operators.scaling import Scaler
 from gangway.passengers import LABEL
-from gangway.runtime import checkpointed
+from gangway.storage import checkpointed
 
 TREE_BINS = 32
 
-# Declaring two classes saves MLlib a pass, and keeps both probabilities when the rows happen to hold only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class Examples:
@@ -57,11 +54,8 @@ class Examples:
 
     def vectors(self) -> DataFrame:
         """The examples as an MLlib estimator reads them."""
-        return self.rows.select(
-            array_to_vector(F.array(*self.inputs)).alias(VECTOR),
-            F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
-            "weight",
-        )
+        vector = array_to_vector(F.array(*self.inputs))
+        return self.rows.select(vector.alias(VECTOR), F.col("label").cast("double"), "weight")
 
     def laid_out(self, rows_per_task: int) -> Examples:
         """The examples in an order and partitioning that follow from their content alone, and checkpointed.
@@ -99,9 +93,9 @@ def bin_thresholds(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[s
     A column with no more distinct values than bins gets one bin for each. Thresholds lie halfway between
     neighbouring values, and come from exact counts over all rows, so they are the same on every run.
     """
-    counts = rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count()
-    ranked = running_totals(counts, ["column"], ["value"], {"rows": F.col("count"), "values": F.lit(1)})
-    by_rank = F.floor(bins * (F.col("rows_before") + F.col("count") / 2) / F.col("rows_total"))
+    counts = sorted_value_counts(rows.unpivot([], list(columns), "column", "value"), ["column"])
+    ranked = counts.running_totals({"rows": F.col("frequency"), "values": F.lit(1)})
+    by_rank = F.floor(bins * (F.col("rows_before") + F.col("frequency") / 2) / F.col("rows_total"))
     bin_no = F.when(F.col("values_total") <= bins, F.col("values_before")).otherwise(by_rank)
     extents = ranked.groupBy("column", bin_no).agg(F.min("value").alias("low"), F.max("value").alias("high")).collect()
 

@@ -56,10 +56,9 @@ def node_importances(nodes: DataFrame, scaler: Scaler) -> DataFrame:
         for feature in scaler.features
     )
     by_model = credited.groupBy("model_name").agg(F.array(*shares).alias("shares"))
-    index = F.col("index")
-    return by_model.select("model_name", F.posexplode("shares").alias("index", "importance")).select(
-        "model_name", F.lit(list(scaler.features))[index].alias("feature"), (index + 1).alias("feature_no"), "importance"
-    )
+    by_feature = by_model.select("model_name", F.posexplode("shares").alias("index", "importance"))
+    feature = F.lit(list(scaler.features))[F.col("index")].alias("feature")
+    return by_feature.select("model_name", feature, (F.col("index") + 1).alias("feature_no"), "importance")
 
 
 def top_features(importances: DataFrame, count: int = TOP_FEATURES) -> DataFrame:

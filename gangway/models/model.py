@@ -9,7 +9,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.operators.features import is_complete, prepare
+from gangway.functions.columns import all_present
+from gangway.operators.features import prepare
 from gangway.operators.imputation import Fills
 from gangway.operators.scaling import Scaler
 
@@ -47,7 +48,7 @@ class Model:
         if absent := [feature for feature in self.features if feature not in rows.columns]:
             raise ValueError(f"{self.name} needs the features {absent}, which the rows lack")
         scored = self.classifier.with_probability(rows, self.scaler.scaled(), output)
-        return scored.withColumn(output, F.when(is_complete(self.features), F.col(output)))
+        return scored.withColumn(output, F.when(all_present(self.features), F.col(output)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``predicted`` to rows of unscaled features."""

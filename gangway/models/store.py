@@ -16,7 +16,7 @@ from gangway.models.model import Model
 from gangway.models.portable import scaler_from_table
 from gangway.operators.scaling import Scaler
 from gangway.runtime import concurrently, small_table
-from gangway.sources.files import read_receipt, receipted
+from gangway.sources.receipts import read_receipt, receipted
 from gangway.sources.tables import store_table
 
 SCALER_SCHEMA = "feature string, feature_no int, row_count bigint, center double, spread double"

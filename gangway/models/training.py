@@ -19,12 +19,13 @@ from gangway.models.mllib import MllibClassifier, giving_probabilities, positive
 from gangway.models.model import Model, predicted_class
 from gangway.operators.features import feature_names, prepare, usable_rows
 from gangway.operators.imputation import Fills
+from gangway.operators.keys import keyed_table
 from gangway.operators.leaderboard import leaderboard, mark_best
 from gangway.operators.scaling import Scaler
-from gangway.operators.splitting import FOLDS, stratified_folds, with_row_key
+from gangway.operators.splitting import FOLDS, stratified_folds
 from gangway.passengers import KEY, LABEL
 from gangway.runtime import concurrently, small_table
-from gangway.sources.tables import scratch_table
+from gangway.storage import scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -44,9 +45,9 @@ def training_rows(passengers: DataFrame, fills: Fills) -> Iterator[DataFrame]:
     """
     usable = usable_rows(prepare(passengers, fills))
     columns = [LABEL, *feature_names(usable)]
-    keyed = usable.select(KEY, *columns) if KEY in usable.columns else with_row_key(usable.select(*columns), KEY)
-    with scratch_table(keyed) as stored:
-        yield stored
+    has_key = KEY in usable.columns
+    with scratch_table(usable.select(KEY, *columns)) if has_key else keyed_table(usable.select(*columns), KEY) as rows:
+        yield rows
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,8 @@ class Trainer:
         held_out = fitted.transform(examples.where(F.col("fold") == fold).vectors())
         label, weight = F.col("label").cast("int"), F.col("weight")
         is_correct = (predicted_class(positive_probability()) == label).cast("int")
-        rows, survivors, correct = held_out.agg(F.sum(weight), F.sum(weight * label), F.sum(weight * is_correct)).first()
+        totals = held_out.agg(F.sum(weight), F.sum(weight * label), F.sum(weight * is_correct))
+        rows, survivors, correct = totals.first()
         logger.info("%s, fold %d: accuracy %.4f", candidate.name, fold, correct / rows)
         return candidate.name, fold, self.scaler.row_count - rows, rows, survivors, correct / rows
 

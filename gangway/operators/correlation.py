@@ -2,30 +2,82 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gangway.functions.columns import named
+from gangway.operators.layout import finite_doubles
+
+_SIDE_MOMENTS = ("mean", "squares", "low", "high")
+_MOMENT_SCHEMA = "a bigint, b bigint, size bigint, products double, " + ", ".join(
+    f"{moment}_{side} double" for moment in _SIDE_MOMENTS for side in "ab"
+)
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The lower triangle of the correlation matrix in long form: ``column_a`` comes later than ``column_b``.
 
-    Each pair of columns uses the ``pair_count`` rows in which both are non-null. ``r`` is null if either column is
+    Each pair of columns uses the ``pair_count`` rows in which both are finite. ``r`` is null if either column is
     constant on those rows. It takes one scan, and each task passes on one row of moments per pair of columns.
     """
-    later, earlier = zip(*((a, b) for a in range(len(columns)) for b in range(a)))
-    pair_no, names = F.col("pair_no"), F.lit(list(columns))
-    index_a, index_b = F.lit(list(later))[pair_no], F.lit(list(earlier))[pair_no]
-    values = rows.select(F.array(*(named(column).cast("double") for column in columns)).alias("values"))
-    pairs = values.withColumn("pair_no", F.explode(F.sequence(F.lit(0), F.lit(len(later) - 1))))
-    a, b = F.col("values")[index_a], F.col("values")[index_b]
-    complete = pairs.select(pair_no, F.when(b.isNotNull(), a).alias("a"), F.when(a.isNotNull(), b).alias("b"))
+    size, pair = F.col("size"), Window.partitionBy("a", "b")
+
+    def drift(side: str) -> Column:
+        mean = F.col(f"mean_{side}")
+        return mean - F.try_divide(F.sum(size * mean).over(pair), F.sum(size).over(pair))
+
+    def pooled(moment: str, one: str, other: str) -> Column:
+        """A sum of products around each task's own means, moved to the means of all tasks."""
+        return F.sum(F.col(moment) + size * F.col(f"drift_{one}") * F.col(f"drift_{other}"))
 
+    spread = F.sqrt(pooled("squares_a", "a", "a")) * F.sqrt(pooled("squares_b", "b", "b"))
     # Rounding errors can leave a constant with a tiny variance, so its extremes decide.
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    moments = complete.groupBy(pair_no).agg(F.count("a").alias("pair_count"), F.when(both_vary, r).alias("r"))
-    return moments.select(names[index_a].alias("column_a"), names[index_b].alias("column_b"), "pair_count", "r")
+    both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
+    r = F.when(both_vary, F.try_divide(pooled("products", "a", "b"), spread))
+    names = F.lit(list(columns))
+    return (
+        _moments_per_task(finite_doubles(rows, columns))
+        .withColumns({"drift_a": drift("a"), "drift_b": drift("b")})
+        .groupBy("a", "b")
+        .agg(F.sum(size).alias("pair_count"), r.alias("r"))
+        .select(names[F.col("a")].alias("column_a"), names[F.col("b")].alias("column_b"), "pair_count", "r")
+    )
+
+
+def _moments_per_task(values: DataFrame) -> DataFrame:
+    """The moments of each pair of columns within each task.
+
+    They are matrix products over Arrow batches, which is many times faster than hundreds of separate aggregates.
+    Entry [i, j] of each matrix describes column i on the rows that also have a value in column j.
+    """
+    width = len(values.columns)
+    a, b = np.tril_indices(width, -1)
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((4, width, width))
+        low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+        # Sums are taken around one of each column's own values, so that a large offset costs no digits.
+        origin = np.full(width, np.nan)
+        for batch in batches:
+            block = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            known = ~np.isnan(block)
+            origin = np.where(np.isnan(origin), block[np.arange(width), known.argmax(axis=1)], origin)
+            shifted, weight = np.where(known, block - origin[:, None], 0), known.astype(float)
+            totals += [weight @ weight.T, shifted @ weight.T, shifted**2 @ weight.T, shifted @ shifted.T]
+            for column, shared in enumerate(known):
+                low[:, column] = np.fmin(low[:, column], np.fmin.reduce(block[:, shared], axis=1, initial=np.inf))
+                high[:, column] = np.fmax(high[:, column], np.fmax.reduce(block[:, shared], axis=1, initial=-np.inf))
+
+        size, sums, squares, products = totals
+        mean = sums / np.maximum(size, 1)
+        of_pair = [a, b, size[a, b].astype(np.int64), (products - mean * sums.T)[a, b]]
+        of_sides = [mean + np.nan_to_num(origin)[:, None], squares - mean * sums, low, high]
+        arrays = of_pair + [side for matrix in of_sides for side in (matrix[a, b], matrix[b, a])]
+        yield pa.record_batch(arrays, names=[field.split()[0] for field in _MOMENT_SCHEMA.split(",")])
+
+    # A row of nulls changes no moment, and makes sure that even an empty table reports every pair.
+    no_values = values.sparkSession.range(1, numPartitions=1).select()
+    return values.unionByName(no_values, allowMissingColumns=True).mapInArrow(moments, _MOMENT_SCHEMA)

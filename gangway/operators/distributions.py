@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.functions.columns import all_present
 from gangway.functions.numbers import is_finite
 from gangway.operators.joins import join_summary
-from gangway.operators.quantiles import QUARTILES, approximate_quantiles, group_quantiles
-from gangway.runtime import checkpointed
+from gangway.operators.quantiles import QUARTILES, approximate_quantiles, group_quantiles, sorted_value_counts
+from gangway.storage import checkpointed
 
 HISTOGRAM_BINS = 30
 CURVE_POINTS = 200
@@ -91,8 +92,9 @@ def density_curves(
 
     place = low + point_no * width / (points - 1)
     reach, distance = KERNEL_REACH * bandwidth, (place - value) / bandwidth
+    points_in_reach = F.sequence(nearest_point(value - reach), nearest_point(value + reach))
     masses = (
-        kernels.withColumn("point_no", F.explode(F.sequence(nearest_point(value - reach), nearest_point(value + reach))))
+        kernels.withColumn("point_no", F.explode(points_in_reach))
         .groupBy(*group, "point_no")
         .agg(F.sum(F.col("frequency") * F.exp(-distance * distance / 2)).alias("mass"))
         .groupBy(*group)
@@ -122,8 +124,8 @@ def box_stats(rows: DataFrame, column: str, by: Sequence[str], approximate: bool
         counts = values.withColumn("frequency", F.lit(1))
         quartiles = values.groupBy(*by).agg(*approximate_quantiles(value, QUARTILES))
     else:
-        counts = checkpointed(_value_counts(values, by))
-        quartiles = group_quantiles(counts, by, QUARTILES)
+        distinct = sorted_value_counts(values, by)
+        counts, quartiles = distinct.rows, group_quantiles(distinct, QUARTILES)
     lower_fence, upper_fence = _fences()
     return (
         join_summary(counts, quartiles, by)
@@ -139,7 +141,7 @@ def box_stats(rows: DataFrame, column: str, by: Sequence[str], approximate: bool
 
 def outliers(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The rows beyond the fences of their group's box plot, with the ``direction`` and the ``fence`` they crossed."""
-    quartiles = group_quantiles(_value_counts(_values(rows, column, by), by), by, QUARTILES)
+    quartiles = group_quantiles(sorted_value_counts(_values(rows, column, by), by), QUARTILES)
     value = F.col(column)
     lower_fence, upper_fence = _fences()
     return (
@@ -152,11 +154,8 @@ def outliers(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 
 
 def _values(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    return rows.where(is_finite(F.col(column))).select(*by, F.col(column).cast("double").alias("value")).dropna()
-
-
-def _value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    return values.groupBy(*by, "value").agg(F.count("*").alias("frequency"))
+    used = rows.where(is_finite(F.col(column)) & all_present(by))
+    return used.select(*by, F.col(column).cast("double").alias("value"))
 
 
 def _each_of(count: int) -> Column:

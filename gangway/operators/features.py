@@ -6,14 +6,13 @@ to match. Apart from :func:`fit_fills`, the steps are projections and work on st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
-from operator import and_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.categories import lookup, strict_lookup
+from gangway.functions.columns import all_present
 from gangway.functions.family import family_size, fare_share, is_alone
 from gangway.functions.names import raw_title, title_code, title_group
 from gangway.functions.numbers import finite, is_binary, round_double
@@ -87,14 +86,9 @@ def feature_names(prepared: DataFrame) -> list[str]:
     return [feature for feature in FEATURES if feature in prepared.columns]
 
 
-def is_complete(features: Sequence[str]) -> Column:
-    """Whether a prepared row has all the features and can thus be scored."""
-    return reduce(and_, (F.col(feature).isNotNull() for feature in features))
-
-
 def usable_rows(prepared: DataFrame) -> DataFrame:
     """The prepared rows that a model can learn from or be measured on: labelled 0 or 1, and complete."""
-    return prepared.where(is_binary(F.col(LABEL)) & is_complete(feature_names(prepared)))
+    return prepared.where(is_binary(F.col(LABEL)) & all_present(feature_names(prepared)))
 
 
 def has_known_sex(passengers: DataFrame) -> Column:

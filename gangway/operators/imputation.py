@@ -36,7 +36,7 @@ def modes(rows: DataFrame, columns: Sequence[str]) -> Fills:
     """The commonest non-null value in each column; the smallest wins a tie."""
 
     def commonest(column: str) -> float | str | None:
-        counts = rows.select(named(column).alias("value")).dropna().groupBy("value").count()
+        counts = rows.where(named(column).isNotNull()).groupBy(named(column).alias("value")).count()
         top = counts.orderBy(F.desc("count"), "value").first()
         return top.value if top else None
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.runtime import checkpointed
+from gangway.storage import checkpointed
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 SALTS = 64

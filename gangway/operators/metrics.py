@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.functions.columns import all_present
 from gangway.functions.numbers import is_binary, ratio_or_zero, round_fraction
 from gangway.operators.roc import roc_auc
 from gangway.passengers import LABEL
@@ -44,7 +45,7 @@ def evaluate(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 def segment_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per segment its size, the observed and the predicted survival rate, accuracy and area under the ROC curve."""
     tp, fp, fn, _ = map(F.col, CONFUSION_CELLS)
-    return evaluate(predictions.where(is_judged()).dropna(subset=list(by)), by).select(
+    return evaluate(predictions.where(is_judged() & all_present(by)), by).select(
         *by,
         judged_rows().alias("passengers"),
         round_fraction(tp + fn, judged_rows(), DECIMALS).alias("survival_rate"),
@@ -76,7 +77,7 @@ def class_report() -> Column:
     ]
 
     def entry(values: Sequence[Column], support: Column) -> Column:
-        return F.struct(*map(_aliased, values, REPORT_MEASURES), support.alias("support"))
+        return F.struct(*(value.alias(name) for value, name in zip([*values, support], [*REPORT_MEASURES, "support"])))
 
     def average(weight_0: Column, weight_1: Column) -> Column:
         sums = [of_0 * weight_0 + of_1 * weight_1 for of_0, of_1 in zip(*measures)]
@@ -104,10 +105,6 @@ def classification_report(predictions: DataFrame, by: Sequence[str]) -> DataFram
     )
 
 
-def _aliased(value: Column, name: str) -> Column:
-    return value.alias(name)
-
-
 def _confusion_conditions() -> Mapping[str, Column]:
     return {
         cell: (F.col(LABEL) == label) & (F.col("predicted") == predicted)

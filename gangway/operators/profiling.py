@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gangway.functions.columns import named
+from gangway.functions.columns import all_present, named
 from gangway.functions.numbers import is_binary
 from gangway.operators.layout import finite_doubles, nan_to_null, stack_tables
 from gangway.operators.quantiles import QUARTILES, approximate_quantiles, column_quantiles
-from gangway.operators.running import running_totals
+from gangway.operators.running import SortedSlices
 from gangway.operators.selection import Span
 from gangway.passengers import LABEL
 from gangway.runtime import concurrently, small_table
@@ -101,9 +101,10 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
     Places run from 1 by descending frequency, and the smaller value wins a tie. The ranking is distributed, so the
     column may have any number of distinct values.
     """
-    counts = rows.select(named(column)).dropna().groupBy(named(column)).agg(F.count("*").alias("frequency"))
+    # Nulls are dropped by their count of 0, since a filter on a derived column would compute it a second time.
+    counts = rows.groupBy(named(column)).agg(F.count(named(column)).alias("frequency")).where("frequency > 0")
     weights = {"rows": F.col("frequency"), "values": F.lit(1)}
-    ranked = running_totals(counts, [], [F.desc("frequency"), named(column)], weights)
+    ranked = SortedSlices(counts, [], [F.desc("frequency"), named(column)]).running_totals(weights)
     return ranked.select(
         named(column), "frequency", F.col("rows_total").alias("total"), (F.col("values_before") + 1).alias("place")
     )
@@ -114,7 +115,7 @@ def survival_rates(passengers: DataFrame, by: Sequence[str], with_share: bool =
 
     ``with_share`` adds each group's share of all these rows. Counts combine map-side, so a dominant group is cheap.
     """
-    used = passengers.where(is_binary(F.col(LABEL))).dropna(subset=list(by))
+    used = passengers.where(is_binary(F.col(LABEL)) & all_present(by))
     counts = used.groupBy(*by).agg(F.count("*").alias("passengers"), F.count_if(F.col(LABEL) == 1).alias("survivors"))
     rates = counts.withColumn("survival_rate", F.col("survivors") / F.col("passengers"))
     return rates.withColumn("share", F.col("passengers") / used.agg(F.count("*")).scalar()) if with_share else rates

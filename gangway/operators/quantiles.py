@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.operators.running import running_totals
+from gangway.operators.running import SortedSlices
 from gangway.operators.selection import Span, column_spans, values_at_ranks
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -42,13 +42,17 @@ def column_quantiles(
     return {column: found.get(column, [None] * len(probabilities)) for column in spans}
 
 
-def group_quantiles(counts: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """The exact quantiles of each group, one column per name in ``probabilities``.
+def sorted_value_counts(values: DataFrame, by: Sequence[str]) -> SortedSlices:
+    """The ``frequency`` of each distinct ``value`` in each group. Later steps read this instead of the rows."""
+    return SortedSlices(values.groupBy(*by, "value").agg(F.count("*").alias("frequency")), by, ["value"])
 
-    ``counts`` has one row per group and distinct ``value``, with its ``frequency``. There may be any number of
-    groups, and a group may have any number of values.
+
+def group_quantiles(counts: SortedSlices, probabilities: Mapping[str, float]) -> DataFrame:
+    """The exact quantiles of each group of :func:`sorted_value_counts`, one column per name in ``probabilities``.
+
+    There may be any number of groups, and a group may have any number of values.
     """
-    ranked = running_totals(counts, by, ["value"], {"rows": F.col("frequency")})
+    ranked = counts.running_totals({"rows": F.col("frequency")})
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when(F.col("rows_before") <= rank, F.col("value")))
@@ -58,7 +62,7 @@ def group_quantiles(counts: DataFrame, by: Sequence[str], probabilities: Mapping
         lower, upper, weight = value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position % 1)
         return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
 
-    return ranked.groupBy(*by).agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
+    return ranked.groupBy(*counts.by).agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
 
 
 def approximate_quantiles(value: Column, probabilities: Mapping[str, float]) -> list[Column]:

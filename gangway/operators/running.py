@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gangway.runtime import checkpointed
+from gangway.storage import checkpointed
 
 SLICE = "_slice"
 
@@ -31,22 +31,27 @@ def sum_before(weight: str | Column, by: Sequence[str], order: Sequence[str | Co
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
 
 
-def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], weights: Mapping[str, Column]
-) -> DataFrame:
-    """Add ``<name>_before`` and ``<name>_total`` for each weight: its sum over a group's earlier rows and all rows.
+class SortedSlices:
+    """A table that is sliced along the groups ``by`` and their ``order``, and checkpointed as ``rows``.
 
     Rows must be unique in ``by`` and ``order``, as they are after counting equal values, and ``by`` must not be null.
     """
-    sliced = checkpointed(slice_by_range(rows, [*by, *order]))
-    piece = [*by, SLICE]
-    pieces = sliced.groupBy(*piece).agg(*(F.sum(weight).alias(f"_{name}") for name, weight in weights.items()))
-    # These two windows see one row per slice, not the rows themselves.
-    offsets = pieces.select(
-        *piece,
-        *(sum_before(f"_{name}", by, [SLICE]).alias(f"{name}_before") for name in weights),
-        *(F.sum(f"_{name}").over(Window.partitionBy(*by)).alias(f"{name}_total") for name in weights),
-    )
-    return sliced.join(offsets, piece).withColumns(
-        {f"{name}_before": F.col(f"{name}_before") + sum_before(weights[name], piece, order) for name in weights}
-    )
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> None:
+        self.rows = checkpointed(slice_by_range(rows, [*by, *order]))
+        self.by = by
+        self.order = order
+
+    def running_totals(self, weights: Mapping[str, Column]) -> DataFrame:
+        """Add ``<name>_before`` and ``<name>_total`` for each weight: its sum over a group's earlier and all rows."""
+        piece, group = [*self.by, SLICE], Window.partitionBy(*self.by)
+        pieces = self.rows.groupBy(*piece).agg(*(F.sum(weight).alias(f"_{name}") for name, weight in weights.items()))
+        # These two windows see one row per slice, not the rows themselves.
+        offsets = pieces.select(
+            *piece,
+            *(sum_before(f"_{name}", self.by, [SLICE]).alias(f"{name}_before") for name in weights),
+            *(F.sum(f"_{name}").over(group).alias(f"{name}_total") for name in weights),
+        )
+        within_slice = {f"{name}_before": sum_before(weight, piece, self.order) for name, weight in weights.items()}
+        joined = self.rows.join(offsets, piece)
+        return joined.withColumns({column: F.col(column) + within for column, within in within_slice.items()})

@@ -15,14 +15,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.columns import named
 from gangway.functions.numbers import is_binary
 from gangway.operators.selection import column_spans, values_at_ranks
 from gangway.passengers import KEY, LABEL, LABEL_VALUES, SEED
 
 TEST_SHARE = Fraction(1, 5)
 FOLDS = 5
-COPIES_PER_TASK = 100_000
 
 
 def stratified_split(
@@ -45,7 +43,7 @@ def stratified_split(
     for name, quota in quotas.items():
         if quota:
             if values[name, quota - 1] == values.get((name, quota)):
-                raise ValueError(f"an exact split needs a unique key, but {key} repeats; see with_row_key")
+                raise ValueError(f"an exact split needs a unique key, but {key} repeats; see keys.keyed_table")
             held_out |= (F.col(label) == int(name)) & (draw <= values[name, quota - 1])
     return labelled.withColumn("side", F.when(held_out, "test").otherwise("train"))
 
@@ -88,28 +86,6 @@ def stratified_folds(rows: DataFrame, key: str = KEY, label: str = LABEL, folds:
     return labelled.withColumn("fold", sum((start.cast("int") for start in passed), F.lit(0)))
 
 
-def with_row_key(rows: DataFrame, key: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """Add a bigint ``key`` to a table that has none: a hash of each row's content and its number among its copies.
-
-    The keys are the same whatever the row order. Copies are counted and then written out again rather than numbered
-    by a window, and a row with very many copies is written out by many tasks.
-    """
-    values = [named(column) for column in rows.columns]
-    counted = rows.groupBy(*values).agg(F.count("*").alias("_copies"))
-    copies, first = F.col("_copies"), F.col("_first")
-    few = counted.where(copies <= copies_per_task).withColumn("_first", F.lit(1).cast("bigint"))
-    many = (
-        counted.where(copies > copies_per_task)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_task))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, first, *values)
-    )
-    copy_numbers = F.sequence(first, F.least(first + (copies_per_task - 1), copies))
-    numbered = few.unionByName(many).withColumn("_copy", F.explode(copy_numbers))
-    # The hash skips nulls, so without the flags (null, 1) and (1, null) would be taken for the same row.
-    content = [*values, *(value.isNull() for value in values)]
-    return numbered.select(*values, F.xxhash64(*content, "_copy").alias(key))
-
-
 def _column_per_class(rows: DataFrame, label: str, value: Column) -> DataFrame:
     """Columns '0' and '1', holding ``value`` for the rows of that class and null for the others."""
     return rows.select(*(F.when(F.col(label) == each, value).alias(str(each)) for each in LABEL_VALUES))

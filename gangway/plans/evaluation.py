@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gangway.models.model import MODEL_NAMES
 from gangway.operators import metrics, roc
 from gangway.operators.leaderboard import fold_accuracies, leaderboard, mark_best
-from gangway.runtime import new_folder
 from gangway.sources.reports import store_reports
 from gangway.sources.tables import read_table
+from gangway.storage import new_folder
 
 _RUN = ("run_id", "model_name")
 

@@ -15,8 +15,9 @@ from gangway.operators.correlation import correlations
 from gangway.operators.layout import numeric_columns, stack_tables
 from gangway.operators.quantiles import QUARTILES
 from gangway.passengers import FEATURES, KEY, LABEL
-from gangway.runtime import concurrently, new_folder
+from gangway.runtime import concurrently
 from gangway.sources.tables import read_table, store_table
+from gangway.storage import new_folder
 
 _FARE_GROUP = ("pclass", LABEL)
 

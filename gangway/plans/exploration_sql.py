@@ -81,7 +81,8 @@ FROM (SELECT survived, count(*) AS passengers, sum(count(*)) OVER () AS total
 """
 
 RAW_TITLE_COUNTS = f"""
-SELECT *, passengers / sum(passengers) OVER () AS share, row_number() OVER (ORDER BY passengers DESC, raw_title) AS place
+SELECT *, passengers / sum(passengers) OVER () AS share,
+    row_number() OVER (ORDER BY passengers DESC, raw_title) AS place
 FROM (SELECT raw_title, title_group, count(*) AS passengers FROM ({TITLES}) WHERE raw_title IS NOT NULL GROUP BY ALL)
 """
 
@@ -170,7 +171,9 @@ FEATURE_CORRELATIONS = f"WITH processed AS MATERIALIZED ({PROCESSED_TABLE})" + _
 )
 
 REPORT_TOTALS = _union(
-    f"SELECT '{name}' AS section_name, count(*) AS row_count, coalesce(sum({column}), 0)::DOUBLE AS total FROM ({query})"
+    f"""
+    SELECT '{name}' AS section_name, count(*) AS row_count, coalesce(sum({column}), 0)::DOUBLE AS total FROM ({query})
+    """
     for name, query, column in (
         ("first_rows", FIRST_ROWS, "pclass"),
         ("table_info", TABLE_INFO, "non_null_count"),

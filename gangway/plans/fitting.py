@@ -18,8 +18,9 @@ from gangway.operators.splitting import FOLDS
 from gangway.passengers import KEY, LABEL, LABEL_VALUES
 from gangway.plans.preparation import labelled_features
 from gangway.plans.scoring import score_valid_requests
-from gangway.runtime import new_folder, small_table
+from gangway.runtime import small_table
 from gangway.sources.tables import read_table, store_table
+from gangway.storage import new_folder
 
 
 def fit_model(passengers: DataFrame, candidate: Candidate) -> Model:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from gangway.operators.inference import infer_types
 from gangway.operators.layout import stack_tables
 from gangway.passengers import COLUMN_TYPES, LABEL, LABEL_VALUES
-from gangway.runtime import concurrently, new_folder
+from gangway.runtime import concurrently
 from gangway.sources.csv_files import store_csv
-from gangway.sources.manifests import malformed_lines, parse_lines, sound_lines, split_lines
+from gangway.sources.manifests import find_malformed, manifest_passengers, sound_lines, split_lines
 from gangway.sources.passenger_lists import complete_columns, to_headers
 from gangway.sources.splits import Source, Splits, build_splits, bundled_source, downloaded_source
 from gangway.sources.tables import read_table, store_table, table_path
+from gangway.storage import new_folder
 
 
 def passenger_sources(data_dir: str, download: str = "source_passengers") -> list[Source]:
@@ -56,12 +57,12 @@ def acquire_from_fallback(spark: SparkSession, data_dir: str, out_dir: str | Non
 def ingest_manifest_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the manifests into the typed table ``passengers``, and put malformed lines into ``quarantine``."""
     out_dir = out_dir or new_folder(spark, "manifests")
-    parsed = parse_lines(read_table(spark, data_dir, "manifest_lines"))
+    lines = read_table(spark, data_dir, "manifest_lines")
     passengers, _ = concurrently(
         spark,
         [
-            partial(store_table, sound_lines(parsed).select(*COLUMN_TYPES), f"{out_dir}/passengers"),
-            partial(store_table, malformed_lines(parsed), f"{out_dir}/quarantine"),
+            partial(store_table, manifest_passengers(lines), f"{out_dir}/passengers"),
+            partial(store_table, find_malformed(lines), f"{out_dir}/quarantine"),
         ],
     )
     return passengers

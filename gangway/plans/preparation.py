@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.functions.categories import lookup
+from gangway.functions.columns import all_present
 from gangway.functions.names import raw_title, title_code, title_group
 from gangway.models.store import store_scaler
 from gangway.operators import features, splitting
@@ -16,14 +17,10 @@ from gangway.operators.imputation import fill_gaps, flag_gaps, medians, modes
 from gangway.operators.layout import stack_tables
 from gangway.operators.scaling import Scaler
 from gangway.passengers import FEATURES, KEY, LABEL, MEDIAN_FILLED, PORT_CODES
-from gangway.runtime import concurrently, new_folder
+from gangway.runtime import concurrently
 from gangway.sources.csv_files import store_csv
 from gangway.sources.tables import read_table, store_table
-
-
-def raw_sides(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The raw train and test lists, by side."""
-    return {side: read_table(spark, data_dir, f"passengers_{side}") for side in ("train", "test")}
+from gangway.storage import new_folder
 
 
 def labelled_features(passengers: DataFrame) -> DataFrame:
@@ -33,8 +30,9 @@ def labelled_features(passengers: DataFrame) -> DataFrame:
 
 def rejected_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each rule that a train or test passenger breaks, and that keeps them out of training."""
-    sides = {side: features.unusable_rows(rows).select(KEY, "reasons") for side, rows in raw_sides(spark, data_dir).items()}
-    return stack_tables(sides, "side").select(
+    sides = _raw_sides(spark, data_dir)
+    rejected = {side: features.unusable_rows(rows).select(KEY, "reasons") for side, rows in sides.items()}
+    return stack_tables(rejected, "side").select(
         "side", KEY, F.explode("reasons").alias("reason"), F.size("reasons").alias("broken_rules")
     )
 
@@ -104,7 +102,7 @@ def prepare_with_frozen_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the unlabeled passengers, filled with the training list's values, and whether they suffice."""
     fills = features.fit_fills(read_table(spark, data_dir, "passengers_train"))
     prepared = features.prepare(read_table(spark, data_dir, "passengers_unlabeled"), fills)
-    return prepared.select(KEY, *FEATURES, features.is_complete(FEATURES).alias("scorable"))
+    return prepared.select(KEY, *FEATURES, all_present(FEATURES).alias("scorable"))
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +133,11 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.stratified_folds(read_table(spark, data_dir, "passengers_train").select(KEY, LABEL))
 
 
+def _raw_sides(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
+    return {side: read_table(spark, data_dir, f"passengers_{side}") for side in ("train", "test")}
+
+
 def _feature_sides(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
-    sides = raw_sides(spark, data_dir)
+    sides = _raw_sides(spark, data_dir)
     prepared = concurrently(spark, [partial(labelled_features, rows) for rows in sides.values()])
     return {side: rows.select(KEY, LABEL, *FEATURES) for side, rows in zip(sides, prepared)}

@@ -19,8 +19,8 @@ CASE WHEN isfinite(fare) THEN round_even(fare / nullif(family_size, 0) * 1e4, 0)
 
 
 def _filled_number(column: str, source: str) -> str:
-    middle = "(v[(len(v) + 1) // 2] + v[len(v) // 2 + 1]) / 2"
-    median = f"SELECT {middle} FROM (SELECT list({column} ORDER BY {column}) AS v FROM {source} WHERE isfinite({column}))"
+    in_order = f"SELECT list({column} ORDER BY {column}) AS v FROM {source} WHERE isfinite({column})"
+    median = f"SELECT (v[(len(v) + 1) // 2] + v[len(v) // 2 + 1]) / 2 FROM ({in_order})"
     return f"CASE WHEN isfinite({column}) THEN {column} ELSE ({median}) END"
 
 
@@ -42,7 +42,9 @@ def prepared(table: str, fills_from: str) -> str:
 
 def _usable(side: str) -> str:
     rows = prepared(f"passengers_{side}", f"passengers_{side}")
-    return f"SELECT '{side}' AS side, passenger_id, survived, {FEATURE_LIST} FROM ({rows}) WHERE scorable AND survived IN (0, 1)"
+    return f"""
+    SELECT '{side}' AS side, passenger_id, survived, {FEATURE_LIST} FROM ({rows}) WHERE scorable AND survived IN (0, 1)
+    """
 
 
 BROKEN_RULES = """

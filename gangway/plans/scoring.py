@@ -14,9 +14,10 @@ from gangway.operators import metrics, requests
 from gangway.operators.features import fit_fills
 from gangway.passengers import FEATURES, KEY, LABEL
 from gangway.plans.preparation import labelled_features
-from gangway.runtime import checkpointed, concurrently, new_folder
+from gangway.runtime import concurrently
 from gangway.sources.reports import store_reports
 from gangway.sources.tables import read_table, store_table
+from gangway.storage import checkpointed, new_folder
 
 
 def answer_requests(model: Model, forms: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ def scored(rows: str, model: str) -> str:
     return f"""
     WITH RECURSIVE unscored AS MATERIALIZED (SELECT *, [{FEATURE_LIST}]::DOUBLE[] AS raw FROM ({rows})),
     vectors AS MATERIALIZED (
-        SELECT raw, row_number() OVER () AS vector_no FROM unscored WHERE list_count(raw) = {len(FEATURES)} GROUP BY raw),
+        SELECT raw, row_number() OVER () AS vector_no
+        FROM unscored WHERE list_count(raw) = {len(FEATURES)} GROUP BY raw),
     inputs AS MATERIALIZED (
         SELECT vector_no, feature, feature_no, (amount - center) / spread AS scaled
         FROM (SELECT vector_no, unnest({list(FEATURES)}) AS feature, unnest(raw) AS amount FROM vectors)
@@ -28,7 +29,8 @@ def scored(rows: str, model: str) -> str:
         SELECT vector_no, sum(node_value ORDER BY tree_no) AS leaf_sum, count(*) AS trees
         FROM walk JOIN nodes USING (tree_no, node_no) WHERE feature IS NULL GROUP BY vector_no),
     terms AS (
-        SELECT vector_no, intercept, learning_rate, sum(scaled * coefficients[feature_no] ORDER BY feature_no) AS weighted
+        SELECT vector_no, intercept, learning_rate,
+            sum(scaled * coefficients[feature_no] ORDER BY feature_no) AS weighted
         FROM inputs, saved_models WHERE model_name = '{model}' GROUP BY ALL),
     probabilities AS (
         SELECT raw,
@@ -85,7 +87,10 @@ SELECT passenger_id, probability, {PREDICTED} FROM ({scored(UNLABELED_FEATURES,
 """
 
 _TEST_PREDICTIONS = " UNION ALL ".join(
-    f"SELECT '{model}' AS model_name, passenger_id, survived, probability, {PREDICTED} FROM ({scored(TEST_FEATURES, model)})"
+    f"""
+    SELECT '{model}' AS model_name, passenger_id, survived, probability, {PREDICTED}
+    FROM ({scored(TEST_FEATURES, model)})
+    """
     for model in ("RandomForest", "GradientBoosting", "LogisticRegression")
 )
 

@@ -33,11 +33,12 @@ from gangway.passengers import LABEL
 from gangway.plans.ingestion import passenger_sources
 from gangway.plans.preparation import labelled_features
 from gangway.plans.scoring import score_valid_requests
-from gangway.runtime import checkpointed, concurrently, new_folder
+from gangway.runtime import concurrently
 from gangway.sources.csv_files import write_csv
 from gangway.sources.reports import store_reports
 from gangway.sources.splits import Source, load_splits
 from gangway.sources.tables import read_table, store_table
+from gangway.storage import checkpointed, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -149,7 +150,7 @@ def _has_labels(test: DataFrame | None) -> bool:
 def _summarise(leaderboard: DataFrame, evaluation: DataFrame) -> DataFrame:
     result = evaluation.first()
     logger.info("best model: %s", result.asDict())
-    sizes = {"test_rows": sum(result[cell] for cell in metrics.CONFUSION_CELLS), "test_survivors": result.tp + result.fn}
+    sizes = {"test_rows": result.tp + result.fp + result.fn + result.tn, "test_survivors": result.tp + result.fn}
     return leaderboard.select(
         "model_name",
         "mean_cv",

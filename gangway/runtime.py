@@ -1,9 +1,7 @@
-"""What jobs need from the Spark application: a session, shared storage and a way to overlap independent work."""
+"""What jobs need from the Spark application: a session, small tables and a way to overlap independent work."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -33,33 +31,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named by ``spark.checkpoint.dir`` and make sure that checkpoints are switched on.
-
-    Only a local session may leave the setting out: a temporary folder is not shared between machines.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="gangway-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a folder in shared storage that nothing has used yet."""
-    return f"{shared_folder(spark)}/gangway/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few fitted values into a DataFrame that Spark reads without starting Python workers."""
     struct = StructType.fromDDL(schema)

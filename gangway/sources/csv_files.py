@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gangway.functions.columns import named
@@ -52,4 +53,9 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     types = dict(types or {})
     if undeclared := [named(column) for column in texts.columns if column not in types]:
         types |= {row.column_name: row.inferred_type for row in infer_types(texts.select(*undeclared)).collect()}
-    return texts.select(*(named(column).cast(types[column]).alias(column) for column in texts.columns))
+    return texts.select(*(_convert(named(column), types[column]).alias(column) for column in texts.columns))
+
+
+def _convert(text: Column, data_type: str) -> Column:
+    """Cast text to a type. Integers may be written like ``1.0``, as many tools do in a column with gaps."""
+    return (F.regexp_replace(text, r"\.0+\z", "") if data_type in ("int", "bigint") else text).cast(data_type)

@@ -8,10 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.csv_text import covers_line, parse_as, split_fields, unless_missing, unquote
+from gangway.functions.csv_text import covers_line, is_plain_record, parse_as, split_fields, unless_missing, unquote
 from gangway.passengers import COLUMN_TYPES, CSV_HEADERS, KEY
 
 
+def manifest_passengers(lines: DataFrame) -> DataFrame:
+    """One typed passenger for each sound line."""
+    return sound_lines(parse_lines(lines)).select(*COLUMN_TYPES)
+
+
+def find_malformed(lines: DataFrame) -> DataFrame:
+    """The malformed lines with their reasons. Lines that are plainly sound are passed over without being parsed."""
+    return malformed_lines(parse_lines(lines.where(~is_plain_record(F.col("line_text"), COLUMN_TYPES.values()))))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add each field as text, and the ``reason`` if the line's quoting or number of fields is wrong."""
     return _evaluate_once(_split(lines), lines, {column: F.col(column) for column in [*COLUMN_TYPES, "reason"]})
@@ -45,7 +55,8 @@ def _split(lines: DataFrame) -> DataFrame:
     line, fields = F.col("line_text"), F.col("_fields")
     records = lines.where((line != "") & ~line.startswith(f"{CSV_HEADERS[KEY]},"))
     texts = {column: unquote(F.get(fields, index)) for index, column in enumerate(COLUMN_TYPES)}
-    reason = F.when(~covers_line(fields, line), "broken quoting").when(F.size(fields) != len(texts), "wrong field count")
+    miscounted = F.size(fields) != len(texts)
+    reason = F.when(~covers_line(fields, line), "broken quoting").when(miscounted, "wrong field count")
     return (
         records.withColumn("_fields", split_fields(line))
         .withColumns(texts | {"reason": reason})

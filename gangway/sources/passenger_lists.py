@@ -6,21 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.functions.names import placeholder_name
+from gangway.operators.keys import keyed_table
 from gangway.operators.layout import blanks_to_null, ensure_columns, rename_columns
-from gangway.passengers import COLUMN_TYPES, CSV_HEADERS, EXTRA_HEADERS
+from gangway.passengers import COLUMN_TYPES, CSV_HEADERS, EXTRA_HEADERS, KEY
 from gangway.sources.csv_files import read_csv
+from gangway.sources.tables import store_table
+from gangway.storage import locate
 
 _COLUMN_OF_HEADER = {header: column for column, header in CSV_HEADERS.items()} | EXTRA_HEADERS
 
 
 def read_passengers(spark: SparkSession, path: str) -> DataFrame:
-    """Read a passenger list: CSV if the path ends in ``.csv``, otherwise Parquet."""
-    if not path.rstrip("/").lower().endswith(".csv"):
+    """Read a passenger list from a CSV file, from a folder of CSV files, or else from Parquet."""
+    file_system, csv_files = locate(spark, f"{path}/*.csv")
+    if not path.endswith(".csv") and not file_system.globStatus(csv_files):
         return from_headers(spark.read.parquet(path))
     types = COLUMN_TYPES | {CSV_HEADERS[column]: data_type for column, data_type in COLUMN_TYPES.items()}
     return from_headers(read_csv(spark, path, types))
 
 
+def import_passengers(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Store a passenger list as the Parquet table ``target``, giving it a key if it has none."""
+    passengers = read_passengers(spark, source)
+    if KEY in passengers.columns:
+        return store_table(passengers, target)
+    with keyed_table(passengers, KEY) as keyed:
+        return store_table(keyed, target)
+
+
 def from_headers(rows: DataFrame) -> DataFrame:
     """Rename the headers that CSV files use, such as ``SibSp``, to column names."""
     return rename_columns(rows, _COLUMN_OF_HEADER)

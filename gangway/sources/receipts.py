@@ -1,4 +1,4 @@
-"""File access through Hadoop's file system layer, so that a path may lie in any storage that Spark can reach.
+"""Telling a complete output from a damaged one.
 
 Outputs made of several folders, such as a pair of splits or a model, are closed with a receipt: a small JSON file,
 written last, that records the number and size of their files. An output counts as complete only while it matches
@@ -9,38 +9,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from gangway.runtime import new_folder
+from gangway.storage import locate
 
 RECEIPT = "_receipt.json"
 
-
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = locate(spark, path)
-    return file_system.exists(location)
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new, uniquely named folder in shared storage, and remove it again when the block ends."""
-    folder = new_folder(spark, "scratch")
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        file_system.delete(location, True)
+# How Hadoop reports a file that is absent or was cut off. Any other failure may be passing, and is not hidden.
+_ABSENT_OR_TORN = ("FileNotFoundException", "EOFException", "ChecksumException")
 
 
 @contextmanager
@@ -58,16 +37,7 @@ def void_receipt(spark: SparkSession, folder: str) -> None:
 
 def read_receipt(spark: SparkSession, folder: str) -> dict | None:
     """The receipt of a complete output, with the details it was issued with; otherwise None."""
-    file_system, location = locate(spark, f"{folder}/{RECEIPT}")
-    if not file_system.exists(location):
-        return None
-    stream = file_system.open(location)
-    try:
-        receipt = json.loads(bytes(stream.readAllBytes()))
-    except ValueError:
-        return None
-    finally:
-        stream.close()
+    receipt = _read_json(spark, f"{folder}/{RECEIPT}")
     parts = receipt.get("parts")
     return receipt if parts and parts == _measure(spark, folder, parts) else None
 
@@ -82,10 +52,20 @@ def _measure(spark: SparkSession, folder: str, parts: Iterable[str]) -> dict[str
     return sizes
 
 
-def _write_json(spark: SparkSession, path: str, content: dict) -> None:
+def _read_json(spark: SparkSession, path: str) -> dict:
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
     try:
+        with closing(file_system.open(location)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+    except ValueError:
+        return {}
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _ABSENT_OR_TORN:
+            return {}
+        raise
+
+
+def _write_json(spark: SparkSession, path: str, content: dict) -> None:
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
         stream.write(json.dumps(content, indent=2).encode())
-    finally:
-        stream.close()

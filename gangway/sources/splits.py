@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gangway.functions.numbers import is_binary
-from gangway.operators.splitting import stratified_split, with_row_key
-from gangway.passengers import COLUMN_TYPES, LABEL
+from gangway.operators.keys import keyed_table
+from gangway.operators.splitting import stratified_split
+from gangway.passengers import LABEL
 from gangway.runtime import concurrently
 from gangway.sources.csv_files import read_written_csv, write_csv
-from gangway.sources.files import read_receipt, receipted
-from gangway.sources.manifests import malformed_lines, parse_lines, sound_lines
+from gangway.sources.manifests import find_malformed, manifest_passengers
 from gangway.sources.passenger_lists import complete_columns, from_headers, read_passengers, to_headers
+from gangway.sources.receipts import read_receipt, receipted
 from gangway.sources.synthetic import DEFAULT_ROWS, synthetic_passengers
-from gangway.sources.tables import scratch_table, store_table
+from gangway.sources.tables import store_table
 
 logger = logging.getLogger(__name__)
 
@@ -65,8 +66,8 @@ def bundled_source(path: str) -> Source:
     """A Parquet table of manifest lines."""
 
     def open_lines(spark: SparkSession) -> Delivery:
-        parsed = parse_lines(spark.read.parquet(path))
-        return Delivery(sound_lines(parsed).select(*COLUMN_TYPES), malformed_lines(parsed))
+        lines = spark.read.parquet(path)
+        return Delivery(manifest_passengers(lines), find_malformed(lines))
 
     return Source("bundled", open_lines)
 
@@ -88,18 +89,16 @@ def build_splits(spark: SparkSession, folder: str, sources: Sequence[Source]) ->
     Malformed lines and rows without a 0/1 label go to ``quarantine``. Repeated rows all stay.
     """
     source, (passengers, malformed) = _first_available(spark, sources)
-    labelled = F.col(LABEL).isNotNull() & is_binary(F.col(LABEL))
-    kept = passengers.where(labelled).withColumn(LABEL, F.col(LABEL).cast("int"))
-
-    writes = [partial(store_table, passengers.where(~labelled), f"{folder}/quarantine/unlabelled_rows")]
-    if malformed is not None:
-        writes.append(partial(store_table, malformed, f"{folder}/quarantine/malformed_lines"))
-    with scratch_table(with_row_key(kept, _ROW_KEY)) as keyed:
-        assigned = stratified_split(keyed, _ROW_KEY)
-        for side in SIDES:
-            rows = assigned.where(F.col("side") == side).drop("side", _ROW_KEY)
-            writes.append(partial(write_csv, to_headers(rows), f"{folder}/{side}"))
-        with receipted(spark, folder, SIDES, source=source.name, schema=to_headers(kept).schema.jsonValue()):
+    with keyed_table(passengers, _ROW_KEY) as keyed:
+        unlabelled = keyed.where(F.col(LABEL).isNull() | ~is_binary(F.col(LABEL))).drop(_ROW_KEY)
+        writes = [partial(store_table, unlabelled, f"{folder}/quarantine/unlabelled_rows")]
+        if malformed is not None:
+            writes.append(partial(store_table, malformed, f"{folder}/quarantine/malformed_lines"))
+
+        assigned = to_headers(stratified_split(keyed, _ROW_KEY).withColumn(LABEL, F.col(LABEL).cast("int")))
+        sides = {side: assigned.where(F.col("side") == side).drop("side", _ROW_KEY) for side in SIDES}
+        writes += [partial(write_csv, rows, f"{folder}/{side}") for side, rows in sides.items()]
+        with receipted(spark, folder, SIDES, source=source.name, schema=sides["train"].schema.jsonValue()):
             concurrently(spark, writes)
     return _read_splits(spark, folder, read_receipt(spark, folder), reused=False)
 

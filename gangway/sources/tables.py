@@ -18,13 +18,8 @@ A data folder holds one ``<name>.parquet`` for each of these tables:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gangway.sources.files import scratch_folder
-
 REQUEST_SCHEMA = (
     "request_id bigint, session_id bigint, requested_at timestamp, received_at timestamp, "
     "pclass int, sex string, age int, sibsp int, parch int, fare double, embarked string, title string"
@@ -67,16 +62,6 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in shared storage for the length of a block that scans them many times.
-
-    Unlike a cache this needs no memory and survives lost executors, and each scan reads only the columns it uses.
-    """
-    with scratch_folder(rows.sparkSession) as folder:
-        yield store_table(rows, f"{folder}/rows")
-
-
 def watch_folder(spark: SparkSession, folder: str, schema: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below a folder."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gangway.sources.files import exists, read_receipt, receipted, void_receipt
+from gangway.sources.receipts import read_receipt, receipted, void_receipt
 from gangway.sources.tables import store_table
+from gangway.storage import exists
 
 PARTITION = "part"
 
@@ -38,8 +39,8 @@ def append_rows(stream: DataFrame, out_dir: str) -> StreamingQuery:
 
 def refresh_totals(totals: DataFrame, out_dir: str) -> StreamingQuery:
     """Replace the table with the whole result of an aggregation after each batch. This suits few groups."""
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: store_table(rows, f"{out_dir}/table"))
-    return _start(totals.sparkSession, writer, out_dir)
+    writer = totals.writeStream.foreachBatch(lambda rows, _: store_table(rows, f"{out_dir}/table"))
+    return _start(totals.sparkSession, writer.outputMode("complete"), out_dir)
 
 
 def for_each_batch(stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
@@ -70,13 +71,15 @@ def upsert(updates: DataFrame, out_dir: str, key: str, version: Sequence[str], p
 
     if read_receipt(spark, staging):
         publish_staged()
-    merged = placed
-    if exists(spark, table):
-        stored = reader.parquet(table)
-        homes = stored.select(key, F.col(PARTITION).alias("_home"))
-        placed = placed.join(homes, key, "left").withColumn(PARTITION, F.coalesce("_home", PARTITION)).drop("_home")
-        touched = [row[PARTITION] for row in placed.select(PARTITION).distinct().collect()]
-        merged = keep_latest(stored.where(F.col(PARTITION).isin(touched)).unionByName(placed), key, version)
+    if not exists(spark, table):
+        # An empty partition gives the table a schema before it has any row.
+        store_table(updates.limit(0), f"{table}/{PARTITION}=empty")
+
+    stored = reader.parquet(table)
+    homes = stored.select(key, F.col(PARTITION).alias("_home"))
+    placed = placed.join(homes, key, "left").withColumn(PARTITION, F.coalesce("_home", PARTITION)).drop("_home")
+    touched = [row[PARTITION] for row in placed.select(PARTITION).distinct().collect()]
+    merged = keep_latest(stored.where(F.col(PARTITION).isin(touched)).unionByName(placed), key, version)
     with receipted(spark, staging, ["rows"]):
         store_table(merged, f"{staging}/rows")
     publish_staged()

@@ -1,4 +1,4 @@
-"""A small data folder in which edge cases are common. All of it, the damaged CSV lines too, is made up for the tests."""
+"""A small data folder full of edge cases. All of it, the damaged CSV lines too, is made up for the tests."""
 
 import math
 import random
@@ -25,6 +25,7 @@ ODD_NAMES = [
     *["A, Jr, Mr. B", "A,Mlle. B", "A,. B, Mme. C", "A, . B", "A, mr. B", "A. B, Ms", "A,\N{NO-BREAK SPACE}Mrs\t. B"],
     *["A,\nMaster\n. B", "A, the Countess. B", "A,, Mr. B", "A, \N{SHIP}. B", "A, \N{FULLWIDTH TILDE}. B", "x," * 3000],
 ]
+BAD_NUMBERS = ["1e3", ".5", "5.", "+5", " 5", "5\n", "inf", "\N{DEVANAGARI DIGIT ONE}"]
 ODD_LINES = [
     *[None, "", " ", ",,,,,,,,,,,", ",,,,,,,,,,,,", ",,,,,,,,,,", '"",NA,N/A,NaN,null,None,"NA",,,,,', "PassengerId,x"],
     '1,1,1,"cut, Mr. short',
@@ -38,7 +39,7 @@ ODD_LINES = [
     "9,1,2147483648,n,male,1,0,0,T,1,,S",
     "9223372036854775807,1,-2147483648,n,male,1,0,0,T,1,,S",
     "9223372036854775808,1,1,n,male,1,0,0,T,1,,S",
-    *(f"10,1,1,n,male,{age},0,0,T,1,,S" for age in ["1e3", ".5", "5.", "+5", " 5", "5\n", "inf", "\N{DEVANAGARI DIGIT ONE}"]),
+    *(f"10,1,1,n,male,{age},0,0,T,1,,S" for age in BAD_NUMBERS),
     '11,0,3,"' + 'x"",' * 4000 + '",male,1,0,0,T,1,,S\r',
 ]
 
@@ -60,20 +61,22 @@ class _Maker:
 
     def times(self):
         recent = [START + timedelta(minutes=30 * step) for step in range(150)]
-        return self.column(TIME, recent, [START - timedelta(days=400), datetime(1969, 12, 31, 23, 59, tzinfo=timezone.utc)])
+        long_ago = [START - timedelta(days=400), datetime(1969, 12, 31, 23, 59, tzinfo=timezone.utc)]
+        return self.column(TIME, recent, long_ago)
 
     def with_copies(self, columns):
         rows = pa.table(columns)
         return pa.concat_tables([rows, rows.slice(0, self.rows // 5), *[rows.slice(0, 1)] * 50])
 
     def person(self):
+        fares = [step / 1e4 for step in range(1, 10**6, 997)]
         return {
             "pclass": self.column(INT, [1, 2, 3], [None, 0, -7, 40]),
             "sex": self.column(TEXT, ["male", "female"], [None, "", "Male", " female"]),
             "age": self.column(DOUBLE, [step / 2 for step in range(160)], [*NON_FINITE, -0.0, 1e-7, 14.999, 250.0]),
             "sibsp": self.column(INT, [0, 0, 1, 3], [None, -1, -5, INT_MAX]),
             "parch": self.column(INT, [0, 0, 1, 4], [None, 0, 0, INT_MAX]),
-            "fare": self.column(DOUBLE, [step / 1e4 for step in range(1, 10**6, 997)], [*NON_FINITE, 0.0, -900.0, 1e4 / 3]),
+            "fare": self.column(DOUBLE, fares, [*NON_FINITE, 0.0, -900.0, 1e4 / 3]),
             "embarked": self.column(TEXT, ["S", "C", "C", "Q"], [None, None, "", "c", "Q "]),
         }
 
@@ -97,10 +100,12 @@ class _Maker:
         )
 
     def source(self):
-        texts, flags = (TEXT, ["x"], ODD_TEXTS), (FLAG, [True, False])
-        extras = dict(class_name=texts, who=texts, adult_male=flags, deck=texts, embark_town=texts, alive=texts, alone=flags)
+        extras = {
+            name: self.column(FLAG, [True, False]) if name in ("adult_male", "alone") else self.column(TEXT, ODD_TEXTS)
+            for name in ("class_name", "who", "adult_male", "deck", "embark_town", "alive", "alone")
+        }
         label = self.column(DOUBLE, [0.0, 1.0], [*NON_FINITE, 0.5, 9.0])
-        return self.with_copies({"survived": label, **self.person(), **{name: self.column(*extras[name]) for name in extras}})
+        return self.with_copies({"survived": label, **self.person(), **extras})
 
     def manifest_lines(self):
         sound = [
@@ -154,7 +159,8 @@ class _Maker:
         )
 
     def fold_predictions(self):
-        return self.with_copies({**self.predictions(), "fold": self.column(INT, range(5), [-1, 11]), "case_id": self.keys()})
+        folds = self.column(INT, range(5), [-1, 11])
+        return self.with_copies({**self.predictions(), "fold": folds, "case_id": self.keys()})
 
     def tree_nodes(self, model, tree_no, node_no, samples, depth):
         """A lopsided tree. Thresholds are values that scaled features really take, so some rows fall right on them."""
@@ -174,15 +180,23 @@ class _Maker:
             yield from self.tree_nodes(model, tree_no, 2 * node_no + 1, samples - samples // 3, depth - 1)
 
     def saved_tables(self):
-        depths = dict(enumerate([0, 1, 3, 6, 11], start=1))
-        trees = (self.tree_nodes(model, tree_no, 1, 10**6, depths[tree_no]) for model in MODELS[:2] for tree_no in depths)
-        scaler = [dict(feature=name, feature_no=number, center=1.0, spread=2.0) for number, name in enumerate(FEATURES, 1)]
-        weights = [self.random.uniform(-0.1, 0.1) for _ in FEATURES]
-        models = dict(model_name=MODELS, intercept=[0, -0.2, 0.3], learning_rate=[0, 0.7, 0], coefficients=[[], [], weights])
+        nodes = [
+            node
+            for model in MODELS[:2]
+            for tree_no, depth in enumerate([0, 1, 3, 6, 11], start=1)
+            for node in self.tree_nodes(model, tree_no, 1, 10**6, depth)
+        ]
+        scaler = {"feature": FEATURES[::-1], "feature_no": range(11, 0, -1), "center": [1.0] * 11, "spread": [2.0] * 11}
+        models = {
+            "model_name": MODELS,
+            "intercept": [0, -0.2, 0.3],
+            "learning_rate": [0, 0.7, 0],
+            "coefficients": [[], [], [self.random.uniform(-0.1, 0.1) for _ in FEATURES]],
+        }
         return {
-            "saved_scaler": pa.Table.from_pylist(scaler[::-1]),
+            "saved_scaler": pa.table(scaler),
             "saved_models": pa.table(models),
-            "saved_tree_nodes": pa.Table.from_pylist([node for tree in trees for node in tree]),
+            "saved_tree_nodes": pa.Table.from_pylist(nodes),
         }
 
 
