@@ -1,30 +1,32 @@
-"""The three kinds of classifier that compete, with their settings."""
+"""The three kinds of classifier that compete, with their settings. MLlib does the fitting."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import functions as F
 
 from gangway.models.examples import TREE_BINS, Examples
-from gangway.models.mllib import ESTIMATOR_COLUMNS
-from gangway.models.model import BOOSTING, FOREST, LOGISTIC
+from gangway.models.mllib import export_trees
+from gangway.models.model import BOOSTING, FOREST, LOGISTIC, Classifier
 from gangway.passengers import SEED
 
 
 class Candidate(Protocol):
     """A way to fit a classifier. A candidate that ``uses_cells`` learns from binned and merged rows."""
 
-    name: str
-    uses_cells: bool
+    name: ClassVar[str]
+    uses_cells: ClassVar[bool]
 
     def fit(self, examples: Examples) -> Transformer:
         """Fit an MLlib classification model to the examples."""
 
+    def export(self, fitted: Transformer, examples: Examples) -> Classifier:
+        """Restate such a model as plain numbers that apply to scaled features."""
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -39,32 +41,36 @@ class Forest:
     depth: int = 6
     seed: int = SEED
     bootstrap_blocks: int = 20_000
-    name: str = FOREST
-    uses_cells: ClassVar[bool] = True
 
+    name: ClassVar[str] = FOREST
+    uses_cells: ClassVar[bool] = True
     # Each pass works on all trees at once, so few rows make a full task.
-    ROWS_PER_TASK: ClassVar[int] = 5_000
+    rows_per_task: ClassVar[int] = 5_000
 
     def fit(self, examples: Examples) -> Transformer:
-        cells = examples.merged()
-        pieces = F.ceil(F.col("weight") / math.ceil(examples.passengers() / self.bootstrap_blocks))
-        blocks = cells.rows.withColumn("block", F.explode(F.sequence(F.lit(1), pieces)))
-        blocks = replace(cells, rows=blocks.withColumn("weight", F.col("weight") / pieces))
+        blocks = examples.merged().in_blocks(math.ceil(examples.passengers() / self.bootstrap_blocks))
         estimator = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             # MLlib's own "sqrt" rounds up.
-            featureSubsetStrategy=str(math.isqrt(len(examples.inputs))),
+            featureSubsetStrategy=str(math.isqrt(len(examples.features))),
             impurity="gini",
             bootstrap=True,
             cacheNodeIds=True,
             maxBins=TREE_BINS,
             seed=self.seed,
-            **ESTIMATOR_COLUMNS,
+            weightCol="weight",
         )
         # Declaring the classes keeps both probabilities even if the rows happen to hold only one.
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return estimator.fit(blocks.laid_out(self.ROWS_PER_TASK).vectors().withMetadata("label", two_classes))
+        return estimator.fit(blocks.laid_out(self.rows_per_task).vectors().withMetadata("label", two_classes))
+
+    def export(self, fitted: Transformer, examples: Examples) -> Classifier:
+        def read_node(_: int, class_counts: list[float]) -> tuple[float, int, float]:
+            share = class_counts[1] / sum(class_counts)
+            return share, round(sum(class_counts)), 2 * share * (1 - share)
+
+        return Classifier(self.name, trees=export_trees(fitted, examples, read_node))
 
 
 @dataclass(frozen=True)
@@ -75,11 +81,11 @@ class Boosting:
     depth: int = 4
     learning_rate: float = 0.1
     seed: int = SEED
-    name: str = BOOSTING
-    uses_cells: ClassVar[bool] = True
 
+    name: ClassVar[str] = BOOSTING
+    uses_cells: ClassVar[bool] = True
     # There is one light pass per level of each tree, so tasks must be large to be worth scheduling.
-    ROWS_PER_TASK: ClassVar[int] = 30_000
+    rows_per_task: ClassVar[int] = 30_000
 
     def fit(self, examples: Examples) -> Transformer:
         estimator = GBTClassifier(
@@ -89,9 +95,20 @@ class Boosting:
             lossType="logistic",
             maxBins=TREE_BINS,
             seed=self.seed,
-            **ESTIMATOR_COLUMNS,
+            weightCol="weight",
         )
-        return estimator.fit(examples.merged().laid_out(self.ROWS_PER_TASK).vectors())
+        return estimator.fit(examples.merged().laid_out(self.rows_per_task).vectors())
+
+    def export(self, fitted: Transformer, examples: Examples) -> Classifier:
+        # MLlib's trees add up to half the log-odds, and it does not damp the first of them by the learning rate.
+        factors = [2 * weight / self.learning_rate for weight in fitted.treeWeights]
+
+        def read_node(tree: int, moments: list[float]) -> tuple[float, int, float]:
+            count, total, squares = moments
+            mean = total / count
+            return factors[tree] * mean, round(count), max(squares / count - mean * mean, 0.0)
+
+        return Classifier(self.name, learning_rate=self.learning_rate, trees=export_trees(fitted, examples, read_node))
 
 
 @dataclass(frozen=True)
@@ -101,7 +118,8 @@ class Logistic:
     max_iterations: int = 1_000
     penalty: float = 1.0
     tolerance: float = 1e-10
-    name: str = LOGISTIC
+
+    name: ClassVar[str] = LOGISTIC
     uses_cells: ClassVar[bool] = False
 
     def fit(self, examples: Examples) -> Transformer:
@@ -112,9 +130,12 @@ class Logistic:
             standardization=False,
             tol=self.tolerance,
             family="binomial",
-            **ESTIMATOR_COLUMNS,
+            weightCol="weight",
         )
         return estimator.fit(examples.vectors())
 
+    def export(self, fitted: Transformer, examples: Examples) -> Classifier:
+        return Classifier(self.name, fitted.intercept, coefficients=fitted.coefficients.toArray().tolist())
+
 
 CANDIDATES = (Forest(), Boosting(), Logistic())

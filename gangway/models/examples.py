@@ -1,26 +1,23 @@
 """Training rows in the form in which a kind of model learns from them.
 
 A tree can only tell apart rows that some candidate threshold separates. Once the thresholds are fixed, all rows
-with the same label that fall into the same bin of every feature can be merged into one weighted cell, and the trees
-come out the same. The number of cells is limited by the number of bins and not by the number of rows, so the
-hundreds of passes that tree ensembles need run over a small table, however large the passenger list is.
+with the same label that fall into the same bin of every feature can be merged into one weighted cell, and a tree
+grown on the cells is the one that the rows would give. The number of cells is limited by the bins and not by the
+rows, so the hundreds of passes that tree ensembles need stay affordable, however large the passenger list is.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.models.mllib import VECTOR, scaled_column
 from gangway.operators.quantiles import sorted_value_counts
 from gangway.operators.scaling import Scaler
 from gangway.passengers import LABEL
@@ -28,17 +25,20 @@ from gangway.storage import checkpointed
 
 TREE_BINS = 32
 
+# Where a threshold lies between two bins. Exactly halfway, rounding errors would decide the side of a new value there.
+_JUST_OVER_HALFWAY = 0.500001
+
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with the columns ``inputs``, ``label``, ``fold`` and ``weight``, the number of passengers they stand for.
+    """Rows with the ``features``, a ``label``, a ``fold`` and a ``weight``: how many passengers they stand for.
 
-    ``encoder`` holds the pipeline stages that put the scaled features of new rows into the same form.
+    The features hold scaled values or, if there are ``thresholds``, the numbers of the bins between them, from 1.
     """
 
     rows: DataFrame
-    inputs: Sequence[str]
-    encoder: Sequence[Transformer]
+    features: Sequence[str]
+    thresholds: Mapping[str, Sequence[float]] | None = None
 
     def where(self, condition: Column) -> Examples:
         """The examples that meet a condition."""
@@ -46,16 +46,13 @@ class Examples:
 
     def merged(self) -> Examples:
         """The examples without their folds, equal ones merged."""
-        return replace(self, rows=self.rows.groupBy(*self.inputs, "label").agg(F.sum("weight").alias("weight")))
-
-    def passengers(self) -> int:
-        """The number of passengers that the examples stand for."""
-        return self.rows.agg(F.sum("weight")).first()[0] or 0
+        return replace(self, rows=self.rows.groupBy(*self.features, "label").agg(F.sum("weight").alias("weight")))
 
-    def vectors(self) -> DataFrame:
-        """The examples as an MLlib estimator reads them."""
-        vector = array_to_vector(F.array(*self.inputs))
-        return self.rows.select(vector.alias(VECTOR), F.col("label").cast("double"), "weight")
+    def in_blocks(self, size: int) -> Examples:
+        """The examples cut into blocks of at most ``size`` passengers."""
+        weight, start = F.col("weight"), F.col("block_start")
+        blocks = self.rows.withColumn("block_start", F.explode(F.sequence(F.lit(0), weight - 1, F.lit(size))))
+        return replace(self, rows=blocks.withColumn("weight", F.least(weight - start, F.lit(size))))
 
     def laid_out(self, rows_per_task: int) -> Examples:
         """The examples in an order and partitioning that follow from their content alone, and checkpointed.
@@ -66,32 +63,46 @@ class Examples:
         columns = self.rows.columns
         return replace(self, rows=checkpointed(self.rows.repartition(tasks, *columns).sortWithinPartitions(*columns)))
 
+    def passengers(self) -> int:
+        """The number of passengers that the examples stand for."""
+        return self.rows.agg(F.sum("weight")).first()[0] or 0
+
+    def vectors(self) -> DataFrame:
+        """The examples as an MLlib estimator reads them: ``features``, ``label`` and ``weight``."""
+        vector = array_to_vector(F.array(*self.features))
+        return self.rows.select(vector.alias("features"), F.col("label").cast("double"), "weight")
+
+    def upper_edge(self, feature: str, bin_no: int) -> float:
+        """The largest scaled value that falls into a bin."""
+        return self.thresholds[feature][bin_no - 1]
+
 
 def row_examples(rows: DataFrame, scaler: Scaler) -> Examples:
     """One example per row, with its scaled features. Rows without a ``fold`` are all put into fold 0."""
-    scaled = {scaled_column(feature): value for feature, value in scaler.scaled().items()}
     fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
-    columns = scaled | {"label": F.col(LABEL), "fold": fold, "weight": F.lit(1)}
-    examples = rows.select(*(value.alias(name) for name, value in columns.items()))
-    return Examples(examples, list(scaled), [_assembler(list(scaled))])
+    columns = scaler.scaled() | {"label": F.col(LABEL), "fold": fold, "weight": F.lit(1)}
+    return Examples(rows.select(*(value.alias(name) for name, value in columns.items())), scaler.features)
 
 
 def cell_examples(examples: Examples, bins: int = TREE_BINS) -> Examples:
-    """Merge examples into cells, whose inputs are bin numbers."""
-    thresholds = bin_thresholds(examples.rows, examples.inputs, bins)
-    binned = [f"_bin{column}" for column in examples.inputs]
-    # Bin 0 is kept empty. MLlib only estimates the weight of zeros when it looks for splits, and may miss them.
-    edges = [[-math.inf, -sys.float_info.max, *thresholds[column], math.inf] for column in examples.inputs]
-    bucketizer = Bucketizer(splitsArray=edges, inputCols=examples.inputs, outputCols=binned, handleInvalid="keep")
-    cells = bucketizer.transform(examples.rows).groupBy(*binned, "label", "fold").agg(F.sum("weight").alias("weight"))
-    return Examples(checkpointed(cells), binned, [bucketizer, _assembler(binned)])
+    """Merge examples into cells, whose features are bin numbers."""
+    features = list(examples.features)
+    thresholds = bin_thresholds(examples.rows, features, bins)
+    # A bucket includes its lower end, whereas a tree sends a value on the threshold to the lower side.
+    edges = [[-math.inf, *(math.nextafter(edge, math.inf) for edge in thresholds[name]), math.inf] for name in features]
+    buckets = Bucketizer(splitsArray=edges, inputCols=features, outputCols=[f"_{name}" for name in features])
+    # Bins count from 1, because MLlib only estimates the weight of zeros when it looks for splits, and may miss them.
+    bin_numbers = [(F.col(f"_{name}") + 1).cast("int").alias(name) for name in features]
+    cells = buckets.transform(examples.rows).groupBy(*bin_numbers, "label", "fold").agg(F.sum("weight").alias("weight"))
+    return Examples(checkpointed(cells), features, thresholds)
 
 
 def bin_thresholds(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """Per column, the thresholds that cut its values into at most ``bins`` bins of similar size.
 
     A column with no more distinct values than bins gets one bin for each. Thresholds lie halfway between
-    neighbouring values, and come from exact counts over all rows, so they are the same on every run.
+    neighbouring values, and come from exact counts over all rows, so they are the same on every run. A constant
+    column has its value as the only threshold.
     """
     counts = sorted_value_counts(rows.unpivot([], list(columns), "column", "value"), ["column"])
     ranked = counts.running_totals({"rows": F.col("frequency"), "values": F.lit(1)})
@@ -101,10 +112,7 @@ def bin_thresholds(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[s
 
     def between_bins(column: str) -> list[float]:
         own = sorted((extent.low, extent.high) for extent in extents if extent.column == column)
-        return sorted({below / 2 + above / 2 for (_, below), (above, _) in pairwise(own)})
+        between = {below + (above - below) * _JUST_OVER_HALFWAY for (_, below), (above, _) in pairwise(own)}
+        return sorted(between) or [own[0][1]]
 
     return {column: between_bins(column) for column in columns}
-
-
-def _assembler(columns: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=columns, outputCol=VECTOR, handleInvalid="keep")

@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gangway.functions.numbers import ratio_or_zero
 from gangway.models.model import FOREST, Model
-from gangway.operators.scaling import Scaler
-from gangway.runtime import small_table
+from gangway.models.store import node_table
 
 TOP_FEATURES = 15
-IMPORTANCE_SCHEMA = "model_name string, feature string, feature_no int, importance double"
-
-
-def trained_importances(spark: SparkSession, model: Model) -> DataFrame:
-    """The importance of each feature of a model from a ``Trainer``; no rows if the model has no trees."""
-    shares = getattr(model.classifier.fitted, "featureImportances", None)
-    pairs = zip(model.features, [] if shares is None else shares.toArray().tolist())
-    rows = [(model.name, feature, number, share) for number, (feature, share) in enumerate(pairs, start=1)]
-    return small_table(spark, rows, IMPORTANCE_SCHEMA)
 
 
-def node_importances(nodes: DataFrame, scaler: Scaler) -> DataFrame:
-    """The importance of each of the scaler's features, for every model in a table of tree nodes.
+def node_importances(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The importance of each of the ``features``, for every model in a table of tree nodes.
 
     A split gains the impurity of its node less that of its two children, each weighted by its rows. In a forest
     every tree has the same say; in boosting a tree counts by how much it gains.
@@ -53,11 +45,11 @@ def node_importances(nodes: DataFrame, scaler: Scaler) -> DataFrame:
     credited = splits.withColumn("gain", F.when(F.col("model_name") == FOREST, within_tree).otherwise(F.col("gain")))
     shares = (
         ratio_or_zero(F.sum(F.when(F.col("feature") == feature, F.col("gain"))), F.sum("gain"))
-        for feature in scaler.features
+        for feature in features
     )
     by_model = credited.groupBy("model_name").agg(F.array(*shares).alias("shares"))
     by_feature = by_model.select("model_name", F.posexplode("shares").alias("index", "importance"))
-    feature = F.lit(list(scaler.features))[F.col("index")].alias("feature")
+    feature = F.lit(list(features))[F.col("index")].alias("feature")
     return by_feature.select("model_name", feature, (F.col("index") + 1).alias("feature_no"), "importance")
 
 
@@ -65,3 +57,8 @@ def top_features(importances: DataFrame, count: int = TOP_FEATURES) -> DataFrame
     """The ``count`` most important features of each model with their ``place``; the earlier feature wins a tie."""
     ranking = Window.partitionBy("model_name").orderBy(F.desc("importance"), "feature_no")
     return importances.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
+
+
+def model_importances(spark: SparkSession, model: Model) -> DataFrame:
+    """The most important features of one model; no rows if it has no trees."""
+    return top_features(node_importances(node_table(spark, model), model.features))

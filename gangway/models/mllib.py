@@ -1,54 +1,41 @@
-"""Classifiers fitted by MLlib, with the stages that turn scaled features into their input."""
+"""Taking the fitted trees out of an MLlib ensemble."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
-
-from gangway.functions.columns import named
-
-VECTOR = "_vector"
-_PROBABILITIES = "_probabilities"
-
-# The columns that every estimator reads and writes. An empty name switches an output off.
-ESTIMATOR_COLUMNS = {
-    "featuresCol": VECTOR,
-    "labelCol": "label",
-    "weightCol": "weight",
-    "predictionCol": "",
-}
-
-
-def scaled_column(feature: str) -> str:
-    """The name under which a pipeline expects the scaled value of a feature."""
-    return f"_scaled_{feature}"
-
-
-def giving_probabilities(fitted: Transformer) -> Transformer:
-    """Set a fitted MLlib classifier to compute class probabilities and nothing else."""
-    return fitted.setProbabilityCol(_PROBABILITIES).setRawPredictionCol("")
-
-
-def positive_probability() -> Column:
-    """The probability of class 1, in the output of such a classifier."""
-    return vector_to_array(named(_PROBABILITIES))[1]
-
-
-@dataclass(frozen=True)
-class MllibClassifier:
-    """A fitted pipeline from scaled feature columns to class probabilities."""
-
-    pipeline: PipelineModel
-
-    @property
-    def fitted(self) -> Transformer:
-        """The MLlib classification model at the end of the pipeline."""
-        return self.pipeline.stages[-1]
-
-    def with_probability(self, rows: DataFrame, inputs: Mapping[str, Column], output: str) -> DataFrame:
-        scaled = rows.withColumns({scaled_column(feature): value for feature, value in inputs.items()})
-        return self.pipeline.transform(scaled).select(*map(named, rows.columns), positive_probability().alias(output))
+import math
+from collections.abc import Callable
+
+from pyspark.ml.util import MLWritable
+
+from gangway.models.examples import Examples
+from gangway.models.trees import NODE_SCHEMA, Trees
+from gangway.runtime import arrow_table, fetch
+from gangway.storage import scratch_folder
+
+# From the index of a tree and the statistics of one of its nodes, to the node's value, size and impurity. The
+# impurity that MLlib itself records is -1 in leaves that could not be split.
+NodeReader = Callable[[int, list[float]], tuple[float, int, float]]
+
+
+def export_trees(ensemble: MLWritable, examples: Examples, read_node: NodeReader) -> Trees:
+    """The trees of an ensemble that was fitted to cells, with splits on scaled values instead of bin numbers.
+
+    MLlib does not show its nodes to Python, but it saves them as Parquet, each parent before its children.
+    """
+    spark = examples.rows.sparkSession
+    with scratch_folder(spark) as folder:
+        ensemble.write().session(spark).save(f"{folder}/model")
+        saved = fetch(spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*"), "the fitted trees")
+
+    nodes, node_numbers = [], {}
+    for node in saved.sort_by([("treeID", "ascending"), ("id", "ascending")]).to_pylist():
+        tree, split = node["treeID"], node["split"]
+        number, feature, threshold = node_numbers.get((tree, node["id"]), 1), None, None
+        if node["leftChild"] >= 0:
+            node_numbers[tree, node["leftChild"]], node_numbers[tree, node["rightChild"]] = 2 * number, 2 * number + 1
+            feature = examples.features[split["featureIndex"]]
+            threshold = examples.upper_edge(feature, math.floor(split["leftCategoriesOrThreshold"][0]))
+        # A bootstrap sample of very few rows can be empty, and the tree grown on it has no say.
+        if any(node["impurityStats"]):
+            nodes.append((tree + 1, number, feature, threshold, *read_node(tree, node["impurityStats"])))
+    return Trees(arrow_table(nodes, NODE_SCHEMA))

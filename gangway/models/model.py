@@ -1,15 +1,18 @@
-"""A fitted model: everything needed to turn passengers into survival probabilities."""
+"""A fitted model: everything needed to turn passengers into survival probabilities.
+
+Scoring only adds columns. It needs no shuffle, and works on tables and streams alike.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import all_present
+from gangway.models.trees import Trees
 from gangway.operators.features import prepare
 from gangway.operators.imputation import Fills
 from gangway.operators.scaling import Scaler
@@ -22,37 +25,64 @@ MODEL_NAMES = (FOREST, BOOSTING, LOGISTIC)
 DECISION_THRESHOLD = 0.5
 
 
-class Classifier(Protocol):
-    """A fitted binary classifier that works on tables and streams without a shuffle."""
+@dataclass(frozen=True)
+class Classifier:
+    """The fitted numbers of one of the ``MODEL_NAMES``.
+
+    A forest averages its ``trees``, whose leaves hold shares of survivors. The others start from the ``intercept``
+    in log-odds: boosting adds its ``trees`` times the ``learning_rate``, and the logistic model adds the features
+    weighted by the ``coefficients``.
+    """
 
-    def with_probability(self, rows: DataFrame, inputs: Mapping[str, Column], output: str) -> DataFrame:
-        """Add the probability of class 1 as the column ``output``, given the scaled features by name."""
+    name: str
+    intercept: float = 0.0
+    learning_rate: float = 0.0
+    coefficients: Sequence[float] = ()
+    trees: Trees | None = None
+
+    def __post_init__(self) -> None:
+        if self.name not in MODEL_NAMES:
+            raise ValueError(f"unknown kind of model {self.name!r}; expected one of {MODEL_NAMES}")
+
+    def probability(self, inputs: Mapping[str, Column]) -> Column:
+        """The probability of class 1, given the scaled features by name and in model order."""
+        if self.name == FOREST:
+            return self.trees.leaf_sum(inputs) / len(self.trees)
+        if self.name == BOOSTING:
+            evidence = self.learning_rate * self.trees.leaf_sum(inputs)
+        else:
+            evidence = sum(value * weight for value, weight in zip(inputs.values(), self.coefficients, strict=True))
+        return 1 / (1 + F.exp(-(self.intercept + evidence)))
 
 
 @dataclass(frozen=True)
 class Model:
     """A classifier with the scaler, the feature names and the fill values of the rows that it learned from."""
 
-    name: str
     classifier: Classifier
     scaler: Scaler
     fills: Fills = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        """The kind of model."""
+        return self.classifier.name
+
     @property
     def features(self) -> tuple[str, ...]:
         """The names of the columns that the model reads."""
         return self.scaler.features
 
-    def with_probability(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the chance of survival to rows of unscaled features; null where a feature is null."""
-        if absent := [feature for feature in self.features if feature not in rows.columns]:
-            raise ValueError(f"{self.name} needs the features {absent}, which the rows lack")
-        scored = self.classifier.with_probability(rows, self.scaler.scaled(), output)
-        return scored.withColumn(output, F.when(all_present(self.features), F.col(output)))
+    def probability(self) -> Column:
+        """The chance of survival for a row of unscaled features; null if any of them is null."""
+        return F.when(all_present(self.features), self.classifier.probability(self.scaler.scaled()))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``predicted`` to rows of unscaled features."""
-        return self.with_probability(rows, "probability").withColumn("predicted", predicted_class(F.col("probability")))
+        if absent := [feature for feature in self.features if feature not in rows.columns]:
+            raise ValueError(f"{self.name} needs the features {absent}, which the rows lack")
+        scored = rows.withColumn("probability", self.probability())
+        return scored.withColumn("predicted", predicted_class(F.col("probability")))
 
     def score_passengers(self, passengers: DataFrame) -> DataFrame:
         """Score raw passengers. Gaps take the model's own fill values, so no row's result depends on the others."""
@@ -66,8 +96,6 @@ def predicted_class(probability: Column) -> Column:
 
 def score_with_each(models: Sequence[Model], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One scored row per model and input row, from a single scan, with the input's columns ``keep``."""
-    for number, model in enumerate(models):
-        rows = model.with_probability(rows, f"_probability_{number}")
-    by_name = [F.col(f"_probability_{number}").alias(model.name) for number, model in enumerate(models)]
-    scored = rows.unpivot(list(keep), by_name, "model_name", "probability")
+    side_by_side = rows.select(*keep, *(model.probability().alias(model.name) for model in models))
+    scored = side_by_side.unpivot(list(keep), [model.name for model in models], "model_name", "probability")
     return scored.select("model_name", *keep, "probability", predicted_class(F.col("probability")).alias("predicted"))

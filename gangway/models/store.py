@@ -1,55 +1,101 @@
-"""Saving and loading trained models.
+"""Saving and loading models. They are kept as three plain tables, which other tools can read and write too.
 
-A model folder holds the MLlib pipeline in ``classifier``, the scaler with the feature names in ``scaler``, and a
-receipt with the model's name and fill values.
+``saved_scaler``
+    One row per ``feature``, with its ``feature_no``, ``center`` and ``spread``.
+``saved_models``
+    One row per ``model_name``, with its ``intercept``, ``learning_rate`` and ``coefficients``.
+``saved_tree_nodes``
+    One row per ``model_name``, ``tree_no`` and ``node_no``, as :class:`gangway.models.trees.Trees` describes.
+
+The tables may hold several models that share a scaler. A training run saves its winner alone, and adds a receipt
+with the model's name and fill values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.ml import PipelineModel
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gangway.models.mllib import MllibClassifier
-from gangway.models.model import Model
-from gangway.models.portable import scaler_from_table
+from gangway.models.model import FOREST, LOGISTIC, MODEL_NAMES, Classifier, Model
+from gangway.models.trees import NODE_SCHEMA, Trees
 from gangway.operators.scaling import Scaler
-from gangway.runtime import concurrently, small_table
+from gangway.runtime import concurrently, fetch, small_table
 from gangway.sources.receipts import read_receipt, receipted
-from gangway.sources.tables import store_table
+from gangway.sources.tables import DECLARED_SCHEMAS, read_table, store_table, table_path
 
-SCALER_SCHEMA = "feature string, feature_no int, row_count bigint, center double, spread double"
+SCALER_SCHEMA = "feature string, feature_no bigint, row_count bigint, center double, spread double"
 
 
-def store_scaler(spark: SparkSession, scaler: Scaler, path: str) -> DataFrame:
-    """Replace the scaler table at ``path`` and return it as stored, with one row per feature."""
+def scaler_table(spark: SparkSession, scaler: Scaler) -> DataFrame:
+    """A scaler as the rows of ``saved_scaler``, with the ``row_count`` that it was fitted to."""
     numbered = enumerate(zip(scaler.features, scaler.centers, scaler.spreads), start=1)
     rows = [(feature, number, scaler.row_count, center, spread) for number, (feature, center, spread) in numbered]
-    return store_table(small_table(spark, rows, SCALER_SCHEMA), path)
+    return small_table(spark, rows, SCALER_SCHEMA)
+
+
+def node_table(spark: SparkSession, model: Model) -> DataFrame:
+    """A model's trees as the rows of ``saved_tree_nodes``; no rows if it has no trees."""
+    trees = model.classifier.trees
+    nodes = spark.createDataFrame(trees.nodes) if trees else small_table(spark, [], NODE_SCHEMA)
+    return nodes.select(F.lit(model.name).alias("model_name"), "*")
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
-    """Replace the model in ``folder`` with one that a ``Trainer`` has fitted."""
-    writes = [
-        partial(model.classifier.pipeline.write().session(spark).overwrite().save, f"{folder}/classifier"),
-        partial(store_scaler, spark, model.scaler, f"{folder}/scaler"),
-    ]
-    details = {"name": model.name, "features": model.features, "fills": dict(model.fills)}
-    with receipted(spark, folder, ["classifier", "scaler"], **details):
-        concurrently(spark, writes)
+    """Replace the model in ``folder``."""
+    fitted = model.classifier
+    settings = [(fitted.name, fitted.intercept, fitted.learning_rate, list(fitted.coefficients))]
+    tables = {
+        "saved_scaler": scaler_table(spark, model.scaler),
+        "saved_models": small_table(spark, settings, DECLARED_SCHEMAS["saved_models"]),
+        "saved_tree_nodes": node_table(spark, model),
+    }
+    with receipted(spark, folder, [f"{name}.parquet" for name in tables], name=model.name, fills=dict(model.fills)):
+        concurrently(spark, [partial(store_table, rows, table_path(folder, name)) for name, rows in tables.items()])
 
 
 def has_model(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` holds a complete model: its classifier and its scaler, from the same run."""
+    """Whether ``folder`` holds a complete model from :func:`save_model`, with no part missing or from another run."""
     return read_receipt(spark, folder) is not None
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
-    """Load a model from its folder alone."""
+    """Load what :func:`save_model` saved, from that folder alone."""
     receipt = read_receipt(spark, folder)
     if receipt is None:
         raise FileNotFoundError(f"{folder} holds no complete model")
-    pipeline = PipelineModel.read().session(spark).load(f"{folder}/classifier")
-    scaler = scaler_from_table(spark.read.schema(SCALER_SCHEMA).parquet(f"{folder}/scaler"))
-    return Model(receipt["name"], MllibClassifier(pipeline), scaler, receipt["fills"])
+    return replace(read_model(spark, folder, receipt["name"]), fills=receipt["fills"])
+
+
+def read_scaler(spark: SparkSession, folder: str) -> Scaler:
+    """The scaler in the tables of a folder."""
+    table = spark.read.schema(SCALER_SCHEMA).parquet(table_path(folder, "saved_scaler"))
+    columns = fetch(table, "saved_scaler").sort_by("feature_no").to_pydict()
+    return Scaler(*(tuple(columns[name]) for name in ("feature", "center", "spread")), columns["row_count"][0])
+
+
+def read_models(spark: SparkSession, folder: str, names: Sequence[str] = MODEL_NAMES) -> list[Model]:
+    """The named models in the tables of a folder. They come without fill values."""
+    reads = [partial(_read_classifier, spark, folder, name) for name in names]
+    scaler, *classifiers = concurrently(spark, [partial(read_scaler, spark, folder), *reads])
+    return [Model(classifier, scaler) for classifier in classifiers]
+
+
+def read_model(spark: SparkSession, folder: str, name: str) -> Model:
+    """One of the models in the tables of a folder."""
+    return read_models(spark, folder, [name])[0]
+
+
+def _read_classifier(spark: SparkSession, folder: str, name: str) -> Classifier:
+    def rows_in(table: str) -> pa.Table:
+        rows = fetch(read_table(spark, folder, table).where(F.col("model_name") == name).drop("model_name"), table)
+        if not rows.num_rows:
+            raise LookupError(f"{table} has no rows for the model {name!r}")
+        return rows
+
+    settings = {} if name == FOREST else rows_in("saved_models").to_pylist()[0]
+    return Classifier(name, **settings, trees=None if name == LOGISTIC else Trees(rows_in("saved_tree_nodes")))

@@ -9,13 +9,12 @@ from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.models.candidates import CANDIDATES, Candidate
 from gangway.models.examples import Examples, cell_examples, row_examples
-from gangway.models.mllib import MllibClassifier, giving_probabilities, positive_probability
 from gangway.models.model import Model, predicted_class
 from gangway.operators.features import feature_names, prepare, usable_rows
 from gangway.operators.imputation import Fills
@@ -83,8 +82,7 @@ class Trainer:
     def fit(self, candidate: Candidate) -> Model:
         """Fit a candidate to all rows."""
         examples = self._examples(candidate)
-        pipeline = PipelineModel([*examples.encoder, giving_probabilities(candidate.fit(examples))])
-        return Model(candidate.name, MllibClassifier(pipeline), self.scaler, self._fills)
+        return Model(candidate.export(candidate.fit(examples), examples), self.scaler, self._fills)
 
     def compare(self, candidates: Sequence[Candidate] = CANDIDATES, refit: bool = False) -> Comparison:
         """Cross-validate the candidates; the earliest wins a tie. With ``refit``, also fit each to all rows."""
@@ -102,10 +100,10 @@ class Trainer:
 
     def _try_fold(self, candidate: Candidate, fold: int) -> tuple:
         examples = self._examples(candidate)
-        fitted = giving_probabilities(candidate.fit(examples.where(F.col("fold") != fold)))
+        fitted = candidate.fit(examples.where(F.col("fold") != fold))
         held_out = fitted.transform(examples.where(F.col("fold") == fold).vectors())
         label, weight = F.col("label").cast("int"), F.col("weight")
-        is_correct = (predicted_class(positive_probability()) == label).cast("int")
+        is_correct = (predicted_class(vector_to_array(F.col("probability"))[1]) == label).cast("int")
         totals = held_out.agg(F.sum(weight), F.sum(weight * label), F.sum(weight * is_correct))
         rows, survivors, correct = totals.first()
         logger.info("%s, fold %d: accuracy %.4f", candidate.name, fold, correct / rows)

@@ -8,63 +8,43 @@ whole blocks of rows through all trees at once.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NODE_SCHEMA = (
+    "tree_no bigint, node_no bigint, feature string, threshold double, "
+    "node_value double, sample_count bigint, impurity double"
+)
+
 # Rows times trees per block: small enough for the working arrays to stay in the processor's cache.
 CELLS_PER_BLOCK = 2**14
 
 
-@dataclass(frozen=True, eq=False)
 class Trees:
-    """Decision trees as arrays with one entry per node. A right child directly follows its left sibling.
+    """The trees of one model, from a table of ``nodes`` with the columns of ``NODE_SCHEMA``.
 
-    A leaf is its own left child and has an infinite threshold, so a row that has reached it stays there.
+    The root of a tree is node 1. From node k, a scaled ``feature`` at or below the ``threshold`` leads to node 2k
+    and any other to node 2k + 1. A leaf has no feature and gives its ``node_value``.
     """
 
-    features: tuple[str, ...]
-    roots: np.ndarray
-    depth: int
-    feature_index: np.ndarray
-    threshold: np.ndarray
-    left_child: np.ndarray
-    value: np.ndarray
-
-    @classmethod
-    def from_nodes(cls, nodes: pa.Table, features: Sequence[str]) -> Trees:
-        """Build the arrays from one model's rows of ``saved_tree_nodes``."""
-        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        numbers = list(zip(nodes["tree_no"].to_pylist(), nodes["node_no"].to_pylist()))
-        position = {number: index for index, number in enumerate(numbers)}
-        feature_index, left_child = np.zeros(len(numbers), np.intp), np.arange(len(numbers))
-        for index, ((tree, node), feature) in enumerate(zip(numbers, nodes["feature"].to_pylist())):
-            if feature is not None:
-                if feature not in features or not {(tree, 2 * node), (tree, 2 * node + 1)} <= position.keys():
-                    raise ValueError(f"node {node} of tree {tree} lacks a child or splits on an unknown feature")
-                feature_index[index], left_child[index] = features.index(feature), position[tree, 2 * node]
-        return cls(
-            features=tuple(features),
-            roots=np.flatnonzero(nodes["node_no"].to_numpy() == 1),
-            depth=max(node for _, node in numbers).bit_length() - 1,
-            feature_index=feature_index,
-            threshold=np.where(left_child == np.arange(len(numbers)), np.inf, nodes["threshold"].to_numpy()),
-            left_child=left_child,
-            value=nodes["node_value"].to_numpy(),
-        )
+    def __init__(self, nodes: pa.Table) -> None:
+        self.nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        node_numbers = self.nodes["node_no"].to_numpy()
+        self._roots = np.flatnonzero(node_numbers == 1)
+        self._depth = int(node_numbers.max()).bit_length() - 1
 
     def __len__(self) -> int:
-        return len(self.roots)
+        return len(self._roots)
 
     def leaf_sum(self, inputs: Mapping[str, Column]) -> Column:
-        """The sum over all trees of the value of the leaf that a row reaches."""
+        """The sum over all trees of the value of the leaf that a row reaches, given its scaled features by name."""
         # The function closes over arrays only, so that executors need no copy of this package.
-        roots, depth, width = self.roots, self.depth, len(self.features)
-        feature_index, threshold, left_child, value = self.feature_index, self.threshold, self.left_child, self.value
-        block_rows = max(CELLS_PER_BLOCK // len(roots), 1)
+        feature_index, threshold, left_child = self._branches(list(inputs))
+        roots, depth, value = self._roots, self._depth, self.nodes["node_value"].to_numpy()
+        width, block_rows = len(inputs), max(CELLS_PER_BLOCK // len(roots), 1)
 
         def sum_of_leaves(vectors: pa.Array) -> pa.Array:
             values = vectors.flatten().to_numpy(zero_copy_only=False)
@@ -79,4 +59,21 @@ class Trees:
                 sums[block] = value.take(nodes).sum(axis=1)
             return pa.array(sums)
 
-        return F.arrow_udf(sum_of_leaves, "double")(F.array(*(inputs[feature] for feature in self.features)))
+        return F.arrow_udf(sum_of_leaves, "double")(F.array(*inputs.values()))
+
+    def _branches(self, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each node, the position of its feature, its threshold and the position of its left child.
+
+        A right child directly follows its sibling. A leaf is its own left child and has an infinite threshold, so a
+        row that has reached it stays there.
+        """
+        numbers = zip(self.nodes["tree_no"].to_pylist(), self.nodes["node_no"].to_pylist())
+        position = {number: index for index, number in enumerate(numbers)}
+        feature_index, left_child = np.zeros(len(position), np.intp), np.arange(len(position))
+        for ((tree, node), index), feature in zip(position.items(), self.nodes["feature"].to_pylist(), strict=True):
+            if feature is not None:
+                if feature not in features or not {(tree, 2 * node), (tree, 2 * node + 1)} <= position.keys():
+                    raise ValueError(f"node {node} of tree {tree} lacks a child or splits on an unknown feature")
+                feature_index[index], left_child[index] = features.index(feature), position[tree, 2 * node]
+        is_leaf = self.nodes["feature"].is_null().to_numpy()
+        return feature_index, np.where(is_leaf, np.inf, self.nodes["threshold"].to_numpy()), left_child

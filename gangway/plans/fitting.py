@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.models.candidates import CANDIDATES, Boosting, Candidate, Forest, Logistic
-from gangway.models.importance import top_features, trained_importances
+from gangway.models.importance import model_importances
 from gangway.models.model import Model
 from gangway.models.store import load_model, save_model
 from gangway.models.training import Comparison, Trainer, training_rows
@@ -18,7 +19,7 @@ from gangway.operators.splitting import FOLDS
 from gangway.passengers import KEY, LABEL, LABEL_VALUES
 from gangway.plans.preparation import labelled_features
 from gangway.plans.scoring import score_valid_requests
-from gangway.runtime import small_table
+from gangway.runtime import concurrently, small_table
 from gangway.sources.tables import read_table, store_table
 from gangway.storage import new_folder
 
@@ -54,8 +55,8 @@ def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     with training_rows(passengers, fills) as rows:
         if rows.select(LABEL).distinct().count() == len(LABEL_VALUES):
             model = Trainer(rows, fills).fit(Logistic())
-            fitted = model.classifier.fitted
-            terms = {"intercept": fitted.intercept, **dict(zip(model.features, fitted.coefficients.toArray().tolist()))}
+            fitted = model.classifier
+            terms = {"intercept": fitted.intercept, **dict(zip(model.features, fitted.coefficients))}
     numbered = [(term, number, value) for number, (term, value) in enumerate(terms.items())]
     return small_table(spark, numbered, "term string, term_no int, coefficient double")
 
@@ -74,7 +75,7 @@ def compare_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest and place the features by their importance to it."""
     forest = fit_model(_train(spark, data_dir), Forest())
-    return top_features(trained_importances(spark, forest)).drop("model_name")
+    return model_importances(spark, forest).drop("model_name")
 
 
 def save_reload_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,6 +103,11 @@ def _train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predict_test_rows(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
-    model = fit_model(_train(spark, data_dir), candidate)
-    scored = model.score(labelled_features(read_table(spark, data_dir, "passengers_test")))
-    return scored.select(KEY, LABEL, "probability", "predicted")
+    model, test_rows = concurrently(
+        spark,
+        [
+            partial(fit_model, _train(spark, data_dir), candidate),
+            partial(labelled_features, read_table(spark, data_dir, "passengers_test")),
+        ],
+    )
+    return model.score(test_rows).select(KEY, LABEL, "probability", "predicted")

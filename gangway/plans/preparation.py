@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gangway.functions.categories import lookup
 from gangway.functions.columns import all_present
 from gangway.functions.names import raw_title, title_code, title_group
-from gangway.models.store import store_scaler
+from gangway.models.store import scaler_table
 from gangway.operators import features, splitting
 from gangway.operators.imputation import fill_gaps, flag_gaps, medians, modes
 from gangway.operators.layout import stack_tables
@@ -113,7 +113,8 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the scaler to the usable training rows, store it, and return it as stored."""
     scaler = Scaler.fit(labelled_features(read_table(spark, data_dir, "passengers_train")), FEATURES)
-    return store_scaler(spark, scaler, out_dir or new_folder(spark, "scaler"))
+    stored = store_table(scaler_table(spark, scaler), out_dir or new_folder(spark, "scaler"))
+    return stored.withColumn("feature_no", F.col("feature_no").cast("int"))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:

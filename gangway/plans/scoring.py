@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gangway.models.importance import node_importances, top_features
 from gangway.models.model import FOREST, Model, score_with_each
-from gangway.models.portable import load_saved_model, load_saved_models, scaler_from_table
+from gangway.models.store import read_model, read_models, read_scaler
 from gangway.operators import metrics, requests
 from gangway.operators.features import fit_fills
 from gangway.passengers import FEATURES, KEY, LABEL
@@ -35,7 +35,7 @@ def saved_model_with_fills(spark: SparkSession, data_dir: str, name: str) -> Mod
     model, fills = concurrently(
         spark,
         [
-            partial(load_saved_model, spark, data_dir, name),
+            partial(read_model, spark, data_dir, name),
             partial(fit_fills, read_table(spark, data_dir, "passengers_train")),
         ],
     )
@@ -50,13 +50,13 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every request with the saved forest, store the answers, and return them as stored."""
-    answers = answer_requests(load_saved_model(spark, data_dir, FOREST), read_table(spark, data_dir, "score_requests"))
+    answers = answer_requests(read_model(spark, data_dir, FOREST), read_table(spark, data_dir, "score_requests"))
     return store_table(answers, out_dir or new_folder(spark, "answers"))
 
 
 def outcome_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's probability of either outcome for each valid request, in long form."""
-    forest = load_saved_model(spark, data_dir, FOREST)
+    forest = read_model(spark, data_dir, FOREST)
     return requests.outcome_probabilities(score_valid_requests(forest, read_table(spark, data_dir, "score_requests")))
 
 
@@ -82,15 +82,15 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def saved_model_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most important features of each saved tree model."""
-    scaler = scaler_from_table(read_table(spark, data_dir, "saved_scaler"))
-    return top_features(node_importances(read_table(spark, data_dir, "saved_tree_nodes"), scaler)).drop("feature_no")
+    features = read_scaler(spark, data_dir).features
+    return top_features(node_importances(read_table(spark, data_dir, "saved_tree_nodes"), features)).drop("feature_no")
 
 
 def _score_test_rows(spark: SparkSession, data_dir: str, keep: str) -> DataFrame:
     models, rows = concurrently(
         spark,
         [
-            partial(load_saved_models, spark, data_dir),
+            partial(read_models, spark, data_dir),
             partial(labelled_features, read_table(spark, data_dir, "passengers_test")),
         ],
     )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.models.candidates import CANDIDATES, Candidate
-from gangway.models.importance import top_features, trained_importances
+from gangway.models.importance import model_importances
 from gangway.models.model import Model
 from gangway.models.store import has_model, load_model, save_model
 from gangway.models.training import Trainer, training_rows
@@ -86,7 +86,7 @@ def run_training(
         scored = best.score(holdout).withColumn("model_name", F.lit(best.name))
         evaluation = checkpointed(metrics.evaluate(scored, ["model_name"]))
 
-    importances = top_features(trained_importances(spark, best))
+    importances = model_importances(spark, best)
     concurrently(
         spark,
         [

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+MAX_FETCHED_ROWS = 2_000_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,11 +33,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """Rows of plain values as an Arrow table, with a schema in Spark's notation."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few fitted values into a DataFrame that Spark reads without starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def fetch(rows: DataFrame, what: str, max_rows: int = MAX_FETCHED_ROWS) -> pa.Table:
+    """Bring a table that is meant to be small, such as a model, into this process, and fail if it is not small."""
+    fetched = rows.limit(max_rows + 1).toArrow()
+    if fetched.num_rows > max_rows:
+        raise ValueError(f"expected at most {max_rows:,} rows in {what}")
+    return fetched
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

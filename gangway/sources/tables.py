@@ -13,7 +13,7 @@ A data folder holds one ``<name>.parquet`` for each of these tables:
 ``holdout_predictions``, ``fold_predictions``
     What earlier training runs predicted for their holdouts and in cross-validation.
 ``saved_scaler``, ``saved_models``, ``saved_tree_nodes``
-    Fitted models in table form; see :mod:`gangway.models.portable`.
+    Fitted models in table form; see :mod:`gangway.models.store`.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ DECLARED_SCHEMAS = {
     "manifest_lines": MANIFEST_LINE_SCHEMA,
     "holdout_predictions": HOLDOUT_PREDICTION_SCHEMA,
     "fold_predictions": "run_id bigint, model_name string, fold int, case_id bigint, survived int, predicted int",
-    "saved_scaler": "feature string, feature_no bigint, center double, spread double",
     "saved_models": "model_name string, intercept double, learning_rate double, coefficients array<double>",
     "saved_tree_nodes": (
         "model_name string, tree_no bigint, node_no bigint, feature string, threshold double, "

@@ -41,21 +41,28 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, uniquely named folder in shared storage, and remove that folder when the block ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows as Parquet in a new folder of shared storage, and remove that folder when the block ends.
+    """Keep rows as Parquet in a scratch folder for the length of a block.
 
     This suits large tables that are scanned many times. Unlike a cache it needs no memory and survives lost
     executors, and each scan reads only the columns that it uses.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(folder)
-    try:
-        yield spark.read.schema(rows.schema).parquet(folder)
-    finally:
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+    with scratch_folder(rows.sparkSession) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

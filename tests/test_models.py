@@ -4,17 +4,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from gangway.models import portable
 from gangway.models.candidates import Boosting, Forest, Logistic
 from gangway.models.examples import bin_thresholds, cell_examples, row_examples
-from gangway.models.importance import top_features, trained_importances
-from gangway.models.model import FOREST
-from gangway.models.store import has_model, load_model, save_model
+from gangway.models.importance import model_importances, top_features
+from gangway.models.model import FOREST, Model
+from gangway.models.store import has_model, load_model, read_model, save_model
+from gangway.models.trees import Trees
 from gangway.operators.scaling import Scaler
 from gangway.passengers import FEATURES
 from gangway.plans import fitting, preparation_sql, scoring_sql
+from gangway.plans.preparation import labelled_features
 from gangway.runtime import small_table
 from gangway.sources.synthetic import synthetic_passengers
 from gangway.sources.tables import read_table
@@ -122,12 +124,12 @@ def test_a_fit_is_repeatable_and_survives_saving(spark, awkward_dir, tmp_path, c
     assert "Exchange" not in physical_plan(scored)
     assert_same_rows(fitting.fit_model(train.repartition(5), candidate).score_passengers(new), scored, tolerance=1e-5)
 
-    save_model(spark, replace(model, name="older"), str(tmp_path))
+    save_model(spark, replace(model, fills={"age": -1.0}), str(tmp_path))
     save_model(spark, model, str(tmp_path))
     loaded = load_model(spark, str(tmp_path))
     assert (loaded.name, loaded.scaler, loaded.fills) == (model.name, model.scaler, model.fills)
     assert_same_rows(loaded.score_passengers(new), scored, tolerance=0)
-    assert trained_importances(spark, loaded).count() == (len(FEATURES) if candidate.uses_cells else 0)
+    assert model_importances(spark, loaded).count() == (len(FEATURES) if candidate.uses_cells else 0)
 
 
 @each_candidate
@@ -145,7 +147,8 @@ def test_training_without_usable_rows_is_refused(spark, empty_dir):
 
 def test_bins_isolate_rare_categories_and_share_out_numbers(spark, many_slices):
     rows = spark.range(1000).select((F.col("id") == 0).cast("double").alias("rare"), F.col("id").cast("double"))
-    assert bin_thresholds(rows, ["rare", "id"], bins=4) == {"rare": [0.5], "id": [249.5, 499.5, 749.5]}
+    expected = {"rare": [0.500001], "id": [249.500001, 499.500001, 749.500001]}
+    assert bin_thresholds(rows, ["rare", "id"], bins=4) == expected
 
 
 def test_more_copies_of_the_same_rows_give_heavier_cells_but_no_more_of_them(spark):
@@ -164,14 +167,47 @@ def test_an_absent_model_cannot_be_loaded(spark, tmp_path):
         load_model(spark, str(tmp_path))
 
 
-def test_a_saved_model_too_large_to_send_out_is_refused(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(portable, "MAX_MODEL_ROWS", 100)
-    with pytest.raises(ValueError, match="saved_tree_nodes"):
-        portable.load_saved_model(spark, small_dir, FOREST)
+@each_candidate
+def test_an_exported_model_predicts_what_mllib_does(spark, small_dir, candidate):
+    rows = labelled_features(read_table(spark, small_dir, "passengers_train"))
+    scaler = Scaler.fit(rows, FEATURES)
+    examples = cell_examples(row_examples(rows, scaler)) if candidate.uses_cells else row_examples(rows, scaler)
+    fitted = candidate.fit(examples)
+    model = Model(candidate.export(fitted, examples), scaler)
+
+    by_mllib = fitted.transform(examples.vectors()).collect()
+    expected = sorted(row.probability[1] for row in by_mllib for _ in range(row.weight))
+    np.testing.assert_allclose(sorted(row.probability for row in model.score(rows).collect()), expected, rtol=1e-10)
+    if candidate.uses_cells:
+        shares = [row.importance for row in model_importances(spark, model).orderBy("feature_no").collect()]
+        np.testing.assert_allclose(shares, fitted.featureImportances.toArray(), atol=1e-10)
+
+
+def test_boosting_on_cells_equals_boosting_on_the_rows_that_they_stand_for(spark):
+    rows = labelled_features(synthetic_passengers(spark, 3000))
+    features = ["pclass", "sex", "sibsp", "embarked"]
+    scaler = Scaler.fit(rows, features)
+    examples, boosting = row_examples(rows, scaler), Boosting(stages=4, depth=2)
+    cells = cell_examples(examples)
+    assert cells.rows.count() < 300
+
+    plain = GBTClassifier(maxIter=4, maxDepth=2).fit(examples.vectors()).transform(examples.vectors())
+    scored = Model(boosting.export(boosting.fit(cells), cells), scaler).score(rows)
+    expected = sorted(row.probability[1] for row in plain.collect())
+    np.testing.assert_allclose(sorted(row.probability for row in scored.collect()), expected, rtol=1e-10)
+
+
+def test_damaged_or_absent_saved_models_are_refused(spark, small_dir):
+    with pytest.raises(LookupError, match="NeuralNet"):
+        read_model(spark, small_dir, "NeuralNet")
+    forest = read_model(spark, small_dir, FOREST)
+    stump = replace(forest.classifier, trees=Trees(forest.classifier.trees.nodes.slice(0, 2)))
+    with pytest.raises(ValueError, match="lacks a child"):
+        Model(stump, forest.scaler).probability()
 
 
 def test_saved_trees_give_the_same_digits_in_any_batch(spark, small_dir, set_conf):
-    forest = portable.load_saved_model(spark, small_dir, FOREST)
+    forest = read_model(spark, small_dir, FOREST)
     passengers = synthetic_passengers(spark, 200)
     together = tuples(forest.score_passengers(passengers))
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "1")

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from gangway.runtime import concurrently
+from gangway.runtime import concurrently, fetch
 from gangway.storage import exists, new_folder, scratch_table, shared_folder
 
 
@@ -42,6 +42,12 @@ def test_a_scratch_table_removes_itself_and_nothing_else(spark):
     assert spark.read.parquet(neighbour).count() == 2
 
 
+def test_a_table_is_fetched_whole_or_not_at_all(spark):
+    assert fetch(spark.range(3), "numbers", max_rows=3).num_rows == 3
+    with pytest.raises(ValueError, match="numbers"):
+        fetch(spark.range(4), "numbers", max_rows=3)
+
+
 def test_concurrent_actions_keep_their_order_and_the_callers_pool(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.scheduler.pool", "reports")

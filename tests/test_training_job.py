@@ -77,7 +77,7 @@ def test_a_launch_trains_only_while_the_model_is_incomplete(spark, tmp_path):
     assert second.scaler == first.scaler
     assert file_states(tmp_path) == files
 
-    for part in (tmp_path / "model" / "scaler").glob("*.parquet"):
+    for part in (tmp_path / "model" / "saved_scaler.parquet").glob("*.parquet"):
         part.unlink()
     _, trained = launch()
     assert trained
