@@ -75,13 +75,13 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Score a raw passenger list with a trained model."""
     scored = load_model(spark, arguments.model).score_passengers(read_passengers(spark, arguments.passengers))
-    tables.store_table(scored, arguments.out_dir)
+    tables.store_table(scored, f"{arguments.out_dir}/predictions")
 
 
 def _answer(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Answer a table of form requests with a trained model."""
     answers = scoring.answer_requests(load_model(spark, arguments.model), spark.read.parquet(arguments.requests))
-    tables.store_table(answers, arguments.out_dir)
+    tables.store_table(answers, f"{arguments.out_dir}/answers")
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -109,7 +109,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.data_dir, out_dir=arguments.out_dir)
     elif arguments.out_dir:
-        result = tables.store_table(job(spark, arguments.data_dir), arguments.out_dir)
+        result = tables.store_table(job(spark, arguments.data_dir), f"{arguments.out_dir}/{arguments.job}")
     else:
         result = job(spark, arguments.data_dir)
     result.show(truncate=40)
@@ -163,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     for scoring_command in (predict, answer, stream):
         scoring_command.add_argument("--model", required=True, help="the folder 'model' of a training run")
     for writing in (acquire, train, predict, answer, stream, monitor):
-        writing.add_argument("--out-dir", required=True, help="the folder for the output")
+        writing.add_argument("--out-dir", required=True, help="outputs go to sub-folders of this folder")
 
     importing = command("import", _import)
     importing.add_argument("source", help="a passenger list in CSV or Parquet")
@@ -173,6 +173,6 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=folder_jobs(), metavar="job", help="one of the jobs below")
     run.add_argument("data_dir", help="the data folder")
-    run.add_argument("--out-dir", help="the folder for the output")
+    run.add_argument("--out-dir", help="outputs go to sub-folders of this folder")
     run.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in folder_jobs().items())
     return parser

@@ -95,6 +95,7 @@ class Trainer:
 
         fold_scores = small_table(self._spark, results[: len(trials)], FOLD_SCORE_SCHEMA)
         sized = fold_scores.withColumn("train_rows", F.col("fit_rows") + F.col("held_out_rows"))
+        # All candidates have the same train_rows, so they form one contest.
         board = mark_best(leaderboard(sized, ["model_name", "train_rows"]), ["train_rows"], names)
         return Comparison(fold_scores, board, dict(zip(names, results[len(trials) :])))
 

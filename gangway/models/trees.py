@@ -42,7 +42,7 @@ class Trees:
     def leaf_sum(self, inputs: Mapping[str, Column]) -> Column:
         """The sum over all trees of the value of the leaf that a row reaches, given its scaled features by name."""
         # The function closes over arrays only, so that executors need no copy of this package.
-        feature_index, threshold, left_child = self._branches(list(inputs))
+        feature_index, threshold, right_child = self._branches(list(inputs))
         roots, depth, value = self._roots, self._depth, self.nodes["node_value"].to_numpy()
         width, block_rows = len(inputs), max(CELLS_PER_BLOCK // len(roots), 1)
 
@@ -55,25 +55,25 @@ class Trees:
                 nodes = np.broadcast_to(roots, (len(sums[block]), len(roots)))
                 for _ in range(depth):
                     tested = values.take(row_starts[block] + feature_index.take(nodes))
-                    nodes = left_child.take(nodes) + (tested > threshold.take(nodes))
+                    nodes = right_child.take(nodes) - (tested <= threshold.take(nodes))
                 sums[block] = value.take(nodes).sum(axis=1)
             return pa.array(sums)
 
         return F.arrow_udf(sum_of_leaves, "double")(F.array(*inputs.values()))
 
     def _branches(self, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each node, the position of its feature, its threshold and the position of its left child.
+        """For each node, the position of its feature, its threshold and the position of its right child.
 
-        A right child directly follows its sibling. A leaf is its own left child and has an infinite threshold, so a
-        row that has reached it stays there.
+        A left child directly precedes its sibling. No value is at or below a missing threshold, and a leaf is its
+        own right child, so a row that has reached a leaf stays there.
         """
         numbers = zip(self.nodes["tree_no"].to_pylist(), self.nodes["node_no"].to_pylist())
         position = {number: index for index, number in enumerate(numbers)}
-        feature_index, left_child = np.zeros(len(position), np.intp), np.arange(len(position))
+        feature_index, right_child = np.zeros(len(position), np.intp), np.arange(len(position))
         for ((tree, node), index), feature in zip(position.items(), self.nodes["feature"].to_pylist(), strict=True):
             if feature is not None:
                 if feature not in features or not {(tree, 2 * node), (tree, 2 * node + 1)} <= position.keys():
                     raise ValueError(f"node {node} of tree {tree} lacks a child or splits on an unknown feature")
-                feature_index[index], left_child[index] = features.index(feature), position[tree, 2 * node]
+                feature_index[index], right_child[index] = features.index(feature), position[tree, 2 * node + 1]
         is_leaf = self.nodes["feature"].is_null().to_numpy()
-        return feature_index, np.where(is_leaf, np.inf, self.nodes["threshold"].to_numpy()), left_child
+        return feature_index, np.where(is_leaf, np.nan, self.nodes["threshold"].to_numpy()), right_child

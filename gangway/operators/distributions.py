@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from gangway.functions.columns import all_present
 from gangway.functions.numbers import is_finite
 from gangway.operators.joins import join_summary
-from gangway.operators.quantiles import QUARTILES, approximate_quantiles, group_quantiles, sorted_value_counts
+from gangway.operators.quantiles import (
+    QUARTILES,
+    approximate_quantiles,
+    for_sketching,
+    group_quantiles,
+    sorted_value_counts,
+)
 from gangway.storage import checkpointed
 
 HISTOGRAM_BINS = 30
@@ -37,8 +43,8 @@ def histogram(rows: DataFrame, column: str, by: Sequence[str], bins: int = HISTO
     low, high = values.agg(F.min("value"), F.max("value")).first()
     if low == high:
         low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
-    bin_of_value = F.least(F.floor(bins * (F.col("value") - low) / (high - low)), F.lit(bins - 1)).cast("int")
-    counts = values.groupBy(*by, bin_of_value.alias("bin_no")).count()
+    steps = F.floor(F.try_divide(bins * (F.col("value") - low), F.lit(high - low)))
+    counts = values.groupBy(*by, F.least(steps, F.lit(bins - 1)).cast("int").alias("bin_no")).count()
     groups = counts.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
     bin_no = F.col("bin_no")
     return groups.withColumn("bin_no", _each_of(bins)).select(
@@ -122,7 +128,7 @@ def box_stats(rows: DataFrame, column: str, by: Sequence[str], approximate: bool
     value = F.col("value")
     if approximate:
         counts = values.withColumn("frequency", F.lit(1))
-        quartiles = values.groupBy(*by).agg(*approximate_quantiles(value, QUARTILES))
+        quartiles = for_sketching(values).groupBy(*by).agg(*approximate_quantiles(value, QUARTILES))
     else:
         distinct = sorted_value_counts(values, by)
         counts, quartiles = distinct.rows, group_quantiles(distinct, QUARTILES)

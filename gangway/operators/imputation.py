@@ -15,21 +15,16 @@ from pyspark.sql.types import NumericType
 from gangway.functions.columns import named
 from gangway.functions.numbers import finite
 from gangway.operators.layout import finite_doubles
-from gangway.operators.quantiles import SKETCH_ACCURACY, column_quantiles
+from gangway.operators.quantiles import column_quantiles
 
 # The value that replaces the gaps of each column; None if the column had no value to learn from.
 Fills = Mapping[str, float | str | None]
 
 
 def medians(rows: DataFrame, columns: Sequence[str], approximate: bool = False) -> Fills:
-    """The median of the finite values in each column. The approximate one takes a single scan."""
-    if not columns:
-        return {}
-    values = finite_doubles(rows, columns)
-    if approximate:
-        sketches = (F.percentile_approx(named(column), 0.5, SKETCH_ACCURACY) for column in columns)
-        return dict(zip(columns, values.agg(*sketches).first()))
-    return {column: median for column, (median,) in column_quantiles(values, [0.5]).items()}
+    """The median of the finite values in each column."""
+    found = column_quantiles(finite_doubles(rows, columns), [0.5], approximate) if columns else {}
+    return {column: median for column, (median,) in found.items()}
 
 
 def modes(rows: DataFrame, columns: Sequence[str]) -> Fills:

@@ -37,9 +37,9 @@ def confusion_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def evaluate(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """:func:`confusion_metrics` and ``roc_auc`` together, from a single pass over the predictions."""
+    """:func:`confusion_metrics` and ``roc_auc`` from a single pass, also for groups with nothing to judge."""
     counts = roc_auc(predictions, by, DECIMALS, also_count=_confusion_conditions())
-    return _with_measures(counts.where(judged_rows() > 0)).select(*by, *CONFUSION_CELLS, *MEASURES, "roc_auc")
+    return _with_measures(counts).select(*by, *CONFUSION_CELLS, *MEASURES, "roc_auc")
 
 
 def segment_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gangway.functions.columns import all_present, named
 from gangway.functions.numbers import is_binary
 from gangway.operators.layout import finite_doubles, nan_to_null, stack_tables
-from gangway.operators.quantiles import QUARTILES, approximate_quantiles, column_quantiles
+from gangway.operators.quantiles import QUARTILES, column_quantiles
 from gangway.operators.running import SortedSlices
 from gangway.operators.selection import Span
 from gangway.passengers import LABEL
@@ -19,8 +19,9 @@ from gangway.runtime import concurrently, small_table
 
 
 def head(rows: DataFrame, key: str, count: int = 5) -> DataFrame:
-    """The rows with the smallest keys. Each task passes on only its own first few."""
-    return nan_to_null(rows.orderBy(key).limit(count))
+    """The rows with the smallest keys. Those keys are found first, so that the other columns can mostly be skipped."""
+    last_key = rows.select(key).orderBy(key).limit(count).agg(F.max(key)).first()[0]
+    return nan_to_null(rows.where(F.col(key) <= F.lit(last_key)).orderBy(key).limit(count))
 
 
 def table_info(rows: DataFrame) -> DataFrame:
@@ -52,23 +53,17 @@ def missing_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def describe(rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
-    """One row per numeric column: count, mean, standard deviations, extremes and exact quantiles of finite values."""
-    values = finite_doubles(rows, columns)
-    summaries = _row_per_column(values, [_moments(column) for column in columns])
-    found = summaries.collect()
-    spans = {row.column_name: Span(row.value_count, row.min_value, row.max_value) for row in found}
-    exact = column_quantiles(values, list(quantiles.values()), spans)
-    schema = ", ".join([*map(" ".join, summaries.dtypes), *(f"{name} double" for name in quantiles)])
-    return small_table(rows.sparkSession, [(*row, *exact[row.column_name]) for row in found], schema)
-
-
-def describe_approximately(
-    rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
+def describe(
+    rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES, approximate: bool = False
 ) -> DataFrame:
-    """Like :func:`describe`, but in a single scan, at the price of approximate quantiles."""
-    summaries = [[*_moments(column), *approximate_quantiles(named(column), quantiles)] for column in columns]
-    return _row_per_column(finite_doubles(rows, columns), summaries)
+    """One row per numeric column: count, mean, standard deviations, extremes and quantiles of its finite values."""
+    values = finite_doubles(rows, columns)
+    moments = values.agg(F.array(*map(_moments, columns)).alias("columns")).select(F.inline("columns"))
+    per_column = moments.collect()
+    spans = {row.column_name: Span(row.value_count, row.min_value, row.max_value) for row in per_column}
+    found = column_quantiles(values, list(quantiles.values()), approximate, spans)
+    schema = ", ".join([*map(" ".join, moments.dtypes), *(f"{name} double" for name in quantiles)])
+    return small_table(rows.sparkSession, [(*row, *found[row.column_name]) for row in per_column], schema)
 
 
 def compare_profiles(tables: Mapping[str, DataFrame], columns: Sequence[str], baseline: str) -> DataFrame:
@@ -128,9 +123,9 @@ def survival_rates_by_each(passengers: DataFrame, attributes: Sequence[str]) ->
     return survival_rates(as_text.unpivot(LABEL, list(attributes), *by), by)
 
 
-def _moments(column: str) -> list[Column]:
+def _moments(column: str) -> Column:
     value = named(column)
-    return [
+    return F.struct(
         F.lit(column).alias("column_name"),
         F.count("*").alias("row_count"),
         F.count(value).alias("value_count"),
@@ -139,10 +134,4 @@ def _moments(column: str) -> list[Column]:
         F.stddev_pop(value).alias("population_std"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-    ]
-
-
-def _row_per_column(values: DataFrame, summaries: Sequence[Sequence[Column]]) -> DataFrame:
-    """Compute the aggregates of all columns in one scan, and lay them out as one row per column."""
-    together = F.array(*(F.struct(*aggregates) for aggregates in summaries))
-    return values.agg(together.alias("columns")).select(F.inline("columns"))
+    )

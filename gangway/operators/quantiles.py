@@ -17,21 +17,26 @@ from gangway.operators.selection import Span, column_spans, values_at_ranks
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# An approximate quantile is off by at most one in this many ranks.
-SKETCH_ACCURACY = 10_000
+# The rank of an approximate quantile is off by at most this share of the values.
+RANK_ERROR = 0.001
+
+# Approximate quantiles per group come from sketches, which are off by at most one in this many ranks.
+SKETCH_ACCURACY = 5_000
+MAX_SKETCHES = 8_192
 
 
 def column_quantiles(
-    rows: DataFrame, probabilities: Sequence[float], spans: Mapping[str, Span] | None = None
+    rows: DataFrame, probabilities: Sequence[float], approximate: bool = False, spans: Mapping[str, Span] | None = None
 ) -> dict[str, list[float | None]]:
-    """The exact quantiles of every column of finite doubles; None for a column without values.
+    """The quantiles of every column of finite doubles; None for a column without values.
 
-    Pass ``spans`` if they are known already, which saves a scan.
+    Approximate ones need fewer scans when there are very many distinct values. Pass ``spans`` if they are known
+    already, which saves another.
     """
     spans = spans or column_spans(rows)
     positions = {column: [p * (span.size - 1) for p in probabilities] for column, span in spans.items() if span.size}
     ranks = {(column, edge(at)) for column in positions for at in positions[column] for edge in (math.floor, math.ceil)}
-    values = values_at_ranks(rows, spans, ranks)
+    values = values_at_ranks(rows, spans, ranks, RANK_ERROR if approximate else 0.0)
 
     def interpolate(column: str, position: float) -> float:
         lower, upper = values[column, math.floor(position)], values[column, math.ceil(position)]
@@ -65,6 +70,15 @@ def group_quantiles(counts: SortedSlices, probabilities: Mapping[str, float]) ->
     return ranked.groupBy(*counts.by).agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in at most ``MAX_SKETCHES`` partitions, joined without a shuffle.
+
+    Every partition yields a sketch per group, and a single task merges those of a group, so their number must not
+    grow with the table.
+    """
+    return rows.coalesce(MAX_SKETCHES)
+
+
 def approximate_quantiles(value: Column, probabilities: Mapping[str, float]) -> list[Column]:
     """Aggregates for approximate quantiles, one per name, that share a single sketch of bounded size."""
     sketch = F.percentile_approx(value, list(probabilities.values()), SKETCH_ACCURACY)

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.numbers import finite, is_binary, round_fraction
-from gangway.operators.quantiles import SKETCH_ACCURACY
+from gangway.operators.quantiles import SKETCH_ACCURACY, for_sketching
 from gangway.operators.running import SLICE, slice_by_range, sum_before
 from gangway.passengers import LABEL
 
-# The approximate area is off by at most 1 / SKETCH_POINTS + 2 / SKETCH_ACCURACY, which is 0.0007.
+# The approximate area is off by at most 1 / SKETCH_POINTS + 2 / SKETCH_ACCURACY, which is 0.0009.
 SKETCH_POINTS = 2_000
 
 
@@ -63,8 +63,10 @@ def approximate_roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     label = F.when(is_binary(F.col(LABEL)), F.col(LABEL))
     score = F.when(label.isNotNull() & F.col("probability").between(0, 1), F.col("probability"))
     levels = F.expr(f"array({', '.join(f'{(step + 0.5) / SKETCH_POINTS}D' for step in range(SKETCH_POINTS))})")
-    classes = predictions.groupBy(*by, label.alias("label")).agg(
-        F.count(score).alias("class_size"), F.percentile_approx(score, levels, SKETCH_ACCURACY).alias("quantiles")
+    classes = (
+        for_sketching(predictions)
+        .groupBy(*by, label.alias("label"))
+        .agg(F.count(score).alias("class_size"), F.percentile_approx(score, levels, SKETCH_ACCURACY).alias("quantiles"))
     )
 
     # From here on a group has at most 2 * SKETCH_POINTS + 1 rows.

@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,27 +49,35 @@ def column_spans(rows: DataFrame) -> dict[str, Span]:
 
 
 def values_at_ranks(
-    rows: DataFrame, spans: Mapping[str, Span], ranks: Iterable[tuple[str, int]]
+    rows: DataFrame, spans: Mapping[str, Span], ranks: Iterable[tuple[str, int]], rank_error: float = 0.0
 ) -> dict[tuple[str, int], Number]:
     """For each ``(column, rank)``, the value at that zero-based rank among the column's sorted non-null values.
 
+    With a ``rank_error``, the search stops early at a value whose rank is off by at most that share of all values.
     The columns must be all bigints or all finite doubles, and ``rows`` must give the same rows on every pass.
     """
     searches = {(column, rank): _Search(column, spans[column], rank) for column, rank in ranks}
     for column, span, rank in searches.values():
         if not 0 <= rank < span.size:
             raise IndexError(f"{column} has {span.size} values, so none has rank {rank}")
-    while wide := {(column, span) for column, span, _ in searches.values() if span.low < span.high}:
-        histograms = _histograms(rows, sorted(wide))
-        searches = {wanted: _narrow(search, histograms) for wanted, search in searches.items()}
+
+    def is_open(search: _Search) -> bool:
+        return search.span.low < search.span.high and search.span.size > rank_error * spans[search.column].size
+
+    while pending := {wanted: search for wanted, search in searches.items() if is_open(search)}:
+        histograms = _histograms(rows, sorted({(column, span) for column, span, _ in pending.values()}))
+        for wanted, search in pending.items():
+            searches[wanted] = _narrow(search, histograms[search.column, search.span])
     return {wanted: search.span.low for wanted, search in searches.items()}
 
 
 def _histograms(rows: DataFrame, ranges: Sequence[tuple[str, Span]]) -> dict[tuple[str, Span], list[Span]]:
     """The non-empty bins of every range, in ascending order: about ``BINS`` of them per range at most."""
-    members = F.array(*(F.when(named(column).between(span.low, span.high), named(column)) for column, span in ranges))
+    inside = [named(column).between(span.low, span.high) for column, span in ranges]
+    members = F.array(*(F.when(within, named(column)) for within, (column, _) in zip(inside, ranges)))
     bins = (
-        rows.select(F.posexplode(members).alias("range_no", "value"))
+        rows.where(reduce(or_, inside))
+        .select(F.posexplode(members).alias("range_no", "value"))
         .where(F.col("value").isNotNull())
         .groupBy("range_no", _bin_number([span for _, span in ranges]))
         .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
@@ -89,12 +99,10 @@ def _bin_number(spans: Sequence[Span]) -> Column:
     return F.floor(value / F.lit(widths)[range_no])
 
 
-def _narrow(search: _Search, histograms: Mapping[tuple[str, Span], list[Span]]) -> _Search:
-    column, span, offset = search
-    if span.low == span.high:
-        return search
-    for part in histograms.get((column, span), ()):
+def _narrow(search: _Search, histogram: Sequence[Span]) -> _Search:
+    offset = search.offset
+    for part in histogram:
         if offset < part.size:
-            return _Search(column, part, offset)
+            return _Search(search.column, part, offset)
         offset -= part.size
-    raise RuntimeError(f"the values of {column} changed between two passes")
+    raise RuntimeError(f"the values of {search.column} changed between two passes")

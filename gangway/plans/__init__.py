@@ -1,6 +1,8 @@
 """Whole jobs, put together from the sources, operators and models.
 
 A job that takes ``(spark, data_dir)`` reads its input from the folder of Parquet tables that
-:mod:`gangway.sources.tables` describes. If it also stores something, it takes an ``out_dir``, which defaults to a
-new folder under ``spark.checkpoint.dir``. Each ``*_sql`` module restates the jobs beside it in plain DuckDB SQL.
+:mod:`gangway.sources.tables` describes. If it also stores something, it replaces its own sub-folders of
+``out_dir``, or else uses a new folder under ``spark.checkpoint.dir``.
+
+Each ``*_sql`` module restates the jobs beside it in plain DuckDB SQL.
 """

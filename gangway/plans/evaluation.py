@@ -10,7 +10,7 @@ from gangway.operators import metrics, roc
 from gangway.operators.leaderboard import fold_accuracies, leaderboard, mark_best
 from gangway.sources.reports import store_reports
 from gangway.sources.tables import read_table
-from gangway.storage import new_folder
+from gangway.storage import output_path
 
 _RUN = ("run_id", "model_name")
 
@@ -53,8 +53,8 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_report_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the full nested report of each run as JSON, and return its main figures as read back."""
-    evaluation = metrics.evaluate(_holdouts(spark, data_dir), _RUN)
-    stored = store_reports(evaluation, out_dir or new_folder(spark, "reports"), keys=["run_id"])
+    evaluation = metrics.evaluate(_holdouts(spark, data_dir), _RUN).where(metrics.judged_rows() > 0)
+    stored = store_reports(evaluation, output_path(spark, out_dir, "reports"), keys=["run_id"])
     report = F.col("classification_report")
     f1_columns = zip(("f1_class_0", "f1_class_1", "f1_macro", "f1_weighted"), metrics.REPORT_ENTRIES)
     return stored.select(

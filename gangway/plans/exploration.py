@@ -45,9 +45,9 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, extremes and approximate quartiles of every numeric column but the key, from a single scan."""
+    """Count, extremes and approximate quartiles of every numeric column but the key, from fewer scans."""
     passengers = _train(spark, data_dir).drop(KEY)
-    summary = profiling.describe_approximately(passengers, numeric_columns(passengers))
+    summary = profiling.describe(passengers, numeric_columns(passengers), approximate=True)
     return summary.select("column_name", "value_count", "min_value", *QUARTILES, "max_value")
 
 

@@ -16,7 +16,7 @@ from gangway.sources.manifests import find_malformed, manifest_passengers, sound
 from gangway.sources.passenger_lists import complete_columns, to_headers
 from gangway.sources.splits import Source, Splits, build_splits, bundled_source, downloaded_source
 from gangway.sources.tables import read_table, store_table, table_path
-from gangway.storage import new_folder
+from gangway.storage import new_folder, output_path
 
 
 def passenger_sources(data_dir: str, download: str = "source_passengers") -> list[Source]:
@@ -76,4 +76,4 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_passengers_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the training list as CSV and return it as read back, with awkward text and every digit intact."""
-    return store_csv(read_table(spark, data_dir, "passengers_train"), out_dir or new_folder(spark, "export"))
+    return store_csv(read_table(spark, data_dir, "passengers_train"), output_path(spark, out_dir, "export"))

@@ -20,7 +20,7 @@ from gangway.passengers import FEATURES, KEY, LABEL, MEDIAN_FILLED, PORT_CODES
 from gangway.runtime import concurrently
 from gangway.sources.csv_files import store_csv
 from gangway.sources.tables import read_table, store_table
-from gangway.storage import new_folder
+from gangway.storage import new_folder, output_path
 
 
 def labelled_features(passengers: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def impute_median(spark: SparkSession, data_dir: str, approximate: bool = False)
 
 
 def approx_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`impute_median`, with approximate medians from a single scan."""
+    """Like :func:`impute_median`, with approximate medians from fewer scans."""
     return impute_median(spark, data_dir, approximate=True)
 
 
@@ -113,7 +113,7 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the scaler to the usable training rows, store it, and return it as stored."""
     scaler = Scaler.fit(labelled_features(read_table(spark, data_dir, "passengers_train")), FEATURES)
-    stored = store_table(scaler_table(spark, scaler), out_dir or new_folder(spark, "scaler"))
+    stored = store_table(scaler_table(spark, scaler), output_path(spark, out_dir, "scaler"))
     return stored.withColumn("feature_no", F.col("feature_no").cast("int"))
 
 

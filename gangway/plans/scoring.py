@@ -8,16 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gangway.models.importance import node_importances, top_features
-from gangway.models.model import FOREST, Model, score_with_each
+from gangway.models.model import FOREST, MODEL_NAMES, Model, score_with_each
 from gangway.models.store import read_model, read_models, read_scaler
 from gangway.operators import metrics, requests
 from gangway.operators.features import fit_fills
 from gangway.passengers import FEATURES, KEY, LABEL
 from gangway.plans.preparation import labelled_features
-from gangway.runtime import concurrently
+from gangway.runtime import concurrently, small_table
 from gangway.sources.reports import store_reports
 from gangway.sources.tables import read_table, store_table
-from gangway.storage import checkpointed, new_folder
+from gangway.storage import checkpointed, output_path
 
 
 def answer_requests(model: Model, forms: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_requests_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every request with the saved forest, store the answers, and return them as stored."""
     answers = answer_requests(read_model(spark, data_dir, FOREST), read_table(spark, data_dir, "score_requests"))
-    return store_table(answers, out_dir or new_folder(spark, "answers"))
+    return store_table(answers, output_path(spark, out_dir, "answers"))
 
 
 def outcome_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def score_unlabeled_with_saved_model(spark: SparkSession, data_dir: str, out_dir
     """Predict the unlabeled passengers with the saved forest, store the predictions, and return them as stored."""
     forest = saved_model_with_fills(spark, data_dir, FOREST)
     scored = forest.score_passengers(read_table(spark, data_dir, "passengers_unlabeled"))
-    return store_table(scored.select(KEY, "probability", "predicted"), out_dir or new_folder(spark, "predictions"))
+    return store_table(scored.select(KEY, "probability", "predicted"), output_path(spark, out_dir, "predictions"))
 
 
 def saved_model_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,11 @@ def saved_model_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure each saved model on the test list, store one JSON report per model, and return the main figures."""
-    evaluation = checkpointed(metrics.evaluate(_score_test_rows(spark, data_dir, keep=LABEL), ["model_name"]))
-    store_reports(evaluation, out_dir or new_folder(spark, "reports"))
+    # A blank prediction counts for nothing, but gives its model a report even if no test row is usable.
+    blanks = small_table(spark, zip(MODEL_NAMES), "model_name string")
+    predictions = _score_test_rows(spark, data_dir, keep=LABEL).unionByName(blanks, allowMissingColumns=True)
+    evaluation = checkpointed(metrics.evaluate(predictions, ["model_name"]))
+    store_reports(evaluation, output_path(spark, out_dir, "reports"))
     test_rows = metrics.judged_rows().alias("test_rows")
     return evaluation.select("model_name", test_rows, *metrics.CONFUSION_CELLS, *metrics.MEASURES, "roc_auc")
 

@@ -23,7 +23,7 @@ def scored(rows: str, model: str) -> str:
     walk AS (
         SELECT vector_no, tree_no, node_no FROM vectors, nodes WHERE node_no = 1
         UNION ALL
-        SELECT vector_no, tree_no, 2 * node_no + (scaled > threshold)::INT
+        SELECT vector_no, tree_no, CASE WHEN scaled <= threshold THEN 2 * node_no ELSE 2 * node_no + 1 END
         FROM walk JOIN nodes USING (tree_no, node_no) JOIN inputs USING (vector_no, feature)),
     leaves AS (
         SELECT vector_no, sum(node_value ORDER BY tree_no) AS leaf_sum, count(*) AS trees
@@ -98,9 +98,10 @@ TEST_PROBABILITIES = f"SELECT * EXCLUDE (survived) FROM ({_TEST_PREDICTIONS})"
 
 TEST_METRICS = f"""
 WITH predictions AS MATERIALIZED ({_TEST_PREDICTIONS})
-SELECT model_name, tp + fp + fn + tn AS test_rows, tp, fp, fn, tn, accuracy, precision, recall, f1_score, roc_auc
-FROM ({confusion('predictions', 'model_name')})
-JOIN ({area_under_curve('predictions', 'model_name')}) USING (model_name)
+SELECT model_name, coalesce(tp + fp + fn + tn, 0) AS test_rows, coalesce(COLUMNS(c.* EXCLUDE (model_name)), 0), roc_auc
+FROM saved_models
+LEFT JOIN ({confusion('predictions', 'model_name')}) c USING (model_name)
+LEFT JOIN ({area_under_curve('predictions', 'model_name')}) USING (model_name)
 """
 
 TREE_IMPORTANCES = """

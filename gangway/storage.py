@@ -35,6 +35,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/gangway/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job keeps an output: in a sub-folder, so that replacing it leaves the rest of ``out_dir`` alone."""
+    return f"{out_dir}/{name}" if out_dir else new_folder(spark, name)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage. This suits aggregates that a lazy result goes on reading."""
     shared_folder(rows.sparkSession)

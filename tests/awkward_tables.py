@@ -163,14 +163,14 @@ class _Maker:
         return self.with_copies({**self.predictions(), "fold": folds, "case_id": self.keys()})
 
     def tree_nodes(self, model, tree_no, node_no, samples, depth):
-        """A lopsided tree. Thresholds are values that scaled features really take, so some rows fall right on them."""
+        """A lopsided tree with a few gaps. Scaled features really take these thresholds, so some rows fall on them."""
         splits = depth > 0 and (node_no < 4 or self.random.random() < 0.8)
         yield {
             "model_name": model,
             "tree_no": tree_no,
             "node_no": node_no,
-            "feature": self.random.choice(FEATURES[:-2]) if splits else None,
-            "threshold": self.random.choice([-0.5, 0.0, 0.5, 1.0, 12.0]) if splits else None,
+            "feature": self.random.choice([*FEATURES[:-2] * 3, None]) if splits else None,
+            "threshold": self.random.choice([-0.5, 0.0, 0.5, 1.0, 12.0, None]) if splits else None,
             "node_value": self.random.random() - (0.5 if model == "GradientBoosting" else 0),
             "sample_count": samples,
             "impurity": (depth + self.random.random()) / 32,

@@ -3,6 +3,7 @@
 import pytest
 
 from gangway.cli import folder_jobs, main
+from gangway.operators.metrics import confusion_metrics
 from gangway.sources.tables import read_table
 from gangway.streaming.sinks import read_result
 from tests.support import assert_same_rows
@@ -14,16 +15,31 @@ def test_acquire_train_predict_and_answer(spark, small_dir, tmp_path):
 
     run("acquire --download {out}/absent.csv --bundled {data}/manifest_lines.parquet --out-dir {out}/splits")
     run("train {out}/splits/train {out}/splits/test --trees 3 --stages 2 --folds 2 --out-dir {out}/run")
-    run("predict {data}/passengers_unlabeled.parquet --model {out}/run/model --out-dir {out}/predictions")
+    run("predict {data}/passengers_unlabeled.parquet --model {out}/run/model --out-dir {out}")
     predictions = spark.read.parquet(str(tmp_path / "predictions"))
     assert predictions.count() == read_table(spark, small_dir, "passengers_unlabeled").count()
 
     read_table(spark, small_dir, "score_requests").write.parquet(str(tmp_path / "inbox"))
-    run("answer {out}/inbox --model {out}/run/model --out-dir {out}/answers")
+    run("answer {out}/inbox --model {out}/run/model --out-dir {out}")
     run("stream answers {out}/inbox --once --model {out}/run/model --out-dir {out}/stream")
     assert_same_rows(read_result(spark, str(tmp_path / "stream")), spark.read.parquet(str(tmp_path / "answers")))
 
 
+def test_monitoring_covers_all_predictions(spark, small_dir, tmp_path):
+    predictions = read_table(spark, small_dir, "holdout_predictions")
+    predictions.repartition(2).write.parquet(str(tmp_path / "inbox"))
+    main(["monitor", str(tmp_path / "inbox"), "--once", "--max-bytes-per-batch", "1", "--out-dir", str(tmp_path)])
+    assert_same_rows(read_result(spark, str(tmp_path)), confusion_metrics(predictions, ["model_name"]))
+
+
+@pytest.mark.parametrize("job", ["export_passengers_csv", "first_rows"])
+def test_a_job_leaves_other_files_in_its_output_folder_alone(spark, small_dir, tmp_path, job):
+    (tmp_path / "notes.txt").write_text("keep me")
+    main(["run", job, small_dir, "--out-dir", str(tmp_path)])
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_a_csv_list_without_a_key_can_be_imported_and_explored(spark, tmp_path, capsys):
     header = "Survived,Pclass,Sex,Age,SibSp,Parch,Fare,Embarked,class,alone,Name,Ticket,Cabin\n"
     lines = [f'{n % 2},{n % 3 + 1},male,{n or ""},0,0,{n}.5,S,Third,True,"A, Mr. B",,\n' for n in range(12)]

@@ -17,7 +17,7 @@ from gangway.operators.quantiles import QUARTILES, column_quantiles, group_quant
 from gangway.operators.running import SLICE, SortedSlices
 from gangway.operators.selection import column_spans, values_at_ranks
 from gangway.runtime import small_table
-from tests.support import assert_same_rows, is_close, physical_plan, tuples
+from tests.support import assert_near_quantile, assert_same_rows, is_close, physical_plan, tuples
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -60,6 +60,13 @@ def test_column_quantiles_with_a_long_tail_heavy_ties_and_no_values(spark):
         assert is_close(found[column], np.quantile([row[index] for row in data], probabilities).tolist())
     assert found["void"] == [None] * 5
 
+    estimates = column_quantiles(rows, probabilities, approximate=True)
+    assert estimates != found
+    for index, column in enumerate(["tail", "with.ties"]):
+        assert estimates[column] == sorted(estimates[column])
+        for estimate, p in zip(estimates[column], probabilities):
+            assert_near_quantile(estimate, [row[index] for row in data], p)
+
 
 def test_group_quantiles_with_one_dominant_group_and_many_tiny_ones(spark, many_slices):
     draw = random.Random(3)
