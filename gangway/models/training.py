@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
-from threading import Lock
+from threading import Lock, Semaphore
 
+from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +36,19 @@ FOLD_SCORE_SCHEMA = (
 # A boosting fit is a long chain of short jobs that leaves the cluster mostly idle, so many fits run side by side.
 FITS_AT_ONCE = 18
 
+# A fit that learns from rows instead of cells caches its own copy of them, so on a large list such fits take turns.
+MAX_CACHED_ROWS = 50_000_000
+
 
 @contextmanager
 def training_rows(passengers: DataFrame, fills: Fills) -> Iterator[DataFrame]:
     """The key, label and features of the usable passengers, stored for the many scans that training makes.
 
-    A list without a key is given one.
+    A list in which not every passenger has a key is given new ones.
     """
     usable = usable_rows(prepare(passengers, fills))
     columns = [LABEL, *feature_names(usable)]
-    has_key = KEY in usable.columns
+    has_key = KEY in usable.columns and passengers.where(F.col(KEY).isNull()).isEmpty()
     with scratch_table(usable.select(KEY, *columns)) if has_key else keyed_table(usable.select(*columns), KEY) as rows:
         yield rows
 
@@ -78,11 +82,12 @@ class Trainer:
         self._rows = row_examples(stratified_folds(rows, folds=folds) if folds else rows, self.scaler)
         self._cells: Examples | None = None
         self._cells_lock = Lock()
+        self._row_fits = Semaphore(max(MAX_CACHED_ROWS // self.scaler.row_count, 1))
 
     def fit(self, candidate: Candidate) -> Model:
         """Fit a candidate to all rows."""
         examples = self._examples(candidate)
-        return Model(candidate.export(candidate.fit(examples), examples), self.scaler, self._fills)
+        return Model(candidate.export(self._fit(candidate, examples), examples), self.scaler, self._fills)
 
     def compare(self, candidates: Sequence[Candidate] = CANDIDATES, refit: bool = False) -> Comparison:
         """Cross-validate the candidates; the earliest wins a tie. With ``refit``, also fit each to all rows."""
@@ -101,7 +106,7 @@ class Trainer:
 
     def _try_fold(self, candidate: Candidate, fold: int) -> tuple:
         examples = self._examples(candidate)
-        fitted = candidate.fit(examples.where(F.col("fold") != fold))
+        fitted = self._fit(candidate, examples.where(F.col("fold") != fold))
         held_out = fitted.transform(examples.where(F.col("fold") == fold).vectors())
         label, weight = F.col("label").cast("int"), F.col("weight")
         is_correct = (predicted_class(vector_to_array(F.col("probability"))[1]) == label).cast("int")
@@ -110,6 +115,10 @@ class Trainer:
         logger.info("%s, fold %d: accuracy %.4f", candidate.name, fold, correct / rows)
         return candidate.name, fold, self.scaler.row_count - rows, rows, survivors, correct / rows
 
+    def _fit(self, candidate: Candidate, examples: Examples) -> Transformer:
+        with nullcontext() if candidate.uses_cells else self._row_fits:
+            return candidate.fit(examples)
+
     def _examples(self, candidate: Candidate) -> Examples:
         if not candidate.uses_cells:
             return self._rows

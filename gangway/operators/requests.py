@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.categories import lookup
 from gangway.functions.family import family_size, fare_share, is_alone
-from gangway.passengers import FEATURES, TITLE_CODES
+from gangway.passengers import TITLE_CODES
 
 # The form's fields in the order in which they are checked: an inclusive range, or the choices with their codes.
 FORM_FIELDS = {
@@ -26,30 +26,31 @@ VERDICTS = {0: "DID NOT SURVIVE", 1: "SURVIVED"}
 OUTCOMES = {0: "Did Not Survive", 1: "Survived"}
 
 
-def drop_redeliveries(requests: DataFrame) -> DataFrame:
-    """Keep one copy of each request. A stream remembers every id, because a copy may come at any later time."""
-    return requests.dropDuplicates(["request_id"])
+def encode_requests(requests: DataFrame, keep_redeliveries: bool = False) -> DataFrame:
+    """Each request once, with the form's fields turned into features.
 
+    ``error_field`` names the first field that is missing or outside its domain, and all features are then null.
+    To drop redeliveries, a stream remembers every ``request_id``, because a copy may come at any later time.
+    """
+    # Fields become numbers before copies are dropped, so that Spark shuffles less and can hash instead of sort.
+    numbers = requests.withColumns({field: _as_number(F.col(field), domain) for field, domain in FORM_FIELDS.items()})
+    if not keep_redeliveries:
+        numbers = numbers.dropDuplicates(["request_id"])
 
-def first_invalid_field() -> Column:
-    """The name of the first field of a request that is missing or outside its domain; null for a valid request."""
-
-    def holds(field: str, domain: tuple | dict) -> Column:
-        return F.col(field).isin(*domain) if isinstance(domain, dict) else F.col(field).between(*domain)
-
-    return F.coalesce(*(F.when(holds(field, domain), None).otherwise(field) for field, domain in FORM_FIELDS.items()))
-
-
-def encode_requests(requests: DataFrame) -> DataFrame:
-    """Add ``error_field`` and turn the form's fields into features, which are all null for an invalid request."""
-    checked = requests.withColumn("error_field", first_invalid_field())
-    valid = F.col("error_field").isNull()
-    return checked.withColumns({name: F.when(valid, value) for name, value in _features().items()})
+    size = family_size(F.col("sibsp"), F.col("parch"))
+    features = {field: F.col(field) for field in FORM_FIELDS} | {
+        "age": F.col("age").cast("double"),
+        "family_size": size,
+        "is_alone": is_alone(size),
+        "fare_per_person": fare_share(F.col("fare"), size),
+    }
+    checked = numbers.withColumn("error_field", F.coalesce(*(F.when(F.isnull(field), field) for field in FORM_FIELDS)))
+    return checked.withColumns({name: F.when(is_valid(), value) for name, value in features.items()})
 
 
-def encode_valid_requests(requests: DataFrame) -> DataFrame:
-    """Leave out invalid requests and turn the form's fields into features."""
-    return requests.where(first_invalid_field().isNull()).withColumns(_features())
+def is_valid() -> Column:
+    """Whether an encoded request can be answered."""
+    return F.col("error_field").isNull()
 
 
 def verdict() -> Column:
@@ -77,16 +78,6 @@ def outcome_probabilities(scored: DataFrame) -> DataFrame:
     return scored.select("request_id", F.explode(outcomes).alias("outcome", "probability"))
 
 
-def _features() -> dict[str, Column]:
-    fields = {
-        field: lookup(F.col(field), domain) if isinstance(domain, dict) else F.col(field)
-        for field, domain in FORM_FIELDS.items()
-    }
-    size = family_size(fields["sibsp"], fields["parch"])
-    values = fields | {
-        "age": fields["age"].cast("double"),
-        "family_size": size,
-        "is_alone": is_alone(size),
-        "fare_per_person": fare_share(fields["fare"], size),
-    }
-    return {feature: values[feature] for feature in FEATURES}
+def _as_number(value: Column, domain: tuple | dict) -> Column:
+    """The value of a form field or the code of a choice; null outside the domain."""
+    return lookup(value, domain) if isinstance(domain, dict) else F.when(value.between(*domain), value)

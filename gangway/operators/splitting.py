@@ -71,7 +71,8 @@ def stratified_folds(rows: DataFrame, key: str = KEY, label: str = LABEL, folds:
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
     labelled = rows.where(is_binary(F.col(label)))
-    keys = _column_per_class(labelled, label, F.col(key).cast("bigint"))
+    known_key = F.coalesce(F.col(key).cast("bigint"), F.raise_error(f"folds need a {key} in every row"))
+    keys = _column_per_class(labelled, label, known_key)
     spans = {name: span for name, span in column_spans(keys).items() if span.size}
 
     block_starts, dealt = [], 0

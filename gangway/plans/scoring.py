@@ -22,12 +22,12 @@ from gangway.storage import checkpointed, output_path
 
 def answer_requests(model: Model, forms: DataFrame) -> DataFrame:
     """One answer per request of a table or stream: a verdict with percentages, or the field that was wrong."""
-    return requests.word_answers(model.score(requests.encode_requests(requests.drop_redeliveries(forms))))
+    return requests.word_answers(model.score(requests.encode_requests(forms)))
 
 
 def score_valid_requests(model: Model, forms: DataFrame) -> DataFrame:
     """The valid requests, each once, with their features, ``probability`` and ``predicted``."""
-    return model.score(requests.encode_valid_requests(requests.drop_redeliveries(forms)))
+    return model.score(requests.encode_requests(forms).where(requests.is_valid()))
 
 
 def saved_model_with_fills(spark: SparkSession, data_dir: str, name: str) -> Model:
@@ -44,7 +44,7 @@ def saved_model_with_fills(spark: SparkSession, data_dir: str, name: str) -> Mod
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of each request, or the first field that makes it invalid."""
-    forms = requests.drop_redeliveries(read_table(spark, data_dir, "score_requests"))
+    forms = read_table(spark, data_dir, "score_requests")
     return requests.encode_requests(forms).select("request_id", "error_field", *FEATURES)
 
 

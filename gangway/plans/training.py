@@ -38,7 +38,7 @@ from gangway.sources.csv_files import write_csv
 from gangway.sources.reports import store_reports
 from gangway.sources.splits import Source, load_splits
 from gangway.sources.tables import read_table, store_table
-from gangway.storage import checkpointed, new_folder
+from gangway.storage import checkpointed, new_folder, scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -110,7 +110,9 @@ def load_or_train(
     must_train = not has_model(spark, f"{out_dir}/model")
     if must_train:
         splits = load_splits(spark, f"{out_dir}/splits", sources)
-        run_training(splits.train, splits.test, out_dir, candidates)
+        # Training scans its input several times, so the CSV is parsed once beforehand.
+        with scratch_table(splits.train) as train, scratch_table(splits.test) as test:
+            run_training(train, test, out_dir, candidates)
     return load_model(spark, f"{out_dir}/model"), must_train
 
 

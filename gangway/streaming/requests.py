@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gangway.models.model import Model
-from gangway.operators.requests import drop_redeliveries, encode_requests, encode_valid_requests, verdict
+from gangway.operators.requests import encode_requests, is_valid, verdict
 from gangway.plans.scoring import answer_requests
 from gangway.streaming.sinks import append_rows, for_each_batch, keep_latest, refresh_totals, upsert
 
@@ -39,14 +39,15 @@ def start_latest_verdicts(requests: DataFrame, model: Model, out_dir: str) -> St
         finally:
             answers.unpersist()
 
-    return for_each_batch(encode_valid_requests(requests.where(F.col("session_id").isNotNull())), out_dir, merge)
+    encoded = encode_requests(requests, keep_redeliveries=True)
+    return for_each_batch(encoded.where(is_valid() & F.col("session_id").isNotNull()), out_dir, merge)
 
 
 def hourly_verdicts(requests: DataFrame, model: Model) -> DataFrame:
     """Per UTC hour of ``requested_at``: requests, invalid ones, predicted survivors and the mean probability."""
     micros = F.unix_micros("requested_at")
     hour_start = F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
-    scored = model.score(encode_requests(drop_redeliveries(requests)))
+    scored = model.score(encode_requests(requests))
     return scored.groupBy(hour_start.alias("hour_start")).agg(
         F.count("*").alias("requests"),
         F.count("error_field").alias("invalid_requests"),

@@ -98,5 +98,5 @@ def test_the_scaler_uses_the_population_deviation_and_leaves_constants_at_zero(s
 def test_the_defaults_of_the_form_encode_to_known_features(spark):
     schema = "pclass int, sex string, age int, sibsp int, parch int, fare double, embarked string, title string"
     request = small_table(spark, [(3, "Male", 28, 0, 0, 32.0, "Southampton (S)", "Mr")], schema)
-    encoded = encode_requests(request).select("error_field", *FEATURES)
+    encoded = encode_requests(request, keep_redeliveries=True).select("error_field", *FEATURES)
     assert tuples(encoded) == [(None, 3, 0, 28.0, 0, 0, 32.0, 0, 1, 1, 1, 32.0)]

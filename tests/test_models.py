@@ -140,6 +140,13 @@ def test_a_single_class_is_predicted_for_everyone(spark, candidate, label):
     assert tuples(scored.select("predicted").distinct()) == [(label,)]
 
 
+def test_passengers_without_a_key_are_held_out_like_the_others(spark, monkeypatch):
+    monkeypatch.setattr("gangway.models.training.MAX_CACHED_ROWS", 1)
+    passengers = synthetic_passengers(spark, 100).withColumn("passenger_id", F.when(F.col("age") > 30, F.hash("age")))
+    scores = fitting.cross_validate(passengers, [Logistic(max_iterations=2)], folds=2).fold_scores
+    assert tuples(scores.select("fold", "fit_rows", "held_out_rows")) == [(0, 50, 50), (1, 50, 50)]
+
+
 def test_training_without_usable_rows_is_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="usable rows"):
         fitting.fit_model(read_table(spark, empty_dir, "passengers_train"), Forest())

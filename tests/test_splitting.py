@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from gangway.operators.keys import keyed_table
@@ -74,6 +75,11 @@ def test_folds_are_blocks_whose_sizes_are_dealt_out(spark, labels, folds):
     assert [row.fold for row in assigned.orderBy("passenger_id").collect()] == folds
 
 
+def test_folds_refuse_rows_without_a_key(spark):
+    with pytest.raises(SparkRuntimeException, match="every row"):
+        stratified_folds(labelled(spark, [0, 1] * 5).withColumn("passenger_id", F.nullifzero("passenger_id")))
+
+
 def test_row_keys_are_unique_and_stable_and_spread_a_dominant_row(spark):
     rows = small_table(spark, [(1, 1)] * 5003 + [(None, 1), (1, None), (None, None), (None, None)], "a int, `b.c` int")
     with keyed_table(rows, "key", copies_per_task=100) as spread, keyed_table(rows.repartition(5), "key") as plain:
