@@ -1,13 +1,14 @@
 """Applying stored decision trees to the rows of a DataFrame.
 
 Hundreds of trees are too much for one SQL expression, and joining rows to nodes level by level would multiply the
-table by the number of trees. The trees therefore travel to the rows as flat arrays, and an Arrow function steps
-whole blocks of rows through all trees at once.
+table by the number of trees. The trees therefore travel to the rows as flat arrays, and an Arrow function takes
+whole blocks of rows through all trees at once. It closes over arrays only, so executors need no copy of this package.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,28 @@ NODE_SCHEMA = (
 )
 
 # Rows times trees per block: small enough for the working arrays to stay in the processor's cache.
-CELLS_PER_BLOCK = 2**14
+CELLS_PER_BLOCK = 2**15
+
+# A tree of this depth has 64 paths, one for each bit of a mask.
+MASK_DEPTH = 6
+MAX_MASK_BYTES = 32 * 2**20
+
+# From a block of rows of scaled features, to the value of the leaf that each row reaches in each tree.
+_LeafValues = Callable[[np.ndarray], np.ndarray]
+
+
+class _Arrays(NamedTuple):
+    """The positions of the roots, and four arrays with one entry per node.
+
+    A left child directly precedes its sibling. No value is at or below a missing threshold, and a leaf is its own
+    right child, so a row that has reached a leaf stays there.
+    """
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    right_child: np.ndarray
+    value: np.ndarray
 
 
 class Trees:
@@ -41,32 +63,22 @@ class Trees:
 
     def leaf_sum(self, inputs: Mapping[str, Column]) -> Column:
         """The sum over all trees of the value of the leaf that a row reaches, given its scaled features by name."""
-        # The function closes over arrays only, so that executors need no copy of this package.
-        feature_index, threshold, right_child = self._branches(list(inputs))
-        roots, depth, value = self._roots, self._depth, self.nodes["node_value"].to_numpy()
-        width, block_rows = len(inputs), max(CELLS_PER_BLOCK // len(roots), 1)
+        arrays = self._arrays(list(inputs))
+        mask_bytes = 8 * len(self) * self.nodes.group_by(["feature", "threshold"]).aggregate([]).num_rows
+        can_mask = self._depth <= MASK_DEPTH and mask_bytes <= MAX_MASK_BYTES
+        leaf_values = _by_masks(arrays) if can_mask else _by_steps(arrays, self._depth)
+        width, block_rows = len(inputs), max(CELLS_PER_BLOCK // len(self), 1)
 
         def sum_of_leaves(vectors: pa.Array) -> pa.Array:
-            values = vectors.flatten().to_numpy(zero_copy_only=False)
-            row_starts = np.arange(0, len(values), width)[:, None]
-            sums = np.empty(len(vectors))
-            for start in range(0, len(sums), block_rows):
-                block = slice(start, start + block_rows)
-                nodes = np.broadcast_to(roots, (len(sums[block]), len(roots)))
-                for _ in range(depth):
-                    tested = values.take(row_starts[block] + feature_index.take(nodes))
-                    nodes = right_child.take(nodes) - (tested <= threshold.take(nodes))
-                sums[block] = value.take(nodes).sum(axis=1)
+            rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            sums = np.empty(len(rows))
+            for start in range(0, len(rows), block_rows):
+                sums[start : start + block_rows] = leaf_values(rows[start : start + block_rows]).sum(axis=1)
             return pa.array(sums)
 
         return F.arrow_udf(sum_of_leaves, "double")(F.array(*inputs.values()))
 
-    def _branches(self, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each node, the position of its feature, its threshold and the position of its right child.
-
-        A left child directly precedes its sibling. No value is at or below a missing threshold, and a leaf is its
-        own right child, so a row that has reached a leaf stays there.
-        """
+    def _arrays(self, features: Sequence[str]) -> _Arrays:
         numbers = zip(self.nodes["tree_no"].to_pylist(), self.nodes["node_no"].to_pylist())
         position = {number: index for index, number in enumerate(numbers)}
         feature_index, right_child = np.zeros(len(position), np.intp), np.arange(len(position))
@@ -75,5 +87,56 @@ class Trees:
                 if feature not in features or not {(tree, 2 * node), (tree, 2 * node + 1)} <= position.keys():
                     raise ValueError(f"node {node} of tree {tree} lacks a child or splits on an unknown feature")
                 feature_index[index], right_child[index] = features.index(feature), position[tree, 2 * node + 1]
-        is_leaf = self.nodes["feature"].is_null().to_numpy()
-        return feature_index, np.where(is_leaf, np.nan, self.nodes["threshold"].to_numpy()), right_child
+        threshold = np.where(self.nodes["feature"].is_null().to_numpy(), np.nan, self.nodes["threshold"].to_numpy())
+        return _Arrays(self._roots, feature_index, threshold, right_child, self.nodes["node_value"].to_numpy())
+
+
+def _by_steps(arrays: _Arrays, depth: int) -> _LeafValues:
+    """Move all rows down all trees one level at a time. This works for trees of any size."""
+    roots, feature, threshold, right_child, value = arrays
+
+    def leaf_values(rows: np.ndarray) -> np.ndarray:
+        row_starts = np.arange(0, rows.size, rows.shape[1])[:, None]
+        nodes = np.broadcast_to(roots, (len(rows), len(roots)))
+        for _ in range(depth):
+            nodes = right_child.take(nodes) - (rows.take(row_starts + feature.take(nodes)) <= threshold.take(nodes))
+        return value.take(nodes)
+
+    return leaf_values
+
+
+def _by_masks(arrays: _Arrays) -> _LeafValues:
+    """Reach the same leaves of shallow trees about three times as fast, after QuickScorer (Lucchese et al., 2015).
+
+    A value above a node's threshold rules out the paths through the node's left child. For each feature, a table
+    holds the paths of each tree that are ruled out once a value exceeds its lowest so many thresholds. A row takes
+    the leftmost path that all its features leave open, which is the lowest unset bit.
+    """
+    roots, feature, threshold, right_child, value = arrays
+    level, inner_nodes, left_paths = roots[:, None], [], []
+    for depth in range(MASK_DEPTH):
+        half = 32 >> depth
+        inner_nodes.append(level)
+        left_paths += [(2**half - 1) << first for first in range(0, 64, 2 * half)]
+        right = right_child[level]
+        level = np.stack([right - (right != level), right], axis=2).reshape(len(roots), -1)
+    inner, left_paths = np.hstack(inner_nodes), np.array(left_paths, np.uint64)
+    path_values, first_paths = value[level], 64 * np.arange(len(roots))
+
+    tables = []
+    for column in np.unique(feature[inner]):
+        tree, place = np.nonzero(feature[inner] == column)
+        limits = threshold[inner[tree, place]]
+        cuts = np.unique(limits[~np.isnan(limits)])
+        exceeded_from = np.where(np.isnan(limits), 0, cuts.searchsorted(limits) + 1)
+        ruled_out = np.zeros((len(cuts) + 1, len(roots)), np.uint64)
+        np.bitwise_or.at(ruled_out, (exceeded_from, tree), left_paths[place])
+        tables.append((column, cuts, np.bitwise_or.accumulate(ruled_out)))
+
+    def leaf_values(rows: np.ndarray) -> np.ndarray:
+        closed = np.zeros((len(rows), len(first_paths)), np.uint64)
+        for column, cuts, ruled_out in tables:
+            closed |= ruled_out[cuts.searchsorted(rows[:, column])]
+        return path_values.take(first_paths + np.bitwise_count(closed & ~(closed + 1)))
+
+    return leaf_values

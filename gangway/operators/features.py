@@ -78,7 +78,9 @@ def process(passengers: DataFrame, fills: Fills) -> DataFrame:
 
 def prepare(passengers: DataFrame, fills: Fills) -> DataFrame:
     """Every row as a model takes it. Gaps are filled first, so a missing fare still gives a fare per person."""
-    return encode_categories(drop_columns(derive_features(fill_gaps(passengers, fills)), NOT_FOR_MODELLING))
+    # Without a fill value, NaN and infinities still have to become nulls, so that their rows are not scored.
+    filled = fill_gaps(passengers, {**dict.fromkeys(MEDIAN_FILLED), **fills})
+    return encode_categories(drop_columns(derive_features(filled), NOT_FOR_MODELLING))
 
 
 def feature_names(prepared: DataFrame) -> list[str]:

@@ -27,16 +27,17 @@ from gangway.models.model import Model
 from gangway.models.store import has_model, load_model, save_model
 from gangway.models.training import Trainer, training_rows
 from gangway.operators import features, metrics
+from gangway.operators.layout import stack_tables
 from gangway.operators.requests import verdict
 from gangway.operators.splitting import FOLDS, stratified_split
-from gangway.passengers import LABEL
+from gangway.passengers import KEY, LABEL
 from gangway.plans.ingestion import passenger_sources
 from gangway.plans.preparation import labelled_features
 from gangway.plans.scoring import score_valid_requests
 from gangway.runtime import concurrently
 from gangway.sources.csv_files import write_csv
 from gangway.sources.reports import store_reports
-from gangway.sources.splits import Source, load_splits
+from gangway.sources.splits import SIDES, Source, load_splits
 from gangway.sources.tables import read_table, store_table
 from gangway.storage import checkpointed, new_folder, scratch_table
 
@@ -128,6 +129,13 @@ def train_without_test_labels(spark: SparkSession, data_dir: str, out_dir: str |
     return run_training(train, test, out_dir or new_folder(spark, "training"))
 
 
+def holdout_without_test_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``side`` that :func:`train_without_test_labels` gives each usable training passenger; nothing is trained."""
+    train, test = (read_table(spark, data_dir, name) for name in ("passengers_train", "passengers_unlabeled"))
+    sides = choose_holdout(labelled_features(train), test)
+    return stack_tables({side: rows.select(KEY, LABEL) for side, rows in zip(SIDES, sides)}, "side")
+
+
 def launch_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Answer the valid requests with the model under ``out_dir``, which the first launch has to train."""
     model, trained = load_or_train(spark, out_dir, passenger_sources(data_dir))

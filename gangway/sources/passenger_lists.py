@@ -11,15 +11,16 @@ from gangway.operators.layout import blanks_to_null, ensure_columns, rename_colu
 from gangway.passengers import COLUMN_TYPES, CSV_HEADERS, EXTRA_HEADERS, KEY
 from gangway.sources.csv_files import read_csv
 from gangway.sources.tables import store_table
-from gangway.storage import locate
+from gangway.storage import exists
 
 _COLUMN_OF_HEADER = {header: column for column, header in CSV_HEADERS.items()} | EXTRA_HEADERS
 
 
 def read_passengers(spark: SparkSession, path: str) -> DataFrame:
     """Read a passenger list from a CSV file, from a folder of CSV files, or else from Parquet."""
-    file_system, csv_files = locate(spark, f"{path}/*.csv")
-    if not path.endswith(".csv") and not file_system.globStatus(csv_files):
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is no passenger list at {path}")
+    if not path.endswith(".csv") and not exists(spark, f"{path}/*.csv"):
         return from_headers(spark.read.parquet(path))
     types = COLUMN_TYPES | {CSV_HEADERS[column]: data_type for column, data_type in COLUMN_TYPES.items()}
     return from_headers(read_csv(spark, path, types))

@@ -107,7 +107,7 @@ def _first_available(spark: SparkSession, sources: Sequence[Source]) -> tuple[So
     for source in sources:
         try:
             return source, source.open(spark)
-        except (AnalysisException, Py4JJavaError) as error:
+        except (FileNotFoundError, AnalysisException, Py4JJavaError) as error:
             logger.warning("passenger source '%s' is unavailable: %s", source.name, str(error).partition("\n")[0])
     raise FileNotFoundError(f"none of the passenger sources {[source.name for source in sources]} is available")
 

@@ -77,6 +77,6 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
+    """Whether there is a file or folder at the path, which may hold wildcards."""
     file_system, location = locate(spark, path)
-    return file_system.exists(location)
+    return bool(file_system.globStatus(location))

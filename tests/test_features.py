@@ -65,6 +65,11 @@ def test_only_model_input_gets_a_fare_per_person_from_a_filled_fare(spark):
     assert tuples(features.prepare(rows, FILLS).select("fare", "fare_per_person")) == [(20.0, 6.6667)]
 
 
+def test_numbers_that_cannot_be_filled_become_null(spark):
+    rows = passengers(spark, {"age": math.nan, "fare": -math.inf})
+    assert tuples(features.prepare(rows, fills={}).select("age", "fare")) == [(None, None)]
+
+
 def test_the_feature_list_shrinks_to_what_a_table_yields_and_never_grows(spark):
     assert features.feature_names(features.prepare(passengers(spark, {}), FILLS)) == list(FEATURES)
     bare = passengers(spark, {}).select("survived", "alive")

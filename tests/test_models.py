@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from gangway.models.importance import model_importances, top_features
 from gangway.models.model import FOREST, Model
 from gangway.models.store import has_model, load_model, read_model, save_model
 from gangway.models.trees import Trees
+from gangway.operators.features import derive_features, encode_categories
 from gangway.operators.scaling import Scaler
 from gangway.passengers import FEATURES
 from gangway.plans import fitting, preparation_sql, scoring_sql
@@ -213,6 +215,19 @@ def test_damaged_or_absent_saved_models_are_refused(spark, small_dir):
         Model(stump, forest.scaler).probability()
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_masks_and_steps_reach_the_same_leaves(spark, request, monkeypatch, folder):
+    data_dir = request.getfixturevalue(folder)
+    forest = read_model(spark, data_dir, FOREST)
+    shallow = Trees(forest.classifier.trees.nodes.filter(pc.field("tree_no") != 5))
+    assert max(shallow.nodes["node_no"].to_pylist()) < 128
+    model = Model(replace(forest.classifier, trees=shallow), forest.scaler)
+    rows = encode_categories(derive_features(read_table(spark, data_dir, "passengers_train")))
+    by_masks = model.score(rows)
+    monkeypatch.setattr("gangway.models.trees.MAX_MASK_BYTES", 0)
+    assert_same_rows(model.score(rows), by_masks, tolerance=0)
+
+
 def test_saved_trees_give_the_same_digits_in_any_batch(spark, small_dir, set_conf):
     forest = read_model(spark, small_dir, FOREST)
     passengers = synthetic_passengers(spark, 200)

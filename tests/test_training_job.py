@@ -7,12 +7,13 @@ import pytest
 
 from gangway.models.candidates import Boosting, Forest, Logistic
 from gangway.models.store import load_model
+from gangway.operators.scaling import Scaler
 from gangway.plans import preparation_sql
 from gangway.plans.preparation import labelled_features
-from gangway.plans.training import load_or_train, run_training
+from gangway.plans.training import holdout_without_test_labels, load_or_train, run_training
 from gangway.sources.splits import synthetic_source
 from gangway.sources.tables import read_table
-from tests.support import file_states, pairwise_auc, run_sql
+from tests.support import file_states, pairwise_auc, run_sql, tuples
 
 
 def json_records(folder):
@@ -53,9 +54,15 @@ def test_without_test_labels_a_fifth_is_held_out_and_hidden_from_the_scaler(spar
     labels = run_sql(small_dir, preparation_sql.TRAIN_FEATURES)["survived"].to_pylist()
     assert (best.test_rows, best.train_rows + best.test_rows) == (math.ceil(len(labels) / 5), len(labels))
     assert abs(best.test_survivors - best.test_rows * sum(labels) / len(labels)) <= 0.5
-    assert load_model(spark, str(tmp_path / "model")).scaler.row_count == best.train_rows
+    scaler = load_model(spark, str(tmp_path / "model")).scaler
+    assert scaler.row_count == best.train_rows
     assert json_records(tmp_path / "reports" / "importances") == []
 
+    sides = holdout_without_test_labels(spark, small_dir)
+    assert dict(tuples(sides.groupBy("side").count())) == {"train": best.train_rows, "test": best.test_rows}
+    learned_from = labelled_features(train).join(sides.where("side = 'train'"), "passenger_id", "semi")
+    assert scaler.centers == pytest.approx(Scaler.fit(learned_from, scaler.features).centers, rel=1e-12)
+
 
 def test_an_unfit_holdout_is_noticed_before_any_training(spark, small_dir, tmp_path):
     train = read_table(spark, small_dir, "passengers_train")
