@@ -7,11 +7,22 @@ from gangway.plans.preparation_sql import FEATURE_LIST, TEST_FEATURES, UNLABELED
 PREDICTED = "(probability > 0.5)::INT AS predicted"
 VERDICT = "CASE WHEN probability > 0.5 THEN 'SURVIVED' WHEN probability <= 0.5 THEN 'DID NOT SURVIVE' END AS verdict"
 
+# Trees are followed with one join per level, down to this depth.
+_DEPTH = 12
+_DESCENT = "".join(
+    f"""
+    LEFT JOIN nodes n{k + 1} ON n{k + 1}.tree_no = n0.tree_no AND n{k + 1}.node_no = 2 * n{k}.node_no
+        + CASE WHEN x[n{k}.feature_no] <= n{k}.threshold THEN 0 WHEN n{k}.feature IS NOT NULL THEN 1 END
+    """
+    for k in range(_DEPTH)
+)
+_DEEPEST_FIRST = ", ".join(f"n{k}.node_value" for k in range(_DEPTH, -1, -1))
+
 
 def scored(rows: str, model: str) -> str:
     """A query for the rows of the query ``rows`` with the saved model's ``probability``; null without all features."""
     return f"""
-    WITH RECURSIVE unscored AS MATERIALIZED (SELECT *, [{FEATURE_LIST}]::DOUBLE[] AS raw FROM ({rows})),
+    WITH unscored AS MATERIALIZED (SELECT *, [{FEATURE_LIST}]::DOUBLE[] AS raw FROM ({rows})),
     vectors AS MATERIALIZED (
         SELECT raw, row_number() OVER () AS vector_no
         FROM unscored WHERE list_count(raw) = {len(FEATURES)} GROUP BY raw),
@@ -19,15 +30,12 @@ def scored(rows: str, model: str) -> str:
         SELECT vector_no, feature, feature_no, (amount - center) / spread AS scaled
         FROM (SELECT vector_no, unnest({list(FEATURES)}) AS feature, unnest(raw) AS amount FROM vectors)
         JOIN saved_scaler USING (feature)),
-    nodes AS MATERIALIZED (FROM saved_tree_nodes WHERE model_name = '{model}'),
-    walk AS (
-        SELECT vector_no, tree_no, node_no FROM vectors, nodes WHERE node_no = 1
-        UNION ALL
-        SELECT vector_no, tree_no, CASE WHEN scaled <= threshold THEN 2 * node_no ELSE 2 * node_no + 1 END
-        FROM walk JOIN nodes USING (tree_no, node_no) JOIN inputs USING (vector_no, feature)),
+    nodes AS MATERIALIZED (FROM saved_tree_nodes LEFT JOIN saved_scaler USING (feature) WHERE model_name = '{model}'),
     leaves AS (
-        SELECT vector_no, sum(node_value ORDER BY tree_no) AS leaf_sum, count(*) AS trees
-        FROM walk JOIN nodes USING (tree_no, node_no) WHERE feature IS NULL GROUP BY vector_no),
+        SELECT vector_no, sum(coalesce({_DEEPEST_FIRST})::DECIMAL(38, 20))::DOUBLE AS leaf_sum, count(*) AS trees
+        FROM (SELECT vector_no, list(scaled ORDER BY feature_no) AS x FROM inputs GROUP BY vector_no)
+        JOIN nodes n0 ON n0.node_no = 1 {_DESCENT}
+        GROUP BY vector_no),
     terms AS (
         SELECT vector_no, intercept, learning_rate,
             sum(scaled * coefficients[feature_no] ORDER BY feature_no) AS weighted

@@ -11,7 +11,7 @@ def run_sql(data_dir, sql):
     """The result of a DuckDB query over the tables of a data folder, as an Arrow table."""
     connection = duckdb.connect()
     try:
-        connection.execute("SET TimeZone = 'UTC'")
+        connection.execute("SET TimeZone = 'UTC'; SET memory_limit = '8GB'; SET temp_directory = ''")
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
