@@ -13,6 +13,8 @@ from gangway.storage import scratch_folder
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
+
 _DRAWS = 2**40
 
 Store = Callable[[DataFrame], DataFrame]
@@ -34,7 +36,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 def document_key() -> Column:
     """A join key that tells apart different texts under one ``doc_id``, and that also matches if the id is null."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gangway.llm.arrays import Words, binary_array, list_array, offsets_of, ranges, rolling_hashes
 from gangway.llm.census import Repeats, Windows, count_windows
 from gangway.llm.components import connected_components
-from gangway.llm.frames import Store, broadcast_if_small, filter_by_key, keyed_texts, with_lookup, workspace
+from gangway.llm.frames import KEY_TYPE, Store, broadcast_if_small, filter_by_key, keyed_texts, with_lookup, workspace
 from gangway.llm.regions import REGION_SHINGLES, connect_regions
 from gangway.llm.workers import over_texts
 from gangway.storage import checkpointed
@@ -33,10 +33,7 @@ from gangway.storage import checkpointed
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-_PROFILE = (
-    "doc struct<doc_id: bigint, version: bigint>, fingerprint binary, n_shingles bigint, "
-    "centrality double, regions array<bigint>"
-)
+_PROFILE = f"doc {KEY_TYPE}, fingerprint binary, n_shingles bigint, centrality double, regions array<bigint>"
 
 
 def group_near_duplicates(

@@ -28,13 +28,13 @@ from gangway.llm.arrays import (
     struct_array,
 )
 from gangway.llm.census import Repeats, Windows, count_windows
-from gangway.llm.frames import document_key, with_lookup
+from gangway.llm.frames import KEY_TYPE, document_key, with_lookup
 from gangway.llm.workers import over_texts
 from gangway.storage import checkpointed
 
 WINDOW_WORDS = 50
 
-_SPANS = "doc struct<doc_id: bigint, version: bigint>, spans array<struct<start: bigint, end: bigint>>"
+_SPANS = f"doc {KEY_TYPE}, spans array<struct<start: bigint, end: bigint>>"
 
 
 def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
