@@ -25,8 +25,7 @@ _KIND_OF_BYTE = np.full(256, len(_BYTE_KINDS), np.uint8)
 for _kind, _members in enumerate(_BYTE_KINDS.values()):
     _KIND_OF_BYTE[list(_members)] = _kind
 
-_OWN_FEATURES = 2 * _KIND_COUNT + 9
-FEATURE_COUNT = 3 * _OWN_FEATURES + 3
+FEATURE_COUNT = 2 * _KIND_COUNT + 9
 
 
 class Lines(NamedTuple):
@@ -38,18 +37,22 @@ class Lines(NamedTuple):
 
 
 def describe_lines(texts: pa.Array) -> Lines:
-    """Split texts at line feeds, and describe each line by itself, the line before it and the line after it.
-
-    At the start or end of a text, a line stands in for its missing neighbour. A null text is one empty line.
-    """
+    """Split texts at line feeds, and describe each line by ``FEATURE_COUNT`` numbers. Null is one empty line."""
     words = Words.of(texts)
     ends = np.flatnonzero(words.data == ord("\n"))
     counts = np.diff(ends.searchsorted(words.text_offsets))
-    row, line = owners(counts), np.arange(len(ends))
-    lengths, own = _own_features(words, np.append(0, ends[:-1] + 1), ends, row)
-    is_first, is_last = np.diff(row, prepend=-1) > 0, np.diff(row, append=len(texts)) > 0
-    columns = [own, own[line - ~is_first], own[line + ~is_last], is_first, is_last, is_first & is_last]
-    return Lines(counts, lengths, np.column_stack(columns))
+    return Lines(counts, *_own_features(words, np.append(0, ends[:-1] + 1), ends, owners(counts)))
+
+
+def with_neighbours(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Extend each line's features by those of the lines before and after it, in runs of ``counts`` lines.
+
+    At the start or end of a run, a line stands in for its missing neighbour, and a flag says so.
+    """
+    run, line = owners(counts), np.arange(len(features))
+    is_first, is_last = np.diff(run, prepend=-1) > 0, np.diff(run, append=len(counts)) > 0
+    before, after = features[line - ~is_first], features[line + ~is_last]
+    return np.column_stack([features, before, after, is_first, is_last, is_first & is_last])
 
 
 def _own_features(words: Words, starts: np.ndarray, ends: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gangway.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners, ranges, struct_array
 from gangway.llm.crf import ChainField
 from gangway.llm.frames import bounded_sample, lottery
-from gangway.llm.lines import FEATURE_COUNT, describe_lines
+from gangway.llm.lines import FEATURE_COUNT, describe_lines, with_neighbours
 from gangway.llm.workers import over_texts
 
 MAX_TRAINING_DOCUMENTS = 5000
@@ -24,7 +24,7 @@ _DOCUMENTS_PER_CHAIN = 2
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted field over the features of :func:`~gangway.llm.lines.describe_lines`."""
+    """A fitted field over the features of each line and its two neighbours."""
 
     field: ChainField
 
@@ -49,7 +49,8 @@ class QualityModel:
         features = data.view(np.float32).reshape(-1, FEATURE_COUNT)
         lines = np.diff(offsets) // (FEATURE_COUNT * features.itemsize)
         chains = np.add.reduceat(lines, np.arange(0, len(lines), _DOCUMENTS_PER_CHAIN))
-        return cls(ChainField.fit(features, np.repeat(sample["quality"].to_numpy().astype(int), lines), chains))
+        line_labels = np.repeat(sample["quality"].to_numpy().astype(int), lines)
+        return cls(ChainField.fit(with_neighbours(features, chains), line_labels, chains))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``line_scores``, the probability that each line of ``text`` is good, and their mean ``score``.
@@ -62,7 +63,8 @@ class QualityModel:
 
     def _judge(self, texts: pa.Array) -> pa.Array:
         lines = describe_lines(texts)
-        good, row = self.field.posterior(lines.features, lines.counts)[0], owners(lines.counts)
+        good, _ = self.field.posterior(with_neighbours(lines.features, lines.counts), lines.counts)
+        row = owners(lines.counts)
         score = np.bincount(row, good * lines.lengths) / np.maximum(np.bincount(row, lines.lengths), 1)
         return struct_array(score=np.minimum(score, 1), line_scores=list_array(good, row, len(texts)))
 
