@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import named
+from gangway.operators.running import SortedSlices
 from gangway.storage import scratch_table
 
 COPIES_PER_TASK = 100_000
@@ -16,25 +17,33 @@ COPIES_PER_TASK = 100_000
 
 @contextmanager
 def keyed_table(rows: DataFrame, key: str, copies_per_task: int = COPIES_PER_TASK) -> Iterator[DataFrame]:
-    """The same rows with a bigint ``key``: a hash of each row's content and of its number among its copies.
+    """The same rows with a bigint ``key`` that is unique by construction, and the same whatever the row order.
 
-    The keys are the same whatever the row order. Numbering copies with a window would send them all to one task, so
-    equal rows are counted, stored for the length of the block, and repeated again on reading. A row with very many
-    copies is repeated by many tasks.
+    Numbering copies with a window would send them all to one task. So equal rows are counted, given a range of numbers
+    by running totals, stored for the length of the block, and repeated again on reading. A row with very many copies
+    is repeated by many tasks. The numbers are then scattered, so that the order of the keys says nothing about the rows.
     """
     values = [named(column) for column in rows.columns]
-    # The hash skips nulls, so without the flags (null, 1) and (1, null) would be taken for the same row.
-    content = F.xxhash64(*values, *(value.isNull() for value in values))
-    counted = rows.groupBy(*values).agg(F.count("*").alias("_copies")).withColumn("_content", content)
+    counted = rows.groupBy(*values).agg(F.count("*").alias("_copies")).withColumn("_content", F.xxhash64(*values))
+    ranked = SortedSlices(counted, [], ["_content", *values]).running_totals({"_rows": F.col("_copies")})
 
-    with scratch_table(counted) as distinct:
+    with scratch_table(ranked.select(*values, "_copies", "_rows_before")) as distinct:
         copies, first = F.col("_copies"), F.col("_first")
         few = distinct.where(copies <= copies_per_task).withColumn("_first", F.lit(1).cast("bigint"))
         many = (
             distinct.where(copies > copies_per_task)
             .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_task))))
-            .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_content", first)
+            .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_rows_before", first)
         )
         copy_numbers = F.sequence(first, F.least(first + (copies_per_task - 1), copies))
         numbered = few.unionByName(many).withColumn("_copy", F.explode(copy_numbers))
-        yield numbered.select(*values, F.xxhash64("_content", "_copy").alias(key))
+        yield numbered.select(*values, _scatter(F.col("_rows_before") + F.col("_copy")).alias(key))
+
+
+def _scatter(number: Column) -> Column:
+    """A one-to-one shuffle of all bigints. It is a Feistel network: each step alters one half by a hash of the other."""
+    low_bits = 2**32 - 1
+    left, right = F.shiftrightunsigned(number, 32), number.bitwiseAND(low_bits)
+    for _ in range(3):
+        left, right = right, left.bitwiseXOR(F.xxhash64(right).bitwiseAND(low_bits))
+    return F.shiftleft(left, 32).bitwiseOR(right)

@@ -21,7 +21,9 @@ def rename_columns(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 def drop_columns(rows: DataFrame, unwanted: Iterable[str]) -> DataFrame:
     """Drop the columns that are present. Unlike in ``DataFrame.drop``, case matters."""
-    return rows.drop(*set(unwanted).intersection(rows.columns))
+    unwanted = set(unwanted)
+    kept = {f"_{place}": name for place, name in enumerate(rows.columns) if name not in unwanted}
+    return rows.toDF(*(f"_{place}" for place in range(len(rows.columns)))).select(*kept).toDF(*kept.values())
 
 
 def ensure_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -42,6 +42,12 @@ def test_columns_are_dropped_and_renamed_by_exact_name(spark):
     assert tuples(layout.ensure_columns(rows, {"name": "string", "cabin": "string"})) == [(1, 2, True, None)]
 
 
+def test_of_two_spellings_only_the_named_one_is_dropped(spark):
+    rows = spark.range(1).selectExpr("1 AS Boat", "2 AS boat", "3 AS x")
+    assert layout.drop_columns(rows, ["Boat"]).first().asDict() == {"boat": 2, "x": 3}
+    assert layout.drop_columns(rows, ["boat"]).first().asDict() == {"Boat": 1, "x": 3}
+
+
 def test_gaps_take_the_interpolated_median(spark):
     values = [1.0, 2.0, 3.0, 4.0, None, math.nan, math.inf]
     rows = small_table(spark, [(value, math.nan) for value in values], "x double, void double")

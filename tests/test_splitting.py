@@ -88,3 +88,9 @@ def test_row_keys_are_unique_and_stable_and_spread_a_dominant_row(spark):
         assert spread.select("key").distinct().count() == 5007
         if spark.sparkContext.defaultParallelism > 1:
             assert max(size for _, size in tuples(spread.groupBy(F.spark_partition_id()).count())) < 4000
+
+
+def test_row_keys_stay_unique_even_if_every_hash_collides(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7).cast("bigint"))
+    with keyed_table(spark.range(600).selectExpr("id % 200 AS value"), "key") as keyed:
+        assert keyed.select("key").distinct().count() == 600
