@@ -5,14 +5,14 @@ None of them uses a watermark: a request counts exactly once, however late or of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gangway.models.model import Model
 from gangway.operators.requests import encode_requests, is_valid, verdict
 from gangway.plans.scoring import answer_requests
-from gangway.streaming.sinks import append_rows, for_each_batch, keep_latest, refresh_totals, upsert
+from gangway.streaming.sinks import append_rows, for_each_batch, keep_latest, read_result, refresh_totals, upsert
 
 # Of two requests of a session, the later one is that with the greater value in these columns.
 RECENCY = ("requested_at", "request_id")
@@ -26,23 +26,25 @@ def start_answering(requests: DataFrame, model: Model, out_dir: str) -> Streamin
 
 
 def start_latest_verdicts(requests: DataFrame, model: Model, out_dir: str) -> StreamingQuery:
-    """Keep one row per session, with the answer to its latest valid request.
+    """Keep the answer to each session's latest valid request, for :func:`read_latest_verdicts`.
 
     The stored table is the only state. An older or repeated request loses against the stored row and changes nothing.
     """
 
-    def merge(batch: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame, batch_no: int) -> None:
         scored = model.score(keep_latest(batch, "session_id", RECENCY))
-        answers = scored.select("session_id", "request_id", "requested_at", "probability", verdict()).persist()
-        try:
-            upsert(answers, out_dir, "session_id", RECENCY, partition=F.to_date("requested_at"))
-        finally:
-            answers.unpersist()
+        answers = scored.select("session_id", "request_id", "requested_at", "probability", verdict())
+        upsert(answers, out_dir, batch_no, "session_id", RECENCY)
 
     encoded = encode_requests(requests, keep_redeliveries=True)
     return for_each_batch(encoded.where(is_valid() & F.col("session_id").isNotNull()), out_dir, merge)
 
 
+def read_latest_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per session from the table that :func:`start_latest_verdicts` keeps."""
+    return keep_latest(read_result(spark, out_dir), "session_id", RECENCY)
+
+
 def hourly_verdicts(requests: DataFrame, model: Model) -> DataFrame:
     """Per UTC hour of ``requested_at``: requests, invalid ones, predicted survivors and the mean probability."""
     micros = F.unix_micros("requested_at")

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gangway.sources.receipts import read_receipt, receipted, void_receipt
 from gangway.sources.tables import store_table
-from gangway.storage import exists
 
 PARTITION = "part"
 
+PARTS_PER_LEVEL = 16
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # The ids that a stream has seen outgrow the heap, so state is kept in RocksDB unless the session says otherwise.
@@ -53,36 +53,29 @@ def append_batch(rows: DataFrame, path: str, batch_no: int) -> None:
     store_table(rows, f"{path}/{PARTITION}={batch_no}")
 
 
-def upsert(updates: DataFrame, out_dir: str, key: str, version: Sequence[str], partition: Column) -> None:
-    """Merge at most one update per ``key`` into the table, keeping for each key the row with the greatest ``version``.
+def upsert(
+    updates: DataFrame, out_dir: str, batch_no: int, key: str, version: Sequence[str], fan_in: int = PARTS_PER_LEVEL
+) -> None:
+    """Add a batch of updates to a table in which, for each ``key``, the row with the greatest ``version`` counts.
+
+    The batch becomes a part of its own, and stored rows are neither read nor rewritten for it; :func:`keep_latest`
+    resolves them on reading. Whenever ``fan_in`` parts of a level are new, they are compacted into one part of the next
+    level, and later batches reuse their places. So a row is rewritten once per level, and the number of parts grows
+    with the logarithm of the number of batches. Batches must be numbered from 0 without gaps.
 
-    A new key goes to the partition that ``partition`` names, which should be coarse, like a day, and then stays
-    there. Only partitions with an updated key are rewritten. Their new content is first written in full to
-    ``staging``, so that a merge that is cut off while it replaces them is finished by the next one.
+    A place is reused only after its rows have reached the next level, and a row that is in two parts does no harm, so a
+    batch may be cut off at any point and run again.
     """
-    spark, table, staging = updates.sparkSession, f"{out_dir}/table", f"{out_dir}/staging"
-    placed = updates.withColumn(PARTITION, partition.cast("string"))
-    reader = spark.read.schema(placed.schema)
-
-    def publish_staged() -> None:
-        writer = reader.parquet(f"{staging}/rows").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PARTITION).parquet(table)
-        void_receipt(spark, staging)
-
-    if read_receipt(spark, staging):
-        publish_staged()
-    if not exists(spark, table):
-        # An empty partition gives the table a schema before it has any row.
-        store_table(updates.limit(0), f"{table}/{PARTITION}=empty")
-
-    stored = reader.parquet(table)
-    homes = stored.select(key, F.col(PARTITION).alias("_home"))
-    placed = placed.join(homes, key, "left").withColumn(PARTITION, F.coalesce("_home", PARTITION)).drop("_home")
-    touched = [row[PARTITION] for row in placed.select(PARTITION).distinct().collect()]
-    merged = keep_latest(stored.where(F.col(PARTITION).isin(touched)).unionByName(placed), key, version)
-    with receipted(spark, staging, ["rows"]):
-        store_table(merged, f"{staging}/rows")
-    publish_staged()
+    reader, level, number = updates.sparkSession.read.schema(updates.schema), 0, batch_no
+
+    def part(level: int, number: int) -> str:
+        return f"{out_dir}/table/{PARTITION}={level}_{number % fan_in}"
+
+    store_table(updates, part(level, number))
+    while number % fan_in == fan_in - 1:
+        compacted = keep_latest(reader.parquet(*(part(level, place) for place in range(fan_in))), key, version)
+        level, number = level + 1, number // fan_in
+        store_table(compacted, part(level, number))
 
 
 def keep_latest(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:

@@ -9,11 +9,22 @@ from gangway.models.model import BOOSTING, FOREST
 from gangway.plans.scoring import answer_requests, saved_model_with_fills
 from gangway.runtime import small_table
 from gangway.sources.manifests import parse_lines, sound_lines
-from gangway.sources.tables import HOLDOUT_PREDICTION_SCHEMA, MANIFEST_LINE_SCHEMA, REQUEST_SCHEMA, watch_folder
+from gangway.sources.tables import (
+    HOLDOUT_PREDICTION_SCHEMA,
+    MANIFEST_LINE_SCHEMA,
+    REQUEST_SCHEMA,
+    store_table,
+    watch_folder,
+)
 from gangway.streaming import sinks
 from gangway.streaming.manifests import start_manifest_scoring
 from gangway.streaming.monitoring import start_running_metrics
-from gangway.streaming.requests import start_answering, start_hourly_verdicts, start_latest_verdicts
+from gangway.streaming.requests import (
+    read_latest_verdicts,
+    start_answering,
+    start_hourly_verdicts,
+    start_latest_verdicts,
+)
 from tests.awkward_tables import START
 from tests.support import assert_same_rows, file_states, tuples
 
@@ -30,7 +41,7 @@ def run_stream(spark, tmp_path):
     """A function that starts a job once per batch, and then once more as if it had died before its last commit."""
     inbox, out_dir = str(tmp_path / "inbox"), tmp_path / "job"
 
-    def run(start, schema, batches):
+    def run(start, schema, batches, read=sinks.read_result):
         def catch_up():
             query = start(watch_folder(spark, inbox, schema), str(out_dir))
             try:
@@ -46,7 +57,7 @@ def run_stream(spark, tmp_path):
             (out_dir / "checkpoint" / "commits" / name).unlink()
         catch_up()
         assert (out_dir / "checkpoint" / "commits" / f"{last}").exists()
-        return sinks.read_result(spark, str(out_dir))
+        return read(spark, str(out_dir))
 
     return run
 
@@ -72,7 +83,9 @@ def test_streamed_answers_equal_those_of_a_single_batch(spark, forest, run_strea
 
 def test_each_session_keeps_its_latest_valid_request(forest, run_stream):
     batches = [[request(0, 50, 0, age=99)], *REQUEST_BATCHES]
-    latest = run_stream(lambda rows, out: start_latest_verdicts(rows, forest, out), REQUEST_SCHEMA, batches)
+    latest = run_stream(
+        lambda rows, out: start_latest_verdicts(rows, forest, out), REQUEST_SCHEMA, batches, read_latest_verdicts
+    )
     assert tuples(latest.select("session_id", "request_id")) == [(10, 4), (20, 9), (40, 6)]
 
 
@@ -110,27 +123,48 @@ def test_running_metrics_count_equal_rows_but_not_a_replayed_batch(spark, run_st
     assert spark.conf.getAll == settings
 
 
-def upsert(spark, folder, *rows):
-    sinks.upsert(small_table(spark, rows, "key int, day int"), str(folder), "key", ["day"], partition=F.col("day"))
+def upsert(spark, folder, batch_no, *rows, fan_in=2):
+    sinks.upsert(small_table(spark, rows, "key int, day int"), str(folder), batch_no, "key", ["day"], fan_in)
 
 
-def test_an_upsert_leaves_other_partitions_alone(spark, tmp_path):
-    upsert(spark, tmp_path, (1, 1), (2, 2), (3, 2))
-    untouched = file_states(tmp_path / "table" / "part=1")
-    upsert(spark, tmp_path, (2, 5), (4, 6))
-    assert tuples(sinks.read_result(spark, str(tmp_path))) == [(1, 1), (2, 5), (3, 2), (4, 6)]
-    assert untouched == file_states(tmp_path / "table" / "part=1") != {}
+def latest_days(spark, folder):
+    return dict(tuples(sinks.keep_latest(sinks.read_result(spark, str(folder)), "key", ["day"])))
 
 
-def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
-    def die(*_):
-        for part in (tmp_path / "table").rglob("*.parquet"):
-            part.unlink()
+def test_a_small_batch_neither_reads_nor_rewrites_the_stored_rows(spark, tmp_path):
+    upsert(spark, tmp_path, 0, *((key, 3) for key in range(20_000)), fan_in=16)
+    stored = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for path in stored:
+        path.write_bytes(b"reading this would fail")
+    untouched = file_states(tmp_path)
+    upsert(spark, tmp_path, 1, (2, 5), (4, 1), (-1, 1), fan_in=16)
+    assert untouched.items() <= file_states(tmp_path).items()
+
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert latest_days(spark, tmp_path) == dict.fromkeys(range(20_000), 3) | {2: 5, -1: 1}
+
+
+def test_compaction_keeps_every_key_in_few_parts(spark, tmp_path):
+    for batch_no in range(11):
+        upsert(spark, tmp_path, batch_no, (batch_no, 0), (100, batch_no), (200, -batch_no))
+    assert latest_days(spark, tmp_path) == dict.fromkeys(range(11), 0) | {100: 10, 200: 0}
+    assert len(list((tmp_path / "table").iterdir())) == 7
+
+
+@pytest.mark.parametrize("fatal_part", ["0_1", "1_0"])
+def test_an_upsert_that_dies_while_replacing_a_part_loses_nothing(spark, tmp_path, monkeypatch, fatal_part):
+    def store_or_die(rows, path):
+        if not path.endswith(fatal_part):
+            return store_table(rows, path)
+        store_table(rows.limit(0), path)
         raise KeyboardInterrupt
 
-    upsert(spark, tmp_path, (1, 1), (2, 1))
+    for batch_no in range(5):
+        upsert(spark, tmp_path, batch_no, (batch_no, 1))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(sinks, "void_receipt", die)
-        upsert(spark, tmp_path, (2, 3))
-    upsert(spark, tmp_path, (2, 3))
-    assert tuples(sinks.read_result(spark, str(tmp_path))) == [(1, 1), (2, 3)]
+        patch.setattr(sinks, "store_table", store_or_die)
+        upsert(spark, tmp_path, 5, (2, 3))
+    upsert(spark, tmp_path, 5, (2, 3))
+    upsert(spark, tmp_path, 6)
+    assert latest_days(spark, tmp_path) == {0: 1, 1: 1, 2: 3, 3: 1, 4: 1}
