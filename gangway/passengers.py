@@ -54,5 +54,6 @@ MANIFEST_FIELDS = (
 CSV_HEADERS = {column: header for column, header, _ in MANIFEST_FIELDS}
 COLUMN_TYPES = {column: data_type for column, _, data_type in MANIFEST_FIELDS}
 
-# Headers of the further columns that some passenger lists carry.
+# Headers and types of the further columns that some passenger lists carry.
 EXTRA_HEADERS = {"Boat": "boat", "Body": "body", "HomeDest": "home_dest", "home.dest": "home_dest"}
+EXTRA_TYPES = {"boat": "string", "body": "int", "home_dest": "string"}

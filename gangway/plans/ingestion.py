@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from gangway.operators.inference import infer_types
 from gangway.operators.layout import stack_tables
-from gangway.passengers import COLUMN_TYPES, LABEL, LABEL_VALUES
+from gangway.passengers import COLUMN_TYPES, LABEL, LABEL_VALUES, MANIFEST_FIELDS
 from gangway.runtime import concurrently
 from gangway.sources.csv_files import store_csv
+from gangway.sources.foreign_csv import faulty_records, read_csv, sound_records
 from gangway.sources.manifests import find_malformed, manifest_passengers, sound_lines, split_lines
-from gangway.sources.passenger_lists import complete_columns, to_headers
+from gangway.sources.passenger_lists import complete_columns, from_headers, passenger_records, to_headers
 from gangway.sources.splits import Source, Splits, build_splits, bundled_source, downloaded_source
 from gangway.sources.tables import read_table, store_table, table_path
-from gangway.storage import new_folder, output_path
+from gangway.storage import new_folder, output_path, scratch_table
 
 
 def passenger_sources(data_dir: str, download: str = "source_passengers") -> list[Source]:
@@ -68,6 +69,28 @@ def ingest_manifest_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     return passengers
 
 
+def import_manifest_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Import CSV files whose headers hold exactly the manifest's fields, in any order; see :func:`store_records`."""
+    types = {header: data_type for _, header, data_type in MANIFEST_FIELDS}
+    return store_records(read_csv(spark, folder, types, exact=True), out_dir)
+
+
+def import_passenger_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Import CSV files that differ in their columns and whose records may span lines; see :func:`store_records`."""
+    return store_records(passenger_records(spark, folder, multi_line=True), out_dir)
+
+
+def store_records(records: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the typed table ``passengers`` with the sound records and ``quarantine`` with the others.
+
+    Returns the rows of both as stored: ``file_name``, ``fault``, ``rejected_text`` and the passenger columns.
+    """
+    with scratch_table(records) as parsed:
+        passengers = store_table(from_headers(sound_records(parsed, "file_name")), f"{out_dir}/passengers")
+        quarantine = store_table(faulty_records(parsed), f"{out_dir}/quarantine")
+    return quarantine.unionByName(passengers, allowMissingColumns=True)
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each manifest column would need, with the counts of each kind of value as evidence."""
     fields = sound_lines(split_lines(read_table(spark, data_dir, "manifest_lines"))).select(*COLUMN_TYPES)

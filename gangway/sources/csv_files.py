@@ -2,15 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gangway.functions.columns import named
-from gangway.functions.csv_text import unless_missing
-from gangway.operators.inference import infer_types
 from gangway.operators.layout import nan_to_null
 
 _DIALECT = {
@@ -25,10 +19,10 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder at ``path``. Nulls, NaN and empty strings all become empty fields."""
+def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
+    """Replace the folder at ``path``. Nulls, NaN and empty strings are all written as ``missing``."""
     writer = nan_to_null(rows).write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, lineSep="\n", emptyValue="")
+    writer.csv(path, lineSep="\n", nullValue=missing, emptyValue=missing)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,21 +35,3 @@ def store_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV folder at ``path`` and return the rows as stored."""
     write_csv(rows, path)
     return read_written_csv(rows.sparkSession, path, rows.schema)
-
-
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read CSV files from elsewhere, in which words such as ``NA`` stand for missing values.
-
-    ``types`` declares the types of columns by header. Those of the other columns are inferred, which costs a scan.
-    """
-    fields = spark.read.options(**_DIALECT).csv(path, multiLine=True)
-    texts = fields.select(*(unless_missing(named(column)).alias(column) for column in fields.columns))
-    types = dict(types or {})
-    if undeclared := [named(column) for column in texts.columns if column not in types]:
-        types |= {row.column_name: row.inferred_type for row in infer_types(texts.select(*undeclared)).collect()}
-    return texts.select(*(_convert(named(column), types[column]).alias(column) for column in texts.columns))
-
-
-def _convert(text: Column, data_type: str) -> Column:
-    """Cast text to a type. Integers may be written like ``1.0``, as many tools do in a column with gaps."""
-    return (F.regexp_replace(text, r"\.0+\z", "") if data_type in ("int", "bigint") else text).cast(data_type)

@@ -2,33 +2,81 @@
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.functions.names import placeholder_name
 from gangway.operators.keys import keyed_table
 from gangway.operators.layout import blanks_to_null, ensure_columns, rename_columns
-from gangway.passengers import COLUMN_TYPES, CSV_HEADERS, EXTRA_HEADERS, KEY
-from gangway.sources.csv_files import read_csv
+from gangway.passengers import COLUMN_TYPES, CSV_HEADERS, EXTRA_HEADERS, EXTRA_TYPES, KEY
+from gangway.sources.foreign_csv import faulty_records, read_csv, sound_records
 from gangway.sources.tables import store_table
 from gangway.storage import exists
 
+logger = logging.getLogger(__name__)
+
 _COLUMN_OF_HEADER = {header: column for column, header in CSV_HEADERS.items()} | EXTRA_HEADERS
 
 
-def read_passengers(spark: SparkSession, path: str) -> DataFrame:
-    """Read a passenger list from a CSV file, from a folder of CSV files, or else from Parquet."""
+class UnreadableListError(ValueError):
+    """What lies at a path is not a passenger list. Unlike a fault of the storage, this will not pass."""
+
+
+class Delivery(NamedTuple):
+    """Passengers and, if they had to be parsed, the records that could not be read, with the reasons."""
+
+    passengers: DataFrame
+    malformed: DataFrame | None = None
+
+
+def passenger_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The records of passenger CSV files, as from :func:`read_csv`. Headers may be column names or like ``SibSp``."""
+    return read_csv(spark, path, COLUMN_TYPES | EXTRA_TYPES, _COLUMN_OF_HEADER, multi_line=multi_line)
+
+
+def open_passengers(spark: SparkSession, path: str, multi_line: bool = False) -> Delivery:
+    """Open a passenger list in a CSV file, in a folder of CSV files, or else in Parquet."""
+    if not exists(spark, path if path.endswith(".csv") else f"{path}/*.csv"):
+        return Delivery(from_headers(open_parquet(spark, path)))
+    records = passenger_records(spark, path, multi_line)
+    if COLUMN_TYPES.keys().isdisjoint(records.schema["fields"].dataType.names):
+        raise UnreadableListError(f"no file at {path} has the header of a passenger list")
+    return Delivery(sound_records(records), faulty_records(records))
+
+
+def open_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Open a Parquet table, and tell one that is absent or is no Parquet at all from any other failure."""
     if not exists(spark, path):
         raise FileNotFoundError(f"there is no passenger list at {path}")
-    if not path.endswith(".csv") and not exists(spark, f"{path}/*.csv"):
-        return from_headers(spark.read.parquet(path))
-    types = COLUMN_TYPES | {CSV_HEADERS[column]: data_type for column, data_type in COLUMN_TYPES.items()}
-    return from_headers(read_csv(spark, path, types))
+    try:
+        return spark.read.parquet(path)
+    except (AnalysisException, Py4JJavaError) as error:
+        if "UNABLE_TO_INFER_SCHEMA" in str(error) or "is not a Parquet file" in str(error):
+            raise UnreadableListError(f"{path} holds no Parquet table") from error
+        raise
+
+
+def read_passengers(spark: SparkSession, path: str, quarantine: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Read a passenger list, and store its faulty records at ``quarantine``. Without one, they are an error."""
+    passengers, malformed = open_passengers(spark, path, multi_line)
+    if malformed is not None:
+        if quarantine:
+            logger.info("%d faulty records are set aside in %s", store_table(malformed, quarantine).count(), quarantine)
+        elif example := malformed.first():
+            raise ValueError(f"{path} needs a quarantine for its faulty records, such as {example}")
+    return passengers
 
 
-def import_passengers(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Store a passenger list as the Parquet table ``target``, giving it a key if it has none."""
-    passengers = read_passengers(spark, source)
+def import_passengers(
+    spark: SparkSession, source: str, target: str, quarantine: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Store what :func:`read_passengers` reads as the Parquet table ``target``, giving it a key if it has none."""
+    passengers = read_passengers(spark, source, quarantine, multi_line)
     if KEY in passengers.columns:
         return store_table(passengers, target)
     with keyed_table(passengers, KEY) as keyed:

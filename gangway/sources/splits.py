@@ -6,10 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,9 +18,16 @@ from gangway.passengers import LABEL
 from gangway.runtime import concurrently
 from gangway.sources.csv_files import read_written_csv, write_csv
 from gangway.sources.manifests import find_malformed, manifest_passengers
-from gangway.sources.passenger_lists import complete_columns, from_headers, read_passengers, to_headers
+from gangway.sources.passenger_lists import (
+    Delivery,
+    UnreadableListError,
+    complete_columns,
+    from_headers,
+    open_parquet,
+    open_passengers,
+    to_headers,
+)
 from gangway.sources.receipts import read_receipt, receipted
-from gangway.sources.synthetic import DEFAULT_ROWS, synthetic_passengers
 from gangway.sources.tables import store_table
 
 logger = logging.getLogger(__name__)
@@ -32,13 +36,6 @@ SIDES = ("train", "test")
 _ROW_KEY = "_row_key"
 
 
-class Delivery(NamedTuple):
-    """What a source gives: passengers and, if it had to parse them, the lines that it could not read."""
-
-    passengers: DataFrame
-    malformed: DataFrame | None = None
-
-
 @dataclass(frozen=True)
 class Source:
     """A named way to get passengers. It is opened only when splits have to be built."""
@@ -57,26 +54,28 @@ class Splits:
     reused: bool
 
 
-def downloaded_source(path: str) -> Source:
-    """A passenger list that may lack names, tickets and cabins."""
-    return Source("download", lambda spark: Delivery(complete_columns(read_passengers(spark, path))))
+def downloaded_source(path: str, multi_line: bool = False) -> Source:
+    """A labelled passenger list that may lack names, tickets and cabins. Without a sound record it is unreadable."""
+
+    def open_list(spark: SparkSession) -> Delivery:
+        passengers, malformed = open_passengers(spark, path, multi_line)
+        if LABEL not in passengers.columns or (malformed is not None and passengers.isEmpty()):
+            raise UnreadableListError(f"{path} holds no sound, labelled record")
+        return Delivery(complete_columns(passengers), malformed)
+
+    return Source("download", open_list)
 
 
 def bundled_source(path: str) -> Source:
     """A Parquet table of manifest lines."""
 
     def open_lines(spark: SparkSession) -> Delivery:
-        lines = spark.read.parquet(path)
+        lines = open_parquet(spark, path)
         return Delivery(manifest_passengers(lines), find_malformed(lines))
 
     return Source("bundled", open_lines)
 
 
-def synthetic_source(rows: int = DEFAULT_ROWS) -> Source:
-    """Invented passengers, which are always available."""
-    return Source("synthetic", lambda spark: Delivery(synthetic_passengers(spark, rows)))
-
-
 def load_splits(spark: SparkSession, folder: str, sources: Sequence[Source]) -> Splits:
     """Load the splits in ``folder`` if both are complete, without touching them or any source. Else rebuild both."""
     receipt = read_receipt(spark, folder)
@@ -107,8 +106,8 @@ def _first_available(spark: SparkSession, sources: Sequence[Source]) -> tuple[So
     for source in sources:
         try:
             return source, source.open(spark)
-        except (FileNotFoundError, AnalysisException, Py4JJavaError) as error:
-            logger.warning("passenger source '%s' is unavailable: %s", source.name, str(error).partition("\n")[0])
+        except (FileNotFoundError, UnreadableListError) as error:
+            logger.warning("passenger source '%s' is unavailable: %s", source.name, error)
     raise FileNotFoundError(f"none of the passenger sources {[source.name for source in sources]} is available")
 
 

@@ -20,10 +20,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-REQUEST_SCHEMA = (
-    "request_id bigint, session_id bigint, requested_at timestamp, received_at timestamp, "
-    "pclass int, sex string, age int, sibsp int, parch int, fare double, embarked string, title string"
-)
+FORM_SCHEMA = "pclass int, sex string, age int, sibsp int, parch int, fare double, embarked string, title string"
+REQUEST_SCHEMA = f"request_id bigint, session_id bigint, requested_at timestamp, received_at timestamp, {FORM_SCHEMA}"
 MANIFEST_LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 HOLDOUT_PREDICTION_SCHEMA = (
     "run_id bigint, model_name string, scored_at timestamp, "

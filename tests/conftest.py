@@ -5,9 +5,17 @@ import os
 import pytest
 
 from gangway.runtime import build_session
+from gangway.sources.splits import Delivery, Source
+from gangway.sources.tables import read_table
 from tests import awkward_tables
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the data folder {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
@@ -40,12 +48,26 @@ def many_slices(set_conf):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def usable_passengers(spark, small_dir):
+    """A function that gives the first so many training passengers that a model can learn from, without their keys."""
+    usable = "survived IN (0, 1) AND sex IN ('male', 'female') AND pclass > 0 AND sibsp >= 0 AND parch >= 0"
+    passengers = read_table(spark, small_dir, "passengers_train").where(usable).orderBy("passenger_id")
+    return lambda count: passengers.limit(count).drop("passenger_id")
+
+
+@pytest.fixture(scope="session")
+def sample_source(usable_passengers):
+    """A function that makes a source of so many usable passengers."""
+    return lambda count: Source("sample", lambda _: Delivery(usable_passengers(count)))
 
 
 @pytest.fixture(scope="session")

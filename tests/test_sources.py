@@ -1,4 +1,4 @@
-"""CSV files, manifests, stored splits and invented passengers. The damaged text in here is made up for the tests."""
+"""CSV files, manifests and stored splits. The damaged text in here is made up for the tests."""
 
 import csv
 import logging
@@ -6,15 +6,15 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameReader
 
 from gangway.plans import ingestion, ingestion_sql, preparation
 from gangway.runtime import small_table
-from gangway.sources import synthetic
-from gangway.sources.csv_files import read_csv, store_csv
+from gangway.sources.csv_files import store_csv
 from gangway.sources.manifests import find_malformed, malformed_lines, parse_lines
 from gangway.sources.passenger_lists import import_passengers
-from gangway.sources.splits import Source, build_splits, downloaded_source, load_splits, synthetic_source
+from gangway.sources.splits import Source, build_splits, downloaded_source, load_splits
 from gangway.sources.tables import read_table
 from tests.support import assert_same_rows, file_states, records, run_sql, tuples
 
@@ -42,13 +42,6 @@ def test_any_text_and_any_double_survive_a_csv_round_trip(spark, tmp_path):
     assert Counter(seen_by_others) == Counter(data)
 
 
-def test_foreign_csv_gets_types_from_all_values_and_missing_words_become_null(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('n,x.y,text,void,code\r\n1,2,"a, ""b""",NA,007\r\nN/A,2.5,3,,None\r\n')
-    rows = read_csv(spark, str(tmp_path), {"code": "string"})
-    assert [data_type for _, data_type in rows.dtypes] == ["bigint", "double", "string", "double", "string"]
-    assert tuples(rows) == [(1, 2.0, 'a, "b"', None, "007"), (None, 2.5, "3", None, None)]
-
-
 def test_an_imported_list_gets_column_names_types_and_a_key(spark, tmp_path):
     (tmp_path / "list.csv").write_text("Survived,Name,Age,home.dest\n" + '1.0,"A, Mr. B",4,X\n' * 2)
     imported = import_passengers(spark, str(tmp_path / "list.csv"), str(tmp_path / "table"))
@@ -100,11 +93,11 @@ def test_acquired_splits_hold_every_labelled_row_in_exact_shares(spark, data_dir
         assert header.endswith(",Name,Ticket,Cabin")
 
 
-def test_complete_splits_are_reused_without_opening_a_source(spark, tmp_path):
-    built = load_splits(spark, str(tmp_path), [synthetic_source()])
+def test_complete_splits_are_reused_without_opening_a_source(spark, tmp_path, sample_source):
+    built = load_splits(spark, str(tmp_path), [sample_source(891)])
     before = file_states(tmp_path)
     reused = load_splits(spark, str(tmp_path), [Source("unwanted", lambda _: pytest.fail("the source was opened"))])
-    assert (built.reused, reused.reused, reused.source_name) == (False, True, "synthetic")
+    assert (built.reused, reused.reused, reused.source_name) == (False, True, "sample")
     assert (reused.train.count(), reused.test.count()) == (712, 179)
     assert file_states(tmp_path) == before
 
@@ -118,43 +111,48 @@ DAMAGES = {
 
 
 @pytest.mark.parametrize("damage", DAMAGES)
-def test_damaged_splits_are_rebuilt_to_the_same_rows(spark, tmp_path, damage):
-    first = load_splits(spark, str(tmp_path), [synthetic_source(50)])
+def test_damaged_splits_are_rebuilt_to_the_same_rows(spark, tmp_path, sample_source, damage):
+    first = load_splits(spark, str(tmp_path), [sample_source(50)])
     expected = tuples(first.train), tuples(first.test)
     old_parts = set(tmp_path.glob("*/*.csv"))
     DAMAGES[damage](tmp_path)
-    second = load_splits(spark, str(tmp_path), [synthetic_source(50)])
+    second = load_splits(spark, str(tmp_path), [sample_source(50)])
     assert not second.reused
     assert old_parts.isdisjoint(tmp_path.glob("*/*.csv"))
     assert (tuples(second.train), tuples(second.test)) == expected
 
 
-def test_unavailable_sources_are_reported_and_passed_over(spark, tmp_path, caplog):
+def test_unavailable_sources_are_reported_and_passed_over(spark, tmp_path, sample_source, caplog):
     (tmp_path / "garbage.parquet").write_text("not Parquet at all")
     unavailable = [downloaded_source(str(tmp_path / name)) for name in ("absent.csv", "garbage.parquet")]
     with pytest.raises(FileNotFoundError):
         build_splits(spark, str(tmp_path / "splits"), unavailable)
     caplog.clear()
     with caplog.at_level(logging.WARNING):
-        splits = build_splits(spark, str(tmp_path / "splits"), [*unavailable, synthetic_source(20)])
-    assert splits.source_name == "synthetic"
+        splits = build_splits(spark, str(tmp_path / "splits"), [*unavailable, sample_source(20)])
+    assert splits.source_name == "sample"
     assert caplog.text.count("'download' is unavailable") == 2
 
 
-def test_invented_passengers_follow_their_population(spark):
-    invented = synthetic.synthetic_passengers(spark, 100_000).toPandas()
-    for column, shares in synthetic.SHARES.items():
-        assert invented[column].value_counts(normalize=True).to_dict() == pytest.approx(shares, abs=0.005)
-    assert (invented["age"].min(), invented["age"].max()) == (0.5, 80)
-    assert invented["age"].quantile([0.5, 0.8413]).tolist() == pytest.approx([29.7, 29.7 + 14.5], abs=0.3)
-    assert invented.groupby("pclass")["fare"].mean().to_dict() == pytest.approx(synthetic.MEAN_FARES, rel=0.03)
-    for sex, rates in (("female", synthetic.FEMALE_SURVIVAL), ("male", synthetic.MALE_SURVIVAL)):
-        observed = invented[invented["sex"] == sex].groupby("pclass")["survived"].mean()
-        assert observed.to_dict() == pytest.approx(rates, abs=0.015)
+@pytest.mark.parametrize("content", ["", "<html>Not found</html>\n", "Name,Sex\nAnn,female\n", "Survived,Sex\nyes,male\n"])
+def test_an_unreadable_download_falls_through(spark, tmp_path, sample_source, content):
+    (tmp_path / "list.csv").write_text(content)
+    sources = [downloaded_source(str(tmp_path / "list.csv")), sample_source(5)]
+    assert build_splits(spark, str(tmp_path / "splits"), sources).source_name == "sample"
+
+
+def test_a_bad_record_in_a_download_is_quarantined(spark, tmp_path):
+    (tmp_path / "list.csv").write_text("Survived,Sex,Age\n1,female,old\n" + "0,male,30\n" * 5)
+    splits = build_splits(spark, str(tmp_path / "splits"), [downloaded_source(str(tmp_path / "list.csv"))])
+    assert (splits.train.count(), splits.test.count()) == (4, 1)
+    quarantine = spark.read.parquet(str(tmp_path / "splits" / "quarantine" / "malformed_lines"))
+    assert tuples(quarantine) == [("list.csv", "number", "1,female,old")]
 
 
-def test_invented_passengers_depend_on_the_seed_alone(spark):
-    def fingerprint(seed):
-        return synthetic.synthetic_passengers(spark, 1000, seed).agg(F.sum(F.hash("*"))).first()[0]
+def test_a_storage_fault_is_not_taken_for_an_absent_source(spark, tmp_path, sample_source, monkeypatch):
+    def time_out(*_):
+        raise AnalysisException("the storage did not answer")
 
-    assert fingerprint(1) == fingerprint(1) != fingerprint(2)
+    monkeypatch.setattr(DataFrameReader, "parquet", time_out)
+    with pytest.raises(AnalysisException, match="did not answer"):
+        build_splits(spark, str(tmp_path / "splits"), [downloaded_source(str(tmp_path)), sample_source(5)])
