@@ -9,17 +9,28 @@ from typing import ClassVar, Protocol
 from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 
-from gangway.models.examples import TREE_BINS, Examples
+from gangway.models.examples import Examples
 from gangway.models.mllib import export_trees
 from gangway.models.model import BOOSTING, FOREST, LOGISTIC, Classifier
 from gangway.passengers import SEED
 
+# The default for the number of bins that a tree model cuts each feature into. A tree can split only between bins.
+TREE_BINS = 64
+
 
 class Candidate(Protocol):
-    """A way to fit a classifier. A candidate that ``uses_cells`` learns from binned and merged rows."""
+    """A way to fit a classifier.
+
+    A candidate with ``bins`` learns from binned features. One that ``uses_cells`` merges equal rows, so that its fits
+    need little memory and can run side by side.
+    """
 
     name: ClassVar[str]
     uses_cells: ClassVar[bool]
+    bins: int | None
+
+    def arrange(self, examples: Examples) -> Examples:
+        """Lay the examples out once, for any number of fits to them or to their folds."""
 
     def fit(self, examples: Examples) -> Transformer:
         """Fit an MLlib classification model to the examples."""
@@ -32,23 +43,24 @@ class Candidate(Protocol):
 class Forest:
     """A random forest on bootstrap samples, trying the square root of the number of features at each split.
 
-    MLlib resamples examples, not the passengers that they stand for. Heavy cells are therefore cut into blocks of at
-    most one ``bootstrap_blocks``-th of all passengers. Up to that many passengers a block is a single one; beyond,
-    equal passengers are drawn a block at a time, and every one of them still counts.
+    Every tree draws single passengers, however many there are and however many of them are equal. Each feature is cut
+    into at most ``bins`` bins; more find finer thresholds and take longer.
     """
 
     trees: int = 200
     depth: int = 6
     seed: int = SEED
-    bootstrap_blocks: int = 20_000
+    bins: int = TREE_BINS
 
     name: ClassVar[str] = FOREST
-    uses_cells: ClassVar[bool] = True
-    # Each pass works on all trees at once, so few rows make a full task.
-    rows_per_task: ClassVar[int] = 5_000
+    uses_cells: ClassVar[bool] = False
+    # Every task sends a histogram for each open node of each tree, so small tasks would mostly shuffle histograms.
+    rows_per_task: ClassVar[int] = 40_000
+
+    def arrange(self, examples: Examples) -> Examples:
+        return examples.laid_out(math.ceil(examples.passengers / self.rows_per_task))
 
     def fit(self, examples: Examples) -> Transformer:
-        blocks = examples.merged().in_blocks(math.ceil(examples.passengers() / self.bootstrap_blocks))
         estimator = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -57,13 +69,12 @@ class Forest:
             impurity="gini",
             bootstrap=True,
             cacheNodeIds=True,
-            maxBins=TREE_BINS,
+            maxBins=self.bins,
             seed=self.seed,
-            weightCol="weight",
         )
         # Declaring the classes keeps both probabilities even if the rows happen to hold only one.
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return estimator.fit(blocks.laid_out(self.rows_per_task).vectors().withMetadata("label", two_classes))
+        return estimator.fit(examples.vectors().withMetadata("label", two_classes))
 
     def export(self, fitted: Transformer, examples: Examples) -> Classifier:
         def read_node(_: int, class_counts: list[float]) -> tuple[float, int, float]:
@@ -75,29 +86,34 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees under log loss."""
+    """Gradient-boosted trees under log loss, on features that are cut into at most ``bins`` bins each."""
 
     stages: int = 200
     depth: int = 4
     learning_rate: float = 0.1
     seed: int = SEED
+    bins: int = TREE_BINS
 
     name: ClassVar[str] = BOOSTING
     uses_cells: ClassVar[bool] = True
     # There is one light pass per level of each tree, so tasks must be large to be worth scheduling.
     rows_per_task: ClassVar[int] = 30_000
 
+    def arrange(self, examples: Examples) -> Examples:
+        cells = examples.merged()
+        return cells.laid_out(math.ceil(cells.rows.count() / self.rows_per_task))
+
     def fit(self, examples: Examples) -> Transformer:
         estimator = GBTClassifier(
             maxIter=self.stages,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             lossType="logistic",
-            maxBins=TREE_BINS,
+            maxBins=self.bins,
             seed=self.seed,
             weightCol="weight",
         )
-        return estimator.fit(examples.merged().laid_out(self.rows_per_task).vectors())
+        return estimator.fit(examples.vectors())
 
     def export(self, fitted: Transformer, examples: Examples) -> Classifier:
         # MLlib's trees add up to half the log-odds, and it does not damp the first of them by the learning rate.
@@ -121,12 +137,16 @@ class Logistic:
 
     name: ClassVar[str] = LOGISTIC
     uses_cells: ClassVar[bool] = False
+    bins: ClassVar[None] = None
+
+    def arrange(self, examples: Examples) -> Examples:
+        return examples
 
     def fit(self, examples: Examples) -> Transformer:
         estimator = LogisticRegression(
             maxIter=self.max_iterations,
             # MLlib penalises against the mean loss, not the sum.
-            regParam=self.penalty / examples.passengers(),
+            regParam=self.penalty / examples.passengers,
             standardization=False,
             tol=self.tolerance,
             family="binomial",

@@ -3,7 +3,8 @@
 A tree can only tell apart rows that some candidate threshold separates. Once the thresholds are fixed, all rows
 with the same label that fall into the same bin of every feature can be merged into one weighted cell, and a tree
 grown on the cells is the one that the rows would give. The number of cells is limited by the bins and not by the
-rows, so the hundreds of passes that tree ensembles need stay affordable, however large the passenger list is.
+rows, so the hundreds of passes that boosting needs stay affordable, however large the passenger list is. A forest
+draws single rows for each tree, so its rows are binned but never merged.
 """
 
 from __future__ import annotations
@@ -20,52 +21,66 @@ from pyspark.sql import functions as F
 
 from gangway.operators.quantiles import sorted_value_counts
 from gangway.operators.scaling import Scaler
-from gangway.passengers import LABEL
+from gangway.passengers import KEY, LABEL
 from gangway.storage import checkpointed
 
-TREE_BINS = 32
-
 # Where a threshold lies between two bins. Exactly halfway, rounding errors would decide the side of a new value there.
 _JUST_OVER_HALFWAY = 0.500001
 
+Thresholds = Mapping[str, Sequence[float]]
+
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with the ``features``, a ``label``, a ``fold`` and a ``weight``: how many passengers they stand for.
+    """Rows with the ``features``, a ``label``, a ``key`` and a ``weight``: how many passengers they stand for.
 
-    The features hold scaled values or, if there are ``thresholds``, the numbers of the bins between them, from 1.
+    ``weight_<n>`` is the part of that weight that lies in fold ``n``, and ``fold_sizes`` are the totals of these. The
+    features hold scaled values or, if there are ``thresholds``, the numbers of the bins between them, from 1.
     """
 
     rows: DataFrame
     features: Sequence[str]
-    thresholds: Mapping[str, Sequence[float]] | None = None
+    fold_sizes: Sequence[int]
+    thresholds: Thresholds | None = None
+
+    @property
+    def passengers(self) -> int:
+        """The number of passengers that the examples stand for."""
+        return sum(self.fold_sizes)
 
-    def where(self, condition: Column) -> Examples:
-        """The examples that meet a condition."""
-        return replace(self, rows=self.rows.where(condition))
+    def split(self, fold: int) -> tuple[Examples, Examples]:
+        """The examples outside a fold and those inside it, in the same layout as before."""
 
-    def merged(self) -> Examples:
-        """The examples without their folds, equal ones merged."""
-        return replace(self, rows=self.rows.groupBy(*self.features, "label").agg(F.sum("weight").alias("weight")))
+        def weighted(weight: Column, passengers: int) -> Examples:
+            rows = self.rows.select(*self.features, "label", "key", weight.alias("weight")).where("weight > 0")
+            return replace(self, rows=rows.withColumn("weight_0", F.col("weight")), fold_sizes=[passengers])
 
-    def in_blocks(self, size: int) -> Examples:
-        """The examples cut into blocks of at most ``size`` passengers."""
-        weight, start = F.col("weight"), F.col("block_start")
-        blocks = self.rows.withColumn("block_start", F.explode(F.sequence(F.lit(0), weight - 1, F.lit(size))))
-        return replace(self, rows=blocks.withColumn("weight", F.least(weight - start, F.lit(size))))
+        inside, size = F.col(f"weight_{fold}"), self.fold_sizes[fold]
+        return weighted(F.col("weight") - inside, self.passengers - size), weighted(inside, size)
 
-    def laid_out(self, rows_per_task: int) -> Examples:
-        """The examples in an order and partitioning that follow from their content alone, and checkpointed.
+    def binned(self, thresholds: Thresholds) -> Examples:
+        """The examples with bin numbers in place of their scaled values."""
+        names = list(self.features)
+        # A bucket includes its lower end, whereas a tree sends a value on the threshold to the lower side.
+        edges = [[-math.inf, *(math.nextafter(edge, math.inf) for edge in thresholds[name]), math.inf] for name in names]
+        buckets = Bucketizer(splitsArray=edges, inputCols=names, outputCols=[f"_{name}" for name in names])
+        # Bins count from 1, because MLlib only estimates the weight of zeros when it looks for splits, and may miss them.
+        bin_numbers = {name: (F.col(f"_{name}") + 1).cast("int") for name in names}
+        rows = buckets.transform(self.rows).withColumns(bin_numbers).select(*self.rows.columns)
+        return replace(self, rows=rows, thresholds=thresholds)
+
+    def merged(self) -> Examples:
+        """The examples with equal ones merged into a cell, which takes the smallest of their keys."""
+        weights = (F.sum(name).alias(name) for name in self.rows.columns if name.startswith("weight"))
+        return replace(self, rows=self.rows.groupBy(*self.features, "label").agg(F.min("key").alias("key"), *weights))
+
+    def laid_out(self, tasks: int) -> Examples:
+        """The examples in an order and partitioning that follow from their keys alone, and checkpointed.
 
         MLlib draws its random numbers per partition, so only a fixed layout makes a seeded fit repeatable.
         """
-        tasks = max(math.ceil(self.rows.count() / rows_per_task), 1)
-        columns = self.rows.columns
-        return replace(self, rows=checkpointed(self.rows.repartition(tasks, *columns).sortWithinPartitions(*columns)))
-
-    def passengers(self) -> int:
-        """The number of passengers that the examples stand for."""
-        return self.rows.agg(F.sum("weight")).first()[0] or 0
+        ordered = self.rows.repartition(tasks, "key").sortWithinPartitions(*self.features, "label", "key")
+        return replace(self, rows=checkpointed(ordered))
 
     def vectors(self) -> DataFrame:
         """The examples as an MLlib estimator reads them: ``features``, ``label`` and ``weight``."""
@@ -77,24 +92,12 @@ class Examples:
         return self.thresholds[feature][bin_no - 1]
 
 
-def row_examples(rows: DataFrame, scaler: Scaler) -> Examples:
-    """One example per row, with its scaled features. Rows without a ``fold`` are all put into fold 0."""
-    fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
-    columns = scaler.scaled() | {"label": F.col(LABEL), "fold": fold, "weight": F.lit(1)}
-    return Examples(rows.select(*(value.alias(name) for name, value in columns.items())), scaler.features)
-
-
-def cell_examples(examples: Examples, bins: int = TREE_BINS) -> Examples:
-    """Merge examples into cells, whose features are bin numbers."""
-    features = list(examples.features)
-    thresholds = bin_thresholds(examples.rows, features, bins)
-    # A bucket includes its lower end, whereas a tree sends a value on the threshold to the lower side.
-    edges = [[-math.inf, *(math.nextafter(edge, math.inf) for edge in thresholds[name]), math.inf] for name in features]
-    buckets = Bucketizer(splitsArray=edges, inputCols=features, outputCols=[f"_{name}" for name in features])
-    # Bins count from 1, because MLlib only estimates the weight of zeros when it looks for splits, and may miss them.
-    bin_numbers = [(F.col(f"_{name}") + 1).cast("int").alias(name) for name in features]
-    cells = buckets.transform(examples.rows).groupBy(*bin_numbers, "label", "fold").agg(F.sum("weight").alias("weight"))
-    return Examples(checkpointed(cells), features, thresholds)
+def row_examples(rows: DataFrame, scaler: Scaler, fold_sizes: Sequence[int] | None = None) -> Examples:
+    """One example for each of the rows that the scaler was fitted to. With ``fold_sizes``, the rows have a ``fold``."""
+    fold, fold_sizes = (F.col("fold"), fold_sizes) if fold_sizes else (F.lit(0), [scaler.row_count])
+    weights = {f"weight_{number}": (fold == number).cast("int") for number in range(len(fold_sizes))}
+    columns = scaler.scaled() | {"label": F.col(LABEL), "key": F.col(KEY), "weight": F.lit(1)} | weights
+    return Examples(rows.select(*(value.alias(name) for name, value in columns.items())), scaler.features, fold_sizes)
 
 
 def bin_thresholds(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:

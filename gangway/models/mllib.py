@@ -18,7 +18,7 @@ NodeReader = Callable[[int, list[float]], tuple[float, int, float]]
 
 
 def export_trees(ensemble: MLWritable, examples: Examples, read_node: NodeReader) -> Trees:
-    """The trees of an ensemble that was fitted to cells, with splits on scaled values instead of bin numbers.
+    """The trees of an ensemble that was fitted to bin numbers, with splits on scaled values instead.
 
     MLlib does not show its nodes to Python, but it saves them as Parquet, each parent before its children.
     """

@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
-from threading import Lock, Semaphore
+from functools import cache, partial
+from threading import Lock
 
-from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.models.candidates import CANDIDATES, Candidate
-from gangway.models.examples import Examples, cell_examples, row_examples
+from gangway.models.examples import Examples, bin_thresholds, row_examples
 from gangway.models.model import Model, predicted_class
 from gangway.operators.features import feature_names, prepare, usable_rows
 from gangway.operators.imputation import Fills
 from gangway.operators.keys import keyed_table
 from gangway.operators.leaderboard import leaderboard, mark_best
 from gangway.operators.scaling import Scaler
-from gangway.operators.splitting import FOLDS, stratified_folds
+from gangway.operators.splitting import FOLDS, fold_sizes, stratified_folds
 from gangway.passengers import KEY, LABEL
 from gangway.runtime import concurrently, small_table
 from gangway.storage import scratch_table
@@ -33,12 +32,6 @@ FOLD_SCORE_SCHEMA = (
     "model_name string, fold int, fit_rows bigint, held_out_rows bigint, held_out_survivors bigint, accuracy double"
 )
 
-# A boosting fit is a long chain of short jobs that leaves the cluster mostly idle, so many fits run side by side.
-FITS_AT_ONCE = 18
-
-# A fit that learns from rows instead of cells caches its own copy of them, so on a large list such fits take turns.
-MAX_CACHED_ROWS = 50_000_000
-
 
 @contextmanager
 def training_rows(passengers: DataFrame, fills: Fills) -> Iterator[DataFrame]:
@@ -55,74 +48,79 @@ def training_rows(passengers: DataFrame, fills: Fills) -> Iterator[DataFrame]:
 
 @dataclass(frozen=True)
 class Comparison:
-    """The accuracy of each candidate in each fold, the leaderboard with ``is_best``, and the refitted models."""
+    """The accuracy of each candidate in each fold, the leaderboard with ``is_best``, and the refitted winner, if any."""
 
     fold_scores: DataFrame
     leaderboard: DataFrame
-    models: dict[str, Model]
-
-    def best_model(self) -> Model:
-        """The winner, as fitted to all training rows."""
-        return self.models[self.leaderboard.where("is_best").first().model_name]
+    best_model: Model | None
 
 
 class Trainer:
     """Fits candidates to rows from :func:`training_rows`.
 
-    All fits share one scaler, one assignment to ``folds`` and one table of cells, each made from all the rows.
+    All fits share one scaler, one assignment to ``folds`` and one set of bins, each made from all the rows.
     """
 
     def __init__(self, rows: DataFrame, fills: Fills, folds: int | None = None) -> None:
-        self.scaler = Scaler.fit(rows, feature_names(rows))
-        if self.scaler.row_count < (folds or 1):
-            raise ValueError(f"training needs at least {folds or 1} usable rows, but found {self.scaler.row_count}")
-        self._spark = rows.sparkSession
-        self._fills = fills
-        self._folds = folds
-        self._rows = row_examples(stratified_folds(rows, folds=folds) if folds else rows, self.scaler)
-        self._cells: Examples | None = None
-        self._cells_lock = Lock()
-        self._row_fits = Semaphore(max(MAX_CACHED_ROWS // self.scaler.row_count, 1))
+        # Measured along with the features, the label's mean costs no scan of its own.
+        measured = Scaler.fit(rows, [*feature_names(rows), LABEL])
+        self.scaler = Scaler(measured.features[:-1], measured.centers[:-1], measured.spreads[:-1], measured.row_count)
+        self.has_both_labels = 0 < (measured.centers[-1] or 0) < 1
+        self._spark, self._fills, self._folds = rows.sparkSession, fills, folds
+        sizes = fold_sizes(measured.row_count, folds) if folds else None
+        self._rows = row_examples(stratified_folds(rows, folds=folds) if folds else rows, self.scaler, sizes)
+        self._thresholds = cache(partial(bin_thresholds, self._rows.rows, self.scaler.features))
+        self._thresholds_lock = Lock()
 
     def fit(self, candidate: Candidate) -> Model:
         """Fit a candidate to all rows."""
-        examples = self._examples(candidate)
-        return Model(candidate.export(self._fit(candidate, examples), examples), self.scaler, self._fills)
+        return self._model(candidate, self.examples(candidate))
 
     def compare(self, candidates: Sequence[Candidate] = CANDIDATES, refit: bool = False) -> Comparison:
-        """Cross-validate the candidates; the earliest wins a tie. With ``refit``, also fit each to all rows."""
+        """Cross-validate the candidates; the earliest wins a tie. With ``refit``, fit the winner to all rows."""
         if not self._folds:
             raise ValueError(f"cross-validation needs a trainer with folds, such as folds={FOLDS}")
         names = [candidate.name for candidate in candidates]
-        trials = [partial(self._try_fold, candidate, fold) for candidate in candidates for fold in range(self._folds)]
-        refits = [partial(self.fit, candidate) for candidate in candidates if refit]
-        results = concurrently(self._spark, trials + refits, FITS_AT_ONCE)
+        scores, refits = zip(*concurrently(self._spark, [partial(self._try, each, refit) for each in candidates]))
 
-        fold_scores = small_table(self._spark, results[: len(trials)], FOLD_SCORE_SCHEMA)
+        fold_scores = small_table(self._spark, [score for own in scores for score in own], FOLD_SCORE_SCHEMA)
         sized = fold_scores.withColumn("train_rows", F.col("fit_rows") + F.col("held_out_rows"))
         # All candidates have the same train_rows, so they form one contest.
         board = mark_best(leaderboard(sized, ["model_name", "train_rows"]), ["train_rows"], names)
-        return Comparison(fold_scores, board, dict(zip(names, results[len(trials) :])))
-
-    def _try_fold(self, candidate: Candidate, fold: int) -> tuple:
-        examples = self._examples(candidate)
-        fitted = self._fit(candidate, examples.where(F.col("fold") != fold))
-        held_out = fitted.transform(examples.where(F.col("fold") == fold).vectors())
+        best = refits[names.index(board.where("is_best").first().model_name)]() if refit else None
+        return Comparison(fold_scores, board, best)
+
+    def examples(self, candidate: Candidate) -> Examples:
+        """All rows, binned and laid out as the candidate needs them."""
+        if self.scaler.row_count < (needed := self._folds or 1):
+            raise ValueError(f"training needs at least {needed} usable rows, but found {self.scaler.row_count}")
+        if not candidate.bins:
+            return candidate.arrange(self._rows)
+        with self._thresholds_lock:
+            thresholds = self._thresholds(candidate.bins)
+        return candidate.arrange(self._rows.binned(thresholds))
+
+    def _try(self, candidate: Candidate, refit: bool) -> tuple[list[tuple], Callable[[], Model]]:
+        """A candidate's score in each fold, and a function that gives its fit to all rows.
+
+        A fit to rows caches its own copy of them, so such fits take turns, and the last is made only for a winner. A
+        fit to cells is a long chain of short jobs that leaves the cluster mostly idle, so all run side by side.
+        """
+        examples = self.examples(candidate)
+        trials = [partial(self._try_fold, candidate, examples, fold) for fold in range(self._folds)]
+        fit_to_all = cache(partial(self._model, candidate, examples))
+        tasks = [*trials, fit_to_all] if refit and candidate.uses_cells else trials
+        return concurrently(self._spark, tasks, len(tasks) if candidate.uses_cells else 1)[: len(trials)], fit_to_all
+
+    def _try_fold(self, candidate: Candidate, examples: Examples, fold: int) -> tuple:
+        to_fit, to_test = examples.split(fold)
+        held_out = candidate.fit(to_fit).transform(to_test.vectors())
         label, weight = F.col("label").cast("int"), F.col("weight")
         is_correct = (predicted_class(vector_to_array(F.col("probability"))[1]) == label).cast("int")
         totals = held_out.agg(F.sum(weight), F.sum(weight * label), F.sum(weight * is_correct))
         rows, survivors, correct = totals.first()
         logger.info("%s, fold %d: accuracy %.4f", candidate.name, fold, correct / rows)
-        return candidate.name, fold, self.scaler.row_count - rows, rows, survivors, correct / rows
-
-    def _fit(self, candidate: Candidate, examples: Examples) -> Transformer:
-        with nullcontext() if candidate.uses_cells else self._row_fits:
-            return candidate.fit(examples)
-
-    def _examples(self, candidate: Candidate) -> Examples:
-        if not candidate.uses_cells:
-            return self._rows
-        with self._cells_lock:
-            if self._cells is None:
-                self._cells = cell_examples(self._rows)
-        return self._cells
+        return candidate.name, fold, to_fit.passengers, rows, survivors, correct / rows
+
+    def _model(self, candidate: Candidate, examples: Examples) -> Model:
+        return Model(candidate.export(candidate.fit(examples), examples), self.scaler, self._fills)

@@ -78,7 +78,7 @@ def stratified_folds(rows: DataFrame, key: str = KEY, label: str = LABEL, folds:
     block_starts, dealt = [], 0
     for name in sorted(spans, key=lambda name: spans[name].low):
         size = spans[name].size
-        block_sizes = [len(range((fold - dealt) % folds, size, folds)) for fold in range(folds)]
+        block_sizes = fold_sizes(size, folds, dealt)
         block_starts += [(name, rank) for rank in accumulate(block_sizes[:-1]) if rank < size]
         dealt += size
 
@@ -87,6 +87,11 @@ def stratified_folds(rows: DataFrame, key: str = KEY, label: str = LABEL, folds:
     return labelled.withColumn("fold", sum((start.cast("int") for start in passed), F.lit(0)))
 
 
+def fold_sizes(rows: int, folds: int, dealt_before: int = 0) -> list[int]:
+    """How many of so many rows each fold gets when they are dealt out like cards."""
+    return [len(range((fold - dealt_before) % folds, rows, folds)) for fold in range(folds)]
+
+
 def _column_per_class(rows: DataFrame, label: str, value: Column) -> DataFrame:
     """Columns '0' and '1', holding ``value`` for the rows of that class and null for the others."""
     return rows.select(*(F.when(F.col(label) == each, value).alias(str(each)) for each in LABEL_VALUES))

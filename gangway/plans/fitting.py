@@ -16,7 +16,7 @@ from gangway.models.training import Comparison, Trainer, training_rows
 from gangway.operators.features import fit_fills
 from gangway.operators.requests import verdict
 from gangway.operators.splitting import FOLDS
-from gangway.passengers import KEY, LABEL, LABEL_VALUES
+from gangway.passengers import KEY, LABEL
 from gangway.plans.preparation import labelled_features
 from gangway.plans.scoring import score_valid_requests
 from gangway.runtime import concurrently, small_table
@@ -53,8 +53,9 @@ def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     passengers = _train(spark, data_dir)
     fills, terms = fit_fills(passengers), {}
     with training_rows(passengers, fills) as rows:
-        if rows.select(LABEL).distinct().count() == len(LABEL_VALUES):
-            model = Trainer(rows, fills).fit(Logistic())
+        trainer = Trainer(rows, fills)
+        if trainer.has_both_labels:
+            model = trainer.fit(Logistic())
             fitted = model.classifier
             terms = {"intercept": fitted.intercept, **dict(zip(model.features, fitted.coefficients))}
     numbered = [(term, number, value) for number, (term, value) in enumerate(terms.items())]
@@ -78,6 +79,12 @@ def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_importances(spark, forest).drop("model_name")
 
 
+def boosting_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the boosted trees and place the features by their share of the gains of all splits."""
+    boosting = fit_model(_train(spark, data_dir), Boosting())
+    return model_importances(spark, boosting).drop("model_name")
+
+
 def save_reload_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the logistic model, save it in ``model``, and store what the saved copy predicts for unlabeled passengers."""
     out_dir = out_dir or new_folder(spark, "logistic")

@@ -1,17 +1,15 @@
-"""The registered training queries with their full 200-tree ensembles. Each takes a minute or two."""
+"""The training entry points with their full 200-tree ensembles. Each takes a minute or two."""
 
 import math
 
 import numpy as np
 import pytest
 
-import __spark_entry__ as entry_points
+from gangway.plans import fitting, training
 from gangway.plans.preparation_sql import TEST_FEATURES, TRAIN_FEATURES
 from gangway.plans.scoring_sql import REQUEST_FEATURES
 from tests.support import run_sql
 
-QUERIES = entry_points.queries()
-
 
 def accuracy_by_sex(rows):
     return (rows["sex"] == rows["survived"]).mean()
@@ -26,7 +24,7 @@ def winner(summary):
 
 def test_compare_candidates(spark, medium_dir):
     train = run_sql(medium_dir, TRAIN_FEATURES).to_pandas()
-    board = QUERIES["compare_candidates"](spark, medium_dir).collect()
+    board = fitting.compare_candidates(spark, medium_dir).collect()
     assert winner(board).train_rows == len(train)
     for row in board:
         assert (row.mean_cv, row.std_cv) == pytest.approx((np.mean(row.cv_scores), np.std(row.cv_scores)))
@@ -36,7 +34,7 @@ def test_compare_candidates(spark, medium_dir):
 
 def test_train_select_evaluate(spark, medium_dir):
     test = run_sql(medium_dir, TEST_FEATURES).to_pandas()
-    best = winner(QUERIES["train_select_evaluate"](spark, medium_dir).collect())
+    best = winner(training.train_select_evaluate(spark, medium_dir).collect())
     assert (best.test_rows, best.test_survivors) == (len(test), test["survived"].sum())
     assert best.accuracy > accuracy_by_sex(test)
     assert best.roc_auc >= 0.79
@@ -44,7 +42,7 @@ def test_train_select_evaluate(spark, medium_dir):
 
 def test_train_without_test_labels(spark, medium_dir):
     train = run_sql(medium_dir, TRAIN_FEATURES).to_pandas()
-    best = winner(QUERIES["train_without_test_labels"](spark, medium_dir).collect())
+    best = winner(training.train_without_test_labels(spark, medium_dir).collect())
     assert (best.test_rows, best.train_rows + best.test_rows) == (math.ceil(len(train) / 5), len(train))
     assert best.accuracy > accuracy_by_sex(train)
     assert best.roc_auc >= 0.79
@@ -52,7 +50,7 @@ def test_train_without_test_labels(spark, medium_dir):
 
 def test_load_or_train_and_score(spark, medium_dir):
     forms = run_sql(medium_dir, f"FROM ({REQUEST_FEATURES}) WHERE error_field IS NULL").to_pandas()
-    answers = QUERIES["load_or_train_and_score"](spark, medium_dir).toPandas()
+    answers = training.load_or_train_and_score(spark, medium_dir).toPandas()
     assert answers.groupby(["attempt", "trained"]).size().to_dict() == {(1, True): len(forms), (2, False): len(forms)}
     assert answers["model_name"].nunique() == 1
     assert (answers.groupby("request_id")["probability"].nunique() == 1).all()

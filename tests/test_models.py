@@ -5,22 +5,22 @@ from dataclasses import replace
 import numpy as np
 import pyarrow.compute as pc
 import pytest
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from gangway.models.candidates import Boosting, Forest, Logistic
-from gangway.models.examples import bin_thresholds, cell_examples, row_examples
+from gangway.models.candidates import CANDIDATES, Boosting, Forest, Logistic
+from gangway.models.examples import bin_thresholds, row_examples
 from gangway.models.importance import model_importances, top_features
 from gangway.models.model import FOREST, Model
 from gangway.models.store import has_model, load_model, read_model, save_model
+from gangway.models.training import Trainer
 from gangway.models.trees import Trees
 from gangway.operators.features import derive_features, encode_categories
-from gangway.operators.scaling import Scaler
 from gangway.passengers import FEATURES
 from gangway.plans import fitting, preparation_sql, scoring_sql
 from gangway.plans.preparation import labelled_features
 from gangway.runtime import small_table
-from gangway.sources.synthetic import synthetic_passengers
 from gangway.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
@@ -112,6 +112,47 @@ def test_the_forest_relies_on_the_features_that_matter(spark, small_dir):
     assert shares["embarked"] < min(shares["pclass"], shares["age"], shares["fare"])
 
 
+def test_boosting_relies_on_the_features_that_matter(spark, small_dir):
+    shares = {row.feature: row.importance for row in fitting.boosting_importances(spark, small_dir).orderBy("place").collect()}
+    assert list(shares.values()) == sorted(shares.values(), reverse=True)
+    assert (len(shares), sum(shares.values())) == (len(FEATURES), pytest.approx(1))
+    assert min(shares["age"], shares["fare"]) > max(shares["sibsp"], shares["parch"], shares["embarked"])
+    assert shares["is_alone"] < 0.02 and shares["sex"] + shares["title"] >= 0.08
+
+
+def test_the_default_ensembles_have_their_full_size(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(Estimator, "fit", lambda estimator, _: estimator)
+    trainer = Trainer(labelled_features(read_table(spark, small_dir, "passengers_train")), fills={})
+    forest, boosting = (candidate.fit(trainer.examples(Logistic())) for candidate in CANDIDATES[:2])
+    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getFeatureSubsetStrategy()) == (200, 6, "3")
+    assert (forest.getBootstrap(), forest.getImpurity(), forest.getSeed()) == (True, "gini", 42)
+    assert (boosting.getMaxIter(), boosting.getMaxDepth(), boosting.getStepSize()) == (200, 4, 0.1)
+
+
+def test_the_forest_draws_single_rows_however_many_are_equal(spark):
+    size = 200_000
+    rows = spark.range(size).selectExpr("id AS passenger_id", "id % 3 AS pclass", "int(id % 2) AS survived")
+    nodes = Trainer(rows, fills={}).fit(Forest(trees=100, depth=1)).classifier.trees.nodes
+    shares = nodes.filter(pc.field("node_no") == 1)["node_value"].to_numpy()
+    # Drawing blocks of b equal rows would multiply this spread by the square root of b.
+    assert (len(shares), shares.std()) == (100, pytest.approx(0.5 / size**0.5, rel=0.25))
+
+
+def test_the_default_bins_find_a_threshold_that_fewer_miss(spark):
+    rows = spark.range(6400).selectExpr("id AS passenger_id", "id % 64 AS age", "int(age > 20) AS survived")
+    trainer = Trainer(rows, fills={})
+    models = [trainer.fit(candidate) for candidate in (Forest(3, bins=32), Forest(3), Boosting(2, bins=32), Boosting(2))]
+    assert [model.score(rows).where("predicted <> survived").count() for model in models] == [100, 0, 100, 0]
+
+
+def test_folds_of_cells_weigh_what_their_rows_do(spark):
+    rows = spark.range(1003).selectExpr("id AS passenger_id", "id % 7 AS age", "int(id % 3 = 0) AS survived")
+    trainer = Trainer(rows, fills={}, folds=5)
+    for cells, plain in zip(trainer.examples(Boosting()).split(2), trainer.examples(Forest()).split(2)):
+        assert_same_rows(cells.rows.select("age", "label", "weight"), plain.merged().rows.select("age", "label", "weight"))
+        assert cells.passengers == plain.passengers == plain.rows.count()
+
+
 def test_a_tie_at_the_cut_keeps_the_earlier_feature(spark):
     rows = [("m", "c", 3, 0.25), ("m", "b", 2, 0.25), ("m", "d", 4, 0.5)]
     importances = small_table(spark, rows, "model_name string, feature string, feature_no int, importance double")
@@ -131,20 +172,19 @@ def test_a_fit_is_repeatable_and_survives_saving(spark, awkward_dir, tmp_path, c
     loaded = load_model(spark, str(tmp_path))
     assert (loaded.name, loaded.scaler, loaded.fills) == (model.name, model.scaler, model.fills)
     assert_same_rows(loaded.score_passengers(new), scored, tolerance=0)
-    assert model_importances(spark, loaded).count() == (len(FEATURES) if candidate.uses_cells else 0)
+    assert model_importances(spark, loaded).count() == (len(FEATURES) if candidate.bins else 0)
 
 
 @each_candidate
 @pytest.mark.parametrize("label", [0, 1])
-def test_a_single_class_is_predicted_for_everyone(spark, candidate, label):
-    passengers = synthetic_passengers(spark, 30).withColumn("survived", F.lit(label))
+def test_a_single_class_is_predicted_for_everyone(spark, usable_passengers, candidate, label):
+    passengers = usable_passengers(30).withColumn("survived", F.lit(label))
     scored = fitting.fit_model(passengers, candidate).score_passengers(passengers)
     assert tuples(scored.select("predicted").distinct()) == [(label,)]
 
 
-def test_passengers_without_a_key_are_held_out_like_the_others(spark, monkeypatch):
-    monkeypatch.setattr("gangway.models.training.MAX_CACHED_ROWS", 1)
-    passengers = synthetic_passengers(spark, 100).withColumn("passenger_id", F.when(F.col("age") > 30, F.hash("age")))
+def test_passengers_without_a_key_are_held_out_like_the_others(spark, usable_passengers):
+    passengers = usable_passengers(100).withColumn("passenger_id", F.when(F.col("age") > 30, F.hash("age")))
     scores = fitting.cross_validate(passengers, [Logistic(max_iterations=2)], folds=2).fold_scores
     assert tuples(scores.select("fold", "fit_rows", "held_out_rows")) == [(0, 50, 50), (1, 50, 50)]
 
@@ -162,12 +202,12 @@ def test_bins_isolate_rare_categories_and_share_out_numbers(spark, many_slices):
 
 def test_more_copies_of_the_same_rows_give_heavier_cells_but_no_more_of_them(spark):
     def cells(copies):
-        rows = spark.range(1000 * copies).selectExpr("id % 1000 AS x", "int(id % 1000 > 400) AS survived")
-        return cell_examples(row_examples(rows, Scaler.fit(rows, ["x"])))
+        rows = spark.range(1000 * copies).selectExpr("id AS passenger_id", "id % 1000 AS age", "int(age > 400) AS survived")
+        return Trainer(rows, fills={}).examples(Boosting(bins=32))
 
     few, many = cells(1), cells(50)
     assert few.rows.count() == many.rows.count() == 33
-    assert (few.passengers(), many.passengers()) == (1000, 50_000)
+    assert (few.passengers, many.passengers) == (1000, 50_000)
 
 
 def test_an_absent_model_cannot_be_loaded(spark, tmp_path):
@@ -179,25 +219,24 @@ def test_an_absent_model_cannot_be_loaded(spark, tmp_path):
 @each_candidate
 def test_an_exported_model_predicts_what_mllib_does(spark, small_dir, candidate):
     rows = labelled_features(read_table(spark, small_dir, "passengers_train"))
-    scaler = Scaler.fit(rows, FEATURES)
-    examples = cell_examples(row_examples(rows, scaler)) if candidate.uses_cells else row_examples(rows, scaler)
+    trainer = Trainer(rows, fills={})
+    examples = trainer.examples(candidate)
     fitted = candidate.fit(examples)
-    model = Model(candidate.export(fitted, examples), scaler)
+    model = Model(candidate.export(fitted, examples), trainer.scaler)
 
     by_mllib = fitted.transform(examples.vectors()).collect()
     expected = sorted(row.probability[1] for row in by_mllib for _ in range(row.weight))
     np.testing.assert_allclose(sorted(row.probability for row in model.score(rows).collect()), expected, rtol=1e-10)
-    if candidate.uses_cells:
+    if candidate.bins:
         shares = [row.importance for row in model_importances(spark, model).orderBy("feature_no").collect()]
         np.testing.assert_allclose(shares, fitted.featureImportances.toArray(), atol=1e-10)
 
 
-def test_boosting_on_cells_equals_boosting_on_the_rows_that_they_stand_for(spark):
-    rows = labelled_features(synthetic_passengers(spark, 3000))
-    features = ["pclass", "sex", "sibsp", "embarked"]
-    scaler = Scaler.fit(rows, features)
-    examples, boosting = row_examples(rows, scaler), Boosting(stages=4, depth=2)
-    cells = cell_examples(examples)
+def test_boosting_on_cells_equals_boosting_on_the_rows_that_they_stand_for(spark, small_dir):
+    rows = labelled_features(read_table(spark, small_dir, "passengers_train"))
+    trainer = Trainer(rows.select("passenger_id", "survived", "pclass", "sex", "sibsp", "embarked"), fills={})
+    scaler, boosting = trainer.scaler, Boosting(stages=4, depth=2)
+    examples, cells = row_examples(rows, scaler), trainer.examples(boosting)
     assert cells.rows.count() < 300
 
     plain = GBTClassifier(maxIter=4, maxDepth=2).fit(examples.vectors()).transform(examples.vectors())
@@ -228,9 +267,9 @@ def test_masks_and_steps_reach_the_same_leaves(spark, request, monkeypatch, fold
     assert_same_rows(model.score(rows), by_masks, tolerance=0)
 
 
-def test_saved_trees_give_the_same_digits_in_any_batch(spark, small_dir, set_conf):
+def test_saved_trees_give_the_same_digits_in_any_batch(spark, small_dir, usable_passengers, set_conf):
     forest = read_model(spark, small_dir, FOREST)
-    passengers = synthetic_passengers(spark, 200)
+    passengers = usable_passengers(200)
     together = tuples(forest.score_passengers(passengers))
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     assert tuples(forest.score_passengers(passengers)) == together
