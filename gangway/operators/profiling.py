@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gangway.functions.columns import all_present, named
 from gangway.functions.numbers import is_binary
 from gangway.operators.layout import finite_doubles, nan_to_null, stack_tables
-from gangway.operators.quantiles import QUARTILES, column_quantiles
+from gangway.operators.quantiles import QUARTILES, approximate_quantiles, column_quantiles, for_sketching
 from gangway.operators.running import SortedSlices
 from gangway.operators.selection import Span
 from gangway.passengers import LABEL
@@ -40,11 +40,11 @@ def table_info(rows: DataFrame) -> DataFrame:
     return nan_to_null(rows).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def missing_counts(rows: DataFrame) -> DataFrame:
-    """The columns that have nulls or NaN, placed by their number; the earlier column wins a tie."""
+def missing_counts(info: DataFrame) -> DataFrame:
+    """From a :func:`table_info`, the columns that have nulls or NaN, placed by their number; the earlier column wins a tie."""
     # Fewest values first is most gaps first. The list has one entry per column of the table.
     ranking = F.sort_array(F.collect_list(F.struct("non_null_count", "column_no", "column_name", "row_count")))
-    incomplete = table_info(rows).where(F.col("non_null_count") < F.col("row_count"))
+    incomplete = info.where(F.col("non_null_count") < F.col("row_count"))
     ranked = incomplete.agg(ranking.alias("ranking")).select(F.posexplode("ranking").alias("index", "info"))
     return ranked.select(
         "info.column_name",
@@ -56,8 +56,14 @@ def missing_counts(rows: DataFrame) -> DataFrame:
 def describe(
     rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES, approximate: bool = False
 ) -> DataFrame:
-    """One row per numeric column: count, mean, standard deviations, extremes and quantiles of its finite values."""
+    """One row per numeric column: count, mean, standard deviations, extremes and quantiles of its finite values.
+
+    With ``approximate`` quantiles, a single scan gives all of them.
+    """
     values = finite_doubles(rows, columns)
+    if approximate:
+        figures = (_moments(column, *approximate_quantiles(named(column), quantiles)) for column in columns)
+        return for_sketching(values).agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
     moments = values.agg(F.array(*map(_moments, columns)).alias("columns")).select(F.inline("columns"))
     per_column = moments.collect()
     spans = {row.column_name: Span(row.value_count, row.min_value, row.max_value) for row in per_column}
@@ -123,7 +129,7 @@ def survival_rates_by_each(passengers: DataFrame, attributes: Sequence[str]) ->
     return survival_rates(as_text.unpivot(LABEL, list(attributes), *by), by)
 
 
-def _moments(column: str) -> Column:
+def _moments(column: str, *further: Column) -> Column:
     value = named(column)
     return F.struct(
         F.lit(column).alias("column_name"),
@@ -134,4 +140,5 @@ def _moments(column: str) -> Column:
         F.stddev_pop(value).alias("population_std"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
+        *further,
     )

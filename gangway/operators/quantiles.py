@@ -12,15 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.functions.columns import named
 from gangway.operators.running import SortedSlices
 from gangway.operators.selection import Span, column_spans, values_at_ranks
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The rank of an approximate quantile is off by at most this share of the values.
-RANK_ERROR = 0.001
-
-# Approximate quantiles per group come from sketches, which are off by at most one in this many ranks.
+# Approximate quantiles come from sketches, which are off by at most one in this many ranks.
 SKETCH_ACCURACY = 5_000
 MAX_SKETCHES = 8_192
 
@@ -30,13 +28,15 @@ def column_quantiles(
 ) -> dict[str, list[float | None]]:
     """The quantiles of every column of finite doubles; None for a column without values.
 
-    Approximate ones need fewer scans when there are very many distinct values. Pass ``spans`` if they are known
-    already, which saves another.
+    Approximate ones take a single scan. Exact ones take a few, and one fewer if their ``spans`` are known already.
     """
+    if approximate:
+        sketches = (sketched_quantiles(named(column), probabilities) for column in rows.columns)
+        return dict(zip(rows.columns, for_sketching(rows).agg(*sketches).first()))
     spans = spans or column_spans(rows)
     positions = {column: [p * (span.size - 1) for p in probabilities] for column, span in spans.items() if span.size}
     ranks = {(column, edge(at)) for column in positions for at in positions[column] for edge in (math.floor, math.ceil)}
-    values = values_at_ranks(rows, spans, ranks, RANK_ERROR if approximate else 0.0)
+    values = values_at_ranks(rows, spans, ranks)
 
     def interpolate(column: str, position: float) -> float:
         lower, upper = values[column, math.floor(position)], values[column, math.ceil(position)]
@@ -79,7 +79,13 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SKETCHES)
 
 
+def sketched_quantiles(value: Column, probabilities: Sequence[float]) -> Column:
+    """An aggregate for an array of approximate quantiles, which are null if there is no value."""
+    sketch = F.percentile_approx(value, [float(p) for p in probabilities], SKETCH_ACCURACY)
+    return F.coalesce(sketch, F.array_repeat(F.lit(None), len(probabilities)))
+
+
 def approximate_quantiles(value: Column, probabilities: Mapping[str, float]) -> list[Column]:
     """Aggregates for approximate quantiles, one per name, that share a single sketch of bounded size."""
-    sketch = F.percentile_approx(value, list(probabilities.values()), SKETCH_ACCURACY)
+    sketch = sketched_quantiles(value, list(probabilities.values()))
     return [sketch[index].alias(name) for index, name in enumerate(probabilities)]

@@ -49,11 +49,10 @@ def column_spans(rows: DataFrame) -> dict[str, Span]:
 
 
 def values_at_ranks(
-    rows: DataFrame, spans: Mapping[str, Span], ranks: Iterable[tuple[str, int]], rank_error: float = 0.0
+    rows: DataFrame, spans: Mapping[str, Span], ranks: Iterable[tuple[str, int]]
 ) -> dict[tuple[str, int], Number]:
     """For each ``(column, rank)``, the value at that zero-based rank among the column's sorted non-null values.
 
-    With a ``rank_error``, the search stops early at a value whose rank is off by at most that share of all values.
     The columns must be all bigints or all finite doubles, and ``rows`` must give the same rows on every pass.
     """
     searches = {(column, rank): _Search(column, spans[column], rank) for column, rank in ranks}
@@ -62,7 +61,7 @@ def values_at_ranks(
             raise IndexError(f"{column} has {span.size} values, so none has rank {rank}")
 
     def is_open(search: _Search) -> bool:
-        return search.span.low < search.span.high and search.span.size > rank_error * spans[search.column].size
+        return search.span.low < search.span.high
 
     while pending := {wanted: search for wanted, search in searches.items() if is_open(search)}:
         histograms = _histograms(rows, sorted({(column, span) for column, span, _ in pending.values()}))

@@ -12,9 +12,10 @@ from gangway.functions.names import raw_title, title_group
 from gangway.functions.numbers import is_binary, round_fraction
 from gangway.operators import distributions, features, profiling
 from gangway.operators.correlation import correlations
+from gangway.operators.imputation import Fills, modes
 from gangway.operators.layout import numeric_columns, stack_tables
 from gangway.operators.quantiles import QUARTILES
-from gangway.passengers import FEATURES, KEY, LABEL
+from gangway.passengers import FEATURES, KEY, LABEL, MEDIAN_FILLED, MODE_FILLED
 from gangway.runtime import concurrently
 from gangway.sources.tables import read_table, store_table
 from gangway.storage import new_folder
@@ -34,7 +35,7 @@ def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns with gaps, placed by how many they have."""
-    return profiling.missing_counts(_train(spark, data_dir))
+    return profiling.missing_counts(table_info(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, extremes and approximate quartiles of every numeric column but the key, from fewer scans."""
+    """Count, extremes and approximate quartiles of every numeric column but the key, from a single scan."""
     passengers = _train(spark, data_dir).drop(KEY)
     summary = profiling.describe(passengers, numeric_columns(passengers), approximate=True)
     return summary.select("column_name", "value_count", "min_value", *QUARTILES, "max_value")
@@ -138,7 +139,7 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair among the label and the features of the processed table."""
     passengers = _train(spark, data_dir)
-    return correlations(features.process(passengers, features.fit_fills(passengers)), [LABEL, *FEATURES])
+    return _correlations(passengers, features.fit_fills(passengers))
 
 
 # The sections of the report, each with the column that is summed up as its control total.
@@ -159,16 +160,38 @@ REPORT_SECTIONS = {
 
 
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each section as a table of its name, and return the stored tables' row counts and control totals."""
-    out_dir = out_dir or new_folder(spark, "exploration")
+    """Store each section as a table of its name, and return the stored tables' row counts and control totals.
 
-    def store_section(section: Callable[[SparkSession, str], DataFrame]) -> tuple[str, DataFrame]:
-        stored = store_table(section(spark, data_dir), f"{out_dir}/{section.__name__}")
-        total = F.coalesce(F.sum(REPORT_SECTIONS[section]).cast("double"), F.lit(0.0))
-        return section.__name__, stored.agg(F.count("*").alias("row_count"), total.alias("total"))
+    Sections build on each other where they can: the gaps come from the stored shape, and the medians that fill the
+    processed table from the stored summary.
+    """
+    out_dir, passengers, stored = out_dir or new_folder(spark, "exploration"), _train(spark, data_dir), {}
 
-    totals = concurrently(spark, [partial(store_section, section) for section in REPORT_SECTIONS], len(REPORT_SECTIONS))
-    return stack_tables(dict(totals), "section_name")
+    def store(section: Callable[[SparkSession, str], DataFrame], rows: DataFrame | None = None) -> DataFrame:
+        stored[section] = store_table(section(spark, data_dir) if rows is None else rows, f"{out_dir}/{section.__name__}")
+        return stored[section]
+
+    def store_shape_and_gaps() -> None:
+        store(missing_counts, profiling.missing_counts(store(table_info)))
+
+    def store_summary_and_correlations() -> None:
+        medians = store(describe_numeric).where(F.col("column_name").isin(*MEDIAN_FILLED)).select("column_name", "median")
+        store(feature_correlations, _correlations(passengers, dict(medians.collect()) | modes(passengers, MODE_FILLED)))
+
+    chained = {table_info, missing_counts, describe_numeric, feature_correlations}
+    alone = [partial(store, section) for section in REPORT_SECTIONS if section not in chained]
+    concurrently(spark, [store_summary_and_correlations, store_shape_and_gaps, *alone], len(REPORT_SECTIONS))
+
+    def totals(rows: DataFrame, column: str) -> DataFrame:
+        total = F.coalesce(F.sum(column).cast("double"), F.lit(0.0))
+        return rows.agg(F.count("*").alias("row_count"), total.alias("total"))
+
+    sections = {section.__name__: totals(stored[section], column) for section, column in REPORT_SECTIONS.items()}
+    return stack_tables(sections, "section_name")
+
+
+def _correlations(passengers: DataFrame, fills: Fills) -> DataFrame:
+    return correlations(features.process(passengers, fills), [LABEL, *FEATURES])
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
