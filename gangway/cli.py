@@ -6,17 +6,21 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gangway.models.candidates import Boosting, Forest, Logistic
+from gangway.models.candidates import TREE_BINS, Boosting, Forest, Logistic
 from gangway.models.store import load_model
+from gangway.operators.requests import FORM_FIELDS, Form
 from gangway.operators.splitting import FOLDS
 from gangway.plans import evaluation, exploration, fitting, ingestion, preparation, scoring, training
 from gangway.runtime import build_session
 from gangway.sources import splits, tables
 from gangway.sources.passenger_lists import import_passengers, read_passengers
+from gangway.storage import scratch_table
 from gangway.streaming.manifests import start_manifest_scoring
 from gangway.streaming.monitoring import start_running_metrics
 from gangway.streaming.requests import start_answering, start_hourly_verdicts, start_latest_verdicts
@@ -56,9 +60,8 @@ def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _acquire(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Reuse the stored train and test splits, or build them from the first available source."""
     choices = (
-        (splits.downloaded_source, arguments.download),
+        (partial(splits.downloaded_source, multi_line=arguments.multi_line), arguments.download),
         (splits.bundled_source, arguments.bundled),
-        (splits.synthetic_source, arguments.synthetic_rows),
     )
     sources = [source(value) for source, value in choices if value]
     ingestion.split_sizes(splits.load_splits(spark, arguments.out_dir, sources)).show()
@@ -66,19 +69,38 @@ def _acquire(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Compare the three candidates, then save and evaluate the best."""
-    train = read_passengers(spark, arguments.train)
-    test = read_passengers(spark, arguments.test) if arguments.test else None
-    candidates = [Forest(trees=arguments.trees), Boosting(stages=arguments.stages), Logistic()]
-    training.run_training(train, test, arguments.out_dir, candidates, arguments.folds).show()
+    _run_training(spark, arguments, arguments.out_dir).show()
+
+
+def _run_training(spark: SparkSession, arguments: argparse.Namespace, out_dir: str) -> DataFrame:
+    if not arguments.train:
+        raise SystemExit(f"{out_dir} holds no model yet, so --train must name a list to learn from")
+    forest, boosting = Forest(arguments.trees, bins=arguments.bins), Boosting(arguments.stages, bins=arguments.bins)
+    # Training scans its input several times, so a list is parsed once beforehand.
+    with ExitStack() as stack:
+
+        def parsed(side: str, path: str) -> DataFrame:
+            quarantine = f"{out_dir}/quarantine/{side}_records"
+            return stack.enter_context(scratch_table(read_passengers(spark, path, quarantine, arguments.multi_line)))
+
+        train, test = parsed("train", arguments.train), parsed("test", arguments.test) if arguments.test else None
+        return training.run_training(train, test, out_dir, [forest, boosting, Logistic()], arguments.folds)
 
 
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Score a raw passenger list with a trained model."""
-    scored = load_model(spark, arguments.model).score_passengers(read_passengers(spark, arguments.passengers))
+    model, quarantine = load_model(spark, arguments.model), f"{arguments.out_dir}/quarantine/records"
+    scored = model.score_passengers(read_passengers(spark, arguments.passengers, quarantine, arguments.multi_line))
     tables.store_table(scored, f"{arguments.out_dir}/predictions")
 
 
 def _answer(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Answer one form with the model in the output folder, which the first launch trains."""
+    form = Form(*(getattr(arguments, field) for field in Form._fields))
+    training.answer_form(spark, form, arguments.out_dir, partial(_run_training, spark, arguments)).show(vertical=True)
+
+
+def _answer_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Answer a table of form requests with a trained model."""
     answers = scoring.answer_requests(load_model(spark, arguments.model), spark.read.parquet(arguments.requests))
     tables.store_table(answers, f"{arguments.out_dir}/answers")
@@ -100,7 +122,9 @@ def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store a CSV or Parquet passenger list as a table of a data folder."""
-    import_passengers(spark, arguments.source, tables.table_path(arguments.data_dir, f"passengers_{arguments.side}"))
+    name = f"passengers_{arguments.side}"
+    target, quarantine = tables.table_path(arguments.data_dir, name), f"{arguments.data_dir}/quarantine/{name}"
+    import_passengers(spark, arguments.source, target, quarantine, arguments.multi_line)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -139,19 +163,29 @@ def _parser() -> argparse.ArgumentParser:
     acquire = command("acquire", _acquire)
     acquire.add_argument("--download", help="first choice: a passenger list in CSV or Parquet")
     acquire.add_argument("--bundled", help="second choice: a Parquet table of manifest lines")
-    acquire.add_argument("--synthetic-rows", type=int, help="last resort: invent this many passengers")
 
     train = command("train", _train)
     train.add_argument("train", help="a labelled passenger list in CSV or Parquet")
     train.add_argument("test", nargs="?", help="the holdout; without labels, a fifth of the training rows is used")
-    train.add_argument("--trees", type=int, default=Forest.trees, help="size of the forest")
-    train.add_argument("--stages", type=int, default=Boosting.stages, help="number of boosted trees")
-    train.add_argument("--folds", type=int, default=FOLDS, help="number of cross-validation folds")
+
+    answer = command("answer", _answer)
+    for field, default in Form._field_defaults.items():
+        domain = FORM_FIELDS[field]
+        allowed = {"choices": list(domain)} if isinstance(domain, dict) else {"help": "from {} to {}".format(*domain)}
+        answer.add_argument(f"--{field}", type=type(default), default=default, **allowed)
+    answer.add_argument("--train", help="the labelled passenger list to learn from, if there is no model yet")
+    answer.add_argument("--test", help="the holdout for that training")
+
+    for fitting_command in (train, answer):
+        fitting_command.add_argument("--trees", type=int, default=Forest.trees, help="size of the forest")
+        fitting_command.add_argument("--stages", type=int, default=Boosting.stages, help="number of boosted trees")
+        fitting_command.add_argument("--bins", type=int, default=TREE_BINS, help="bins per feature in tree models")
+        fitting_command.add_argument("--folds", type=int, default=FOLDS, help="number of cross-validation folds")
 
     predict = command("predict", _predict)
     predict.add_argument("passengers", help="a passenger list in CSV or Parquet")
-    answer = command("answer", _answer)
-    answer.add_argument("requests", help="a Parquet table of requests")
+    answer_table = command("answer-table", _answer_table)
+    answer_table.add_argument("requests", help="a Parquet table of requests")
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_SCORING_STREAMS)
     monitor = command("monitor", _monitor)
@@ -160,15 +194,17 @@ def _parser() -> argparse.ArgumentParser:
         streaming.add_argument("inbox", help="the folder to watch")
         streaming.add_argument("--once", action="store_true", help="stop when nothing is left to process")
         streaming.add_argument("--max-bytes-per-batch", type=int, help="work off a backlog in batches of this size")
-    for scoring_command in (predict, answer, stream):
+    for scoring_command in (predict, answer_table, stream):
         scoring_command.add_argument("--model", required=True, help="the folder 'model' of a training run")
-    for writing in (acquire, train, predict, answer, stream, monitor):
+    for writing in (acquire, train, predict, answer, answer_table, stream, monitor):
         writing.add_argument("--out-dir", required=True, help="outputs go to sub-folders of this folder")
 
     importing = command("import", _import)
     importing.add_argument("source", help="a passenger list in CSV or Parquet")
     importing.add_argument("data_dir", help="the data folder")
     importing.add_argument("--side", choices=("train", "test", "unlabeled"), default="train")
+    for reading in (acquire, train, answer, predict, importing):
+        reading.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
 
     run = command("run", _run)
     run.add_argument("job", choices=folder_jobs(), metavar="job", help="one of the jobs below")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from numbers import Real
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +30,19 @@ VERDICTS = {0: "DID NOT SURVIVE", 1: "SURVIVED"}
 OUTCOMES = {0: "Did Not Survive", 1: "Survived"}
 
 
+class Form(NamedTuple):
+    """The eight inputs of the form, with the values that it starts with."""
+
+    pclass: int = 3
+    sex: str = "Male"
+    age: int = 28
+    sibsp: int = 0
+    parch: int = 0
+    fare: float = 32.0
+    embarked: str = "Southampton (S)"
+    title: str = "Mr"
+
+
 def encode_requests(requests: DataFrame, keep_redeliveries: bool = False) -> DataFrame:
     """Each request once, with the form's fields turned into features.
 
@@ -48,6 +65,18 @@ def encode_requests(requests: DataFrame, keep_redeliveries: bool = False) -> Dat
     return checked.withColumns({name: F.when(is_valid(), value) for name, value in features.items()})
 
 
+def check_form(form: Form) -> None:
+    """Raise a ValueError that names the first field of a single form that is missing or outside its domain."""
+    for field, domain in FORM_FIELDS.items():
+        value = getattr(form, field)
+        if isinstance(domain, dict):
+            if value not in domain:
+                raise ValueError(f"{field} must be one of {list(domain)}, not {value!r}")
+        elif not isinstance(value, Real) or not domain[0] <= value <= domain[1] or (field != "fare" and value % 1):
+            kind = "a number" if field == "fare" else "a whole number"
+            raise ValueError(f"{field} must be {kind} from {domain[0]} to {domain[1]}, not {value!r}")
+
+
 def is_valid() -> Column:
     """Whether an encoded request can be answered."""
     return F.col("error_field").isNull()
@@ -58,12 +87,11 @@ def verdict() -> Column:
     return lookup(F.col("predicted"), VERDICTS).alias("verdict")
 
 
-def word_answers(scored: DataFrame) -> DataFrame:
-    """The answer to each scored request: a verdict with both percentages, or the field that was wrong."""
+def word_answers(scored: DataFrame, about: Sequence[str | Column] = ("request_id", "error_field")) -> DataFrame:
+    """The columns ``about`` each scored request, then its verdict with both percentages; null if it was invalid."""
     probability = F.col("probability")
     return scored.select(
-        "request_id",
-        "error_field",
+        *about,
         probability,
         verdict(),
         F.bround(100 * probability, 1).alias("survival_pct"),

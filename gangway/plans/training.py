@@ -15,7 +15,7 @@ A run writes these folders:
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,17 +28,17 @@ from gangway.models.store import has_model, load_model, save_model
 from gangway.models.training import Trainer, training_rows
 from gangway.operators import features, metrics
 from gangway.operators.layout import stack_tables
-from gangway.operators.requests import verdict
+from gangway.operators.requests import Form, check_form, encode_requests, verdict, word_answers
 from gangway.operators.splitting import FOLDS, stratified_split
 from gangway.passengers import KEY, LABEL
 from gangway.plans.ingestion import passenger_sources
 from gangway.plans.preparation import labelled_features
 from gangway.plans.scoring import score_valid_requests
-from gangway.runtime import concurrently
+from gangway.runtime import concurrently, small_table
 from gangway.sources.csv_files import write_csv
 from gangway.sources.reports import store_reports
 from gangway.sources.splits import SIDES, Source, load_splits
-from gangway.sources.tables import read_table, store_table
+from gangway.sources.tables import FORM_SCHEMA, read_table, store_table
 from gangway.storage import checkpointed, new_folder, scratch_table
 
 logger = logging.getLogger(__name__)
@@ -72,18 +72,16 @@ def run_training(
     spark = train.sparkSession
     fills = features.fit_fills(train)
     inputs = {"train": train, "test": test} if _has_labels(test) else {"train": train}
-    quarantines = [
-        partial(store_table, features.unusable_rows(rows), f"{out_dir}/quarantine/{side}")
-        for side, rows in inputs.items()
-    ]
-    concurrently(spark, [*quarantines, partial(write_csv, features.process(train, fills), f"{out_dir}/processed")])
+    writes = [partial(write_csv, features.process(train, fills), f"{out_dir}/processed")]
+    for side, passengers in inputs.items():
+        writes.append(partial(store_table, features.unusable_rows(passengers), f"{out_dir}/quarantine/{side}"))
 
     with training_rows(train, fills) as rows:
-        rows, holdout = choose_holdout(rows, test)
+        (rows, holdout), *_ = concurrently(spark, [partial(choose_holdout, rows, test), *writes])
         if holdout.isEmpty():
             raise ValueError("there are no usable rows to evaluate on")
         comparison = Trainer(rows, fills, folds).compare(candidates, refit=True)
-        best = comparison.best_model()
+        best = comparison.best_model
         scored = best.score(holdout).withColumn("model_name", F.lit(best.name))
         evaluation = checkpointed(metrics.evaluate(scored, ["model_name"]))
 
@@ -101,22 +99,36 @@ def run_training(
     return _summarise(comparison.leaderboard, evaluation)
 
 
-def load_or_train(
-    spark: SparkSession, out_dir: str, sources: Sequence[Source], candidates: Sequence[Candidate] = CANDIDATES
-) -> tuple[Model, bool]:
-    """Load the model stored under ``out_dir``, and tell whether it had to be trained first.
+def train_on_splits(
+    spark: SparkSession, sources: Sequence[Source], out_dir: str, candidates: Sequence[Candidate] = CANDIDATES
+) -> DataFrame:
+    """Run the training job on the stored ``splits``, which are built from the sources if they are not there."""
+    splits = load_splits(spark, f"{out_dir}/splits", sources)
+    # Training scans its input several times, so the CSV is parsed once beforehand.
+    with scratch_table(splits.train) as train, scratch_table(splits.test) as test:
+        return run_training(train, test, out_dir, candidates)
 
-    Training uses the stored ``splits``, which are built from the sources if they are not there either.
-    """
+
+def load_or_train(spark: SparkSession, out_dir: str, train: Callable[[str], object]) -> tuple[Model, bool]:
+    """Load the model stored under ``out_dir``, and tell whether ``train(out_dir)`` had to put it there first."""
     must_train = not has_model(spark, f"{out_dir}/model")
     if must_train:
-        splits = load_splits(spark, f"{out_dir}/splits", sources)
-        # Training scans its input several times, so the CSV is parsed once beforehand.
-        with scratch_table(splits.train) as train, scratch_table(splits.test) as test:
-            run_training(train, test, out_dir, candidates)
+        train(out_dir)
     return load_model(spark, f"{out_dir}/model"), must_train
 
 
+def answer_form(spark: SparkSession, form: Form, out_dir: str, train: Callable[[str], object]) -> DataFrame:
+    """Answer one form with the model under ``out_dir``, as :func:`load_or_train` gets it.
+
+    The single row also tells whether the model was ``trained`` just now. A bad input is an error before any training.
+    """
+    check_form(form)
+    model, trained = load_or_train(spark, out_dir, train)
+    scored = model.score(encode_requests(small_table(spark, [form], FORM_SCHEMA), keep_redeliveries=True))
+    about = F.lit(trained).alias("trained"), F.lit(model.name).alias("model_name"), "family_size", "fare_per_person"
+    return word_answers(scored, about)
+
+
 def train_select_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the training job on the training list, with the test list as holdout."""
     train, test = (read_table(spark, data_dir, name) for name in ("passengers_train", "passengers_test"))
@@ -138,7 +150,7 @@ def holdout_without_test_labels(spark: SparkSession, data_dir: str) -> DataFrame
 
 def launch_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Answer the valid requests with the model under ``out_dir``, which the first launch has to train."""
-    model, trained = load_or_train(spark, out_dir, passenger_sources(data_dir))
+    model, trained = load_or_train(spark, out_dir, partial(train_on_splits, spark, passenger_sources(data_dir)))
     return score_valid_requests(model, read_table(spark, data_dir, "score_requests")).select(
         "request_id", F.lit(trained).alias("trained"), F.lit(model.name).alias("model_name"), "probability", verdict()
     )

@@ -1,5 +1,7 @@
 """The command line, from nothing to streamed answers."""
 
+import re
+
 import pytest
 
 from gangway.cli import folder_jobs, main
@@ -20,11 +22,20 @@ def test_acquire_train_predict_and_answer(spark, small_dir, tmp_path):
     assert predictions.count() == read_table(spark, small_dir, "passengers_unlabeled").count()
 
     read_table(spark, small_dir, "score_requests").write.parquet(str(tmp_path / "inbox"))
-    run("answer {out}/inbox --model {out}/run/model --out-dir {out}")
+    run("answer-table {out}/inbox --model {out}/run/model --out-dir {out}")
     run("stream answers {out}/inbox --once --model {out}/run/model --out-dir {out}/stream")
     assert_same_rows(read_result(spark, str(tmp_path / "stream")), spark.read.parquet(str(tmp_path / "answers")))
 
 
+def test_a_form_is_answered_after_training_on_first_launch(spark, small_dir, tmp_path, capsys):
+    form = ["answer", "--pclass", "1", "--sex", "Female", "--title", "Mrs", "--out-dir", str(tmp_path)]
+    with pytest.raises(SystemExit, match="--train"):
+        main(form)
+    main([*form, "--train", f"{small_dir}/passengers_train.parquet", "--trees", "2", "--stages", "2", "--folds", "2"])
+    main(form)
+    assert re.findall(r"(?:trained|verdict) +\| (\w+)", capsys.readouterr().out) == ["true", "SURVIVED", "false", "SURVIVED"]
+
+
 def test_monitoring_covers_all_predictions(spark, small_dir, tmp_path):
     predictions = read_table(spark, small_dir, "holdout_predictions")
     predictions.repartition(2).write.parquet(str(tmp_path / "inbox"))
@@ -47,6 +58,7 @@ def test_a_csv_list_without_a_key_can_be_imported_and_explored(spark, tmp_path,
     main(["import", str(tmp_path / "list.csv"), str(tmp_path / "data")])
     main(["run", "exploration_report", str(tmp_path / "data"), "--out-dir", str(tmp_path / "report")])
     assert "survival_by_title" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "data" / "quarantine" / "passengers_train")).isEmpty()
     assert len(list((tmp_path / "report").iterdir())) == 12
     assert spark.read.parquet(str(tmp_path / "report" / "survival_by_title")).first().survival_rate == 0.5
 

@@ -2,16 +2,23 @@
 
 import json
 import math
+from functools import partial
 
 import pytest
 
 from gangway.models.candidates import Boosting, Forest, Logistic
 from gangway.models.store import load_model
+from gangway.operators.requests import Form
 from gangway.operators.scaling import Scaler
 from gangway.plans import preparation_sql
 from gangway.plans.preparation import labelled_features
-from gangway.plans.training import holdout_without_test_labels, load_or_train, run_training
-from gangway.sources.splits import synthetic_source
+from gangway.plans.training import (
+    answer_form,
+    holdout_without_test_labels,
+    load_or_train,
+    run_training,
+    train_on_splits,
+)
 from gangway.sources.tables import read_table
 from tests.support import file_states, pairwise_auc, run_sql, tuples
 
@@ -72,9 +79,10 @@ def test_an_unfit_holdout_is_noticed_before_any_training(spark, small_dir, tmp_p
         run_training(train, train.where("survived = 9"), str(tmp_path), candidates=[])
 
 
-def test_a_launch_trains_only_while_the_model_is_incomplete(spark, tmp_path):
+def test_a_launch_trains_only_while_the_model_is_incomplete(spark, tmp_path, sample_source):
     def launch():
-        return load_or_train(spark, str(tmp_path), [synthetic_source(200)], [Forest(trees=2, depth=2)])
+        train = partial(train_on_splits, spark, [sample_source(200)], candidates=[Forest(trees=2, depth=2)])
+        return load_or_train(spark, str(tmp_path), train)
 
     first, trained = launch()
     assert trained
@@ -89,3 +97,21 @@ def test_a_launch_trains_only_while_the_model_is_incomplete(spark, tmp_path):
     _, trained = launch()
     assert trained
     assert file_states(tmp_path / "splits") == splits
+
+
+def test_the_first_form_trains_and_later_ones_use_the_stored_model(spark, tmp_path, usable_passengers):
+    train = partial(run_training, usable_passengers(800), None, candidates=[Logistic()], folds=2)
+    first = answer_form(spark, Form(), str(tmp_path), train).first()
+    files = file_states(tmp_path)
+    other = Form(1, "Female", 35, 1, 1, 100, "Cherbourg (C)", "Mrs")
+    second, third = (answer_form(spark, form, str(tmp_path), train).first() for form in (other, Form()))
+    assert (first.trained, second.trained, third.trained) == (True, False, False)
+    assert (first.verdict, second.verdict, third.probability) == ("DID NOT SURVIVE", "SURVIVED", first.probability)
+    assert (second.family_size, second.fare_per_person) == (3, 100 / 3)
+    assert file_states(tmp_path) == files
+
+
+@pytest.mark.parametrize("change", [{"age": 81}, {"age": 1.5}, {"sex": "male"}, {"fare": math.nan}, {"parch": None}])
+def test_a_bad_form_is_refused_before_any_training(spark, tmp_path, change):
+    with pytest.raises(ValueError, match=f"^{next(iter(change))} must be"):
+        answer_form(spark, Form(**change), str(tmp_path), lambda _: pytest.fail("training was started"))
