@@ -6,28 +6,31 @@ A corpus has about as many windows as words, so they travel in packed rows inste
    However common a window is, it reaches its bucket once per block, so buckets are of even size.
 2. Spark groups the rows by bucket. A bucket adds up the counts and answers for the windows that repeat.
 3. Spark groups the answers by block, where they meet the block's list of documents again. No text is shuffled.
+
+The more buckets a corpus needs, the fewer windows share a row. Larger blocks win that back, for about forty times
+their size in the memory of a Python worker.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.llm.arrays import binary_array, mix, offsets_of, owners
+from gangway.llm.arrays import binary_array, flat_bytes, mix, offsets_of, owners
 from gangway.llm.frames import keyed_texts
+from gangway.llm.varints import pack, unpack
 from gangway.llm.workers import ship_package, text_slices
 
+# The text in a block, and the text for which there is one bucket.
 BLOCK_BYTES = 4 * 2**20
-TEXT_BYTES_PER_BUCKET = 4 * 2**20
 
 _DEALT = "bucket bigint, block bigint, keys binary, entries binary, documents binary, merged binary"
 _ANSWERED = "block bigint, answers binary, documents binary, merged binary"
@@ -73,7 +76,7 @@ def count_windows(
     spark = documents.sparkSession
     ship_package(spark)
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(math.ceil(text_bytes / BLOCK_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (batch[rows] for batch in batches for rows in text_slices(batch["text"], BLOCK_BYTES))
@@ -102,43 +105,41 @@ def _deal_block(block_no: int, windows: Windows, buckets: int, key_type: type) -
     by_bucket = np.argsort(bucket, kind="stable")
     places, bucket = places[by_bucket], bucket[by_bucket]
     doc_ids = windows.documents["doc"].field("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
-    entries = np.stack([places, np.repeat(doc_ids, windows.counts)[places], np.bincount(first_place)[places]])
+    entries = np.column_stack([places, np.repeat(doc_ids, windows.counts)[places], np.bincount(first_place)[places]])
     keys, starts = windows.hashes[places].astype(key_type), _run_starts(bucket)
     edges = np.append(starts, [len(bucket), len(bucket)])
 
-    listed, stream = windows.documents.append_column("n_windows", pa.array(windows.counts)), pa.BufferOutputStream()
-    with pa.ipc.new_stream(stream, listed.schema) as writer:
-        writer.write_batch(listed)
+    listing = _serialised(windows.documents.append_column("n_windows", pa.array(windows.counts)))
+    is_last = np.arange(len(edges)) == len(edges) - 1
     return pa.record_batch(
         {
             "bucket": np.append(bucket[starts], mix(np.array([block_no], np.uint64)) % buckets).astype(np.int64),
             "block": np.full(len(starts) + 1, block_no),
             "keys": binary_array(keys, edges),
-            "entries": [_pack(entries[:, start:end]) for start, end in pairwise(edges)],
-            "documents": [None] * len(starts) + [stream.getvalue().to_pybytes()],
-            "merged": [None] * len(starts) + [_pack(np.stack([merged, first_place[merged]]))],
+            "entries": pack(entries, edges),
+            "documents": binary_array(np.frombuffer(listing, np.uint8), is_last * listing.size),
+            "merged": pack(np.column_stack([merged, first_place[merged]]), is_last * len(merged)),
         }
     )
 
 
 def _count_bucket(rows: pa.Table, key_type: type) -> pa.Table:
-    keys = [np.frombuffer(packed, key_type) for packed in rows["keys"].to_pylist()]
-    places, doc_ids, counts = np.hstack([_unpack(packed, 3) for packed in rows["entries"].to_pylist()])
-    order, starts, group = _group_equal(np.concatenate(keys))
+    entries, sent = unpack(rows["entries"].combine_chunks(), 3)
+    places, doc_ids, counts = entries.T
+    order, starts, group = _group_equal(flat_bytes(rows["keys"].combine_chunks())[0].view(key_type))
     totals, first_ids = np.add.reduceat(counts[order], starts), np.minimum.reduceat(doc_ids[order], starts)
 
     repeated = np.flatnonzero((totals > 1)[group])
-    answers = np.stack([places[repeated], totals[group[repeated]], first_ids[group[repeated]]])
-    edges = repeated.searchsorted(offsets_of([len(sent) for sent in keys]))
-    packed = pa.array([_pack(answers[:, start:end]) for start, end in pairwise(edges)])
-    answered = rows.select(["block", "documents", "merged"]).add_column(1, "answers", packed)
-    return answered.filter((np.diff(edges) > 0) | rows["documents"].is_valid().to_numpy())
+    answers = np.column_stack([places[repeated], totals[group[repeated]], first_ids[group[repeated]]])
+    answered = rows.select(["block", "documents", "merged"])
+    answered = answered.add_column(1, "answers", pack(answers, repeated.searchsorted(sent)))
+    return answered.filter(pc.or_(pc.not_equal(answered["answers"], b""), pc.not_equal(answered["documents"], b"")))
 
 
 def _gather_block(rows: pa.Table) -> tuple[pa.RecordBatch, Repeats]:
-    documents = pa.ipc.open_stream(rows["documents"].drop_null()[0].as_py()).read_next_batch()
-    merged, first_place = _unpack(rows["merged"].drop_null()[0].as_py(), 2)
-    places, totals, first_ids = np.hstack([_unpack(packed, 3) for packed in rows["answers"].to_pylist()])
+    documents = pa.ipc.open_stream(flat_bytes(rows["documents"].combine_chunks())[0].tobytes()).read_next_batch()
+    merged, first_place = unpack(rows["merged"].combine_chunks(), 2)[0].T
+    places, totals, first_ids = unpack(rows["answers"].combine_chunks(), 3)[0].T
 
     offsets = offsets_of(documents["n_windows"].to_numpy())
     answer_at = np.full(offsets[-1], -1)
@@ -164,12 +165,8 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
-def _pack(series: np.ndarray) -> bytes:
-    """Compress rows of slowly changing numbers: the high bytes of their differences are mostly zero."""
-    steps = np.ascontiguousarray(np.diff(series, prepend=0), "<i8")
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes, rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i8").reshape(rows, -1).cumsum(axis=1)
+def _serialised(batch: pa.RecordBatch) -> pa.Buffer:
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, batch.schema) as writer:
+        writer.write_batch(batch)
+    return stream.getvalue()

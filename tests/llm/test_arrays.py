@@ -1,15 +1,17 @@
-"""Words and hashes of batches of texts."""
+"""Words and hashes of batches of texts, and packed integers."""
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gangway.llm.arrays import Words, rolling_hashes
+from gangway.llm.arrays import Words, offsets_of, rolling_hashes
+from gangway.llm.varints import pack, unpack
 from gangway.llm.workers import text_slices
 from tests.llm.corpus import lower_case, words_of
 
 TEXTS = st.lists(st.none() | st.text("aAzZ@[é\x00\x08\x0e\u00a0 \t\n\r", max_size=40), min_size=1, max_size=8)
+NUMBERS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300)
 
 
 @settings(deadline=None)
@@ -39,3 +41,11 @@ def test_a_window_hashes_alike_wherever_it_stands_and_depends_on_order():
 def test_slices_are_bounded_but_never_cut_a_text():
     texts = pa.array(["aaaa", None, "bbbb", "c" * 30, "", "dd"])
     assert list(text_slices(texts, 10)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(NUMBERS, NUMBERS)), min_size=1))
+def test_packed_runs_come_back_in_any_order(runs):
+    records = np.array([record for run in runs for record in run], np.int64).reshape(-1, 2)
+    found, edges = unpack(pack(records, offsets_of([len(run) for run in runs]))[::-1], 2)
+    assert [list(map(tuple, run)) for run in np.split(found, edges[1:-1])] == runs[::-1]
