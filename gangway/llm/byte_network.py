@@ -1,4 +1,4 @@
-"""A convolutional network that classifies windows of bytes: embedding, filters of several widths, max pooling, softmax."""
+"""A convolutional classifier of windows of bytes: embedding, filters of several widths, max pooling, softmax."""
 
 from __future__ import annotations
 

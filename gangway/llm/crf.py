@@ -43,7 +43,8 @@ class ChainField:
 
         def gradients() -> list[np.ndarray]:
             good, steps_expected = field.posterior(scaled, lengths)
-            surplus = [(good - labels).astype(scaled.dtype) @ scaled, (good - labels).sum(), steps_expected - steps_seen]
+            error = good - labels
+            surplus = [error.astype(scaled.dtype) @ scaled, error.sum(), steps_expected - steps_seen]
             return [(part + penalty * parameter) / len(labels) for part, parameter in zip(surplus, parameters)]
 
         minimise(parameters, gradients, steps, rate=0.1)

@@ -56,7 +56,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def with_lookup(
     rows: DataFrame, key: Column, table: DataFrame, results: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
-    """Look ``key`` up in the first column of a stored table, and add the ``results`` made from the row found or null."""
+    """Look ``key`` up in the first column of a stored table, and add the ``results`` of the row found, or of null."""
     taken = {name.lower() for name in rows.columns}
     found = next(name for number in count() if (name := f"found{number}") not in taken)
     side = broadcast_if_small(table).select(F.struct("*").alias(found))

@@ -46,10 +46,12 @@ FROM texts LEFT JOIN hits ON texts.row_no = hits.row_no
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all({_LOWER_CASE}, {_WORD}) AS words FROM documents
-), terms AS (SELECT row_no, len(words) AS n_words, unnest(words) AS term, generate_subscripts(words, 1) AS place FROM texts),
-shingles AS MATERIALIZED (
-    SELECT DISTINCT row_no,
-           string_agg(term, ' ') OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING) AS shingle
+), terms AS (
+    SELECT row_no, len(words) AS n_words, unnest(words) AS term, generate_subscripts(words, 1) AS place FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT row_no, string_agg(term, ' ') OVER (
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
+    ) AS shingle
     FROM terms QUALIFY place <= greatest(n_words - 3, 1)
 ), sizes AS (SELECT row_no, count(*) AS size FROM shingles GROUP BY row_no),
 links AS MATERIALIZED (
@@ -69,12 +71,14 @@ GROUP BY row_no, texts.doc_id, size
 
 REPEATED_PASSAGES = f"""
 WITH texts AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FROM documents
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words
+    FROM documents
 ), terms AS (
-    SELECT row_no, doc_id, len(words) AS n_words, unnest(words) AS term, generate_subscripts(words, 1) AS place FROM texts
+    SELECT row_no, doc_id, len(words) AS n_words, unnest(words) AS term, generate_subscripts(words, 1) AS place
+    FROM texts
 ), windows AS (
     SELECT *, CASE WHEN place + 49 <= n_words THEN
-        string_agg(term, ' ') OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 49 FOLLOWING)
+        string_agg(term, ' ') OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
     END AS passage
     FROM terms
 ), judged AS (

@@ -69,7 +69,8 @@ class LanguageModel:
         """Add ``lang_pred``, the likeliest language of the whole ``text``, and its probability ``score``.
 
         A text's probabilities are the mean over all its windows, weighted by their bytes; a tie goes to the language
-        that sorts first. A text that is null or has no letter is ``und`` with score 0, as are all if nothing was learned.
+        that sorts first. A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing
+        was learned.
         """
         if not self.languages:
             return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

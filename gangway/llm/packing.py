@@ -67,7 +67,8 @@ def pack_pieces(
     """
     ship_package(pieces.sparkSession)
     draw = F.xxhash64("doc_id", "start", F.lit(seed)).alias("draw")
-    rows = checkpointed(pieces.select(F.struct("*").alias("row"), draw, F.monotonically_increasing_id().alias("row_no")))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    rows = checkpointed(pieces.select(F.struct("*").alias("row"), draw, row_no))
     tally = checkpointed(rows.groupBy("draw").agg(F.count("*").alias("copies")))
     groups = math.ceil((tally.agg(F.sum("copies")).first()[0] or 1) / pieces_per_group)
     marked = rows.join(broadcast_if_small(tally.where("copies > 1")), "draw", "left")

@@ -35,7 +35,9 @@ _MEASURED = (
 )
 
 
-def connect_regions(members: DataFrame, similarity: Fraction, store: Store, capacity: int = REGION_SHINGLES) -> DataFrame:
+def connect_regions(
+    members: DataFrame, similarity: Fraction, store: Store, capacity: int = REGION_SHINGLES
+) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same nodes as all the links between members of a common region would.
 
     ``members`` is a stored table of ``region``, ``node``, ``shingles``, ``n_shingles`` and ``centrality``. The most

@@ -50,7 +50,7 @@ def quantise(embedding: str | Column, scale: int = 256) -> Column:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The indexed ``rows``, the ``pivots``, and one annulus for each pivot in each shard, in the order of their keys."""
+    """The indexed ``rows``, the ``pivots``, and one annulus for each pivot in each shard, in key order."""
 
     rows: DataFrame
     pivots: np.ndarray
@@ -79,7 +79,7 @@ class PivotIndex:
         return cls(indexed, centres, annuli, directory["shard"].to_numpy())
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """The ``k`` highest inner products of each query, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Ties go to the smaller id, and no query finds a row with its own id. A repeated vector is found once for each
         of its rows, and a repeated query is answered once for each of its rows.
@@ -146,7 +146,8 @@ def _other_shards(
     numbers, firsts = np.unique(shards, return_index=True)
     lists, step = [], max(_BOUNDS_PER_BLOCK // len(shards), 1)
     for rows in (slice(start, start + step) for start in range(0, len(vectors), step)):
-        bounds = np.maximum.reduceat(annuli.highest_scores(pivots, dense(vectors[rows], pivots.shape[1])), firsts, axis=1)
+        by_annulus = annuli.highest_scores(pivots, dense(vectors[rows], pivots.shape[1]))
+        bounds = np.maximum.reduceat(by_annulus, firsts, axis=1)
         is_needed = (bounds >= bars[rows].to_numpy()[:, None]) & (numbers != homes[rows].to_numpy()[:, None])
         query, shard = np.nonzero(is_needed)
         lists.append(list_array(numbers[shard], query, len(bounds)))

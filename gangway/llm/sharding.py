@@ -1,4 +1,4 @@
-"""Cutting a corpus into contiguous shards of nearly equal bytes, by a global prefix sum. No Python runs on executors."""
+"""Cutting a corpus into contiguous shards of equal bytes, by a global prefix sum. No Python runs on executors."""
 
 from __future__ import annotations
 
@@ -48,7 +48,8 @@ def assign_shards(documents: DataFrame, shards: int, size: Column | None = None)
         }
     )
     twice_middle = (2 * F.col("bytes_before") + F.col("size")).cast("decimal(20, 0)")
-    placed = summed.withColumn("shard", F.call_function("div", twice_middle * shards, F.lit(2 * total_bytes)).cast("int"))
+    shard = F.call_function("div", twice_middle * shards, F.lit(2 * total_bytes))
+    placed = summed.withColumn("shard", shard.cast("int"))
     shard_starts = placed.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
     slot = (F.col("rows_before") - F.col("first_row")).alias("slot")
     slots = placed.join(F.broadcast(shard_starts), "shard").select("row_no", "shard", slot)

@@ -154,9 +154,9 @@ def _certain_cuts(settings: dict) -> np.ndarray:
     """
     cuts = np.zeros((256, 256), bool)
     splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not settings.get("normalizer")
+    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     needs_context = any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
-    if not is_plain or splitter["add_prefix_space"] or needs_context:
+    if not is_byte_level or settings.get("normalizer") or splitter["add_prefix_space"] or needs_context:
         return cuts
 
     letters, digits, marks = string.ascii_letters.encode(), string.digits.encode(), string.punctuation.encode()
@@ -174,7 +174,7 @@ def _certain_cuts(settings: dict) -> np.ndarray:
 
 
 def _keys_and_slots(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two numbers that spell out a pre-token of up to 15 bytes and its length, so a hit is never false; and its slot."""
+    """Two numbers that spell out up to 15 bytes of a pre-token and its length, so no hit is false; and its slot."""
     starts, lengths = edges[:-1], np.diff(edges)
     head = leading_bytes(data, starts, lengths)
     tail = leading_bytes(data, starts + 8, lengths - 8) << 8 | np.minimum(lengths, _KEY_BYTES + 1).view(np.uint64)

@@ -48,8 +48,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], min_distrust: float = M
     """
     host = _lower_case(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, 1))
     path = F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, 2)
-    rule = _longest_rule(rules)
-    ruled = pages.withColumns({"host": host, "path": path}).withColumns({"rule": rule["rule"], "verdict": rule["verdict"]})
+    parsed, rule = pages.withColumns({"host": host, "path": path}), _longest_rule(rules)
+    ruled = parsed.withColumns({"rule": rule["rule"], "verdict": rule["verdict"]})
 
     hosted = ruled.where(F.col("host") != "")
     allowed, blocked = (F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK))
@@ -65,7 +65,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], min_distrust: float = M
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """The distinct pairs of a page's ``host``, as ``source``, and another host that its ``html`` links to, ``target``."""
+    """The distinct pairs of a page's ``host``, as ``source``, and a ``target`` host that its ``html`` links to."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
     links = pages.select(F.col("host").alias("source"), F.explode(targets).alias("target"))
     return links.withColumn("target", _lower_case(F.col("target"))).where("source != target").distinct()

@@ -1,8 +1,8 @@
 """The geometry of a metric-space join under Jaccard distance, for as many sets as one task holds.
 
 Let ``r`` be the largest distance at which two sets link. If ``x`` links to ``y``, and ``p`` is the pivot nearest to
-``y``, the triangle inequality puts ``p`` at most ``2r`` further from ``x`` than the pivot nearest to ``x``. Copying each
-set to the cells inside that window therefore keeps every link inside some cell.
+``y``, the triangle inequality puts ``p`` at most ``2r`` further from ``x`` than the pivot nearest to ``x``. Copying
+each set to the cells inside that window therefore keeps every link inside some cell.
 """
 
 from __future__ import annotations

@@ -59,10 +59,10 @@ def documents_of(spark, rows, partitions=3):
     return small_table(spark, rows, DOCUMENTS).repartition(partitions)
 
 
-def with_clashing_columns(documents):
+def with_clashing_columns(documents, *more_names):
     """The table with extra columns that are named like the operators' own working columns."""
     names = ["doc", "row", "found0", "draw", "row_no", "original", "node", "group", "count", "size", "a.b"]
-    return documents.selectExpr("*", *(f"'extra' AS `{name}`" for name in names))
+    return documents.selectExpr("*", *(f"'extra' AS `{name}`" for name in (*names, *more_names)))
 
 
 def texts_of(rows):

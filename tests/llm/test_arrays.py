@@ -27,7 +27,8 @@ def test_words_are_those_of_the_pattern_and_hash_alike_only_if_equal(texts, lowe
 
 def test_long_words_that_defeat_polynomial_hashes_are_told_apart():
     thue_morse = "".join("ab"[number.bit_count() % 2] for number in range(4096))
-    texts = [thue_morse, thue_morse.translate(str.maketrans("ab", "ba")), "a", "a\x00", "a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
+    texts = [thue_morse, thue_morse.translate(str.maketrans("ab", "ba"))]
+    texts += ["a", "a\x00", "a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
     assert len(set(Words.of(pa.array(texts)).hashes())) == len(texts)
 
 

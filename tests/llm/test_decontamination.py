@@ -67,7 +67,8 @@ def test_phrase_and_proximity_matches_without_broadcasts(spark, monkeypatch, slo
         for doc_id, words in enumerate(texts)
         for phrase in phrases
         for start, word in enumerate(words)
-        if word == phrase[0] and all(term in words[max(at - slop, 0) : at + slop + 1] for at, term in enumerate(phrase, start))
+        if word == phrase[0]
+        and all(term in words[max(at - slop, 0) : at + slop + 1] for at, term in enumerate(phrase, start))
     ]
     asked = small_table(spark, [(phrase,) for phrase in [*phrases, *phrases, (), None]], "terms array<string>")
     found = find_phrases(documents_of(spark, enumerate(map(" ".join, texts))), asked, slop)

@@ -82,4 +82,4 @@ def test_every_page_gets_a_verdict(spark, medium_dir):
     assert len(rows) == len(pd.read_parquet(Path(medium_dir, "pages.parquet")))
     assert set(rows["verdict"]) == {"allow", "block"}
     ruled = rows.dropna(subset="rule")
-    assert set(zip(ruled["rule"], ruled["verdict"])) <= {(rule.host + rule.path, rule.verdict) for rule in jobs.URL_RULES}
+    assert ruled["rule"].map({rule.host + rule.path: rule.verdict for rule in jobs.URL_RULES}).equals(ruled["verdict"])

@@ -61,7 +61,7 @@ def test_the_whole_text_counts(spark, model):
 
 def test_odd_rows(spark, model):
     rows = [*ODD_ROWS, (1, "12 + 30 = 42 🙂"), (2, "漢")]
-    identified = model.identify(with_clashing_columns(documents_of(spark, rows)).selectExpr("*", "'x' AS score")).collect()
+    identified = model.identify(with_clashing_columns(documents_of(spark, rows), "score")).collect()
     assert len(identified) == len(rows)
     for row in identified:
         if any(character.isalpha() for character in row.text or ""):

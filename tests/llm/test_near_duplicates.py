@@ -41,8 +41,10 @@ def smallest_reachable(count, links):
 
 
 def brute_force(rows, width, similarity):
-    word_lists = [words_of(lower_case(text)) for _, text in rows]
-    sets = [{tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))} for words in word_lists]
+    def shingles(words):
+        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+    sets = [shingles(words_of(lower_case(text))) for _, text in rows]
     labels = smallest_reachable(len(rows), all_links(sets, similarity))
     for (doc_id, _), own, label in zip(rows, sets, labels):
         ids = [other for (other, _), other_label in zip(rows, labels) if other_label == label and other is not None]
@@ -69,7 +71,8 @@ def test_a_task_connects_what_all_pairs_would(seed, similarity):
 
 def test_windows_keep_every_link_in_a_cell_and_still_part_the_sets():
     sets, similarity = sliding_sets(0, 200), Fraction(19, 20)
-    cells = ShingleSets(pa.chunked_array([map(packed, sets)]), similarity).distances(np.arange(200), np.arange(8)).cells()
+    space = ShingleSets(pa.chunked_array([map(packed, sets)]), similarity)
+    cells = space.distances(np.arange(200), np.arange(8)).cells()
     assert all((cells[a] & cells[b]).any() for a, b in all_links(sets, similarity))
     assert 200 < cells.sum() < 400
 
@@ -90,7 +93,8 @@ def test_regions_too_large_for_a_task_are_split_or_tiled(spark):
 
 
 def test_components_of_a_path_a_hub_and_repeated_edges(spark):
-    edges = [(n, n + 1) for n in range(30)] + [(n, 80) for n in range(40, 80)] + [(90, 91), (91, 90), (90, 91), (95, 95)]
+    edges = [(n, n + 1) for n in range(30)] + [(n, 80) for n in range(40, 80)]
+    edges += [(90, 91), (91, 90), (90, 91), (95, 95)]
     with workspace(spark) as store:
         groups = dict(connected_components(small_table(spark, edges, "a bigint, b bigint"), store).collect())
     expected = smallest_reachable(100, edges)
@@ -106,14 +110,16 @@ def test_groups_match_all_pairs(spark, many_slices, monkeypatch):
     rows += [(200 + number, f"{prose(number, number)} {footer}") for number in range(20)]
     # 17 of 20 shingles are exactly enough, and 16 of 19 are too few.
     rows += [(300, prose("edge", 23)), (301, prose("edge", 20)), (302, prose("miss", 22)), (303, prose("miss", 19))]
-    rows += [(400, "ONE"), (401, "one one"), (402, "É"), (403, "é"), (404, "a " * 9), (405, "A\n" * 4), (None, original)]
+    rows += [(400, "ONE"), (401, "one one"), (402, "É"), (403, "é"), (404, "a " * 9), (405, "A\n" * 4)]
+    rows += [(None, original)]
     groups = group_near_duplicates(documents_of(spark, rows + ODD_ROWS), 4, 0.85)
     assert in_any_order(groups.collect()) == in_any_order(brute_force(rows + ODD_ROWS, 4, Fraction(17, 20)))
 
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose("kept", 200), prose("other", 30)
-    rows = [(5, text), (3, edited(text, 1, 1)), (None, text), (7, other), (7, other), (7, "x"), (8, ""), (9, ""), (1, None)]
+    rows = [(5, text), (3, edited(text, 1, 1)), (None, text), (7, other), (7, other), (7, "x")]
+    rows += [(8, ""), (9, ""), (1, None)]
     documents = with_clashing_columns(documents_of(spark, rows))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

@@ -14,7 +14,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 
 def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, small_dir, tmp_path):
-    given, labels, benchmark = (pd.read_parquet(Path(small_dir, f"{name}.parquet")) for name in ("documents", "labels", "benchmark"))
+    tables = ("documents", "labels", "benchmark")
+    given, labels, benchmark = (pd.read_parquet(Path(small_dir, f"{name}.parquet")) for name in tables)
     good = given.merge(labels).query("quality == 1 and n_chars > 2000").drop_duplicates("lang")["text"]
     # Made up for the test: good texts backwards, which look as good but share no passage with the corpus.
     first, second, third = (" ".join(reversed(text.split(" "))) for text in good[:3])
@@ -27,7 +28,8 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, small_d
         5004: f"{second}\n{passage}",
         5005: f"{third} {' '.join(benchmark['text'][0].split()[:12])}",
     }
-    rows = [*given.itertuples(index=False), *((doc_id, text, "en", "planted", len(text)) for doc_id, text in planted.items())]
+    rows = list(given.itertuples(index=False))
+    rows += [(doc_id, text, "en", "planted", len(text)) for doc_id, text in planted.items()]
     small_table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     for name in ("labels", "benchmark"):
         shutil.copy(Path(small_dir, f"{name}.parquet"), tmp_path)
@@ -51,7 +53,7 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, small_d
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, small_dir, name, stage, rows):
-    documents = with_clashing_columns(documents_of(spark, rows)).selectExpr("*", "'extra' AS score", "'extra' AS n_removed")
+    documents = with_clashing_columns(documents_of(spark, rows), "score", "n_removed")
     result = stage(spark, documents, small_dir)
     kept = result.collect()
     if name == "packing":

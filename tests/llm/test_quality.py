@@ -77,7 +77,7 @@ def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark, model):
 
 
 def test_odd_rows(spark, model):
-    scored = model.score(with_clashing_columns(documents_of(spark, ODD_ROWS)).selectExpr("*", "'x' AS score")).collect()
+    scored = model.score(with_clashing_columns(documents_of(spark, ODD_ROWS), "score")).collect()
     assert len(scored) == len(ODD_ROWS)
     assert all(0 <= row.score <= 1 and ((row.text or "").strip() or row.score == 0) for row in scored)
     assert model.score(documents_of(spark, [])).collect() == []

@@ -9,13 +9,14 @@ from gangway.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, documents_of, in_any_order, prose, with_clashing_columns
 
 TYPICAL = [(number * 37 % 1000, prose(number, number % 50)) for number in range(1000)]
+WITH_A_HOT_ROW = TYPICAL + [(500, "one row, many times")] * 600
 
 
 def size_of(text):
     return len((text or "").encode()) + 16
 
 
-@pytest.mark.parametrize("rows", [TYPICAL + [(500, "one row, many times")] * 600, ODD_ROWS, []], ids=["hot", "odd", "none"])
+@pytest.mark.parametrize("rows", [WITH_A_HOT_ROW, ODD_ROWS, []], ids=["hot", "odd", "none"])
 def test_shards_are_cut_from_a_global_prefix_sum(spark, many_slices, rows):
     documents = with_clashing_columns(documents_of(spark, rows))
     sharded = assign_shards(documents.selectExpr("*", "'stale' AS shard"), 7)
@@ -37,4 +38,5 @@ def test_written_shards_read_back_in_order(spark, many_slices, tmp_path):
     write_shards(assign_shards(documents_of(spark, TYPICAL), 3), str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
     assert len(files) > 3
-    assert [(row["doc_id"], row["text"]) for file in files for row in pq.read_table(file).to_pylist()] == sorted(TYPICAL)
+    stored = [(row["doc_id"], row["text"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert stored == sorted(TYPICAL)

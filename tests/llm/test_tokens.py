@@ -20,7 +20,8 @@ from gangway.runtime import small_table
 from tests.llm.corpus import ODD_ROWS, documents_of, in_any_order, prose, with_clashing_columns
 from tests.support import physical_plan
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x00\x85\xa0\u2003\u2028\u3000.,!'<|>1é漢🙂", "  ", "the", "'s", "'ll", "ß²", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x00\x85\xa0\u2003\u2028\u3000.,!'<|>1é漢🙂"]
+FRAGMENTS += ["  ", "the", "'s", "'ll", "ß²", "<|endoftext|>"]
 
 
 def tokenizer_file(name=DEFAULT_TOKENIZER):

@@ -35,8 +35,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_links_lead_to_other_hosts(spark):
     html = """<a href="HTTP://B.test/x"><A class='k' HREF = '//c.test?q'><a href=https://d.test><a href="http://b.test">
         <a href="/local"><a href="http://a.test/own"><img src="http://e.test"><a data-href="http://f.test">"""
-    pages = small_table(spark, [("a.test", html + "<a " * 30_000), ("b.test", None), ("c.test", "")], "host string, html string")
-    assert in_any_order(host_links(pages).collect()) == [("a.test", "b.test"), ("a.test", "c.test"), ("a.test", "d.test")]
+    rows = [("a.test", html + "<a " * 30_000), ("b.test", None), ("c.test", "")]
+    links = host_links(small_table(spark, rows, "host string, html string"))
+    assert in_any_order(links.collect()) == [("a.test", "b.test"), ("a.test", "c.test"), ("a.test", "d.test")]
 
 
 def test_propagation_matches_matrix_powers(spark):
@@ -58,9 +59,11 @@ def test_propagation_matches_matrix_powers(spark):
 
 
 def test_hosts_without_a_rule_are_judged_by_their_links(spark):
-    links = {"spam": ["victim"], "farm": ["spam"], "feeder": ["farm"], "good": ["critic"], "critic": ["spam"], "victim": []}
+    links = {"spam": ["victim"], "farm": ["spam"], "feeder": ["farm"]}
+    links |= {"good": ["critic"], "critic": ["spam"], "victim": []}
     rows = [(f"http://{host}.test/", "".join(f'<a href="//{to}.test">' for to in links[host])) for host in links]
-    judged = judge_pages(small_table(spark, rows, PAGES), [Rule(BLOCK, "spam.test", "/"), Rule(ALLOW, "good.test", "/")])
+    rules = [Rule(BLOCK, "spam.test", "/"), Rule(ALLOW, "good.test", "/")]
+    judged = judge_pages(small_table(spark, rows, PAGES), rules)
     assert {row.host for row in judged.collect() if row.verdict == BLOCK} == {"spam.test", "farm.test", "feeder.test"}
 
 
