@@ -20,7 +20,7 @@ from gangway.storage import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality model of the data folder rejects, null and blank texts included. Repeated rows fare alike."""
+    """Drop what the data folder's quality model rejects, null and blank texts included. Repeated rows fare alike."""
     scored = fit_quality_model(spark, sf_dir).score(_with_original(docs))
     return scored.where(F.col("score") >= MIN_QUALITY).select("original.*")
 
@@ -78,5 +78,5 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 
 def _with_original(docs: DataFrame) -> DataFrame:
-    """What an operator reads, and the ``original`` row, where the operator's result columns cannot replace any of it."""
+    """What an operator reads, and the ``original`` row, where the operator's results cannot replace any of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
