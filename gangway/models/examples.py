@@ -62,9 +62,9 @@ class Examples:
         """The examples with bin numbers in place of their scaled values."""
         names = list(self.features)
         # A bucket includes its lower end, whereas a tree sends a value on the threshold to the lower side.
-        edges = [[-math.inf, *(math.nextafter(edge, math.inf) for edge in thresholds[name]), math.inf] for name in names]
+        edges = [[-math.inf, *(math.nextafter(at, math.inf) for at in thresholds[name]), math.inf] for name in names]
         buckets = Bucketizer(splitsArray=edges, inputCols=names, outputCols=[f"_{name}" for name in names])
-        # Bins count from 1, because MLlib only estimates the weight of zeros when it looks for splits, and may miss them.
+        # Bins count from 1, because MLlib only estimates the weight of zeros in its search for splits.
         bin_numbers = {name: (F.col(f"_{name}") + 1).cast("int") for name in names}
         rows = buckets.transform(self.rows).withColumns(bin_numbers).select(*self.rows.columns)
         return replace(self, rows=rows, thresholds=thresholds)

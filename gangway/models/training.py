@@ -48,7 +48,7 @@ def training_rows(passengers: DataFrame, fills: Fills) -> Iterator[DataFrame]:
 
 @dataclass(frozen=True)
 class Comparison:
-    """The accuracy of each candidate in each fold, the leaderboard with ``is_best``, and the refitted winner, if any."""
+    """Each candidate's accuracy in each fold, the leaderboard with ``is_best``, and the refitted winner, if any."""
 
     fold_scores: DataFrame
     leaderboard: DataFrame

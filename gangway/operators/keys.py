@@ -21,7 +21,7 @@ def keyed_table(rows: DataFrame, key: str, copies_per_task: int = COPIES_PER_TAS
 
     Numbering copies with a window would send them all to one task. So equal rows are counted, given a range of numbers
     by running totals, stored for the length of the block, and repeated again on reading. A row with very many copies
-    is repeated by many tasks. The numbers are then scattered, so that the order of the keys says nothing about the rows.
+    is repeated by many tasks. The numbers are then scattered, so the order of the keys says nothing about the rows.
     """
     values = [named(column) for column in rows.columns]
     counted = rows.groupBy(*values).agg(F.count("*").alias("_copies")).withColumn("_content", F.xxhash64(*values))
@@ -41,7 +41,7 @@ def keyed_table(rows: DataFrame, key: str, copies_per_task: int = COPIES_PER_TAS
 
 
 def _scatter(number: Column) -> Column:
-    """A one-to-one shuffle of all bigints. It is a Feistel network: each step alters one half by a hash of the other."""
+    """A one-to-one shuffle of all bigints, by a Feistel network: each step alters one half by a hash of the other."""
     low_bits = 2**32 - 1
     left, right = F.shiftrightunsigned(number, 32), number.bitwiseAND(low_bits)
     for _ in range(3):

@@ -41,7 +41,7 @@ def table_info(rows: DataFrame) -> DataFrame:
 
 
 def missing_counts(info: DataFrame) -> DataFrame:
-    """From a :func:`table_info`, the columns that have nulls or NaN, placed by their number; the earlier column wins a tie."""
+    """From a :func:`table_info`, the columns with nulls or NaN, placed by their number; the earlier wins a tie."""
     # Fewest values first is most gaps first. The list has one entry per column of the table.
     ranking = F.sort_array(F.collect_list(F.struct("non_null_count", "column_no", "column_name", "row_count")))
     incomplete = info.where(F.col("non_null_count") < F.col("row_count"))

@@ -168,15 +168,17 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir, passengers, stored = out_dir or new_folder(spark, "exploration"), _train(spark, data_dir), {}
 
     def store(section: Callable[[SparkSession, str], DataFrame], rows: DataFrame | None = None) -> DataFrame:
-        stored[section] = store_table(section(spark, data_dir) if rows is None else rows, f"{out_dir}/{section.__name__}")
+        rows = section(spark, data_dir) if rows is None else rows
+        stored[section] = store_table(rows, f"{out_dir}/{section.__name__}")
         return stored[section]
 
     def store_shape_and_gaps() -> None:
         store(missing_counts, profiling.missing_counts(store(table_info)))
 
     def store_summary_and_correlations() -> None:
-        medians = store(describe_numeric).where(F.col("column_name").isin(*MEDIAN_FILLED)).select("column_name", "median")
-        store(feature_correlations, _correlations(passengers, dict(medians.collect()) | modes(passengers, MODE_FILLED)))
+        summary = store(describe_numeric).where(F.col("column_name").isin(*MEDIAN_FILLED))
+        medians = dict(summary.select("column_name", "median").collect())
+        store(feature_correlations, _correlations(passengers, medians | modes(passengers, MODE_FILLED)))
 
     chained = {table_info, missing_counts, describe_numeric, feature_correlations}
     alone = [partial(store, section) for section in REPORT_SECTIONS if section not in chained]

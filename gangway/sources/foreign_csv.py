@@ -7,6 +7,7 @@ a word. Here the files are read as lines, which any number of tasks can share, a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def read_csv(
         layouts = {header: names for header, names in layouts.items() if set(names) == set(types)}
     columns = list(types if exact else dict.fromkeys(name for names in layouts.values() for name in names))
 
-    places = [(header, [own.index(name) if name in own else None for name in columns]) for header, own in layouts.items()]
+    places = [(line, [own.index(name) if name in own else None for name in columns]) for line, own in layouts.items()]
     placed = headers.join(small_table(spark, places, "header string, places array<int>"), "header", "left")
     is_record = F.col("places").isNull() | (F.col("text") != F.col("header"))
     split = _split(join_summary(records, placed, ["file"]).where(is_record), len(columns))
@@ -90,18 +91,20 @@ def _quoted_records(spark: SparkSession, path: str) -> DataFrame:
     """
     toggles = (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2
     lines = SortedSlices(_lines(spark, path, "\n").withColumn("toggles", toggles), ["file"], _LINE_ORDER)
-    counted = lines.running_totals({"toggles": F.col("toggles")}).withColumn("record", F.shiftright("toggles_before", 1))
+    counted = lines.running_totals({"toggles": F.col("toggles")})
     is_partial = (F.col("toggles") == 1) | (F.col("toggles_before") % 2 == 1)
 
-    record, parts = ["file", "record"], checkpointed(counted.where(is_partial))
+    record = ["file", "record"]
+    parts = checkpointed(counted.where(is_partial).withColumn("record", F.shiftright("toggles_before", 1)))
     is_whole = (F.sum("toggles") == 2) & (F.sum(F.octet_length("text") + 1) <= MAX_RECORD_BYTES)
     parts = join_summary(parts, parts.groupBy(*record).agg(is_whole.alias("is_whole")), record)
     in_order = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "text")))
-    whole = [in_order[0][name].alias(name) for name in _LINE_ORDER] + [F.array_join(in_order["text"], "\n").alias("text")]
+    start = [in_order[0][name].alias(name) for name in _LINE_ORDER]
+    joined = parts.where("is_whole").groupBy(*record).agg(*start, F.array_join(in_order["text"], "\n").alias("text"))
 
     columns = ["file", *_LINE_ORDER, F.regexp_replace("text", r"\r\z", "").alias("text")]
-    joined = parts.where("is_whole").groupBy(*record).agg(*whole).select(*columns)
-    return counted.where(~is_partial).select(*columns).union(parts.where("NOT is_whole").select(*columns)).union(joined)
+    kinds = counted.where(~is_partial), parts.where("NOT is_whole"), joined
+    return reduce(DataFrame.union, (kind.select(*columns) for kind in kinds))
 
 
 def _layouts(headers: DataFrame, rename: Mapping[str, str]) -> dict[str, Sequence[str]]:
@@ -125,7 +128,8 @@ def _split(records: DataFrame, width: int) -> DataFrame:
         .when(F.size(fields) != F.size(F.array_compact(places)), "field_count")
     )
     texts = {f"_{number}": unquote(F.get(fields, places[number])) for number in range(width)}
-    split = records.withColumn("fields", split_fields(F.col("text"))).select("file", "text", _once(fault=fault, **texts))
+    split = records.withColumn("fields", split_fields(F.col("text")))
+    split = split.select("file", "text", _once(fault=fault, **texts))
     return split.withColumns({name: unless_missing(F.col(name)) for name in texts})
 
 

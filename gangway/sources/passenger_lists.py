@@ -61,7 +61,9 @@ def open_parquet(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def read_passengers(spark: SparkSession, path: str, quarantine: str | None = None, multi_line: bool = False) -> DataFrame:
+def read_passengers(
+    spark: SparkSession, path: str, quarantine: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a passenger list, and store its faulty records at ``quarantine``. Without one, they are an error."""
     passengers, malformed = open_passengers(spark, path, multi_line)
     if malformed is not None:

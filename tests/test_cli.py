@@ -33,7 +33,8 @@ def test_a_form_is_answered_after_training_on_first_launch(spark, small_dir, tmp
         main(form)
     main([*form, "--train", f"{small_dir}/passengers_train.parquet", "--trees", "2", "--stages", "2", "--folds", "2"])
     main(form)
-    assert re.findall(r"(?:trained|verdict) +\| (\w+)", capsys.readouterr().out) == ["true", "SURVIVED", "false", "SURVIVED"]
+    shown = re.findall(r"(?:trained|verdict) +\| (\w+)", capsys.readouterr().out)
+    assert shown == ["true", "SURVIVED", "false", "SURVIVED"]
 
 
 def test_monitoring_covers_all_predictions(spark, small_dir, tmp_path):

@@ -30,7 +30,7 @@ def test_types_come_from_all_values_and_missing_words_become_null(spark, tmp_pat
 @pytest.mark.parametrize("multi_line", [False, True])
 def test_every_record_is_kept_by_its_own_header_or_set_aside_with_a_reason(spark, tmp_path, multi_line):
     files = {
-        "a.csv": '﻿Name,Age,Fare\n"unclosed,1,1\nAnn,20,500\n\nName,Age,Fare\nBo,30,8',
+        "a.csv": '\ufeffName,Age,Fare\n"unclosed,1,1\nAnn,20,500\n\nName,Age,Fare\nBo,30,8',
         "b 1+%.csv": "\nFare,Name,Age\n500,Cy,2e1\n1,surplus,2,3\n1,short\n1,Di,old\n",
         "fewer.csv": "Name\nEd\n",
         "twice.csv": "Age,Age\n1,2\n",
@@ -66,8 +66,8 @@ def test_one_large_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path,
 
 def test_records_that_span_lines_also_span_tasks(spark, tmp_path, set_conf, many_slices):
     set_conf("spark.sql.files.maxPartitionBytes", "2k")
-    draw = random.Random(3)
-    data = [(number, "x" + "".join(draw.choices(['"', ",", "\n", "\r", "\r\n", " ", "\\", "é"], k=6))) for number in range(900)]
+    draw, pieces = random.Random(3), ['"', ",", "\n", "\r", "\r\n", " ", "\\", "é"]
+    data = [(number, "x" + "".join(draw.choices(pieces, k=6))) for number in range(900)]
     with (tmp_path / "a.csv").open("w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([("id", "two\nlines"), *data])
     records = read_csv(spark, str(tmp_path), multi_line=True)

@@ -113,7 +113,8 @@ def test_the_forest_relies_on_the_features_that_matter(spark, small_dir):
 
 
 def test_boosting_relies_on_the_features_that_matter(spark, small_dir):
-    shares = {row.feature: row.importance for row in fitting.boosting_importances(spark, small_dir).orderBy("place").collect()}
+    ranking = fitting.boosting_importances(spark, small_dir).orderBy("place").collect()
+    shares = {row.feature: row.importance for row in ranking}
     assert list(shares.values()) == sorted(shares.values(), reverse=True)
     assert (len(shares), sum(shares.values())) == (len(FEATURES), pytest.approx(1))
     assert min(shares["age"], shares["fare"]) > max(shares["sibsp"], shares["parch"], shares["embarked"])
@@ -141,7 +142,7 @@ def test_the_forest_draws_single_rows_however_many_are_equal(spark):
 def test_the_default_bins_find_a_threshold_that_fewer_miss(spark):
     rows = spark.range(6400).selectExpr("id AS passenger_id", "id % 64 AS age", "int(age > 20) AS survived")
     trainer = Trainer(rows, fills={})
-    models = [trainer.fit(candidate) for candidate in (Forest(3, bins=32), Forest(3), Boosting(2, bins=32), Boosting(2))]
+    models = map(trainer.fit, [Forest(3, bins=32), Forest(3), Boosting(2, bins=32), Boosting(2)])
     assert [model.score(rows).where("predicted <> survived").count() for model in models] == [100, 0, 100, 0]
 
 
@@ -149,7 +150,7 @@ def test_folds_of_cells_weigh_what_their_rows_do(spark):
     rows = spark.range(1003).selectExpr("id AS passenger_id", "id % 7 AS age", "int(id % 3 = 0) AS survived")
     trainer = Trainer(rows, fills={}, folds=5)
     for cells, plain in zip(trainer.examples(Boosting()).split(2), trainer.examples(Forest()).split(2)):
-        assert_same_rows(cells.rows.select("age", "label", "weight"), plain.merged().rows.select("age", "label", "weight"))
+        assert_same_rows(cells.rows.drop("key"), plain.merged().rows.drop("key"))
         assert cells.passengers == plain.passengers == plain.rows.count()
 
 
@@ -202,8 +203,8 @@ def test_bins_isolate_rare_categories_and_share_out_numbers(spark, many_slices):
 
 def test_more_copies_of_the_same_rows_give_heavier_cells_but_no_more_of_them(spark):
     def cells(copies):
-        rows = spark.range(1000 * copies).selectExpr("id AS passenger_id", "id % 1000 AS age", "int(age > 400) AS survived")
-        return Trainer(rows, fills={}).examples(Boosting(bins=32))
+        rows = spark.range(1000 * copies).selectExpr("id AS passenger_id", "id % 1000 AS age")
+        return Trainer(rows.selectExpr("*", "int(age > 400) AS survived"), fills={}).examples(Boosting(bins=32))
 
     few, many = cells(1), cells(50)
     assert few.rows.count() == many.rows.count() == 33

@@ -28,7 +28,7 @@ def counting(spark):
 
 @pytest.fixture
 def numbers(spark):
-    return spark.range(50_000).selectExpr("id AS passenger_id", "sqrt(id) AS age", "ln(id) AS fare", "id % 2 AS survived")
+    return spark.range(50_000).selectExpr("id AS passenger_id", "sqrt(id) AS age", "-id AS fare", "id % 2 AS survived")
 
 
 def test_approximate_statistics_take_one_scan(counting, numbers):

@@ -134,7 +134,7 @@ def test_unavailable_sources_are_reported_and_passed_over(spark, tmp_path, sampl
     assert caplog.text.count("'download' is unavailable") == 2
 
 
-@pytest.mark.parametrize("content", ["", "<html>Not found</html>\n", "Name,Sex\nAnn,female\n", "Survived,Sex\nyes,male\n"])
+@pytest.mark.parametrize("content", ["", "<p>Not found\n", "Name,Sex\nAnn,female\n", "Survived,Sex\nyes,male\n"])
 def test_an_unreadable_download_falls_through(spark, tmp_path, sample_source, content):
     (tmp_path / "list.csv").write_text(content)
     sources = [downloaded_source(str(tmp_path / "list.csv")), sample_source(5)]
