@@ -67,6 +67,7 @@ def count_windows(
     conclude: Callable[[pa.RecordBatch, Repeats], pa.Table],
     schema: str,
     key_type: type = np.uint64,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Count the windows of all documents, and return the rows of ``schema`` that ``conclude`` makes for each block.
 
@@ -76,10 +77,10 @@ def count_windows(
     spark = documents.sparkSession
     ship_package(spark)
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / BLOCK_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(math.ceil(text_bytes / block_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[rows] for batch in batches for rows in text_slices(batch["text"], BLOCK_BYTES))
+        blocks = (batch[rows] for batch in batches for rows in text_slices(batch["text"], block_bytes))
         for block_no, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
             yield _deal_block(block_no, find_windows(block), buckets, key_type)
 

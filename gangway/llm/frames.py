@@ -44,13 +44,17 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(document_key().alias("doc"), "text")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table measures at most ``MAX_BROADCAST_BYTES``."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a stored table, and mark it for broadcasting if it is small.
 
     A larger one is joined by a shuffle, in which adaptive execution splits the partitions of dominant keys.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
+    return F.broadcast(table) if is_small(table) else table.hint("merge")
 
 
 def with_lookup(

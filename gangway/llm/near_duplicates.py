@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.llm.arrays import Words, binary_array, list_array, offsets_of, ranges, rolling_hashes
-from gangway.llm.census import Repeats, Windows, count_windows
+from gangway.llm.census import BLOCK_BYTES, Repeats, Windows, count_windows
 from gangway.llm.components import connected_components
 from gangway.llm.frames import KEY_TYPE, Store, broadcast_if_small, filter_by_key, keyed_texts, with_lookup, workspace
 from gangway.llm.regions import REGION_SHINGLES, connect_regions
@@ -40,25 +40,30 @@ def group_near_duplicates(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
+    block_bytes: int = BLOCK_BYTES,
     region_shingles: int = REGION_SHINGLES,
 ) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links lead to, or its own.
 
     Rows link by their texts alone, whether or not their ids are equal. A null id names no component. Other columns are
-    not returned. ``region_shingles`` sizes the tasks and has no effect on the result.
+    not returned. ``block_bytes`` and ``region_shingles`` size the tasks and have no effect on the result.
     """
-    groups = _groups(documents, shingle_words, min_similarity, region_shingles)
+    groups = _groups(documents, shingle_words, min_similarity, block_bytes, region_shingles)
     return groups.select("doc.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_similarity: float = MIN_SIMILARITY,
+    block_bytes: int = BLOCK_BYTES,
+    region_shingles: int = REGION_SHINGLES,
 ) -> DataFrame:
     """Keep one row of each group, unchanged: that with the smallest id, and only one if it is repeated.
 
     Texts without words are in no group, so they all stay.
     """
-    groups = _groups(documents, shingle_words, min_similarity, REGION_SHINGLES).where("n_shingles > 0")
+    groups = _groups(documents, shingle_words, min_similarity, block_bytes, region_shingles).where("n_shingles > 0")
     tally = groups.groupBy("doc", (F.col("doc") == F.col("first")).alias("is_first")).count()
     surplus = checkpointed(tally.where("count > 1 OR NOT is_first"))
     kept, repeated = filter_by_key(documents, surplus, keep=False), surplus.where("is_first")
@@ -67,7 +72,7 @@ def drop_near_duplicates(
     return kept.union(filter_by_key(documents, repeated, keep=True).dropDuplicates(["doc_id", "text"]))
 
 
-def _groups(documents: DataFrame, width: int, min_similarity: float, capacity: int) -> DataFrame:
+def _groups(documents: DataFrame, width: int, min_similarity: float, block_bytes: int, capacity: int) -> DataFrame:
     """For each row its key ``doc``, ``n_shingles``, and the key of the ``first`` document of its group."""
     if width < 1 or not 0 < min_similarity <= 1:
         raise ValueError("a shingle needs at least one word, and the similarity must be above 0 and at most 1")
@@ -75,7 +80,7 @@ def _groups(documents: DataFrame, width: int, min_similarity: float, capacity: i
     with workspace(documents.sparkSession) as store:
         # Counting two shingles as one only adds members to a region, so short keys cost no exactness here.
         find, conclude = partial(_hash_shingles, width=width), partial(_choose_regions, similarity=similarity)
-        profiles = count_windows(documents, find, conclude, _PROFILE, key_type=np.uint32)
+        profiles = count_windows(documents, find, conclude, _PROFILE, key_type=np.uint32, block_bytes=block_bytes)
         profiles = store(profiles.withColumn("node", F.monotonically_increasing_id()))
 
         # Equal sets become one node, so copies are never compared.

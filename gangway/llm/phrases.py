@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.llm.frames import Store, broadcast_if_small, filter_by_key, keyed_texts, workspace
+from gangway.llm.frames import Store, broadcast_if_small, filter_by_key, is_small, keyed_texts, workspace
 from gangway.storage import checkpointed
 
 ANCHORS = 2
@@ -31,6 +31,16 @@ def postings(documents: DataFrame) -> DataFrame:
     return keyed_texts(documents).select("doc", F.posexplode(terms_of("text")).alias("position", "term"))
 
 
+def term_frequencies(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ``count`` in all documents of each ``term`` of a stored vocabulary of distinct terms, if it occurs at all.
+
+    A small vocabulary is applied before counting and a large one after it, so no posting is ever shuffled.
+    """
+    if is_small(vocabulary):
+        return postings(documents).join(F.broadcast(vocabulary), "term").groupBy("term").count()
+    return postings(documents).groupBy("term").count().join(vocabulary.hint("merge"), "term")
+
+
 def find_phrases(documents: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every ``doc`` and ``start`` position at which the ``terms`` of one of the phrases occur, once each.
 
@@ -54,8 +64,7 @@ def find_phrases(documents: DataFrame, phrases: DataFrame, slop: int = 0) -> Dat
 def _choose_anchors(documents: DataFrame, phrases: DataFrame, store: Store) -> DataFrame:
     """Each phrase's rarest terms in the whole corpus, with their offsets. A phrase with an absent term is left out."""
     terms = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
-    vocabulary = broadcast_if_small(store(terms.select("term").distinct()))
-    frequencies = store(postings(documents).join(vocabulary, "term", "semi").groupBy("term").count())
+    frequencies = store(term_frequencies(documents, store(terms.select("term").distinct())))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
     ranked = terms.join(broadcast_if_small(frequencies), "term", "left").groupBy("phrase")
     anchored = ranked.agg(F.slice(rarest_first, 1, ANCHORS).alias("anchors"))

@@ -27,7 +27,7 @@ from gangway.llm.arrays import (
     rolling_hashes,
     struct_array,
 )
-from gangway.llm.census import Repeats, Windows, count_windows
+from gangway.llm.census import BLOCK_BYTES, Repeats, Windows, count_windows
 from gangway.llm.frames import KEY_TYPE, document_key, with_lookup
 from gangway.llm.workers import over_texts
 from gangway.storage import checkpointed
@@ -37,12 +37,16 @@ WINDOW_WORDS = 50
 _SPANS = f"doc {KEY_TYPE}, spans array<struct<start: bigint, end: bigint>>"
 
 
-def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Cut every word that a repeated window covers out of ``text``.
 
     Adds ``n_words`` (before the cut), ``n_removed`` and ``removed_spans``: the maximal runs of removed words, each
     from word ``start`` (counted from 0) up to ``end``. A run takes the white space after it along; all else is kept as
     it was. A text that is null or shorter than a window does not change, and a wholly repeated one becomes blank.
+
+    ``block_bytes`` sizes the work of :mod:`gangway.llm.census` and has no effect on the result.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -51,6 +55,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
         partial(_hash_windows, width=window_words),
         partial(_merge_repeats, width=window_words),
         _SPANS,
+        block_bytes=block_bytes,
     )
 
     def results(found: Column) -> dict[str, Column]:

@@ -7,9 +7,10 @@ import pytest
 
 from gangway.llm import frames
 from gangway.llm.decontamination import drop_contaminated, measure_contamination
-from gangway.llm.phrases import find_phrases, terms_of
+from gangway.llm.phrases import find_phrases, term_frequencies, terms_of
 from gangway.runtime import small_table
 from tests.llm.corpus import ODD_ROWS, documents_of, in_any_order, lower_case, prose, with_clashing_columns
+from tests.support import physical_plan
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -36,6 +37,14 @@ def test_terms_follow_the_word_pattern(spark):
     assert documents_of(spark, [(1, text)]).select(terms_of("text")).first()[0] == terms(text)
 
 
+@pytest.mark.parametrize(("limit", "first_step"), [(1000, "BroadcastHashJoin"), (-1, "partial_count")])
+def test_postings_are_filtered_or_combined_before_any_shuffle(spark, monkeypatch, limit, first_step):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+    counts = term_frequencies(documents_of(spark, [(1, "a b A")]), small_table(spark, ["a", "z"], "term string"))
+    assert re.findall(r"\w+Join|partial_count", physical_plan(counts))[-1] == first_step
+    assert counts.collect() == [("a", 2)]
+
+
 def test_contamination_matches_brute_force(spark):
     question, unseen = prose("question", 25), prose("unseen", 30)
     words = question.split()

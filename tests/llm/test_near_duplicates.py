@@ -111,9 +111,9 @@ def test_groups_match_all_pairs(spark, many_slices, monkeypatch):
     # 17 of 20 shingles are exactly enough, and 16 of 19 are too few.
     rows += [(300, prose("edge", 23)), (301, prose("edge", 20)), (302, prose("miss", 22)), (303, prose("miss", 19))]
     rows += [(400, "ONE"), (401, "one one"), (402, "É"), (403, "é"), (404, "a " * 9), (405, "A\n" * 4)]
-    rows += [(None, original)]
-    groups = group_near_duplicates(documents_of(spark, rows + ODD_ROWS), 4, 0.85)
-    assert in_any_order(groups.collect()) == in_any_order(brute_force(rows + ODD_ROWS, 4, Fraction(17, 20)))
+    rows += [(None, original), *ODD_ROWS]
+    groups = group_near_duplicates(documents_of(spark, rows), 4, 0.85, block_bytes=9000, region_shingles=6000)
+    assert in_any_order(groups.collect()) == in_any_order(brute_force(rows, 4, Fraction(17, 20)))
 
 
 def test_one_row_of_each_group_stays(spark):
