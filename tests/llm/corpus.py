@@ -1,11 +1,14 @@
 """Small corpora for the tests. All texts here are made up."""
 
+import os
 import random
 import re
 import string
+from pathlib import Path
 
 import pyarrow as pa
 
+from gangway.llm.tokens import DEFAULT_TOKENIZER
 from gangway.runtime import small_table
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -71,3 +74,7 @@ def texts_of(rows):
 
 def in_any_order(rows):
     return sorted(map(tuple, rows), key=repr)
+
+
+def tokenizer_file(name=DEFAULT_TOKENIZER):
+    return Path(os.environ["TOKENIZER_DIR"], name)

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from gangway.llm import jobs, jobs_sql
-from tests.llm.test_tokens import tokenizer_file
+from tests.llm.corpus import tokenizer_file
 from tests.support import assert_same_rows, run_sql
 
 SQL_OF_JOB = {

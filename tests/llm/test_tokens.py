@@ -1,9 +1,7 @@
-"""Token counts and packing, against the tokenizer libraries. ``TOKENIZER_DIR`` names the folder of their files."""
+"""Token counts and packing, against the tokenizer libraries."""
 
-import os
 import random
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +13,15 @@ from tokenizers import Tokenizer
 
 from gangway.llm import tokens
 from gangway.llm.packing import assemble_sequences, cut_pieces, first_fit_decreasing, pack_pieces
-from gangway.llm.tokens import DEFAULT_TOKENIZER, Encoder, count_tokens
+from gangway.llm.tokens import Encoder, count_tokens
 from gangway.runtime import small_table
-from tests.llm.corpus import ODD_ROWS, documents_of, in_any_order, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents_of, in_any_order, prose, tokenizer_file, with_clashing_columns
 from tests.support import physical_plan
 
 FRAGMENTS = [*" \t\n\r\x0b\x1c\x00\x85\xa0\u2003\u2028\u3000.,!'<|>1é漢🙂"]
 FRAGMENTS += ["  ", "the", "'s", "'ll", "ß²", "<|endoftext|>"]
 
 
-def tokenizer_file(name=DEFAULT_TOKENIZER):
-    return Path(os.environ["TOKENIZER_DIR"], name)
-
-
 @pytest.fixture(scope="module")
 def library_ids():
     tokenizer = Tokenizer.from_file(str(tokenizer_file()))
