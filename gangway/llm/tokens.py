@@ -11,9 +11,9 @@ from __future__ import annotations
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +36,7 @@ SAMPLE_DOCUMENTS = 4096
 SAMPLE_CHARACTERS = 2048
 
 TABLE_ENTRIES = 2**17
-CACHE_BYTES = 48 * 2**20
+CACHE_BYTES = 32 * 2**20
 
 _SLOT_BITS = 20
 _KEY_BYTES = 15
@@ -88,7 +88,7 @@ class Encoder:
         taken, most_frequent = np.unique(slots, return_index=True)
         self._entry_in_slot = np.zeros(2**_SLOT_BITS, np.int32)
         self._entry_in_slot[taken] = most_frequent
-        self._ids, self._lengths = _flat_ids([self._tokenize(entry) for entry in entries])
+        self._ids, self._lengths = self._tokenize(entries)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_library"}
@@ -114,7 +114,7 @@ class Encoder:
 
         misses = binary_array(data, edges).take(missed).dictionary_encode()
         entries[missed] = len(self._lengths) + misses.indices.to_numpy()
-        ids, lengths = _flat_ids([self._cache.get(miss) or self._learn(miss) for miss in misses.dictionary.to_pylist()])
+        ids, lengths = self._through_cache(misses.dictionary.to_numpy(zero_copy_only=False))
         return entries, edges.searchsorted(text_offsets), np.append(self._ids, ids), np.append(self._lengths, lengths)
 
     def _edges(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -126,24 +126,33 @@ class Encoder:
         is_edge[text_offsets] = True
         return np.flatnonzero(is_edge)
 
-    def _learn(self, entry: bytes) -> bytes:
+    def _through_cache(self, entries: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if unknown := [entry for entry in entries if entry not in self._cache]:
+            ids, lengths = self._tokenize(unknown)
+            self._cache.update(zip(unknown, binary_array(ids, offsets_of(lengths)).to_numpy(zero_copy_only=False)))
+            self._cached_bytes += sum(map(len, unknown)) + ids.nbytes + len(unknown) * _CACHE_ENTRY_BYTES
+        encoded = [self._cache[entry] for entry in entries]
         if self._cached_bytes > CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        ids = self._cache[entry] = self._tokenize(entry)
-        self._cached_bytes += len(entry) + len(ids) + _CACHE_ENTRY_BYTES
-        return ids
+        return np.frombuffer(b"".join(encoded), ID_TYPE), np.fromiter(map(len, encoded), int) // ID_TYPE.itemsize
 
-    def _tokenize(self, entry: bytes) -> bytes:
-        return np.array(self._library(entry.decode(errors="replace")), ID_TYPE).tobytes()
+    def _tokenize(self, entries: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all entries, each encoded on its own but in one call of the library, and the number for each."""
+        texts = [entry.decode(errors="replace") for entry in entries]
+        if not self._is_json:
+            encoded = self._library.encode(texts, num_threads=1)
+            return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), int)
+        encoding = self._library.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), np.bincount(np.array(encoding.word_ids, int), minlength=len(texts))
 
     @cached_property
-    def _library(self) -> Callable[[str], list[int]]:
+    def _library(self) -> Tokenizer | SentencePieceProcessor:
         if not self._is_json:
-            return SentencePieceProcessor(model_proto=self._definition).encode
+            return SentencePieceProcessor(model_proto=self._definition)
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        return tokenizer
 
 
 def _certain_cuts(settings: dict) -> np.ndarray:
