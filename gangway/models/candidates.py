@@ -97,7 +97,7 @@ class Boosting:
     name: ClassVar[str] = BOOSTING
     uses_cells: ClassVar[bool] = True
     # There is one light pass per level of each tree, so tasks must be large to be worth scheduling.
-    rows_per_task: ClassVar[int] = 30_000
+    rows_per_task: ClassVar[int] = 50_000
 
     def arrange(self, examples: Examples) -> Examples:
         cells = examples.merged()
