@@ -7,7 +7,7 @@ A corpus has about as many windows as words, so they travel in packed rows inste
 2. Spark groups the rows by bucket. A bucket adds up the counts and answers for the windows that repeat.
 3. Spark groups the answers by block, where they meet the block's list of documents again. No text is shuffled.
 
-The more buckets a corpus needs, the fewer windows share a row. Larger blocks win that back, for about forty times
+The more buckets a corpus needs, the fewer windows share a row. Larger blocks win that back, for about twenty times
 their size in the memory of a Python worker.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gangway.llm.arrays import binary_array, flat_bytes, mix, offsets_of, owners
 from gangway.llm.frames import keyed_texts
 from gangway.llm.varints import pack, unpack
-from gangway.llm.workers import ship_package, text_slices
+from gangway.llm.workers import release_memory, ship_package, text_blocks
 
 # The text in a block, and the text for which there is one bucket.
 BLOCK_BYTES = 4 * 2**20
@@ -80,11 +80,11 @@ def count_windows(
     buckets = max(math.ceil(text_bytes / block_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[rows] for batch in batches for rows in text_slices(batch["text"], block_bytes))
-        for block_no, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
+        for block_no, block in enumerate(text_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
             yield _deal_block(block_no, find_windows(block), buckets, key_type)
 
     def count(bucket: pa.Table) -> pa.Table:
+        release_memory()
         return _count_bucket(bucket, key_type)
 
     def gather(block: pa.Table) -> pa.Table:
@@ -97,9 +97,8 @@ def count_windows(
 
 def _deal_block(block_no: int, windows: Windows, buckets: int, key_type: type) -> pa.RecordBatch:
     """One row for each bucket that gets windows, and a last one that carries the block's documents past the buckets."""
-    order, starts, group = _group_equal(windows.hashes)
-    first_place = np.minimum.reduceat(order, starts)[group]
-    is_first = first_place == np.arange(len(order))
+    first_place = _first_places(windows.hashes)
+    is_first = first_place == np.arange(len(first_place))
     places, merged = np.flatnonzero(is_first), np.flatnonzero(~is_first)
 
     bucket = (windows.routes[places] % buckets).astype(np.min_scalar_type(buckets))
@@ -151,6 +150,12 @@ def _gather_block(rows: pa.Table) -> tuple[pa.RecordBatch, Repeats]:
     return documents, Repeats(row, repeated - offsets[row], totals[answer], first_ids[answer])
 
 
+def _first_places(values: np.ndarray) -> np.ndarray:
+    """For each value, where it occurs first."""
+    order, starts, group = _group_equal(values)
+    return np.minimum.reduceat(order, starts)[group]
+
+
 def _group_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts the values, where each group of equal ones starts in it, and the group of each value."""
     order = np.argsort(values)

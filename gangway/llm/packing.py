@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from gangway.llm.arrays import binary_array, offsets_of, owners, ranges
 from gangway.llm.frames import broadcast_if_small, unwrapped
 from gangway.llm.tokens import ID_TYPE, broadcast_encoder
-from gangway.llm.workers import ship_package, text_slices
+from gangway.llm.workers import release_memory, ship_package, text_blocks
 from gangway.storage import checkpointed
 
 SEQUENCE_TOKENS = 2048
@@ -50,7 +50,7 @@ def cut_pieces(
         return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (cut(batch[rows]) for batch in batches for rows in text_slices(batch["text"]))
+        return map(cut, text_blocks(batches))
 
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     return texts.mapInArrow(cut_batches, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
@@ -75,8 +75,10 @@ def pack_pieces(
     group = F.pmod(F.xxhash64("draw", F.when(F.col("copies") > 1, F.col("row_no"))), F.lit(groups))
 
     def pack(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("draw", "ascending"), ("row_no", "ascending")])
-        bins, offsets = first_fit_decreasing(members["length"].to_pylist(), capacity)
+        release_memory()
+        order = np.lexsort((members["row_no"].to_numpy(), members["draw"].to_numpy()))
+        placed = first_fit_decreasing(members["length"].take(order).to_pylist(), capacity)
+        bins, offsets = (values[np.argsort(order)] for values in placed)
         sequence_ids = (members["group"][0].as_py() << 32) + bins
         return pa.table({"row": members["row"], "sequence_id": sequence_ids, "offset": offsets})
 

@@ -1,21 +1,39 @@
-"""Packing runs of slowly changing integers into binaries of about a byte per number, all runs at once."""
+"""Packing runs of slowly changing integers into binaries of about a byte per number, many runs at once."""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
 from gangway.llm.arrays import binary_array, flat_bytes, offsets_of
+from gangway.llm.workers import text_slices
 
 _DIGIT_BITS = 7
 _CONTINUES = 1 << _DIGIT_BITS
 
+# About how many numbers are worked on at a time, since the working arrays are several times their size.
+_NUMBERS_PER_PASS = 2**17
+
 
 def pack(records: np.ndarray, edges: np.ndarray) -> pa.Array:
     """One binary for the rows of ``records`` between each two ``edges``.
 
     A number is stored as its step from the one above it, with the sign in the lowest bit, in digits of seven bits.
     """
+    cuts = np.unique(edges[:-1] * records.shape[1] // _NUMBERS_PER_PASS, return_index=True)[1]
+    passes = (edges[first : last + 1] for first, last in pairwise([*cuts, len(edges) - 1]))
+    return pa.concat_arrays([_pack(records[own[0] : own[-1]], own - own[0]) for own in passes])
+
+
+def unpack(binaries: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The records of ``width`` numbers in all the binaries, and the edges between the binaries' records."""
+    records, counts = zip(*(_unpack(binaries[rows], width) for rows in text_slices(binaries, _NUMBERS_PER_PASS)))
+    return np.vstack(records), offsets_of(np.concatenate(counts))
+
+
+def _pack(records: np.ndarray, edges: np.ndarray) -> pa.Array:
     steps, firsts = np.diff(records, axis=0, prepend=0), edges[edges < len(records)]
     steps[firsts] = records[firsts]
     values = (steps << 1 ^ steps >> 63).view(np.uint64).ravel()
@@ -34,8 +52,7 @@ def pack(records: np.ndarray, edges: np.ndarray) -> pa.Array:
     return binary_array(data, offsets[edges * records.shape[1]])
 
 
-def unpack(binaries: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The records of ``width`` numbers in all the binaries, and the edges between the binaries' records."""
+def _unpack(binaries: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(binaries)
     continues = np.append(data >= _CONTINUES, False)
     starts = np.flatnonzero(~continues[:-1])
@@ -46,4 +63,4 @@ def unpack(binaries: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     steps = ((values >> 1).view(np.int64) ^ -(values & 1).view(np.int64)).reshape(-1, width)
     sums, edges = np.vstack([np.zeros(width, np.int64), steps]).cumsum(axis=0), starts.searchsorted(offsets) // width
-    return sums[1:] - np.repeat(sums[edges[:-1]], np.diff(edges), axis=0), edges
+    return sums[1:] - np.repeat(sums[edges[:-1]], np.diff(edges), axis=0), np.diff(edges)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from weakref import WeakSet
 
@@ -41,6 +41,19 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow's and the C library's allocators have kept. A reused worker would otherwise only grow."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in runs with at most ``max_bytes`` bytes of ``text``; see :func:`text_slices`."""
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch["text"], max_bytes))
+        release_memory()
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array into runs of whole texts with at most ``max_bytes`` bytes. A longer text is a run of its own."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
@@ -59,6 +72,8 @@ def over_texts(
     ship_package(spark)
 
     def by_slices(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(array[rows] for array in arrays)) for rows in text_slices(arrays[0])])
+        result = pa.concat_arrays([function(*(array[rows] for array in arrays)) for rows in text_slices(arrays[0])])
+        release_memory()
+        return result
 
     return F.arrow_udf(by_slices, result_type)(*columns)
