@@ -14,10 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from gangway.llm.arrays import offsets_of
 from gangway.storage import locate, new_folder
 
 SLICE_BYTES = 2**20
 
+# What a row counts for in a block besides its text, so that a run of empty texts is bounded too.
+_ROW_BYTES = 16
+
 _supplied_contexts = WeakSet()
 
 
@@ -48,19 +52,31 @@ def release_memory() -> None:
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in runs with at most ``max_bytes`` bytes of ``text``; see :func:`text_slices`."""
+    """The rows in runs with at most ``max_bytes`` bytes of ``text``. A longer text is a run of its own.
+
+    Runs reach across batches, so they are the same however the rows were batched.
+    """
+    parts, room = [], max_bytes
     for batch in batches:
-        yield from (batch[rows] for rows in text_slices(batch["text"], max_bytes))
+        offsets, start = offsets_of(_lengths(batch["text"]) + _ROW_BYTES), 0
+        while start < len(batch):
+            stop = max(_end_of_run(offsets, start, room), start if parts else start + 1)
+            parts.append(batch[start:stop])
+            room, start = room - (offsets[stop] - offsets[start]), stop
+            if stop < len(batch):
+                yield _joined(parts)
+                parts, room = [], max_bytes
+        release_memory()
+    if parts:
+        yield _joined(parts)
         release_memory()
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array into runs of whole texts with at most ``max_bytes`` bytes. A longer text is a run of its own."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    start = 0
+    offsets, start = offsets_of(_lengths(texts)), 0
     while start < len(texts):
-        limit = (ends[start - 1] if start else 0) + max_bytes
-        stop = max(int(ends.searchsorted(limit, side="right")), start + 1)
+        stop = max(_end_of_run(offsets, start, max_bytes), start + 1)
         yield slice(start, stop)
         start = stop
 
@@ -77,3 +93,17 @@ def over_texts(
         return result
 
     return F.arrow_udf(by_slices, result_type)(*columns)
+
+
+def _lengths(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
+def _end_of_run(offsets: np.ndarray, start: int, room: int) -> int:
+    """The first row from ``start`` on that no longer fits into ``room`` bytes."""
+    return int(offsets.searchsorted(offsets[start] + room, side="right")) - 1
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    (whole,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    return whole

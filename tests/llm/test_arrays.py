@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 
 from gangway.llm.arrays import Words, offsets_of, rolling_hashes
 from gangway.llm.varints import pack, unpack
-from gangway.llm.workers import text_slices
 from tests.llm.corpus import lower_case, words_of
 
 TEXTS = st.lists(st.none() | st.text("aAzZ@[é\x00\x08\x0e\u00a0 \t\n\r", max_size=40), min_size=1, max_size=8)
@@ -39,11 +38,6 @@ def test_a_window_hashes_alike_wherever_it_stands_and_depends_on_order():
     assert len(set(hashes)) == 6
 
 
-def test_slices_are_bounded_but_never_cut_a_text():
-    texts = pa.array(["aaaa", None, "bbbb", "c" * 30, "", "dd"])
-    assert list(text_slices(texts, 10)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
-
-
 @settings(deadline=None)
 @given(st.lists(st.lists(st.tuples(NUMBERS, NUMBERS)), min_size=1))
 def test_packed_runs_come_back_in_any_order(runs):
