@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gangway.llm.arrays import binary_array, flat_bytes, mix, offsets_of, owners
 from gangway.llm.frames import keyed_texts
 from gangway.llm.varints import pack, unpack
-from gangway.llm.workers import release_memory, ship_package, text_blocks
+from gangway.llm.workers import prepare_workers, release_memory, text_blocks
 
 # The text in a block, and the text for which there is one bucket.
 BLOCK_BYTES = 4 * 2**20
@@ -75,7 +75,7 @@ def count_windows(
     ``n_windows``. A narrower ``key_type`` shuffles less, but now and then counts two different windows as one.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(text_bytes / block_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
 

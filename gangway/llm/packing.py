@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from gangway.llm.arrays import binary_array, offsets_of, owners, ranges
 from gangway.llm.frames import broadcast_if_small, unwrapped
 from gangway.llm.tokens import ID_TYPE, broadcast_encoder
-from gangway.llm.workers import release_memory, ship_package, text_blocks
+from gangway.llm.workers import prepare_workers, release_memory, text_blocks
 from gangway.storage import checkpointed
 
 SEQUENCE_TOKENS = 2048
@@ -65,7 +65,7 @@ def pack_pieces(
     table is partitioned. Only pieces that are equal in those are told apart by their row number, lest they all meet in
     one group. Sequence ids are unique but not consecutive.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     draw = F.xxhash64("doc_id", "start", F.lit(seed)).alias("draw")
     row_no = F.monotonically_increasing_id().alias("row_no")
     rows = checkpointed(pieces.select(F.struct("*").alias("row"), draw, row_no))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gangway.llm.annuli import VACANT, Annuli, Shard, choose_pivots, dense, distances_to, squared_norms
 from gangway.llm.arrays import list_array, struct_array
 from gangway.llm.frames import bounded_sample
-from gangway.llm.workers import ship_package
+from gangway.llm.workers import prepare_workers
 from gangway.runtime import fetch
 from gangway.storage import checkpointed
 
@@ -63,7 +63,7 @@ class PivotIndex:
     ) -> PivotIndex:
         """Index every vector, in shards of at most about ``shard_components`` numbers."""
         spark, rows = vectors.sparkSession, _usable(vectors)
-        ship_package(spark)
+        prepare_workers(spark)
         count, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
         sample = dense(bounded_sample(rows, SAMPLE_ROWS).toArrow()["vector"], width)
         centres = choose_pivots(sample, pivots or min(count // _ROWS_PER_PIVOT + 1, MAX_PIVOTS))

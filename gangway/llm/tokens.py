@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from gangway.llm.arrays import GOLDEN, MIX_1, binary_array, flat_bytes, leading_bytes, offsets_of, ranges
 from gangway.llm.frames import bounded_sample, lottery
-from gangway.llm.workers import over_texts, ship_package
+from gangway.llm.workers import over_texts, prepare_workers
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -66,7 +66,7 @@ def broadcast_encoder(documents: DataFrame, tokenizer_path: str | None = None) -
     start = lottery("text") * F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0))
     excerpts = documents.select(F.substring("text", start.cast("int") + 1, SAMPLE_CHARACTERS).alias("text"))
     sample = bounded_sample(excerpts, SAMPLE_DOCUMENTS).toArrow()["text"].combine_chunks()
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return documents.sparkSession.sparkContext.broadcast(Encoder(path, sample))
 
 

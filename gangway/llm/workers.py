@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from gangway.llm.arrays import offsets_of
 from gangway.storage import locate, new_folder
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2**20
 
 # What a row counts for in a block besides its text, so that a run of empty texts is bounded too.
@@ -25,7 +27,18 @@ _ROW_BYTES = 16
 _supplied_contexts = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library to the executors, and limit the session's Arrow batches unless it has a limit of its own.
+
+    A task keeps copies of a batch outside the JVM's heap and in its Python worker, where Spark can neither count nor
+    spill them. At Spark's default of 64 MB they would use up the memory overhead of a small executor.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this library importable on executors, through an archive in shared storage. Later calls do nothing."""
     if spark.sparkContext in _supplied_contexts:
         return
@@ -85,7 +98,7 @@ def over_texts(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str, *columns: str | Column
 ) -> Column:
     """Apply a function of Arrow arrays to slices of the columns, the first of which holds texts."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def by_slices(*arrays: pa.Array) -> pa.Array:
         result = pa.concat_arrays([function(*(array[rows] for array in arrays)) for rows in text_slices(arrays[0])])

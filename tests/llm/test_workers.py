@@ -4,7 +4,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gangway.llm.workers import text_blocks, text_slices
+from gangway.llm.workers import BATCH_BYTES, BATCH_SETTING, prepare_workers, text_blocks, text_slices
 
 
 def blocks_of(texts, batch_rows, max_bytes):
@@ -33,3 +33,20 @@ def test_a_block_may_be_larger_than_a_batch():
 
 def test_empty_texts_do_not_pile_up_in_one_block():
     assert max(map(len, blocks_of([None, ""] * 500, 100, 320))) <= 20
+
+
+def test_workers_get_small_batches(spark):
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    prepare_workers(spark)
+    texts = spark.range(0, 1200, numPartitions=1).selectExpr("rpad(string(id), 10000, 'x') AS text")
+    sizes = [row.size for row in texts.mapInArrow(measure, "size bigint").collect()]
+    assert sum(sizes) > 2 * BATCH_BYTES
+    assert max(sizes) < 1.1 * BATCH_BYTES
+
+
+def test_a_sessions_own_batch_limit_stays(spark, set_conf):
+    set_conf(BATCH_SETTING, "9m")
+    prepare_workers(spark)
+    assert spark.conf.get(BATCH_SETTING) == "9m"
