@@ -14,6 +14,7 @@ from gangway.llm.frames import workspace
 from gangway.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from gangway.llm.regions import connect_regions
 from gangway.llm.voronoi import ShingleSets
+from gangway.llm.workers import BATCH_SETTING
 from gangway.runtime import small_table
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -102,8 +103,9 @@ def test_components_of_a_path_a_hub_and_repeated_edges(spark):
     assert len({(group, expected[node]) for node, group in groups.items()}) == len(set(groups.values())) == 4
 
 
-def test_groups_match_all_pairs(spark, many_slices, monkeypatch):
+def test_groups_match_all_pairs(spark, many_slices, monkeypatch, set_conf):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    set_conf(BATCH_SETTING, "4k")
     original, footer, line = prose("original", 150), prose("footer", 60), prose("line", 200).split()
     rows = [(number, edited(original, number, number % 5)) for number in range(60)]
     rows += [(100 + number, " ".join(line[6 * number : 6 * number + 100])) for number in range(12)]
