@@ -1,4 +1,4 @@
-"""The three kinds of classifier that compete, with their settings. MLlib does the fitting."""
+"""The three kinds of classifier that compete, with their settings. MLlib fits all but the forest of a long list."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ import math
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 
-from gangway.models.examples import Examples
+from gangway.models.bagging import grow_forest
+from gangway.models.examples import Examples, Fitted
 from gangway.models.mllib import export_trees
 from gangway.models.model import BOOSTING, FOREST, LOGISTIC, Classifier
 from gangway.passengers import SEED
@@ -17,12 +17,15 @@ from gangway.passengers import SEED
 # The default for the number of bins that a tree model cuts each feature into. A tree can split only between bins.
 TREE_BINS = 64
 
+# A list with more passengers than this is long. That decides how a model is computed, but none of its settings.
+MAX_SHORT_LIST = 40_000
+
 
 class Candidate(Protocol):
     """A way to fit a classifier.
 
-    A candidate with ``bins`` learns from binned features. One that ``uses_cells`` merges equal rows, so that its fits
-    need little memory and can run side by side.
+    A candidate with ``bins`` learns from binned features. One that ``uses_cells`` always merges equal rows, so that its
+    fits need little memory and can run side by side.
     """
 
     name: ClassVar[str]
@@ -32,10 +35,10 @@ class Candidate(Protocol):
     def arrange(self, examples: Examples) -> Examples:
         """Lay the examples out once, for any number of fits to them or to their folds."""
 
-    def fit(self, examples: Examples) -> Transformer:
-        """Fit an MLlib classification model to the examples."""
+    def fit(self, examples: Examples) -> Fitted:
+        """Fit a classification model to the examples."""
 
-    def export(self, fitted: Transformer, examples: Examples) -> Classifier:
+    def export(self, fitted: Fitted, examples: Examples) -> Classifier:
         """Restate such a model as plain numbers that apply to scaled features."""
 
 
@@ -45,6 +48,9 @@ class Forest:
 
     Every tree draws single passengers, however many there are and however many of them are equal. Each feature is cut
     into at most ``bins`` bins; more find finer thresholds and take longer.
+
+    MLlib keeps a count for every row and tree, so it only fits short lists. Long ones are merged into cells, from
+    which :mod:`gangway.models.bagging` draws samples of the same distribution.
     """
 
     trees: int = 200
@@ -58,14 +64,18 @@ class Forest:
     rows_per_task: ClassVar[int] = 40_000
 
     def arrange(self, examples: Examples) -> Examples:
-        return examples.laid_out(math.ceil(examples.passengers / self.rows_per_task))
-
-    def fit(self, examples: Examples) -> Transformer:
+        return examples.in_cells(self.rows_per_task) if _is_long(examples) else examples.laid_out(1)
+
+    def fit(self, examples: Examples) -> Fitted:
+        # MLlib's own "sqrt" rounds up.
+        features_per_split = math.isqrt(len(examples.features))
+        if examples.is_merged:
+            trees = grow_forest(examples, self.trees, self.depth, features_per_split, self.seed)
+            return Classifier(self.name, trees=trees)
         estimator = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
-            # MLlib's own "sqrt" rounds up.
-            featureSubsetStrategy=str(math.isqrt(len(examples.features))),
+            featureSubsetStrategy=str(features_per_split),
             impurity="gini",
             bootstrap=True,
             cacheNodeIds=True,
@@ -76,7 +86,10 @@ class Forest:
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         return estimator.fit(examples.vectors().withMetadata("label", two_classes))
 
-    def export(self, fitted: Transformer, examples: Examples) -> Classifier:
+    def export(self, fitted: Fitted, examples: Examples) -> Classifier:
+        if isinstance(fitted, Classifier):
+            return examples.unbinned(fitted)
+
         def read_node(_: int, class_counts: list[float]) -> tuple[float, int, float]:
             share = class_counts[1] / sum(class_counts)
             return share, round(sum(class_counts)), 2 * share * (1 - share)
@@ -100,10 +113,9 @@ class Boosting:
     rows_per_task: ClassVar[int] = 50_000
 
     def arrange(self, examples: Examples) -> Examples:
-        cells = examples.merged()
-        return cells.laid_out(math.ceil(cells.rows.count() / self.rows_per_task))
+        return examples.in_cells(self.rows_per_task)
 
-    def fit(self, examples: Examples) -> Transformer:
+    def fit(self, examples: Examples) -> Fitted:
         estimator = GBTClassifier(
             maxIter=self.stages,
             maxDepth=self.depth,
@@ -115,7 +127,7 @@ class Boosting:
         )
         return estimator.fit(examples.vectors())
 
-    def export(self, fitted: Transformer, examples: Examples) -> Classifier:
+    def export(self, fitted: Fitted, examples: Examples) -> Classifier:
         # MLlib's trees add up to half the log-odds, and it does not damp the first of them by the learning rate.
         factors = [2 * weight / self.learning_rate for weight in fitted.treeWeights]
 
@@ -142,7 +154,7 @@ class Logistic:
     def arrange(self, examples: Examples) -> Examples:
         return examples
 
-    def fit(self, examples: Examples) -> Transformer:
+    def fit(self, examples: Examples) -> Fitted:
         estimator = LogisticRegression(
             maxIter=self.max_iterations,
             # MLlib penalises against the mean loss, not the sum.
@@ -154,8 +166,12 @@ class Logistic:
         )
         return estimator.fit(examples.vectors())
 
-    def export(self, fitted: Transformer, examples: Examples) -> Classifier:
+    def export(self, fitted: Fitted, examples: Examples) -> Classifier:
         return Classifier(self.name, fitted.intercept, coefficients=fitted.coefficients.toArray().tolist())
 
 
+def _is_long(examples: Examples) -> bool:
+    return examples.passengers > MAX_SHORT_LIST
+
+
 CANDIDATES = (Forest(), Boosting(), Logistic())

@@ -4,7 +4,7 @@ A tree can only tell apart rows that some candidate threshold separates. Once th
 with the same label that fall into the same bin of every feature can be merged into one weighted cell, and a tree
 grown on the cells is the one that the rows would give. The number of cells is limited by the bins and not by the
 rows, so the hundreds of passes that boosting needs stay affordable, however large the passenger list is. A forest
-draws single rows for each tree, so its rows are binned but never merged.
+draws single rows for each tree, so it takes from every cell the number of its rows that the tree has drawn.
 """
 
 from __future__ import annotations
@@ -14,14 +14,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.models.model import Classifier
+from gangway.models.trees import NODE_SCHEMA, Trees
 from gangway.operators.quantiles import sorted_value_counts
 from gangway.operators.scaling import Scaler
 from gangway.passengers import KEY, LABEL
+from gangway.runtime import arrow_table
 from gangway.storage import checkpointed
 
 # Where a threshold lies between two bins. Exactly halfway, rounding errors would decide the side of a new value there.
@@ -29,6 +33,9 @@ _JUST_OVER_HALFWAY = 0.500001
 
 Thresholds = Mapping[str, Sequence[float]]
 
+# A model that reads the features as examples hold them: one of MLlib's, or plain numbers.
+Fitted = Transformer | Classifier
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -42,6 +49,7 @@ class Examples:
     features: Sequence[str]
     fold_sizes: Sequence[int]
     thresholds: Thresholds | None = None
+    is_merged: bool = False
 
     @property
     def passengers(self) -> int:
@@ -72,7 +80,14 @@ class Examples:
     def merged(self) -> Examples:
         """The examples with equal ones merged into a cell, which takes the smallest of their keys."""
         weights = (F.sum(name).alias(name) for name in self.rows.columns if name.startswith("weight"))
-        return replace(self, rows=self.rows.groupBy(*self.features, "label").agg(F.min("key").alias("key"), *weights))
+        cells = self.rows.groupBy(*self.features, "label").agg(F.min("key").alias("key"), *weights)
+        return replace(self, rows=cells, is_merged=True)
+
+    def in_cells(self, cells_per_task: int) -> Examples:
+        """The examples merged in a single scan, and laid out with about so many cells in each task."""
+        cells = self.merged()
+        cells = replace(cells, rows=checkpointed(cells.rows))
+        return cells.laid_out(math.ceil(cells.rows.count() / cells_per_task))
 
     def laid_out(self, tasks: int) -> Examples:
         """The examples in an order and partitioning that follow from their keys alone, and checkpointed.
@@ -91,6 +106,22 @@ class Examples:
         """The largest scaled value that falls into a bin."""
         return self.thresholds[feature][bin_no - 1]
 
+    def scored(self, fitted: Fitted) -> DataFrame:
+        """The ``label``, ``weight`` and survival ``probability`` of each example."""
+        if isinstance(fitted, Classifier):
+            rows, probability = self.rows, fitted.probability({name: F.col(name) for name in self.features})
+        else:
+            rows, probability = fitted.transform(self.vectors()), vector_to_array(F.col("probability"))[1]
+        return rows.select("label", "weight", probability.alias("probability"))
+
+    def unbinned(self, classifier: Classifier) -> Classifier:
+        """A tree model that splits on bin numbers, with splits on scaled values instead."""
+        nodes = classifier.trees.nodes.to_pylist()
+        for node in nodes:
+            if node["feature"] is not None:
+                node["threshold"] = self.upper_edge(node["feature"], int(node["threshold"]))
+        return replace(classifier, trees=Trees(arrow_table((node.values() for node in nodes), NODE_SCHEMA)))
+
 
 def row_examples(rows: DataFrame, scaler: Scaler, fold_sizes: Sequence[int] | None = None) -> Examples:
     """One example for each of the rows that the scaler was fitted to. With ``fold_sizes``, the rows have a ``fold``."""

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from functools import cache, partial
 from threading import Lock
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,9 +113,9 @@ class Trainer:
 
     def _try_fold(self, candidate: Candidate, examples: Examples, fold: int) -> tuple:
         to_fit, to_test = examples.split(fold)
-        held_out = candidate.fit(to_fit).transform(to_test.vectors())
+        held_out = to_test.scored(candidate.fit(to_fit))
         label, weight = F.col("label").cast("int"), F.col("weight")
-        is_correct = (predicted_class(vector_to_array(F.col("probability"))[1]) == label).cast("int")
+        is_correct = (predicted_class(F.col("probability")) == label).cast("int")
         totals = held_out.agg(F.sum(weight), F.sum(weight * label), F.sum(weight * is_correct))
         rows, survivors, correct = totals.first()
         logger.info("%s, fold %d: accuracy %.4f", candidate.name, fold, correct / rows)
