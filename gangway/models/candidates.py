@@ -1,14 +1,18 @@
-"""The three kinds of classifier that compete, with their settings. MLlib fits all but the forest of a long list."""
+"""The three kinds of classifier that compete, with their settings. MLlib fits all but the trees of a long list."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from gangway.models.bagging import grow_forest
+from gangway.models.boosting import MAX_DEPTH, boost
 from gangway.models.examples import Examples, Fitted
 from gangway.models.mllib import export_trees
 from gangway.models.model import BOOSTING, FOREST, LOGISTIC, Classifier
@@ -38,6 +42,9 @@ class Candidate(Protocol):
     def fit(self, examples: Examples) -> Fitted:
         """Fit a classification model to the examples."""
 
+    def fit_together(self, examples: Examples, weights: Sequence[Column]) -> list[Classifier] | None:
+        """One fit for each of the ``weights``, from shared passes; None if the fits are better made one by one."""
+
     def export(self, fitted: Fitted, examples: Examples) -> Classifier:
         """Restate such a model as plain numbers that apply to scaled features."""
 
@@ -86,6 +93,9 @@ class Forest:
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         return estimator.fit(examples.vectors().withMetadata("label", two_classes))
 
+    def fit_together(self, examples: Examples, weights: Sequence[Column]) -> list[Classifier] | None:
+        return None
+
     def export(self, fitted: Fitted, examples: Examples) -> Classifier:
         if isinstance(fitted, Classifier):
             return examples.unbinned(fitted)
@@ -116,6 +126,8 @@ class Boosting:
         return examples.in_cells(self.rows_per_task)
 
     def fit(self, examples: Examples) -> Fitted:
+        if together := self.fit_together(examples, [F.col("weight")]):
+            return together[0]
         estimator = GBTClassifier(
             maxIter=self.stages,
             maxDepth=self.depth,
@@ -127,7 +139,15 @@ class Boosting:
         )
         return estimator.fit(examples.vectors())
 
+    def fit_together(self, examples: Examples, weights: Sequence[Column]) -> list[Classifier] | None:
+        if not (_is_long(examples) and examples.is_merged and self.depth <= MAX_DEPTH):
+            return None
+        ensembles = boost(examples, weights, self.stages, self.depth, self.learning_rate)
+        return [Classifier(self.name, learning_rate=self.learning_rate, trees=trees) for trees in ensembles]
+
     def export(self, fitted: Fitted, examples: Examples) -> Classifier:
+        if isinstance(fitted, Classifier):
+            return examples.unbinned(fitted)
         # MLlib's trees add up to half the log-odds, and it does not damp the first of them by the learning rate.
         factors = [2 * weight / self.learning_rate for weight in fitted.treeWeights]
 

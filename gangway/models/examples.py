@@ -64,7 +64,7 @@ class Examples:
             return replace(self, rows=rows.withColumn("weight_0", F.col("weight")), fold_sizes=[passengers])
 
         inside, size = F.col(f"weight_{fold}"), self.fold_sizes[fold]
-        return weighted(F.col("weight") - inside, self.passengers - size), weighted(inside, size)
+        return weighted(weight_outside(fold), self.passengers - size), weighted(inside, size)
 
     def binned(self, thresholds: Thresholds) -> Examples:
         """The examples with bin numbers in place of their scaled values."""
@@ -123,6 +123,11 @@ class Examples:
         return replace(classifier, trees=Trees(arrow_table((node.values() for node in nodes), NODE_SCHEMA)))
 
 
+def weight_outside(fold: int) -> Column:
+    """The part of an example's weight that lies in the other folds."""
+    return F.col("weight") - F.col(f"weight_{fold}")
+
+
 def row_examples(rows: DataFrame, scaler: Scaler, fold_sizes: Sequence[int] | None = None) -> Examples:
     """One example for each of the rows that the scaler was fitted to. With ``fold_sizes``, the rows have a ``fold``."""
     fold, fold_sizes = (F.col("fold"), fold_sizes) if fold_sizes else (F.lit(0), [scaler.row_count])

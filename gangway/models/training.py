@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.models.candidates import CANDIDATES, Candidate
-from gangway.models.examples import Examples, bin_thresholds, row_examples
+from gangway.models.examples import Examples, Fitted, bin_thresholds, row_examples, weight_outside
 from gangway.models.model import Model, predicted_class
 from gangway.operators.features import feature_names, prepare, usable_rows
 from gangway.operators.imputation import Fills
@@ -102,18 +102,21 @@ class Trainer:
     def _try(self, candidate: Candidate, refit: bool) -> tuple[list[tuple], Callable[[], Model]]:
         """A candidate's score in each fold, and a function that gives its fit to all rows.
 
-        A fit to rows caches its own copy of them, so such fits take turns, and the last is made only for a winner. A
-        fit to cells is a long chain of short jobs that leaves the cluster mostly idle, so all run side by side.
+        Where the candidate can, it makes all fits from the same passes. Otherwise, a fit to rows caches its own copy of
+        them, so such fits take turns, and the last is made only for a winner. A fit to cells is a long chain of short
+        jobs that leaves the cluster mostly idle, so all run side by side.
         """
         examples = self.examples(candidate)
-        trials = [partial(self._try_fold, candidate, examples, fold) for fold in range(self._folds)]
-        fit_to_all = cache(partial(self._model, candidate, examples))
+        weights = [*map(weight_outside, range(self._folds)), *([F.col("weight")] if refit else [])]
+        fitted = dict(enumerate(candidate.fit_together(examples, weights) or []))
+        trials = [partial(self._try_fold, candidate, examples, fold, fitted.get(fold)) for fold in range(self._folds)]
+        fit_to_all = cache(partial(self._model, candidate, examples, fitted.get(self._folds)))
         tasks = [*trials, fit_to_all] if refit and candidate.uses_cells else trials
         return concurrently(self._spark, tasks, len(tasks) if candidate.uses_cells else 1)[: len(trials)], fit_to_all
 
-    def _try_fold(self, candidate: Candidate, examples: Examples, fold: int) -> tuple:
+    def _try_fold(self, candidate: Candidate, examples: Examples, fold: int, fitted: Fitted | None) -> tuple:
         to_fit, to_test = examples.split(fold)
-        held_out = to_test.scored(candidate.fit(to_fit))
+        held_out = to_test.scored(fitted or candidate.fit(to_fit))
         label, weight = F.col("label").cast("int"), F.col("weight")
         is_correct = (predicted_class(F.col("probability")) == label).cast("int")
         totals = held_out.agg(F.sum(weight), F.sum(weight * label), F.sum(weight * is_correct))
@@ -121,5 +124,5 @@ class Trainer:
         logger.info("%s, fold %d: accuracy %.4f", candidate.name, fold, correct / rows)
         return candidate.name, fold, to_fit.passengers, rows, survivors, correct / rows
 
-    def _model(self, candidate: Candidate, examples: Examples) -> Model:
-        return Model(candidate.export(candidate.fit(examples), examples), self.scaler, self._fills)
+    def _model(self, candidate: Candidate, examples: Examples, fitted: Fitted | None = None) -> Model:
+        return Model(candidate.export(fitted or candidate.fit(examples), examples), self.scaler, self._fills)
