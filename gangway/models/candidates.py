@@ -1,4 +1,4 @@
-"""The three kinds of classifier that compete, with their settings. MLlib fits all but the trees of a long list."""
+"""The three kinds of classifier that compete, with their settings. MLlib fits them to short lists."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from gangway.models.boosting import MAX_DEPTH, boost
 from gangway.models.examples import Examples, Fitted
 from gangway.models.mllib import export_trees
 from gangway.models.model import BOOSTING, FOREST, LOGISTIC, Classifier
+from gangway.models.newton import solve_logistic
 from gangway.passengers import SEED
 
 # The default for the number of bins that a tree model cuts each feature into. A tree can split only between bins.
@@ -186,7 +187,15 @@ class Logistic:
         )
         return estimator.fit(examples.vectors())
 
+    def fit_together(self, examples: Examples, weights: Sequence[Column]) -> list[Classifier] | None:
+        if not _is_long(examples):
+            return None
+        solutions = solve_logistic(examples, weights, self.penalty, self.max_iterations, self.tolerance)
+        return [Classifier(self.name, intercept, coefficients=coefficients) for intercept, *coefficients in solutions]
+
     def export(self, fitted: Fitted, examples: Examples) -> Classifier:
+        if isinstance(fitted, Classifier):
+            return fitted
         return Classifier(self.name, fitted.intercept, coefficients=fitted.coefficients.toArray().tolist())
 
 
