@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gangway.functions.csv_text import covers_line, parse_as, split_fields, unless_missing, unquote
 from gangway.operators.inference import infer_types
 from gangway.operators.joins import join_summary
-from gangway.operators.running import SortedSlices
+from gangway.operators.running import sum_before
 from gangway.runtime import fetch, small_table
 from gangway.storage import checkpointed
 
@@ -47,7 +47,7 @@ def read_csv(
     """
     types = dict(types or {})
     records = (_quoted_records(spark, path) if multi_line else _lines(spark, path)).where(F.col("text") != "")
-    headers = checkpointed(records.groupBy("file").agg(F.min_by("text", F.struct(*_LINE_ORDER)).alias("header")))
+    headers = checkpointed(_headers(records))
     layouts = _layouts(headers, rename or {})
     if exact:
         layouts = {header: names for header, names in layouts.items() if set(names) == set(types)}
@@ -89,9 +89,7 @@ def _quoted_records(spark: SparkSession, path: str) -> DataFrame:
     A line with an odd number of quotes opens or closes such a field, so a running count of those lines shows every
     task where its records end. A quote that is not closed within ``MAX_RECORD_BYTES`` joins nothing.
     """
-    toggles = (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2
-    lines = SortedSlices(_lines(spark, path, "\n").withColumn("toggles", toggles), ["file"], _LINE_ORDER)
-    counted = lines.running_totals({"toggles": F.col("toggles")})
+    counted = _count_toggles(_lines(spark, path, "\n"))
     is_partial = (F.col("toggles") == 1) | (F.col("toggles_before") % 2 == 1)
 
     record = ["file", "record"]
@@ -102,11 +100,43 @@ def _quoted_records(spark: SparkSession, path: str) -> DataFrame:
     start = [in_order[0][name].alias(name) for name in _LINE_ORDER]
     joined = parts.where("is_whole").groupBy(*record).agg(*start, F.array_join(in_order["text"], "\n").alias("text"))
 
-    columns = ["file", *_LINE_ORDER, F.regexp_replace("text", r"\r\z", "").alias("text")]
+    text = F.when(F.col("text").endswith("\r"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
+    columns = ["file", *_LINE_ORDER, text.alias("text")]
     kinds = counted.where(~is_partial), parts.where("NOT is_whole"), joined
     return reduce(DataFrame.union, (kind.select(*columns) for kind in kinds))
 
 
+def _count_toggles(lines: DataFrame) -> DataFrame:
+    """Add ``toggles``, 1 for a line with an odd number of quotes, and ``toggles_before``, its sum so far in the file.
+
+    A task reads each block of a file in order, so the lines need no sorting and stay where they are. They are numbered
+    again with every toggling line doubled, and the two numbers differ by the toggles that the task has seen.
+    """
+    toggles = (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2
+    doubled = lines.withColumn("toggles", toggles).withColumn("copy", F.explode(F.sequence(F.lit(0), "toggles")))
+    numbered = doubled.withColumn("seen", F.monotonically_increasing_id() - F.col("line_no"))
+    counted = checkpointed(numbered.where("copy = 0").drop("copy"))
+
+    block = ["file", "block_start"]
+    blocks = counted.groupBy(*block).agg(F.sum("toggles").alias("toggles"), F.min("seen").alias("seen"))
+    offsets = blocks.select(*block, (sum_before("toggles", ["file"], ["block_start"]) - F.col("seen")).alias("offset"))
+    toggles_before = (F.col("seen") + F.col("offset")).alias("toggles_before")
+    return join_summary(counted, offsets, block).select(*lines.columns, "toggles", toggles_before)
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    """The first record of each file, as its ``header``.
+
+    Spark sorts all rows for an aggregate that keeps a text. So the first record's hash is found beforehand, and only
+    the records with that hash take part.
+    """
+    hashed = records.withColumn("hash", F.xxhash64("text"))
+    blocks = hashed.groupBy("file", "block_start").agg(F.min_by("hash", "line_no").alias("hash"))
+    firsts = blocks.groupBy("file").agg(F.min_by("hash", "block_start").alias("hash"))
+    alike = join_summary(hashed, firsts, ["file", "hash"])
+    return alike.groupBy("file").agg(F.min_by("text", F.struct(*_LINE_ORDER)).alias("header"))
+
+
 def _layouts(headers: DataFrame, rename: Mapping[str, str]) -> dict[str, Sequence[str]]:
     """The field names of each distinct valid header, in the order of the files. A blank name tells its position."""
     fields = split_fields(F.col("header"))

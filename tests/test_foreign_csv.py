@@ -88,3 +88,15 @@ def test_faulty_passengers_need_a_quarantine(spark, tmp_path):
     quarantine = str(tmp_path / "aside")
     assert tuples(read_passengers(spark, path, quarantine)) == [("Bo", 3), ("Cy", 4)]
     assert tuples(spark.read.parquet(quarantine)) == [("a.csv", "number", "Ann,old")]
+
+
+def test_only_records_that_span_lines_leave_the_task_that_read_them(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "4k")
+    lines = "".join(f"Ann,{number}\n" for number in range(9000))
+    path = write_files(tmp_path, {"a.csv": f'Name,Age\n"two\nlines",-1\n{lines}'})
+    records = read_csv(spark, path, TYPES, multi_line=True)
+    rows = sound_records(records).selectExpr("*", "spark_partition_id()").collect()
+    as_read = spark.read.text(path, lineSep="\n").where("value LIKE 'Ann%'").selectExpr("spark_partition_id()")
+    assert [row[:2] for row in rows if row.Name != "Ann"] == [("two\nlines", -1)]
+    per_task = Counter(task for name, _, task in rows if name == "Ann")
+    assert sorted(per_task.values()) == sorted(Counter(tuples(as_read)).values())
