@@ -23,7 +23,8 @@ def test_a_long_list_is_drawn_from_its_cells_row_by_row(long_list):
     nodes = trainer.fit(Forest()).classifier.trees.nodes
     roots = nodes.filter(pc.field("node_no") == 1)
     drawn = roots["sample_count"].to_numpy()
-    assert (len(drawn), set(roots["feature"].to_pylist())) == (200, {"sex", "age"})
+    # A tree that only ever tries the sex predicts the same class on both sides, and is pruned to its root.
+    assert (len(drawn), set(roots["feature"].to_pylist())) == (200, {"sex", "age", None})
     assert (drawn.mean(), drawn.std()) == (pytest.approx(SIZE, rel=0.002), pytest.approx(SIZE**0.5, rel=0.2))
 
     by_number = {(node["tree_no"], node["node_no"]): node for node in nodes.to_pylist()}
