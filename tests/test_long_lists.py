@@ -41,3 +41,10 @@ def test_the_forest_of_a_long_list_ranks_its_features(spark, passengers, tmp_pat
     assert (set(shares), sum(shares.values())) == (set(FEATURES), pytest.approx(1))
     assert shares["sex"] + shares["title"] > 0.8
     assert min(shares.values()) == shares["embarked"] == 0
+
+
+def test_all_candidates_are_compared_on_the_same_folds_of_a_long_list(passengers):
+    scores = fitting.cross_validate(passengers, SMALL_CANDIDATES, folds=2).fold_scores.collect()
+    assert [(score.fit_rows, score.held_out_rows) for score in scores] == [(SIZE // 2, SIZE // 2)] * 6
+    assert len({(score.fold, score.held_out_survivors) for score in scores}) == 2
+    assert [score.accuracy for score in scores] == pytest.approx([0.9] * 6, abs=0.03)
