@@ -48,3 +48,10 @@ def test_all_candidates_are_compared_on_the_same_folds_of_a_long_list(passengers
     assert [(score.fit_rows, score.held_out_rows) for score in scores] == [(SIZE // 2, SIZE // 2)] * 6
     assert len({(score.fold, score.held_out_survivors) for score in scores}) == 2
     assert [score.accuracy for score in scores] == pytest.approx([0.9] * 6, abs=0.03)
+
+
+def test_a_long_list_without_test_labels_is_learned_without_its_holdout(spark, passengers, tmp_path):
+    (best,) = training.run_training(passengers, None, str(tmp_path), SMALL_CANDIDATES[1:2], folds=2).collect()
+    assert (best.train_rows, best.test_rows, best.accuracy) == (2_400, 600, pytest.approx(0.9, abs=0.04))
+    nodes = spark.read.parquet(str(tmp_path / "model" / "saved_tree_nodes.parquet"))
+    assert [root.sample_count for root in nodes.where("node_no = 1").collect()] == [2_400, 2_400]
