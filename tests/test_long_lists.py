@@ -55,3 +55,11 @@ def test_a_long_list_without_test_labels_is_learned_without_its_holdout(spark, p
     assert (best.train_rows, best.test_rows, best.accuracy) == (2_400, 600, pytest.approx(0.9, abs=0.04))
     nodes = spark.read.parquet(str(tmp_path / "model" / "saved_tree_nodes.parquet"))
     assert [root.sample_count for root in nodes.where("node_no = 1").collect()] == [2_400, 2_400]
+
+
+def test_a_first_launch_on_a_long_list_stores_the_model_for_later_ones(spark, passengers, tmp_path):
+    source = Source("sample", lambda _: Delivery(passengers.drop("passenger_id")))
+    train = partial(training.train_on_splits, spark, [source], candidates=SMALL_CANDIDATES[2:])
+    (first, trained), (second, retrained) = (training.load_or_train(spark, str(tmp_path), train) for _ in range(2))
+    assert (trained, retrained, second.classifier) == (True, False, first.classifier)
+    assert second.score_passengers(passengers).where("predicted = survived").count() > 0.87 * SIZE
