@@ -8,8 +8,11 @@ follow MLlib's rules for splitting, stopping and pruning.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.models.examples import Examples
+from gangway.models.routing import level_splits
 from gangway.models.trees import NODE_SCHEMA, Trees
 from gangway.runtime import arrow_table, fetch
 
+# A task holds so many blocks of cells at a time, and sends one set of counts for them.
+BLOCKS_AT_ONCE = 8
+
 _COUNT_COLUMNS = ("tree", "node", "feature", "bin", "died", "survived")
 
 
@@ -40,67 +47,103 @@ _Tree = dict[int, _Node]
 def grow_forest(cells: Examples, trees: int, depth: int, features_per_split: int, seed: int) -> Trees:
     """Trees on bin numbers, grown by Gini impurity on cells that are laid out. Only the splits reach this process."""
     random, width = np.random.default_rng(seed % 2**64), len(cells.features)
+    bins = max(map(len, cells.thresholds.values())) + 2
     forest: list[_Tree] = [{1: _Node()} for _ in range(trees)]
     open_nodes = [(tree, 1) for tree in range(trees)]
-    while open_nodes:
-        tried = {place: random.permutation(width)[:features_per_split] for place in sorted(open_nodes)}
-        open_nodes = []
-        for best in fetch(_best_splits(_drawn_counts(cells, forest, tried, seed)), "the best splits").to_pylist():
-            tree, number = forest[best["tree"]], best["node"]
-            node = tree[number] = _Node(best["died"], best["survived"])
-            if best["gain"] > 0 and number < 2**depth:
-                node.feature, node.last_bin = best["feature"], best["bin"]
-                left = tree[2 * number] = _Node(best["died_left"], best["survived_left"])
-                tree[2 * number + 1] = _Node(node.died - left.died, node.survived - left.survived)
-                mixed = (child for child in (2 * number, 2 * number + 1) if tree[child].died and tree[child].survived)
-                open_nodes += [(best["tree"], child) for child in mixed if child < 2**depth]
+    with _samples(cells, trees, seed) as samples:
+        while open_nodes:
+            tried = {place: random.permutation(width)[:features_per_split] for place in sorted(open_nodes)}
+            splits = fetch(_best_splits(_drawn_counts(samples, bins, forest, tried)), "the best splits").to_pylist()
+            open_nodes = [(best["tree"], new) for best in splits for new in _split(forest[best["tree"]], best, depth)]
     return _as_trees([_pruned(tree) for tree in forest], cells.features)
 
 
+def _split(tree: _Tree, best: dict, depth: int) -> list[int]:
+    """Give a node its totals and its ``best`` split, if that gains anything. Returns the children to split next."""
+    number = best["node"]
+    node = tree[number] = _Node(best["died"], best["survived"])
+    if best["gain"] <= 0 or number >= 2**depth:
+        return []
+    node.feature, node.last_bin = best["feature"], best["bin"]
+    left = tree[2 * number] = _Node(best["died_left"], best["survived_left"])
+    tree[2 * number + 1] = _Node(node.died - left.died, node.survived - left.survived)
+    mixed = (child for child in (2 * number, 2 * number + 1) if tree[child].died and tree[child].survived)
+    return [child for child in mixed if child < 2**depth]
+
+
+@contextmanager
+def _samples(cells: Examples, trees: int, seed: int) -> Iterator[DataFrame]:
+    """One cached ``block`` per partition of the cells: their bins, their labels and what each tree draws from them.
+
+    Drawing costs more than counting, so it is done once for all levels. A draw takes one byte, and the few that do not
+    fit are listed apart. The draws follow from the seed, the tree and the layout, so a lost block is drawn alike again.
+    """
+    features = list(cells.features)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (own := [batch for batch in batches if len(batch)]):
+            return
+        table = pa.Table.from_batches(own)
+        values = np.array([table[name].to_numpy() for name in features])
+        weights, labels, task = table["weight"].to_numpy(), table["label"].to_numpy(), table["task"][0].as_py()
+        samples = []
+        for tree_no in range(trees):
+            draws = np.random.default_rng([tree_no, task, seed % 2**64]).poisson(weights)
+            samples.append((np.minimum(draws, 255).astype(np.uint8), draws[draws >= 255]))
+        block = values.astype(np.min_scalar_type(values.max())), labels, samples
+        yield pa.record_batch([[pickle.dumps(block)]], names=["block"])
+
+    rows = cells.rows.select(*features, F.col("label").cast("int"), "weight", F.spark_partition_id().alias("task"))
+    blocks = rows.mapInArrow(draw, "block binary").persist()
+    try:
+        # Every task sends counts for all open nodes, so a level should be one wave of tasks.
+        yield blocks.coalesce(max(min(blocks.count(), rows.sparkSession.sparkContext.defaultParallelism), 1))
+    finally:
+        blocks.unpersist()
+
+
 def _drawn_counts(
-    cells: Examples, forest: Sequence[_Tree], tried: dict[tuple[int, int], np.ndarray], seed: int
+    samples: DataFrame, bins: int, forest: Sequence[_Tree], tried: dict[tuple[int, int], np.ndarray]
 ) -> DataFrame:
     """Each task's counts of drawn passengers, per bin of the features that are ``tried`` at a tree's node.
 
-    The draws follow from the seed, the tree and the layout, so each level repeats them and none has to be stored. The
-    function closes over arrays only, so executors need no copy of this package.
+    The function closes over plain values only, so executors need no copy of this package.
     """
-    features, names = list(cells.features), list(_COUNT_COLUMNS)
-    bins = max(map(len, cells.thresholds.values())) + 2
-    routes = {}
+    names, at_once, routes = list(_COUNT_COLUMNS), BLOCKS_AT_ONCE, {}
     for tree_no, tree in enumerate(forest):
         if numbers := [number for number in tree if (tree_no, number) in tried]:
             choices = np.array([tried[tree_no, number] for number in numbers]).T
             routes[tree_no] = np.array(numbers), choices, _steps(tree, numbers)
 
+    def histograms(tree_no: int, values: np.ndarray, labels: np.ndarray, drawn: Sequence[tuple]) -> np.ndarray:
+        (numbers, choices, steps), (small, large) = routes[tree_no], drawn[tree_no]
+        draws, at = small.astype(float), np.zeros(len(small), np.uint8)
+        draws[small == 255] = large
+        for goes_right, following in steps:
+            at = following.take(at + at + goes_right(values, at))
+        at, positions = at.astype(np.intp), np.arange(len(at))
+        first_slots, counts = (2 * at + labels) * bins, []
+        for feature in choices:
+            slots = first_slots + values.take((feature * len(at)).take(at, mode="clip") + positions)
+            counts.append(np.bincount(slots, draws, 2 * bins * (len(numbers) + 1)).reshape(-1, 2, bins)[:-1])
+        return np.array(counts)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (own := [batch for batch in batches if len(batch)]):
-            return
-        table = pa.Table.from_batches(own)
-        values = np.column_stack([table[name].to_numpy() for name in features]).ravel()
-        weights, labels, task = table["weight"].to_numpy(), table["label"].to_numpy(), table["task"][0].as_py()
-        found = []
-        for tree_no, (numbers, choices, steps) in routes.items():
-            draws = np.random.default_rng([tree_no, task, seed % 2**64]).poisson(weights)
-            drawn = np.flatnonzero(draws)
-            starts, at = drawn * len(features), np.zeros(len(drawn), np.intp)
-            draws, label = draws.take(drawn).astype(float), labels.take(drawn)
-            for feature, last_bin, following in steps:
-                at = following.take(2 * at + (values.take(starts + feature.take(at)) > last_bin.take(at)))
-            for feature in choices:
-                slots = 2 * (at * bins + values.take(starts + feature.take(at, mode="clip"))) + label
-                counts = np.bincount(slots, draws, 2 * bins * (len(numbers) + 1)).reshape(-1, bins, 2)[:-1]
-                node, bin_no = np.nonzero(counts.any(axis=2))
-                died, survived = counts[node, bin_no].T
-                found.append([np.full(len(node), tree_no), numbers[node], feature[node], bin_no, died, survived])
-        yield pa.record_batch([np.concatenate(parts).astype(np.int64) for parts in zip(*found)], names=names)
+        blocks = (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
+        while own := list(islice(blocks, at_once)):
+            found = []
+            for tree_no, (numbers, choices, _) in routes.items():
+                counts = sum(histograms(tree_no, *block) for block in own)
+                choice, node, bin_no = np.nonzero(counts.any(axis=2))
+                outcomes = counts[choice, node, :, bin_no].T
+                found.append([np.full(len(node), tree_no), numbers[node], choices[choice, node], bin_no, *outcomes])
+            yield pa.record_batch([np.concatenate(parts).astype(np.int64) for parts in zip(*found)], names=names)
 
-    rows = cells.rows.select(*features, F.col("label").cast("int"), "weight", F.spark_partition_id().alias("task"))
-    return rows.mapInArrow(count, ", ".join(f"{name} bigint" for name in names))
+    return samples.mapInArrow(count, ", ".join(f"{name} bigint" for name in names))
 
 
-def _steps(tree: _Tree, targets: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The way from the root to some nodes of one level: per step the features, last bins and places of the children.
+def _steps(tree: _Tree, targets: Sequence[int]) -> list[tuple[Callable, np.ndarray]]:
+    """The way from the root to some nodes of one level: per step the splits, and the places of the children.
 
     Each level has one more place than nodes, which holds the cells that lead to none of the targets.
     """
@@ -110,7 +153,8 @@ def _steps(tree: _Tree, targets: Sequence[int]) -> list[tuple[np.ndarray, np.nda
         targets = sorted({number // 2 for number in targets})
         splits = [*((tree[number].feature, tree[number].last_bin) for number in targets), (0, 0)]
         children = [place.get(2 * number + side, len(place)) for number in [*targets, 0] for side in (0, 1)]
-        steps.append((*np.array(splits).T.copy(), np.array(children)))
+        # The type has room for the next step to double a place.
+        steps.append((level_splits(*np.array(splits).T), np.array(children, np.min_scalar_type(2 * len(place) + 1))))
     return steps[::-1]
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.ml import Transformer
@@ -84,10 +85,13 @@ class Examples:
         return replace(self, rows=cells, is_merged=True)
 
     def in_cells(self, cells_per_task: int) -> Examples:
-        """The examples merged in a single scan, and laid out with about so many cells in each task."""
+        """The examples merged, and laid out with about so many cells in each task. All layouts share a single scan."""
+        return self._cells.laid_out(math.ceil(self._cells.rows.count() / cells_per_task))
+
+    @cached_property
+    def _cells(self) -> Examples:
         cells = self.merged()
-        cells = replace(cells, rows=checkpointed(cells.rows))
-        return cells.laid_out(math.ceil(cells.rows.count() / cells_per_task))
+        return replace(cells, rows=checkpointed(cells.rows))
 
     def laid_out(self, tasks: int) -> Examples:
         """The examples in an order and partitioning that follow from their keys alone, and checkpointed.

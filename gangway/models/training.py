@@ -68,8 +68,8 @@ class Trainer:
         self._spark, self._fills, self._folds = rows.sparkSession, fills, folds
         sizes = fold_sizes(measured.row_count, folds) if folds else None
         self._rows = row_examples(stratified_folds(rows, folds=folds) if folds else rows, self.scaler, sizes)
-        self._thresholds = cache(partial(bin_thresholds, self._rows.rows, self.scaler.features))
-        self._thresholds_lock = Lock()
+        self._binned: dict[int, Examples] = {}
+        self._binning_lock = Lock()
 
     def fit(self, candidate: Candidate) -> Model:
         """Fit a candidate to all rows."""
@@ -95,9 +95,11 @@ class Trainer:
             raise ValueError(f"training needs at least {needed} usable rows, but found {self.scaler.row_count}")
         if not candidate.bins:
             return candidate.arrange(self._rows)
-        with self._thresholds_lock:
-            thresholds = self._thresholds(candidate.bins)
-        return candidate.arrange(self._rows.binned(thresholds))
+        with self._binning_lock:
+            if candidate.bins not in self._binned:
+                thresholds = bin_thresholds(self._rows.rows, self.scaler.features, candidate.bins)
+                self._binned[candidate.bins] = self._rows.binned(thresholds)
+            return candidate.arrange(self._binned[candidate.bins])
 
     def _try(self, candidate: Candidate, refit: bool) -> tuple[list[tuple], Callable[[], Model]]:
         """A candidate's score in each fold, and a function that gives its fit to all rows.

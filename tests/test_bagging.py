@@ -48,3 +48,12 @@ def test_a_forest_on_cells_depends_on_neither_partitions_nor_batches(long_list,
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     second = Trainer(long_list.repartition(5), fills={}).fit(Forest(trees=10)).classifier.trees.nodes
     assert first.drop_columns("threshold") == second.drop_columns("threshold")
+
+
+def test_a_forest_depends_on_neither_the_grouping_nor_the_routing_of_blocks(long_list, monkeypatch):
+    monkeypatch.setattr(Forest, "rows_per_task", 1)
+    cells = Trainer(long_list, fills={}).examples(Forest())
+    first = Forest(trees=10).fit(cells).trees.nodes
+    monkeypatch.setattr("gangway.models.bagging.BLOCKS_AT_ONCE", 1)
+    monkeypatch.setattr("gangway.models.routing.MAX_COMPARED_NODES", 0)
+    assert Forest(trees=10).fit(cells).trees.nodes == first

@@ -2,6 +2,7 @@
 
 import pytest
 
+from gangway.models.candidates import Boosting, Forest
 from gangway.models.training import Trainer
 from gangway.operators.imputation import medians
 from gangway.operators.profiling import describe
@@ -45,6 +46,13 @@ def test_one_scan_gives_a_trainer_its_scaler_labels_and_size(counting, numbers):
     assert (trainer.has_both_labels, trainer.scaler.row_count, scans()) == (True, 50_000, 1)
 
 
+def test_the_tree_models_of_a_long_list_share_the_scan_for_their_cells(counting, numbers):
+    rows, scans = counting(numbers)
+    trainer = Trainer(rows, fills={})
+    cells, before = trainer.examples(Forest()).rows.count(), scans()
+    assert (trainer.examples(Boosting()).rows.count(), scans()) == (cells, before)
+
+
 def test_the_report_scans_less_than_its_sections_alone(spark, small_dir, counting, monkeypatch):
     rows, scans = counting(read_table(spark, small_dir, "passengers_train"))
     monkeypatch.setattr(exploration, "read_table", lambda *_: rows)
