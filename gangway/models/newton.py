@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 
 from gangway.models.examples import Examples
 
+# Few enough for the working arrays to stay in the processor's cache.
+BLOCK_ROWS = 2**11
+
 
 def solve_logistic(
     examples: Examples, weights: Sequence[Column], penalty: float, max_iterations: int, tolerance: float
@@ -49,8 +52,8 @@ def _derivatives(rows: DataFrame, trials: np.ndarray) -> np.ndarray:
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((fits, 1 + terms + terms**2))
-        for batch in batches:
-            columns = np.array([column.to_numpy() for column in batch.columns], float)
+        for block in (batch.slice(at, BLOCK_ROWS) for batch in batches for at in range(0, len(batch), BLOCK_ROWS)):
+            columns = np.array([column.to_numpy() for column in block.columns], float)
             labels, design = columns[0].copy(), columns[:terms]
             design[0] = 1
             for total, log_odds, weight in zip(sums, trials @ design, columns[terms:]):

@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from functools import cache, partial
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.models.candidates import CANDIDATES, Candidate
 from gangway.models.examples import Examples, Fitted, bin_thresholds, row_examples, weight_outside
-from gangway.models.model import Model, predicted_class
+from gangway.models.model import Classifier, Model, predicted_class
 from gangway.operators.features import feature_names, prepare, usable_rows
 from gangway.operators.imputation import Fills
 from gangway.operators.keys import keyed_table
@@ -110,21 +110,39 @@ class Trainer:
         """
         examples = self.examples(candidate)
         weights = [*map(weight_outside, range(self._folds)), *([F.col("weight")] if refit else [])]
-        fitted = dict(enumerate(candidate.fit_together(examples, weights) or []))
-        trials = [partial(self._try_fold, candidate, examples, fold, fitted.get(fold)) for fold in range(self._folds)]
-        fit_to_all = cache(partial(self._model, candidate, examples, fitted.get(self._folds)))
+        if fitted := candidate.fit_together(examples, weights):
+            scores = _score_together(examples, fitted[: self._folds])
+            return scores, partial(self._model, candidate, examples, *fitted[self._folds :])
+        trials = [partial(self._try_fold, candidate, examples, fold) for fold in range(self._folds)]
+        fit_to_all = cache(partial(self._model, candidate, examples))
         tasks = [*trials, fit_to_all] if refit and candidate.uses_cells else trials
         return concurrently(self._spark, tasks, len(tasks) if candidate.uses_cells else 1)[: len(trials)], fit_to_all
 
-    def _try_fold(self, candidate: Candidate, examples: Examples, fold: int, fitted: Fitted | None) -> tuple:
+    def _try_fold(self, candidate: Candidate, examples: Examples, fold: int) -> tuple:
         to_fit, to_test = examples.split(fold)
-        held_out = to_test.scored(fitted or candidate.fit(to_fit))
-        label, weight = F.col("label").cast("int"), F.col("weight")
-        is_correct = (predicted_class(F.col("probability")) == label).cast("int")
-        totals = held_out.agg(F.sum(weight), F.sum(weight * label), F.sum(weight * is_correct))
-        rows, survivors, correct = totals.first()
-        logger.info("%s, fold %d: accuracy %.4f", candidate.name, fold, correct / rows)
-        return candidate.name, fold, to_fit.passengers, rows, survivors, correct / rows
+        (totals,) = to_test.scored(candidate.fit(to_fit)).agg(_outcomes("probability", "weight")).first()
+        return _fold_score(candidate.name, examples, fold, *totals)
 
     def _model(self, candidate: Candidate, examples: Examples, fitted: Fitted | None = None) -> Model:
         return Model(candidate.export(fitted or candidate.fit(examples), examples), self.scaler, self._fills)
+
+
+def _score_together(examples: Examples, by_fold: Sequence[Classifier]) -> list[tuple]:
+    """The score of each classifier in the fold that it has not seen, all from one scan."""
+    inputs = {name: F.col(name) for name in examples.features}
+    probabilities = {f"probability_{fold}": fitted.probability(inputs) for fold, fitted in enumerate(by_fold)}
+    outcomes = (_outcomes(name, f"weight_{fold}") for fold, name in enumerate(probabilities))
+    totals = examples.rows.withColumns(probabilities).agg(*outcomes).first()
+    return [_fold_score(fitted.name, examples, fold, *totals[fold]) for fold, fitted in enumerate(by_fold)]
+
+
+def _outcomes(probability: str, weight: str) -> Column:
+    """An aggregate for the numbers of passengers, of survivors and of correct predictions."""
+    label = F.col("label").cast("int")
+    is_correct = (predicted_class(F.col(probability)) == label).cast("int")
+    return F.array(F.sum(weight), F.sum(F.col(weight) * label), F.sum(F.col(weight) * is_correct))
+
+
+def _fold_score(name: str, examples: Examples, fold: int, rows: int, survivors: int, correct: int) -> tuple:
+    logger.info("%s, fold %d: accuracy %.4f", name, fold, correct / rows)
+    return name, fold, examples.passengers - examples.fold_sizes[fold], rows, survivors, correct / rows

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gangway.models.candidates import Boosting, Forest
+from gangway.models.candidates import Boosting, Forest, Logistic
 from gangway.models.training import Trainer
 from gangway.operators.imputation import medians
 from gangway.operators.profiling import describe
@@ -53,6 +53,16 @@ def test_the_tree_models_of_a_long_list_share_the_scan_for_their_cells(counting,
     assert (trainer.examples(Boosting()).rows.count(), scans()) == (cells, before)
 
 
+def test_one_scan_scores_all_logistic_folds_of_a_long_list(counting, numbers):
+    rows, scans = counting(numbers)
+    trainer = Trainer(rows, fills={}, folds=5)
+    before = scans()
+    scores = trainer.compare([Logistic(max_iterations=1)], refit=True).fold_scores.collect()
+    assert [(score.fit_rows, score.held_out_rows) for score in scores] == [(40_000, 10_000)] * 5
+    # One scan takes the single step of all fits, and one scores them.
+    assert scans() - before == 2
+
+
 def test_the_report_scans_less_than_its_sections_alone(spark, small_dir, counting, monkeypatch):
     rows, scans = counting(read_table(spark, small_dir, "passengers_train"))
     monkeypatch.setattr(exploration, "read_table", lambda *_: rows)
