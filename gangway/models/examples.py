@@ -10,11 +10,12 @@ draws single rows for each tree, so it takes from every cell the number of its r
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gangway.models.model import Classifier
 from gangway.models.trees import NODE_SCHEMA, Trees
-from gangway.operators.quantiles import sorted_value_counts
+from gangway.operators.running import SortedSlices
 from gangway.operators.scaling import Scaler
 from gangway.passengers import KEY, LABEL
 from gangway.runtime import arrow_table
@@ -32,6 +33,9 @@ from gangway.storage import checkpointed
 # Where a threshold lies between two bins. Exactly halfway, rounding errors would decide the side of a new value there.
 _JUST_OVER_HALFWAY = 0.500001
 
+# A task holds so many batches of rows at a time while it counts their values.
+BATCHES_PER_COUNT = 16
+
 Thresholds = Mapping[str, Sequence[float]]
 
 # A model that reads the features as examples hold them: one of MLlib's, or plain numbers.
@@ -147,15 +151,32 @@ def bin_thresholds(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[s
     neighbouring values, and come from exact counts over all rows, so they are the same on every run. A constant
     column has its value as the only threshold.
     """
-    counts = sorted_value_counts(rows.unpivot([], list(columns), "column", "value"), ["column"])
+    counts = SortedSlices(_value_counts(rows, columns), ["column"], ["value"])
     ranked = counts.running_totals({"rows": F.col("frequency"), "values": F.lit(1)})
     by_rank = F.floor(bins * (F.col("rows_before") + F.col("frequency") / 2) / F.col("rows_total"))
     bin_no = F.when(F.col("values_total") <= bins, F.col("values_before")).otherwise(by_rank)
     extents = ranked.groupBy("column", bin_no).agg(F.min("value").alias("low"), F.max("value").alias("high")).collect()
 
-    def between_bins(column: str) -> list[float]:
+    def between_bins(column: int) -> list[float]:
         own = sorted((extent.low, extent.high) for extent in extents if extent.column == column)
         between = {below + (above - below) * _JUST_OVER_HALFWAY for (_, below), (above, _) in pairwise(own)}
         return sorted(between) or [own[0][1]]
 
-    return {column: between_bins(column) for column in columns}
+    return {name: between_bins(column) for column, name in enumerate(columns)}
+
+
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``frequency`` of each ``value`` in each ``column``, which is given by its position.
+
+    Tasks count column by column, so that Spark adds up partial counts instead of one row per passenger and column.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while own := list(islice(batches, BATCHES_PER_COUNT)):
+            for number, column in enumerate(pa.Table.from_batches(own).columns):
+                values, parts = column.value_counts().flatten()
+                yield pa.record_batch({"column": pa.repeat(number, len(values)), "value": values, "part": parts})
+
+    doubles = rows.select(*(F.col(column).cast("double") for column in columns))
+    parts = doubles.mapInArrow(count, "column bigint, value double, part bigint")
+    return parts.groupBy("column", "value").agg(F.sum("part").alias("frequency"))
