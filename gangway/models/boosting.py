@@ -18,6 +18,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column
 
 from gangway.models.examples import Examples
+from gangway.models.routing import level_splits
 from gangway.models.trees import NODE_SCHEMA, Trees
 from gangway.runtime import arrow_table
 from gangway.storage import shared_folder
@@ -32,7 +33,7 @@ MAX_DEPTH = 8
 # Gains that differ by a smaller share than this are tied, so that rounding errors do not choose between equal splits.
 _TIE = 1e-9
 
-# Cells as arrays: bins (from 0), the joint bins of each bundle, labels as -1 or 1, and each fit's weights and margins.
+# Cells as columns: bins (from 0), the joint bins of each bundle, labels as -1 or 1, and each fit's weights and margins.
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -58,7 +59,7 @@ def boost(cells: Examples, weights: Sequence[Column], stages: int, depth: int, l
                 nodes[fit].append((stage, number, *split, value, round(count), max(variance, 0.0)))
             for number in range(2, steps.shape[1]):
                 steps[:, number] = np.where(moments[:, number, 0], steps[:, number], steps[:, number // 2])
-            advanced = blocks.map(_advance(_router(feature, last_bin, depth), steps))
+            advanced = blocks.map(_advance(_router(feature, last_bin, depth), steps[:, 2**depth :]))
             cached.append(advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if stage % STAGES_PER_CHECKPOINT == 0:
                 shared_folder(cells.rows.sparkSession)
@@ -88,8 +89,9 @@ def _blocks(cells: Examples, weights: Sequence[Column], sizes: Sequence[int], bu
         while block := [tuple(row) for row in islice(rows, BLOCK_CELLS)]:
             columns = np.array(block, np.int64).T.copy()
             columns[:width] -= 1
-            joint = np.array([np.ravel_multi_index(columns[own], np.take(sizes, own)) for own in bundles], np.int32)
-            bins, own_weights = columns[:width].T.astype(np.min_scalar_type(max(sizes)), "C"), columns[width + 1 :]
+            joint = np.array([np.ravel_multi_index(columns[own], np.take(sizes, own)) for own in bundles])
+            joint = joint.astype(np.min_scalar_type(joint.max()))
+            bins, own_weights = columns[:width].astype(np.min_scalar_type(max(sizes))), columns[width + 1 :]
             own_weights = own_weights.astype(np.min_scalar_type(own_weights.max()))
             yield bins, joint, (2 * columns[width] - 1).astype(np.int8), own_weights, np.zeros(own_weights.shape)
 
@@ -104,60 +106,73 @@ def _grow(
     """One tree per fit: by node number, the feature and last bin of the split, and the moments of the targets.
 
     Moments are the weight, the sum and the sum of squares. A leaf sends all cells to a left child that has no moments.
+    No split depends on the squares, so only the last level sums them, and the nodes above add up those below.
     """
     shape = fits, 2 ** (depth + 1)
     feature, last_bin, moments = np.zeros(shape, np.intp), np.full(shape, max(sizes)), np.zeros((*shape, 3))
     splits = [(column, bin_no) for column, size in enumerate(sizes) for bin_no in range(size)]
     for level in range(max(depth, 1)):
-        summed = _left_moments(_router(feature, last_bin, level), level, sizes, bundles, is_first)
+        terms = 3 if level >= depth - 1 else 2
+        summed = _left_moments(_router(feature, last_bin, level), level, terms, sizes, bundles, is_first)
         lefts = blocks.mapPartitions(summed).reduce(np.add)
         wholes = lefts[:, :, -1:]
         rights = wholes - lefts
         if level == 0:
-            moments[:, 1] = wholes[:, 0, 0]
+            moments[:, 1, :terms] = wholes[:, 0, 0]
         gaps = lefts[..., 1] / np.maximum(lefts[..., 0], 1) - rights[..., 1] / np.maximum(rights[..., 0], 1)
         gains = lefts[..., 0] * rights[..., 0] * (gaps / np.maximum(wholes[..., 0], 1)) ** 2
         best = (gains >= gains.max(axis=2, keepdims=True) * (1 - _TIE)).argmax(axis=2)
         for fit, place in np.argwhere((gains.max(axis=2) > np.finfo(float).eps) & (level < depth)):
             number, chosen = 2**level + place, (fit, place, best[fit, place])
             feature[fit, number], last_bin[fit, number] = splits[best[fit, place]]
-            moments[fit, 2 * number], moments[fit, 2 * number + 1] = lefts[chosen], rights[chosen]
+            moments[fit, 2 * number : 2 * number + 2, :terms] = lefts[chosen], rights[chosen]
+    moments[:, 2**level : 2 ** (level + 1), 2] = wholes[:, :, 0, 2]
+    for number in reversed(range(1, 2**level)):
+        moments[:, number, 2] = moments[:, 2 * number, 2] + moments[:, 2 * number + 1, 2]
     return feature, last_bin, moments
 
 
 def _router(feature: np.ndarray, last_bin: np.ndarray, level: int) -> Callable[[np.ndarray, int], np.ndarray]:
-    """A function from the bins of a block and a fit, to the number of the node that each cell reaches on a level."""
+    """A function from the bins of a block and a fit, to the place of the node that each cell reaches on a level."""
+    above = [slice(2**each, 2 ** (each + 1)) for each in range(level)]
+    splits = [[level_splits(own[nodes], last[nodes]) for nodes in above] for own, last in zip(feature, last_bin)]
 
     def route(bins: np.ndarray, fit: int) -> np.ndarray:
-        starts, numbers = np.arange(0, bins.size, bins.shape[1]), np.ones(len(bins), np.intp)
-        for _ in range(level):
-            numbers += numbers + (bins.take(starts + feature[fit].take(numbers)) > last_bin[fit].take(numbers))
-        return numbers
+        places = np.zeros(bins.shape[1], np.min_scalar_type(2**level - 1))
+        for goes_right in splits[fit]:
+            places += places + goes_right(bins, places)
+        return places
 
     return route
 
 
 def _left_moments(
-    route: Callable, level: int, sizes: Sequence[int], bundles: list[list[int]], is_first: bool
+    route: Callable, level: int, terms: int, sizes: Sequence[int], bundles: list[list[int]], is_first: bool
 ) -> Callable[[Iterator[_Block]], Iterator[np.ndarray]]:
-    """A function from a task's blocks to the moments left of every split, by fit, node of the level and split."""
+    """A function from a task's blocks to the first ``terms`` moments left of every split, by fit, node and split."""
     nodes, shapes = 2**level, [[sizes[feature] for feature in bundle] for bundle in bundles]
+    room = max(map(math.prod, shapes))
 
     def sum_up(blocks: Iterator[_Block]) -> Iterator[np.ndarray]:
         sums = []
         for bins, joint, signs, weights, margins in blocks:
-            sums = sums or [np.zeros((len(weights), 3, math.prod(shape) * nodes)) for shape in shapes]
-            first_slots = (joint.astype(np.intp) - 1) * nodes
-            for fit, weight in enumerate(weights.astype(float)):
-                targets = signs if is_first else 4 * signs / (1 + np.exp(2 * signs * margins[fit]))
-                numbers, weighted = route(bins, fit), weight * targets
-                terms = weight, weighted, weighted * targets
-                for own, slots in zip(sums, first_slots + numbers):
-                    for total, term in zip(own[fit], terms):
-                        total += np.bincount(slots, term, len(total))
+            sums = sums or [np.zeros((len(weights), terms, nodes * room)) for _ in shapes]
+            signs, slots = signs.astype(float), np.empty(len(signs), np.intp)
+            twice, four_times = 2 * signs, 4 * signs
+            for fit, weight in enumerate(weights):
+                targets = signs if is_first else four_times / (1 + np.exp(twice * margins[fit]))
+                powers = [weight.astype(float)]
+                for _ in range(1, terms):
+                    powers.append(powers[-1] * targets)
+                first_slots = route(bins, fit).astype(np.min_scalar_type(nodes * room)) * room
+                for own, joint_bins in zip(sums, joint):
+                    slots[:] = first_slots + joint_bins
+                    for total, power in zip(own[fit], powers):
+                        np.add.at(total, slots, power)
         by_feature = {}
         for own, bundle, shape in zip(sums, bundles, shapes):
-            by_bins = own.reshape(len(own), 3, -1, nodes).transpose(2, 0, 3, 1).copy().reshape(*shape, -1, nodes, 3)
+            used = own.reshape(len(own), terms, nodes, room)[..., : math.prod(shape)]
+            by_bins = used.transpose(3, 0, 2, 1).copy().reshape(*shape, -1, nodes, terms)
             for axis, feature in enumerate(bundle):
                 others = tuple(other for other in range(len(bundle)) if other != axis)
                 by_feature[feature] = by_bins.sum(axis=others).cumsum(axis=0)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from gangway.models import candidates
 from gangway.models.candidates import Boosting
@@ -48,3 +49,17 @@ def test_a_long_list_of_one_class_is_predicted_for_everyone(spark, label):
     model = Trainer(rows, fills={}).fit(Boosting(stages=3))
     assert len(model.classifier.trees.nodes) == 3
     assert model.score(rows).where("predicted = survived").count() == 60_000
+
+
+def test_squares_are_summed_once_per_tree_and_give_every_node_its_variance(long_list, monkeypatch):
+    def noted(partial_sums, add, reduce=RDD.reduce):
+        histograms.append(reduce(partial_sums, add))
+        return histograms[-1]
+
+    histograms = []
+    monkeypatch.setattr(RDD, "reduce", noted)
+    nodes = Trainer(long_list, fills={}).fit(Boosting(stages=1, depth=8, learning_rate=2)).classifier.trees.nodes
+    assert [sums.shape[-1] for sums in histograms] == [2] * 7 + [3]
+    assert nodes["node_no"].to_numpy().max() >= 2**8
+    # The first targets are -1 or 1, and at this learning rate a node's value is their mean.
+    np.testing.assert_allclose(nodes["impurity"], 1 - nodes["node_value"].to_numpy() ** 2, atol=1e-12)
